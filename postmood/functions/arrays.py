@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
 def computed_once(value: Column) -> Column:
     """Mark a costly column of a ``select`` so that later steps reuse its value.
 
     Catalyst copies a projected expression into the filters that it pushes past the projection.
-    It does not push them past a generator, and a generator of one element adds no rows.
+    It does not push them past a generator, and a generator of one row changes nothing else.
     """
-    return F.explode(F.array(value))
+    return F.stack(F.lit(1), value)
 
 
 def array_sum(values: Column) -> Column:

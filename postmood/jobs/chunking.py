@@ -39,6 +39,20 @@ def write_contiguous_chunks(corpus: DataFrame, output: str, chunks: int = CHUNKS
     return read_corpus(corpus.sparkSession, output, chunked.columns)
 
 
+def sample_files(
+    spark: SparkSession,
+    corpus_files: Paths,
+    output: str,
+    batch_sizes: Sequence[int] = BATCH_SIZES,
+    chunks: int = CHUNKS,
+    seed: int = SAMPLE_SEED,
+) -> DataFrame:
+    """``write_batch_samples`` for a corpus that is stored as files."""
+    require_separate(spark, output, path_list(corpus_files))
+    corpus = with_row_ids(read_corpus(spark, corpus_files))
+    return write_batch_samples(corpus, output, batch_sizes, chunks, seed)
+
+
 def write_batch_samples(
     corpus: DataFrame,
     output: str,

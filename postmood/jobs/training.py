@@ -4,17 +4,17 @@ from collections.abc import Sequence
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import text_words
-from postmood.operators.classify import Classifier, answers_by_model
+from postmood.operators.classify import classify, panel
 from postmood.operators.features import with_stored_terms
-from postmood.operators.metrics import confusion, measure, weighted_scores
+from postmood.operators.metrics import Scores, collect_scores, confusion, measure
 from postmood.operators.ordering import number_rows
 from postmood.operators.rows import drop_incomplete
 from postmood.operators.sampling import FOLDS, IS_TEST, IS_TRAIN, with_folds, with_split
-from postmood.operators.training import DEFAULT_PENALTY, Penalty, fit_logistic
+from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fit_logistic
 from postmood.operators.tuning import best_candidate, cross_validate, param_grid
 from postmood.operators.words import TermPreparer
 from postmood.session import concurrently, small_frame
@@ -43,13 +43,12 @@ def train_from_files(
     write_corpus(corpus.where(IS_TEST).drop("split"), test_folder)
 
     documents = _store_documents(corpus)
-    fit = fit_logistic(documents.where(IS_TRAIN), penalty)
-    predictions = fit.predict(documents).select("row_id", "category", "split", "predicted")
-    scores = measure(predictions.where(IS_TEST))
-    _report(scores)
-    ModelFolder(spark, model_folder).save(fit.model())
+    model = fit_logistic(documents.where(IS_TRAIN), penalty)
+    predictions = classify(documents, model).select("row_id", "category", "split", "predicted")
+    metrics = _report(measure(predictions.where(IS_TEST)))
+    ModelFolder(spark, model_folder).save(model)
     return predictions.withColumns(
-        {name: F.lit(scores[name]).cast("double") for name in REPORTED_METRICS}
+        {name: F.lit(value).cast("double") for name, value in metrics.items()}
     )
 
 
@@ -72,16 +71,15 @@ def tune_from_files(
     fold_scores = cross_validate(with_folds(train, folds), grid, folds)
     winner = best_candidate(fold_scores)
 
-    fit = fit_logistic(train, grid[winner])
-    scores = measure(fit.predict(documents.where(IS_TEST)))
     print(f"Chose reg_param {grid[winner].reg_param} and elastic_net {grid[winner].elastic_net}.")
-    _report(scores)
+    model = fit_logistic(train, grid[winner])
+    metrics = _report(measure(classify(documents.where(IS_TEST), model)))
     if model_folder:
-        ModelFolder(spark, model_folder).save(fit.model())
+        ModelFolder(spark, model_folder).save(model)
 
     rows = []
     for n, (penalty, f1) in enumerate(zip(grid, fold_scores, strict=True)):
-        held_out = [scores[name] if n == winner else None for name in REPORTED_METRICS]
+        held_out = [value if n == winner else None for value in metrics.values()]
         rows.append((n + 1, *penalty, *f1, fmean(f1), n == winner, *held_out))
     fold_columns = ", ".join(f"f1_fold_{fold} double" for fold in range(1, folds + 1))
     schema = f"""grid_no int, reg_param double, elastic_net double, {fold_columns}, mean_f1 double,
@@ -106,26 +104,25 @@ def retrain(
     needed = ["raw_data", "category"]
     corpus, feed = drop_incomplete(corpus, needed), drop_incomplete(feed, needed)
     train = prepare(corpus.select(*needed).union(feed.where(early).select(*needed)))
-    fit = fit_logistic(materialize(train.drop("raw_data"), "documents"))
+    with TrainingSet(materialize(train.drop("raw_data"), "documents")) as training_set:
+        rivals = {"current": models.current(), "candidate": training_set.fit_logistic()}
 
-    rivals = {"current": models.current(), "candidate": fit.model()}
-    classifiers = concurrently(spark, [partial(Classifier, model) for model in rivals.values()])
     later = prepare(feed.where(~early).select("post_id", *needed))
-    answers = answers_by_model(later, dict(zip(rivals, classifiers, strict=True)), "model")
+    answers = later.transform(panel(rivals, "model"))
     # Counting per post first keeps a post that was delivered very often out of the join.
     cells = confusion(answers, "model", "post_id").join(
         feed.where(early).select("post_id").distinct(), "post_id", "left_anti"
     )
-    scores = {row.model: row for row in weighted_scores(cells, "model").collect()}
+    scores = collect_scores(cells, "model")
 
-    current_f1, candidate_f1 = (scores[name].weighted_f1 if scores else None for name in rivals)
-    promoted = bool(scores) and candidate_f1 > current_f1
+    holdout_count = scores["current"].row_count
+    current_f1, candidate_f1 = (scores[name].weighted_f1 for name in rivals)
+    promoted = holdout_count > 0 and candidate_f1 > current_f1
     model_id = models.save(rivals["candidate"], publish=promoted)
     print(f"Saved model {model_id}; it {'is now' if promoted else 'is not'} the current one.")
-    holdout_count = scores["current"].row_count if scores else 0
     return small_frame(
         spark,
-        [(fit.training_set.document_count, holdout_count, current_f1, candidate_f1, promoted)],
+        [(training_set.document_count, holdout_count, current_f1, candidate_f1, promoted)],
         """train_count bigint, holdout_count bigint, current_f1 double, candidate_f1 double,
         promoted boolean""",
     )
@@ -142,6 +139,8 @@ def _store_documents(corpus: DataFrame) -> DataFrame:
     return materialize(documents, "documents")
 
 
-def _report(scores: Row) -> None:
-    figures = ", ".join(f"{name} {scores[name]}" for name in REPORTED_METRICS)
+def _report(scores: Scores) -> dict[str, float | None]:
+    metrics = {name: getattr(scores, name) for name in REPORTED_METRICS}
+    figures = ", ".join(f"{name} {value}" for name, value in metrics.items())
     print(f"On {scores.row_count} held-out rows: {figures}")
+    return metrics

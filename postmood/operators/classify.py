@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,28 @@ class LinearModel:
         )
         return cls(tuple(classes), tuple(map(float, intercepts)), spark.createDataFrame(table))
 
+    @classmethod
+    def constant(cls, spark: SparkSession, answer: str) -> "LinearModel":
+        """The model that gives the same answer for every text."""
+        return cls.from_arrays(spark, [answer], [0.0], [], np.zeros(0), np.zeros((1, 0)))
+
+    def best_class(self, margins: Column) -> Column:
+        """The name of the class with the highest margin."""
+        return F.get(F.lit(list(self.classes)), _index_of(margins, F.array_max(margins)))
+
+    def of_class(self, values: Column, name: Column) -> Column:
+        """The named class's element of an array with one per class; null for an unknown name."""
+        return F.get(values, _index_of(F.lit(list(self.classes)), name))
+
+    def probability(self, margins: Column, margin: Column) -> Column:
+        """The softmax of one of the margins, shifted so that long texts cannot overflow it."""
+        top = F.array_max(margins)
+        return F.exp(margin - top) / sum(F.exp(margins[n] - top) for n in range(len(self.classes)))
+
+    def used_terms(self) -> int:
+        """How many terms have a weight other than 0 for some class."""
+        return self.terms.where("exists(weights, weight -> weight != 0)").count()
+
     def weight_table(self) -> DataFrame:
         """Rows of ``category``, ``term`` and ``weight``. The empty term holds the intercept."""
         by_class = F.map_from_arrays(F.lit(list(self.classes)), "weights")
@@ -66,21 +89,19 @@ class Classifier:
 
     def __init__(self, model: LinearModel):
         self.model = model
-        self._classes = F.lit(list(model.classes))
-        self._table = WordTable(model.terms.selectExpr("term as word", "(idf, weights) as value"))
+        # A term's pull on a class is what one occurrence adds to the margin.
+        self._pulls = [f"pull_{n}" for n in range(len(model.classes))]
+        pulls = ", ".join(f"idf * weights[{n}] as {pull}" for n, pull in enumerate(self._pulls))
+        self._table = WordTable(model.terms.selectExpr("term as word", f"(idf, {pulls}) as value"))
 
     def margins(self, terms: Column, output: str = "margins") -> Step:
         """A step that adds the array of all classes' margins."""
 
-        def margin(known: Column, position: int, intercept: float) -> Column:
-            return F.aggregate(
-                known,
-                F.lit(intercept),
-                lambda total, entry: total + entry["idf"] * entry["weights"][position],
-            )
-
         def all_margins(known: Column) -> Column:
-            return F.array(*[margin(known, *each) for each in enumerate(self.model.intercepts)])
+            def margin(pull: str, intercept: float) -> Column:
+                return F.aggregate(known[pull], F.lit(intercept), lambda total, one: total + one)
+
+            return F.array(*map(margin, self._pulls, self.model.intercepts))
 
         return self._table.step(
             terms, lambda _, entries: let(F.array_compact(entries), all_margins), output
@@ -91,24 +112,11 @@ class Classifier:
         add_margins = self.margins(terms)
         margins = F.col("margins")
         verdict = (
-            self.best_class(margins).alias("predicted"),
-            self.probability(margins, F.array_max(margins)).alias("probability"),
+            self.model.best_class(margins).alias("predicted"),
+            self.model.probability(margins, F.array_max(margins)).alias("probability"),
         )
         return lambda rows: add_margins(rows).select("*", *verdict)
 
-    def best_class(self, margins: Column) -> Column:
-        return F.get(self._classes, _index_of(margins, F.array_max(margins)))
-
-    def of_class(self, values: Column, name: Column) -> Column:
-        """The element that an array with one value per class holds for the named class."""
-        return F.get(values, _index_of(self._classes, name))
-
-    def probability(self, margins: Column, margin: Column) -> Column:
-        """The softmax of one of the margins, shifted so that long texts cannot overflow it."""
-        top = F.array_max(margins)
-        total = sum(F.exp(margins[n] - top) for n in range(len(self.model.classes)))
-        return F.exp(margin - top) / total
-
     def known_count(self, terms: Column) -> Step:
         """A step that adds ``known_count``, the occurrences of terms that the model has."""
         return self._table.step(
@@ -116,13 +124,18 @@ class Classifier:
         )
 
     def features(self, terms: Column) -> Step:
-        """A step that adds ``features``: ``(term, tfidf, weights)`` per distinct known term."""
+        """A step that adds ``features``, one for each distinct term that the model has.
+
+        A feature is its ``term``, its ``tfidf`` and its ``contributions`` to all classes' margins.
+        """
 
         def feature(counted: Column, entry: Column) -> Column:
             fields = (
                 counted["term"].alias("term"),
                 (counted["count"] * entry["idf"]).alias("tfidf"),
-                entry["weights"].alias("weights"),
+                F.array(*[counted["count"] * entry[pull] for pull in self._pulls]).alias(
+                    "contributions"
+                ),
             )
             return F.when(entry.isNotNull(), F.struct(*fields))
 
@@ -140,6 +153,7 @@ class Scorer:
 
     def __init__(self, preparer: TermPreparer, classifier: Classifier, text: str = "raw_data"):
         self.classifier = classifier
+        self.model = classifier.model
         self.prepare = preparer.terms(text_words(text))
         self.classify = classifier.classify(F.col("terms"))
 
@@ -148,18 +162,41 @@ class Scorer:
         return self.classify(self.prepare(rows))
 
 
-def answers_by_model(
-    documents: DataFrame, classifiers: Mapping[int | str, Classifier], key: str
-) -> DataFrame:
-    """Classify with several models in one pass: a row per document and model, named in ``key``."""
-    answers = []
-    scored = documents
-    for position, (name, classifier) in enumerate(classifiers.items()):
-        margins = f"_margins_{position}"
-        scored = classifier.margins(F.col("terms"), margins)(scored)
-        answers += [F.lit(name), classifier.best_class(F.col(margins))]
-    return scored.select(
-        *documents.columns, F.explode(F.create_map(*answers)).alias(key, "predicted")
+def classify(documents: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``margins``, ``predicted`` and ``probability`` to one table of documents."""
+    return Classifier(model).classify(F.col("terms"))(documents)
+
+
+def panel(models: Mapping[int | str, LinearModel], key: str) -> Step:
+    """A step that gives each document one row per model: its name in ``key``, and ``predicted``.
+
+    The models are laid side by side as one model with all their classes, so that each term is
+    looked up once however many models there are.
+    """
+    if not models:
+        raise ValueError("There are no models to classify with.")
+    answers, start = [], 1
+    for name, model in models.items():
+        answers += [F.lit(name), model.best_class(F.slice("margins", start, len(model.classes)))]
+        start += len(model.classes)
+    add_margins = Classifier(_side_by_side(list(models.values()))).margins(F.col("terms"))
+    each_answer = F.explode(F.create_map(*answers)).alias(key, "predicted")
+    return lambda documents: add_margins(documents).select(*documents.columns, each_answer)
+
+
+def _side_by_side(models: Sequence[LinearModel]) -> LinearModel:
+    tagged = [model.terms.selectExpr("*", f"{m} as model") for m, model in enumerate(models)]
+    weights = ", ".join(
+        f"sum(if(model = {m}, idf * weights[{n}], 0))"
+        for m, model in enumerate(models)
+        for n in range(len(model.classes))
+    )
+    return LinearModel(
+        classes=tuple(name for model in models for name in model.classes),
+        intercepts=tuple(value for model in models for value in model.intercepts),
+        terms=reduce(DataFrame.unionByName, tagged)
+        .groupBy("term")
+        .agg(F.expr("1D as idf"), F.expr(f"array({weights}) as weights")),
     )
 
 

@@ -33,12 +33,15 @@ def class_index(corpus: DataFrame) -> DataFrame:
 
 def term_statistics(documents: DataFrame, *group: str, **more: Column) -> DataFrame:
     """Per group and ``term``, its occurrences (``term_count``) and documents (``doc_freq``)."""
+    # Listing each document twice, once without repeats, is cheaper than counting within its row.
+    listings = F.create_map(F.lit(False), "terms", F.lit(True), F.array_distinct("terms"))
     return (
-        documents.select("*", F.inline(term_bag("terms")))
+        documents.select("*", F.explode(listings).alias("once", "listing"))
+        .select("*", F.explode("listing").alias("term"))
         .groupBy(*group, "term")
         .agg(
-            F.sum("count").alias("term_count"),
-            F.count("*").alias("doc_freq"),
+            F.count_if(~F.col("once")).alias("term_count"),
+            F.count_if("once").alias("doc_freq"),
             *[aggregate.alias(name) for name, aggregate in more.items()],
         )
     )

@@ -20,8 +20,9 @@ from postmood.functions.arrays import computed_once, let
 from postmood.sources.folders import materialize
 
 Step = Callable[[DataFrame], DataFrame]
+Combine = Callable[[Column, Column], Column]
 
-MAX_SHIPPED_BYTES = 32 * 1024 * 1024
+MAX_SHIPPED_BYTES = 64 * 1024 * 1024
 # Offsets, null bits and padding of one packed entry, on top of its word and value.
 _ENTRY_OVERHEAD_BYTES = 96
 
@@ -49,43 +50,41 @@ class WordTable:
         finally:
             entries.unpersist()
 
-    def step(self, words: Column, combine: Callable[[Column, Column], Column], output: str) -> Step:
+    def step(self, words: Column, combine: Combine, output: str, keep_unknown: bool = False) -> Step:
         """A transformation that adds the column ``output`` as ``combine(words, values)``.
 
-        ``words`` is a non-null array. ``values`` is as long and holds each word's value, or null
-        for a word that is not in the table. The expression is built here, not on every use.
+        ``words`` is a non-null array. ``values`` is as long and holds each word's value. For a word
+        that is not in the table it holds null, or with ``keep_unknown`` the word itself. The
+        expression is built here, not on every use.
         """
         if not self.shipped:
-            return partial(self._join, words, combine, output)
-        result = let(
-            words, lambda each: let(F.transform(each, self._value), partial(combine, each))
-        )
-        return partial(self._project, computed_once(result).alias(output))
+            return partial(self._join, words, combine, output, keep_unknown)
 
-    def _value(self, word: Column) -> Column:
-        return self._buckets[_bucket(word, self._bucket_count)][word]
+        def look_up(word: Column) -> Column:
+            value = self._buckets[_bucket(word, self._bucket_count)][word]
+            return F.coalesce(value, word) if keep_unknown else value
+
+        result = let(words, lambda each: let(F.transform(each, look_up), partial(combine, each)))
+        return partial(self._project, computed_once(result).alias(output))
 
     def _project(self, column: Column, rows: DataFrame) -> DataFrame:
         # A method, so that a step keeps its table, and with it the variable, alive.
         return rows.select("*", column)
 
     def _join(
-        self,
-        words: Column,
-        combine: Callable[[Column, Column], Column],
-        output: str,
-        rows: DataFrame,
+        self, words: Column, combine: Combine, output: str, keep_unknown: bool, rows: DataFrame
     ) -> DataFrame:
         # Generated ids differ between task attempts, so they are stored before they are used.
         keyed = materialize(
             rows.withColumns({"_row": F.monotonically_increasing_id(), "_words": words}), "lookup"
         )
+        value = F.coalesce("value", "word").alias("value") if keep_unknown else F.col("value")
         # Both sides come straight from a shuffle, so adaptive execution splits the common words.
         values = (
             keyed.select("_row", F.posexplode("_words").alias("position", "word"))
             .join(self._entries, "word", "left")
             .groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("found"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", value))).alias("found"))
             .select("_row", F.col("found.value").alias("_values"))
         )
         result = let(F.coalesce("_values", F.array()), partial(combine, F.col("_words")))

@@ -1,9 +1,21 @@
 """Classification metrics. One pass counts the confusion matrix; the rest works on its cells."""
 
-from pyspark.sql import Column, DataFrame, Row
+from collections import defaultdict
+from collections.abc import Hashable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Scores(NamedTuple):
+    row_count: int = 0
+    accuracy: float | None = None
+    weighted_precision: float | None = None
+    weighted_recall: float | None = None
+    weighted_f1: float | None = None
+
+
 def confusion(predictions: DataFrame, *group: str) -> DataFrame:
     """The ``row_count`` of each pair of true ``category`` and ``predicted`` class, per group."""
     return predictions.groupBy(*group, "category", "predicted").agg(F.count("*").alias("row_count"))
@@ -55,9 +67,20 @@ def weighted_scores(cells: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def measure(predictions: DataFrame) -> Row:
+def measure(predictions: DataFrame) -> Scores:
     """The ``weighted_scores`` of one table of predictions."""
-    return weighted_scores(confusion(predictions)).first()
+    return Scores(*weighted_scores(confusion(predictions)).first())
+
+
+def measure_groups(predictions: DataFrame, key: str) -> defaultdict[Hashable, Scores]:
+    """The scores of each of a few groups, such as models."""
+    return collect_scores(confusion(predictions, key), key)
+
+
+def collect_scores(cells: DataFrame, key: str) -> defaultdict[Hashable, Scores]:
+    """The scores of each group of a confusion matrix. A group without rows has no metrics."""
+    rows = weighted_scores(cells, key).collect()
+    return defaultdict(Scores, {group: Scores(*scores) for group, *scores in rows})
 
 
 def _share(part: Column, whole: Column) -> Column:

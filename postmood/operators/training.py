@@ -1,15 +1,13 @@
 """Fitting classifiers on documents that have ``terms`` and a ``category``."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +22,16 @@ from postmood.operators.features import (
     term_statistics,
     with_idf,
 )
-from postmood.session import concurrently
+from postmood.session import concurrently, execute
 
 MAX_ITERATIONS = 100
 MAX_CLASSES = 100
+MAX_FITS_AT_ONCE = 8
 
 # In every iteration each task returns a gradient as large as the model, so small tasks cost more
 # than they save.
-DOCUMENTS_PER_TASK = 50_000
+MIN_DOCUMENTS_PER_TASK = 50_000
+MAX_DOCUMENTS_PER_TASK = 1_500_000
 # How many gradients one node of the aggregation tree adds up, at most.
 AGGREGATION_FAN_IN = 32
 
@@ -62,26 +62,14 @@ class TrainingSet:
 
         vocabulary = choose_vocabulary(term_statistics(documents), vocabulary_size, min_docs)
         found = with_idf(vocabulary, self.document_count, min_docs).toArrow().sort_by("term_index")
-        self.terms = found["term"].to_pylist()
-        self.idf = found["idf"].to_numpy()
-        # MLlib needs at least one feature. The empty term occurs nowhere.
-        counts = CountVectorizerModel.from_vocabulary(self.terms or [""], "terms", "counts")
-        scales = Vectors.dense(self.idf if self.terms else [0.0])
-        self._vectorizer = PipelineModel(
-            [counts, ElementwiseProduct(scalingVec=scales, inputCol="counts", outputCol="features")]
-        )
+        self._terms = found["term"].to_pylist()
+        self._idf = found["idf"].to_numpy()
 
         cores = self.spark.sparkContext.defaultParallelism
-        wanted = math.ceil(self.document_count / DOCUMENTS_PER_TASK)
-        self.tasks = min(wanted, max(cores, math.ceil(wanted / AGGREGATION_FAN_IN)))
-        label = F.array_position(F.lit(self.classes), F.col("category")) - 1.0
-        self._examples = (
-            self.vectorize(documents)
-            .select(label.alias("label"), "features")
-            .repartition(self.tasks)
-            .persist()
-        )
-        self._examples.count()
+        useful = math.ceil(self.document_count / MIN_DOCUMENTS_PER_TASK)
+        self._tasks = max(min(useful, cores), self.document_count // MAX_DOCUMENTS_PER_TASK)
+        self._examples = self._vectorize(documents).repartition(self._tasks).persist()
+        execute(self._examples)
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -89,15 +77,7 @@ class TrainingSet:
     def __exit__(self, *_: object) -> None:
         self._examples.unpersist()
 
-    def vectorize(self, documents: DataFrame) -> DataFrame:
-        """Add ``features``, the sparse TF-IDF vector of a document's terms."""
-        return self._vectorizer.transform(documents).drop("counts")
-
-    def fits_at_once(self) -> int:
-        """How many fits it takes to keep the cores busy. Each caches its own copy of the data."""
-        return max(2, min(8, self.spark.sparkContext.defaultParallelism // self.tasks))
-
-    def fit_logistic(self, penalty: Penalty = DEFAULT_PENALTY) -> "LogisticFit":
+    def fit_logistic(self, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:
         """Fit multinomial logistic regression, penalizing the weights of standardized features."""
         estimator = LogisticRegression(
             family="multinomial",
@@ -105,7 +85,14 @@ class TrainingSet:
             elasticNetParam=penalty.elastic_net,
             **self._solver_settings(),
         )
-        return LogisticFit(self, estimator.fit(self._examples))
+        fitted = estimator.fit(self._examples)
+        # With a single class MLlib's intercept is infinite. Any finite one predicts the same.
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=0.0)
+        return self._model(intercepts, fitted.coefficientMatrix.toArray())
+
+    def fit_logistic_grid(self, grid: Sequence[Penalty]) -> list[LinearModel]:
+        """Fit one logistic model per penalty."""
+        return self._run_fits([partial(self.fit_logistic, penalty) for penalty in grid])
 
     def fit_linear_svm(self, reg_param: float = DEFAULT_PENALTY.reg_param) -> LinearModel:
         """Fit one hinge-loss machine per class, against the rest."""
@@ -116,49 +103,33 @@ class TrainingSet:
             return machine.intercept, machine.coefficients.toArray()
 
         fits = [partial(against_rest, label) for label in range(len(self.classes))]
-        intercepts, weights = zip(*concurrently(self.spark, fits, self.fits_at_once()), strict=True)
-        return self.linear_model(np.array(intercepts), np.array(weights))
+        intercepts, weights = zip(*self._run_fits(fits), strict=True)
+        return self._model(intercepts, np.array(weights))
+
+    def _run_fits[T](self, fits: Sequence[Callable[[], T]]) -> list[T]:
+        """Run as many fits at once as the cores can serve. Each caches its own copy of the data."""
+        room = self.spark.sparkContext.defaultParallelism // self._tasks
+        return concurrently(self.spark, fits, max(2, min(MAX_FITS_AT_ONCE, room)))
 
-    def linear_model(self, intercepts: np.ndarray, weights: np.ndarray) -> LinearModel:
-        weights = weights[:, : len(self.terms)]
+    def _vectorize(self, documents: DataFrame) -> DataFrame:
+        # MLlib needs at least one feature. The empty term occurs nowhere.
+        counter = CountVectorizerModel.from_vocabulary(self._terms or [""], "terms", "counts")
+        idf = Vectors.dense(self._idf if self._terms else [0.0])
+        scaler = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")
+        label = F.array_position(F.lit(self.classes), F.col("category")) - 1.0
+        return scaler.transform(counter.transform(documents)).select(label.alias("label"), "features")
+
+    def _model(self, intercepts: Sequence[float], weights: np.ndarray) -> LinearModel:
+        weights = weights[:, : len(self._terms)]
         return LinearModel.from_arrays(
-            self.spark, self.classes, intercepts, self.terms, self.idf, weights
+            self.spark, self.classes, intercepts, self._terms, self._idf, weights
         )
 
     def _solver_settings(self) -> dict[str, int]:
-        depth = max(2, math.ceil(math.log(self.tasks, AGGREGATION_FAN_IN)))
+        depth = max(2, math.ceil(math.log(self._tasks, AGGREGATION_FAN_IN)))
         return {"maxIter": MAX_ITERATIONS, "aggregationDepth": depth}
 
 
-@dataclass(frozen=True)
-class LogisticFit:
-    """A logistic model together with the training set whose features it expects."""
-
-    training_set: TrainingSet
-    fitted: LogisticRegressionModel
-
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Add the ``predicted`` class and ``probabilities``, a map from class to probability."""
-        vectors = (
-            documents if "features" in documents.columns else self.training_set.vectorize(documents)
-        )
-        classes = F.lit(self.training_set.classes)
-        return self.fitted.transform(vectors).select(
-            *documents.columns,
-            F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
-            F.map_from_arrays(classes, vector_to_array(F.col("probability"))).alias("probabilities"),
-        )
-
-    def used_terms(self) -> int:
-        """How many terms have a weight other than 0 for some class."""
-        return int(self.fitted.coefficientMatrix.toArray().any(axis=0).sum())
-
-    def model(self) -> LinearModel:
-        # With a single class MLlib's intercept is infinite. Any finite one predicts the same.
-        intercepts = np.nan_to_num(self.fitted.interceptVector.toArray(), posinf=0.0)
-        return self.training_set.linear_model(intercepts, self.fitted.coefficientMatrix.toArray())
-
-
 def class_sizes(documents: DataFrame) -> dict[str, int]:
     """The number of documents in each category, most frequent first."""
     found = class_index(documents).orderBy("label").limit(MAX_CLASSES + 1).collect()
@@ -169,7 +140,7 @@ def class_sizes(documents: DataFrame) -> dict[str, int]:
     return {row.category: row.row_count for row in found}
 
 
-def fit_logistic(documents: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> LogisticFit:
+def fit_logistic(documents: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:
     """Learn vocabulary, idf and logistic weights from ``documents``."""
     with TrainingSet(documents) as training_set:
         return training_set.fit_logistic(penalty)

@@ -4,8 +4,7 @@ MLlib's ``CrossValidator`` would learn vocabulary and idf again for every candid
 depend on the penalty, so here each fold learns them once.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import product
 from statistics import fmean
@@ -13,13 +12,18 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.metrics import measure
-from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet
+from postmood.operators.classify import classify, panel
+from postmood.operators.metrics import measure_groups
+from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fit_logistic
 from postmood.session import concurrently
 
+REG_PARAMS = (0.01, 0.1)
+ELASTIC_NETS = (0.0, 0.5, 1.0)
+FOLDS_AT_ONCE = 3
+
 
 def param_grid(
-    reg_params: Sequence[float] = (0.01, 0.1), elastic_nets: Sequence[float] = (0.0, 0.5, 1.0)
+    reg_params: Sequence[float] = REG_PARAMS, elastic_nets: Sequence[float] = ELASTIC_NETS
 ) -> list[Penalty]:
     """Every combination of a penalty strength and an absolute share."""
     return [Penalty(*pair) for pair in product(reg_params, elastic_nets)]
@@ -27,15 +31,17 @@ def param_grid(
 
 def cross_validate(documents: DataFrame, grid: Sequence[Penalty], folds: int) -> list[list[float]]:
     """For each candidate, its weighted F1 on each fold after learning from the other folds."""
-    with _training_sets(documents, folds) as training_sets:
 
-        def score(penalty: Penalty, fold: int) -> float:
-            fit = training_sets[fold].fit_logistic(penalty)
-            return measure(fit.predict(documents.where(F.col("fold") == fold))).weighted_f1 or 0.0
+    def score(fold: int) -> list[float]:
+        held_out = F.col("fold") == fold
+        with TrainingSet(documents.where(~held_out)) as training_set:
+            models = dict(enumerate(training_set.fit_logistic_grid(grid)))
+        answers = documents.where(held_out).transform(panel(models, "candidate"))
+        scores = measure_groups(answers, "candidate")
+        return [scores[candidate].weighted_f1 or 0.0 for candidate in models]
 
-        trials = [partial(score, penalty, fold) for penalty in grid for fold in training_sets]
-        scores = concurrently(documents.sparkSession, trials, training_sets[1].fits_at_once())
-    return [scores[start : start + folds] for start in range(0, len(scores), folds)]
+    by_fold = _for_each_fold(documents, folds, score)
+    return [list(scores) for scores in zip(*by_fold, strict=True)]
 
 
 def best_candidate(scores: Sequence[Sequence[float]]) -> int:
@@ -46,25 +52,22 @@ def best_candidate(scores: Sequence[Sequence[float]]) -> int:
 def out_of_fold_predictions(
     documents: DataFrame, folds: int, penalty: Penalty = DEFAULT_PENALTY
 ) -> DataFrame:
-    """Add ``predicted`` and ``probabilities`` from the model that did not see the row's fold."""
-    with _training_sets(documents, folds) as training_sets:
-
-        def predict(fold: int) -> DataFrame:
-            fit = training_sets[fold].fit_logistic(penalty)
-            return fit.predict(documents.where(F.col("fold") == fold))
+    """Classify each row with the model that did not see its fold.
 
-        tasks = [partial(predict, fold) for fold in training_sets]
-        parts = concurrently(documents.sparkSession, tasks, training_sets[1].fits_at_once())
-    return reduce(DataFrame.unionByName, parts)
+    ``label_probability`` is what that model gives the row's own category, 0 if it lacks the class.
+    """
 
+    def predict(fold: int) -> DataFrame:
+        held_out, margins = F.col("fold") == fold, F.col("margins")
+        model = fit_logistic(documents.where(~held_out), penalty)
+        own_class = model.probability(margins, model.of_class(margins, F.col("category")))
+        return classify(documents.where(held_out), model).withColumn(
+            "label_probability", F.zeroifnull(own_class)
+        )
 
-@contextmanager
-def _training_sets(documents: DataFrame, folds: int) -> Iterator[dict[int, TrainingSet]]:
-    """For each fold, the training set of all other folds."""
-    with ExitStack() as caches:
+    return reduce(DataFrame.unionByName, _for_each_fold(documents, folds, predict))
 
-        def without(fold: int) -> tuple[int, TrainingSet]:
-            return fold, caches.enter_context(TrainingSet(documents.where(F.col("fold") != fold)))
 
-        tasks = [partial(without, fold) for fold in range(1, folds + 1)]
-        yield dict(concurrently(documents.sparkSession, tasks))
+def _for_each_fold[T](documents: DataFrame, folds: int, work: Callable[[int], T]) -> list[T]:
+    tasks = [partial(work, fold) for fold in range(1, folds + 1)]
+    return concurrently(documents.sparkSession, tasks, FOLDS_AT_ONCE)

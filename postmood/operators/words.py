@@ -81,12 +81,9 @@ class TermPreparer:
 
     def terms(self, words: Column, output: str = "terms") -> Step:
         """A step that adds the lemmas of the ``words`` that are no stop words, in order."""
-
-        def combine(each: Column, values: Column) -> Column:
-            replaced = F.zip_with(values, each, lambda value, word: F.coalesce(value, word))
-            return F.array_remove(replaced, self._dropped)
-
-        return self._table.step(words, combine, output)
+        return self._table.step(
+            words, lambda _, lemmas: F.array_remove(lemmas, self._dropped), output, keep_unknown=True
+        )
 
     def without_stop_words(self, words: Column, output: str) -> Step:
         """A step that adds the ``words`` that are no stop words, as they are written."""

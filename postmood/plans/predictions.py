@@ -9,7 +9,7 @@ from postmood.functions.arrays import computed_once
 from postmood.functions.text import text_words
 from postmood.functions.valence import CATEGORIES, NEUTRAL
 from postmood.jobs.rescoring import StoredPredictions
-from postmood.operators.classify import Classifier, answers_by_model
+from postmood.operators.classify import Classifier, panel
 from postmood.operators.metrics import class_scores, confusion, weighted_scores
 from postmood.operators.rows import newest_copies, top_per_group
 from postmood.session import concurrently
@@ -26,11 +26,9 @@ CALIBRATION_BINS = 10
 def predict_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's class and class probabilities for every raw post."""
     scorer = load_scorer(spark, data_dir, data_dir, "content")
-    margins, classifier = F.col("margins"), scorer.classifier
+    margins, model = F.col("margins"), scorer.model
     probabilities = [
-        classifier.probability(margins, classifier.of_class(margins, F.lit(name))).alias(
-            f"p_{name.lower()}"
-        )
+        model.probability(margins, model.of_class(margins, F.lit(name))).alias(f"p_{name.lower()}")
         for name in CATEGORIES
     ]
     posts = read_texts(spark, data_dir, "raw_posts")
@@ -105,8 +103,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = load_scorer(spark, data_dir, data_dir)
 
     def ranked(feature: Column) -> Column:
-        weight = scorer.classifier.of_class(feature["weights"], F.col("predicted"))
-        return F.struct((-feature["tfidf"] * weight).alias("against"), feature["term"].alias("term"))
+        contribution = scorer.model.of_class(feature["contributions"], F.col("predicted"))
+        return F.struct((-contribution).alias("against"), feature["term"].alias("term"))
 
     in_favour = F.filter(F.transform("features", ranked), lambda term: term["against"] < 0)
     strongest = F.slice(F.sort_array(in_favour), 1, EXPLAINING_TERMS)
@@ -132,7 +130,7 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         scorer(read_texts(spark, data_dir, "feed_posts").where(category.isin(*CATEGORIES)))
         .where(category != F.col("predicted"))
         .withColumn(
-            "margin_gap", F.array_max(margins) - scorer.classifier.of_class(margins, category)
+            "margin_gap", F.array_max(margins) - scorer.model.of_class(margins, category)
         )
     )
     order = F.round("margin_gap", 6).desc(), "row_id"
@@ -143,11 +141,15 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the previous model's predictions for the feed, then backfill with the current model."""
-    feed, classifiers = _prepared_feed(spark, data_dir, newest=2)
-    previous, current = min(classifiers), max(classifiers)
+    models = ModelTables(spark, data_dir)
+    newest = sorted(models.published())[-2:]
+    loads = [partial(Classifier, models.load(model_id)) for model_id in newest]
+    preparer, *classifiers = concurrently(spark, [partial(load_preparer, spark, data_dir), *loads])
+    feed = preparer.terms(text_words("raw_data"))(read_texts(spark, data_dir, "feed_posts"))
+
     table = StoredPredictions(spark, scratch_folder(spark, "predictions"))
-    table.store(feed, previous, classifiers[previous])
-    table.rescore(current, classifiers[current])
+    table.store(feed, newest[0], classifiers[0])
+    table.rescore(newest[-1], classifiers[-1])
     return table.read()
 
 
@@ -155,21 +157,13 @@ def _labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_texts(spark, data_dir, "feed_posts").where("category is not null")
 
 
-def _prepared_feed(
-    spark: SparkSession, data_dir: str, newest: int | None = None
-) -> tuple[DataFrame, dict[int, Classifier]]:
-    """The feed with its ``terms``, and all saved models or the ``newest`` of them."""
-    models = ModelTables(spark, data_dir)
-    model_ids = sorted(models.published(), reverse=True)[:newest]
-    loads = [partial(Classifier, models.load(model_id)) for model_id in model_ids]
-    preparer, *classifiers = concurrently(spark, [partial(load_preparer, spark, data_dir), *loads])
-    feed = preparer.terms(text_words("raw_data"))(read_texts(spark, data_dir, "feed_posts"))
-    return feed, dict(zip(model_ids, classifiers, strict=True))
-
-
 def _confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, classifiers = _prepared_feed(spark, data_dir)
-    answers = answers_by_model(feed.where("category is not null"), classifiers, "model_id")
+    tables = ModelTables(spark, data_dir)
+    models = {model_id: tables.load(model_id) for model_id in tables.published()}
+    preparer, answer = concurrently(
+        spark, [partial(load_preparer, spark, data_dir), partial(panel, models, "model_id")]
+    )
+    answers = answer(preparer.terms(text_words("raw_data"))(_labelled_feed(spark, data_dir)))
     return confusion(answers.withColumn("model_id", F.col("model_id").cast("bigint")), "model_id")
 
 

@@ -16,6 +16,12 @@ latest AS (
 WHITESPACE = r"\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\p{Z}"
 
 
+def lowered(text: str) -> str:
+    """Lower case by Unicode rules. DuckDB's own loses the dot of İ and knows no final sigma."""
+    return rf"""lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)),
+        '([\p{{Lu}}\p{{Ll}}])Σ([^\p{{Lu}}\p{{Ll}}]|$)', '\1ς\2', 'g'))"""
+
+
 def words_of(source: str, text: str = "content") -> str:
     """``docs``: the rows of ``source`` with a ``doc`` number and ``cleaned``; and their ``words``."""
     return rf"""
@@ -147,7 +153,7 @@ predictions AS (FROM docs JOIN answers USING (doc) WHERE {CURRENT_MODEL})"""
 
 FEED_PREDICTIONS = f"{words_of('feed_posts', 'raw_data')}, {PREDICTIONS}"
 
-STORED_TERMS = r"list_filter(regexp_split_to_array(lower(tokens), '[\t-\r ]'), lambda t: t <> '')"
+STORED_TERMS = rf"regexp_extract_all({lowered('tokens')}, '[^\t-\r ]+')"
 
 # The complete corpus rows, their ``cells`` of term counts, term ``statistics`` and ``vocabulary``.
 VOCABULARY = f"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postmood.functions.text import fill_missing_text
 from postmood.jobs.training import retrain, train_from_files, tune_from_files
-from postmood.operators.classify import Classifier, Scorer, answers_by_model
+from postmood.operators.classify import Classifier, LinearModel, Scorer, classify, panel
 from postmood.operators.features import with_stored_terms
-from postmood.operators.metrics import confusion, weighted_scores
+from postmood.operators.metrics import measure_groups
 from postmood.operators.rows import drop_incomplete
 from postmood.operators.sampling import FOLDS, IS_TEST, IS_TRAIN, with_folds, with_split
 from postmood.operators.sentiment import labeller
@@ -53,38 +53,35 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a logistic model of the whole corpus, with a squared penalty."""
-    return fit_logistic(corpus_documents(spark, data_dir)).model().weight_table()
+    return fit_logistic(corpus_documents(spark, data_dir)).weight_table()
 
 
 def fit_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fit_classifier`` with a half absolute penalty, which sets most weights to exactly 0."""
-    return fit_logistic(corpus_documents(spark, data_dir), SPARSE_PENALTY).model().weight_table()
+    return fit_logistic(corpus_documents(spark, data_dir), SPARSE_PENALTY).weight_table()
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row as judged by a model that never saw it. A low ``label_probability`` casts doubt."""
     predictions = out_of_fold_predictions(with_folds(_stored_documents(spark, data_dir)), FOLDS)
-    own_class = F.zeroifnull(F.col("probabilities")[F.col("category")])
-    return predictions.select(
-        "row_id", "category", "fold", "predicted", own_class.alias("label_probability")
-    )
+    return predictions.select("row_id", "category", "fold", "predicted", "label_probability")
 
 
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model size, overfitting and held-out quality for seven penalties on one vocabulary."""
     documents = with_split(_stored_documents(spark, data_dir))
+    grid = [NO_PENALTY, *param_grid()]
     with TrainingSet(documents.where(IS_TRAIN)) as training_set:
-
-        def trial(penalty: Penalty) -> tuple:
-            fit = training_set.fit_logistic(penalty)
-            scores = weighted_scores(confusion(fit.predict(documents), "split"), "split")
-            by_split = {row.split: row.asDict() for row in scores.collect()}
-            test = by_split.get("test", {})
-            held_out = map(test.get, ("accuracy", "weighted_precision", "weighted_recall"))
-            return (*penalty, fit.used_terms(), by_split["train"]["accuracy"], *held_out)
-
-        trials = [partial(trial, penalty) for penalty in (NO_PENALTY, *param_grid())]
-        rows = concurrently(spark, trials, training_set.fits_at_once())
+        models = dict(enumerate(training_set.fit_logistic_grid(grid)))
+    answers = documents.transform(panel(models, "model"))
+    scores = measure_groups(answers.withColumn("trial", F.struct("model", "split")), "trial")
+    sizes = concurrently(spark, [model.used_terms for model in models.values()])
+
+    rows = []
+    for n, penalty in enumerate(grid):
+        test = scores[n, "test"]
+        held_out = test.accuracy, test.weighted_precision, test.weighted_recall
+        rows.append((*penalty, sizes[n], scores[n, "train"].accuracy, *held_out))
     return small_frame(
         spark,
         rows,
@@ -112,23 +109,23 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = documents.where(IS_TRAIN), documents.where(IS_TEST)
     with TrainingSet(train) as training_set:
         fits = {
-            "linear_svm": lambda: Classifier(training_set.fit_linear_svm()),
-            "logistic": lambda: Classifier(training_set.fit_logistic().model()),
-            "naive_bayes": lambda: Classifier(fit_naive_bayes(train)),
+            "naive_bayes": partial(fit_naive_bayes, train),
+            "logistic": training_set.fit_logistic,
+            "linear_svm": training_set.fit_linear_svm,
         }
-        classifiers = dict(zip(fits, concurrently(spark, fits.values()), strict=True))
-
-    majority = test.withColumns(
-        {"model_name": F.lit("majority"), "predicted": F.lit(training_set.classes[0])}
-    )
-    answers = answers_by_model(test, classifiers, "model_name").unionByName(majority)
-    scores = weighted_scores(confusion(answers, "model_name"), "model_name")
-    names = [(name, training_set.document_count) for name in ("majority", *classifiers)]
-    return (
-        small_frame(spark, names, "model_name string, train_count bigint")
-        .join(scores, "model_name", "left")
-        .withColumn("test_count", F.zeroifnull("row_count"))
-        .select("model_name", "train_count", "test_count", "accuracy", "weighted_f1")
+        models = dict(zip(fits, concurrently(spark, fits.values()), strict=True))
+    models["majority"] = LinearModel.constant(spark, training_set.classes[0])
+
+    scores = measure_groups(test.transform(panel(models, "model_name")), "model_name")
+    rows = []
+    for name in models:
+        own = scores[name]
+        rows.append((name, training_set.document_count, own.row_count, own.accuracy, own.weighted_f1))
+    return small_frame(
+        spark,
+        rows,
+        """model_name string, train_count bigint, test_count bigint, accuracy double,
+        weighted_f1 double""",
     )
 
 
@@ -165,11 +162,11 @@ def label_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     train = materialize(
         documents.where(IS_TRAIN).select("post_id", "category", "split", "terms"), "documents"
     )
-    fit = fit_logistic(train)
-    ModelFolder(spark, f"{output}/models").save(fit.model())
+    model = fit_logistic(train)
+    ModelFolder(spark, f"{output}/models").save(model)
 
     # Rows have no key to be joined on later, so what is known of them travels in their files.
-    test = fit.predict(documents.where(IS_TEST)).selectExpr(
+    test = classify(documents.where(IS_TEST), model).selectExpr(
         *labelled.columns, "category as lexicon_category", "predicted as batch_predicted"
     )
     write_corpus(test, f"{output}/test-rows")

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``trends``."""
 
-from postmood.plans.shared_sql import LATEST, SCORES, counts_of, words_of
+from postmood.plans.shared_sql import LATEST, SCORES, counts_of, lowered, words_of
 
 SCORED_POSTS = f"{LATEST}, {words_of('latest')}, {SCORES}, posts AS (FROM docs JOIN scored USING (doc))"
 
@@ -25,17 +25,13 @@ SELECT author_id, count(*) AS post_count, count(DISTINCT cleaned) AS distinct_te
 FROM posts WHERE author_id IS NOT NULL GROUP BY author_id
 """
 
-# DuckDB lower-cases letter by letter. Unicode also keeps the dot of İ and has a final sigma.
-_LOWERED = r"""lower(regexp_replace(replace(content, 'İ', 'i' || chr(775)),
-    '([\p{Lu}\p{Ll}])Σ([^\p{Lu}\p{Ll}]|$)', '\1ς\2', 'g'))"""
-
 HASHTAG_SENTIMENT = rf"""
 WITH {SCORED_POSTS}
 SELECT hashtag, count(*) AS post_count, count(DISTINCT author_id) AS author_count,
     {counts_of("mood", "Negative", "Positive")}, avg(score) AS mean_sentiment
 FROM (
     SELECT DISTINCT post_id, author_id, score, mood,
-        unnest(regexp_extract_all({_LOWERED}, '#([\p{{L}}\p{{N}}_]+)', 1)) AS hashtag
+        unnest(regexp_extract_all({lowered("content")}, '#([\p{{L}}\p{{N}}_]+)', 1)) AS hashtag
     FROM posts
 ) GROUP BY hashtag
 """

@@ -53,9 +53,9 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
-    spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int = 8
-) -> list[Any]:
+def concurrently[T](
+    spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:

@@ -3,6 +3,9 @@ import os
 import pytest
 
 from postmood.session import build_session
+from postmood.sources.resources import load_labeller, load_preparer, load_scorer
+from tests import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +32,24 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Small tables full of awkward rows; see ``odd_tables``."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
+
+
+@pytest.fixture(scope="session")
+def preparer(spark, odd_dir):
+    return load_preparer(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def scorer(spark, odd_dir):
+    return load_scorer(spark, odd_dir, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def label_content(spark, odd_dir):
+    return load_labeller(spark, odd_dir)

@@ -1,16 +1,19 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postmood.session import small_frame
 from postmood.sources.tables import SCHEMAS, table_path
 
 
@@ -40,6 +43,31 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> list:
+    """The values of an expression over the column ``text``."""
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
+    return rows.select(expression).toArrow().column(0).to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     """Compare as multisets, allowing for the order in which floating-point numbers were added."""
     actual, expected = (

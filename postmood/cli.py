@@ -123,24 +123,27 @@ def import_words(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     module, _, function = args.name.partition(".")
-    result = getattr(importlib.import_module(f"postmood.plans.{module}"), function)(spark, args.data)
+    queries = importlib.import_module(f"postmood.plans.{module}")
+    result = getattr(queries, function)(spark, args.data)
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
         result.show()
 
 
+_STREAM_OPTIONS = "--input --output --files-per-batch --time-limit --follow"
+_WORD_FILE_OPTIONS = "--stop-list --extra-stop-words --lexicon --noun-index --noun-exceptions"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     label: "--input --word-lists --output --full-rules",
     train: "--corpus --test-rows --models --reg-param --elastic-net",
     tune: "--corpus --reg-params --elastic-nets --folds --publish-to --comma",
-    score: "--models --word-lists --input --output --files-per-batch --time-limit --follow --untimed",
-    ingest: "--input --output --files-per-batch --time-limit --follow",
+    score: f"--models --word-lists {_STREAM_OPTIONS} --untimed",
+    ingest: _STREAM_OPTIONS,
     rechunk: "--corpus --output --chunks --comma",
     sample: "--corpus --output --batch-sizes --chunks --seed",
     benchmark: "--models --word-lists --corpus --batch-sizes --chunks",
     import_model: "--mllib-model --models",
-    import_words: "--stop-list --extra-stop-words --lexicon --noun-index --noun-exceptions --word-lists",
+    import_words: f"{_WORD_FILE_OPTIONS} --word-lists",
     query: "name --data --save-to",
 }
 

@@ -28,16 +28,17 @@ def array_sum(values: Column) -> Column:
 def term_bag(terms: Column | str) -> Column:
     """The distinct terms of an array with their counts, as ``(term, count)`` in term order."""
 
-    def runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(
-                ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
-            )
-        )
-        return let(ends, lambda found: F.transform(found, lambda end, n: run(ordered, found, end, n)))
-
-    def run(ordered: Column, ends: Column, end: Column, n: Column) -> Column:
-        length = end - F.coalesce(F.get(ends, n - 1), F.lit(-1))
-        return F.struct(F.get(ordered, end).alias("term"), length.alias("count"))
-
-    return let(F.sort_array(terms), runs)
+    def count_runs(ordered: Column) -> Column:
+        def if_run_ends(term: Column, index: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(ordered, index + 1)), index)
+
+        def runs(ends: Column) -> Column:
+            def run(end: Column, n: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, n - 1), F.lit(-1))
+                return F.struct(F.get(ordered, end).alias("term"), length.alias("count"))
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(ordered, if_run_ends)), runs)
+
+    return let(F.sort_array(terms), count_runs)

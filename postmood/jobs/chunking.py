@@ -17,6 +17,8 @@ from postmood.sources.delimited import TSV, Dialect, Paths, path_list
 from postmood.sources.folders import require_separate
 
 BATCH_SIZES = (1, 10, 50, 100, 200, 500)
+# One task writes a file, so a chunk beyond a few gigabytes becomes a folder of several files.
+MAX_ROWS_IN_ONE_FILE = 10_000_000
 
 
 def rechunk_files(
@@ -34,8 +36,9 @@ def rechunk_files(
 
 def write_contiguous_chunks(corpus: DataFrame, output: str, chunks: int = CHUNKS) -> DataFrame:
     """Overwrite ``output`` with runs of neighbouring ``row_id``, and return them as read back."""
-    chunked = split_contiguous(corpus.drop("row_num", "chunk_no"), chunks)
-    write_corpus_chunks(chunked, output, ["chunk_no"], "row_num")
+    chunked, row_count = split_contiguous(corpus.drop("row_num", "chunk_no"), chunks)
+    one_file = row_count // chunks <= MAX_ROWS_IN_ONE_FILE
+    write_corpus_chunks(chunked, output, ["chunk_no"], "row_num", one_file)
     return read_corpus(corpus.sparkSession, output, chunked.columns)
 
 

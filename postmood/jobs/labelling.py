@@ -56,7 +56,7 @@ class LabelledPosts:
 
     def add_load(self, load: DataFrame, label: Step) -> None:
         """Label one load of raw posts and merge it in. Older or repeated copies change nothing."""
-        self._table.upsert(label(load))
+        self._table.upsert(label(newest_copies(load)))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -28,7 +28,9 @@ class StoredPredictions:
         """Update the rows that another model scored, keeping its answer as ``old_predicted``."""
         stored = self._table.read()
         up_to_date = F.col("model_id") == model_id
-        stale = stored.where(~up_to_date).selectExpr("row_id", "terms", "predicted as old_predicted")
+        stale = stored.where(~up_to_date).selectExpr(
+            "row_id", "terms", "predicted as old_predicted"
+        )
         if not stale.isEmpty():
             rescored = _classified(stale, model_id, classifier).select(*stored.columns)
             self._table.replace(stored.where(up_to_date).union(rescored))

@@ -1,7 +1,6 @@
 """Training, tuning and retraining the sentiment classifier."""
 
 from collections.abc import Sequence
-from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,10 @@ from postmood.operators.sampling import FOLDS, IS_TEST, IS_TRAIN, with_folds, wi
 from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fit_logistic
 from postmood.operators.tuning import best_candidate, cross_validate, param_grid
 from postmood.operators.words import TermPreparer
-from postmood.session import concurrently, small_frame
+from postmood.session import small_frame
 from postmood.sources.corpus import CORPUS_COLUMNS, read_corpus, with_row_ids, write_corpus
 from postmood.sources.delimited import TSV, Dialect, Paths, path_list
-from postmood.sources.folders import materialize, require_separate
+from postmood.sources.folders import materialize, materialized, require_separate
 from postmood.sources.models import ModelFolder
 
 REPORTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall")
@@ -42,7 +41,7 @@ def train_from_files(
     corpus = _split_corpus(spark, corpus_files, TSV)
     write_corpus(corpus.where(IS_TEST).drop("split"), test_folder)
 
-    documents = _store_documents(corpus)
+    documents = materialize(_documents(corpus), "documents")
     model = fit_logistic(documents.where(IS_TRAIN), penalty)
     predictions = classify(documents, model).select("row_id", "category", "split", "predicted")
     metrics = _report(measure(predictions.where(IS_TEST)))
@@ -66,14 +65,14 @@ def tune_from_files(
     one row per candidate with its weighted F1 on each fold.
     """
     grid = grid or param_grid()
-    documents = _store_documents(_split_corpus(spark, corpus_files, dialect))
-    train = documents.where(IS_TRAIN)
-    fold_scores = cross_validate(with_folds(train, folds), grid, folds)
-    winner = best_candidate(fold_scores)
-
-    print(f"Chose reg_param {grid[winner].reg_param} and elastic_net {grid[winner].elastic_net}.")
-    model = fit_logistic(train, grid[winner])
-    metrics = _report(measure(classify(documents.where(IS_TEST), model)))
+    corpus = _split_corpus(spark, corpus_files, dialect)
+    with materialized(_documents(corpus), "documents") as documents:
+        train = documents.where(IS_TRAIN)
+        fold_scores = cross_validate(with_folds(train, folds), grid, folds)
+        winner = best_candidate(fold_scores)
+        print("Chose reg_param {} and elastic_net {}.".format(*grid[winner]))
+        model = fit_logistic(train, grid[winner])
+        metrics = _report(measure(classify(documents.where(IS_TEST), model)))
     if model_folder:
         ModelFolder(spark, model_folder).save(model)
 
@@ -90,9 +89,9 @@ def tune_from_files(
 def retrain(
     corpus: DataFrame, feed: DataFrame, preparer: TermPreparer, models: ModelFolder
 ) -> DataFrame:
-    """Train on the corpus and the earlier half of the feed's files; judge on the later half.
+    """Train on the corpus and the earlier half of the feed's files; measure on the later half.
 
-    Posts that were trained on are left out of the judging. The candidate is always saved, but
+    Posts that were trained on are left out of the measure. The candidate is always saved, but
     published only if its weighted F1 beats the current model's. Returns the verdict as one row.
     """
     spark = corpus.sparkSession
@@ -104,7 +103,10 @@ def retrain(
     needed = ["raw_data", "category"]
     corpus, feed = drop_incomplete(corpus, needed), drop_incomplete(feed, needed)
     train = prepare(corpus.select(*needed).union(feed.where(early).select(*needed)))
-    with TrainingSet(materialize(train.drop("raw_data"), "documents")) as training_set:
+    with (
+        materialized(train.drop("raw_data"), "documents") as documents,
+        TrainingSet(documents) as training_set,
+    ):
         rivals = {"current": models.current(), "candidate": training_set.fit_logistic()}
 
     later = prepare(feed.where(~early).select("post_id", *needed))
@@ -133,10 +135,9 @@ def _split_corpus(spark: SparkSession, corpus_files: Paths, dialect: Dialect) ->
     return with_split(drop_incomplete(corpus, CORPUS_COLUMNS))
 
 
-def _store_documents(corpus: DataFrame) -> DataFrame:
-    """Parse the text files once; training reads its documents several times."""
-    documents = with_stored_terms(corpus).select("row_id", "category", "split", "terms")
-    return materialize(documents, "documents")
+def _documents(corpus: DataFrame) -> DataFrame:
+    """What training needs of the corpus. It is read several times, so callers store it first."""
+    return with_stored_terms(corpus).select("row_id", "category", "split", "terms")
 
 
 def _report(scores: Scores) -> dict[str, float | None]:

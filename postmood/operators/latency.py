@@ -30,14 +30,13 @@ def running_means(batches: DataFrame) -> DataFrame:
     # Whole microseconds add up exactly, whatever the order.
     micros = {stage: F.rint(F.col(f"{stage}_ms") * 1000).cast("bigint") for stage in STAGES}
     totals = running_totals(batches, ["run_id"], "batch_no", batches_so_far=F.lit(1), **micros)
-    means = [
-        (F.col(stage) / 1000 / F.col("batches_so_far")).alias(f"mean_{stage}_ms") for stage in STAGES
-    ]
-    return totals.select("run_id", "batch_no", "batches_so_far", *means)
+    count = F.col("batches_so_far")
+    means = [(F.col(stage) / 1000 / count).alias(f"mean_{stage}_ms") for stage in STAGES]
+    return totals.select("run_id", "batch_no", count, *means)
 
 
 def summary_by_size(batches: DataFrame) -> DataFrame:
-    """Mean latencies and throughput per known batch size. Warm batches are all but a run's first."""
+    """Mean latencies and throughput per known batch size. A run's first batch is not warm."""
     warm_total = F.when(F.col("batch_no") > 0, F.col("total_ms"))
     throughput = F.try_divide(1000.0 * F.col("batch_size"), F.avg("total_ms"))
     return (

@@ -37,7 +37,8 @@ class WordTable:
     """
 
     def __init__(self, entries: DataFrame):
-        entries = entries.select("word", "value").persist()
+        cores = entries.sparkSession.sparkContext.defaultParallelism
+        entries = entries.select("word", "value").coalesce(cores).persist()
         try:
             entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_OVERHEAD_BYTES
             count, size = entries.agg(F.count("*"), F.sum(entry_bytes)).first()
@@ -50,7 +51,9 @@ class WordTable:
         finally:
             entries.unpersist()
 
-    def step(self, words: Column, combine: Combine, output: str, keep_unknown: bool = False) -> Step:
+    def step(
+        self, words: Column, combine: Combine, output: str, keep_unknown: bool = False
+    ) -> Step:
         """A transformation that adds the column ``output`` as ``combine(words, values)``.
 
         ``words`` is a non-null array. ``values`` is as long and holds each word's value. For a word
@@ -120,4 +123,4 @@ def _pack(entries: DataFrame, bucket_count: int) -> DataFrame:
         .agg(F.collect_list("entry").alias("entries"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
-    return buckets.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket)).alias("all"))
+    return buckets.agg(F.transform(in_order, F.map_from_entries).alias("all"))

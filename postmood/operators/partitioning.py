@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # Text work on this much input outweighs the cost of a task and of shuffling its rows.
 BYTES_WORTH_A_TASK = 256 * 1024
+MIN_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(scan: DataFrame) -> int:
@@ -20,9 +21,14 @@ def useful_tasks(scan: DataFrame, pieces: int = 1) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few large files out to all cores before heavy work on each row.
 
-    Tiny inputs, and inputs that already come in enough splits, are returned without a shuffle.
+    Tiny inputs, and inputs that already come in enough pieces, are returned without a shuffle.
     """
     tasks = useful_tasks(scan)
-    if tasks > 1 and scan.rdd.getNumPartitions() <= tasks // 2:
-        return scan.repartition(tasks)
-    return scan
+    return scan.repartition(tasks) if tasks > 1 and _has_at_most(scan, tasks // 2) else scan
+
+
+def _has_at_most(scan: DataFrame, pieces: int) -> bool:
+    if scan.rdd.getNumPartitions() <= pieces:
+        return True
+    # Spark cuts a small file into more splits than it has row groups, and the others stay empty.
+    return estimated_bytes(scan) <= pieces * MIN_ROW_GROUP_BYTES and len(scan.inputFiles()) == 1

@@ -1,8 +1,9 @@
 """Repeatable splits, folds, samples and chunks."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.chunks import balanced_chunk, contiguous_chunk
@@ -55,13 +56,21 @@ def sample_exact(
         cut_off *= 2
 
 
-def split_contiguous(rows: DataFrame, chunks: int = CHUNKS, key: str = "row_id") -> DataFrame:
+def split_contiguous(rows: DataFrame, chunks: int = CHUNKS, key: str = "row_id") -> Numbered:
     """Add ``row_num`` in key order and ``chunk_no``; the last chunk takes the remainder."""
-    numbered, row_count = number_rows(rows, [key])
-    return numbered.withColumn("chunk_no", contiguous_chunk(F.col("row_num"), row_count, chunks))
+    return _split(rows, chunks, key, contiguous_chunk)
 
 
-def split_balanced(rows: DataFrame, chunks: int = CHUNKS, key: str = "row_id") -> DataFrame:
+def split_balanced(rows: DataFrame, chunks: int = CHUNKS, key: str = "row_id") -> Numbered:
     """Add ``row_num`` in key order and ``chunk_no``; chunk sizes differ by one at most."""
+    return _split(rows, chunks, key, balanced_chunk)
+
+
+def _split(
+    rows: DataFrame, chunks: int, key: str, chunk_of: Callable[[Column, int, int], Column]
+) -> Numbered:
+    if chunks < 1:
+        raise ValueError(f"Rows cannot be cut into {chunks} chunks.")
     numbered, row_count = number_rows(rows, [key])
-    return numbered.withColumn("chunk_no", balanced_chunk(F.col("row_num"), row_count, chunks))
+    chunk_no = chunk_of(F.col("row_num"), row_count, chunks)
+    return Numbered(numbered.withColumn("chunk_no", chunk_no), row_count)

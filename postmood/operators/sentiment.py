@@ -51,7 +51,7 @@ class Lexicon:
         return self._table.step(self._counted(words), combine, "valences")
 
     def score(self, words: Column) -> Step:
-        """A step that adds ``sentiment`` and ``category``. Stop words must still be in ``words``."""
+        """A step that adds ``sentiment`` and ``category``. ``words`` includes stop words."""
         add_sentiment = self._table.step(
             self._counted(words),
             lambda each, ratings: sentiment_score(self._adjust(each, ratings)),

@@ -1,7 +1,7 @@
 """Checking the lines of corpus files that may be damaged.
 
 A CSV reader guesses at a damaged line and can swallow the lines after a stray quote. Here every
-line is judged on its own, so one bad line costs one row and can be set aside unchanged.
+line is checked on its own, so one bad line costs one row and can be set aside unchanged.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.operators.classify import LinearModel
@@ -22,7 +22,7 @@ from postmood.operators.features import (
     term_statistics,
     with_idf,
 )
-from postmood.session import concurrently, execute
+from postmood.session import concurrently, execute, small_frame
 
 MAX_ITERATIONS = 100
 MAX_CLASSES = 100
@@ -61,14 +61,23 @@ class TrainingSet:
         self.document_count = sum(sizes.values())
 
         vocabulary = choose_vocabulary(term_statistics(documents), vocabulary_size, min_docs)
-        found = with_idf(vocabulary, self.document_count, min_docs).toArrow().sort_by("term_index")
-        self._terms = found["term"].to_pylist()
-        self._idf = found["idf"].to_numpy()
+        found = with_idf(vocabulary, self.document_count, min_docs).toArrow()
+        idf_of = dict(zip(found["term"].to_pylist(), found["idf"].to_pylist(), strict=True))
+        counter = _term_counter(self.spark, sorted(idf_of))
+        self._terms = counter.vocabulary if idf_of else []
+        self._idf = np.array([idf_of[term] for term in self._terms])
+        scaler = ElementwiseProduct(
+            scalingVec=Vectors.dense(self._idf if idf_of else [0.0]),
+            inputCol=counter.getOutputCol(),
+            outputCol="features",
+        )
+        label = F.array_position(F.lit(self.classes), F.col("category")) - 1.0
+        examples = scaler.transform(counter.transform(documents)).withColumn("label", label)
 
         cores = self.spark.sparkContext.defaultParallelism
         useful = math.ceil(self.document_count / MIN_DOCUMENTS_PER_TASK)
         self._tasks = max(min(useful, cores), self.document_count // MAX_DOCUMENTS_PER_TASK)
-        self._examples = self._vectorize(documents).repartition(self._tasks).persist()
+        self._examples = examples.select("label", "features").repartition(self._tasks).persist()
         execute(self._examples)
 
     def __enter__(self) -> "TrainingSet":
@@ -111,14 +120,6 @@ class TrainingSet:
         room = self.spark.sparkContext.defaultParallelism // self._tasks
         return concurrently(self.spark, fits, max(2, min(MAX_FITS_AT_ONCE, room)))
 
-    def _vectorize(self, documents: DataFrame) -> DataFrame:
-        # MLlib needs at least one feature. The empty term occurs nowhere.
-        counter = CountVectorizerModel.from_vocabulary(self._terms or [""], "terms", "counts")
-        idf = Vectors.dense(self._idf if self._terms else [0.0])
-        scaler = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")
-        label = F.array_position(F.lit(self.classes), F.col("category")) - 1.0
-        return scaler.transform(counter.transform(documents)).select(label.alias("label"), "features")
-
     def _model(self, intercepts: Sequence[float], weights: np.ndarray) -> LinearModel:
         weights = weights[:, : len(self._terms)]
         return LinearModel.from_arrays(
@@ -169,3 +170,14 @@ def fit_naive_bayes(documents: DataFrame) -> LinearModel:
         np.ones(len(terms)),
         np.log(counts / counts.sum(axis=1, keepdims=True)),
     )
+
+
+def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
+    """A vectorizer of exactly these terms, in an order of its own choosing.
+
+    ``from_vocabulary`` would hand them to the JVM one call at a time, which takes seconds.
+    """
+    # MLlib needs at least one feature. The empty term occurs nowhere.
+    listing = small_frame(spark, [(terms or [""],)], "terms array<string>")
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=len(terms) + 1)
+    return counter.fit(listing)

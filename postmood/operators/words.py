@@ -21,6 +21,9 @@ NOUN_ENDINGS = (
     ("ies", "y"),
 )
 
+# Words contain no spaces, so a space can stand for "drop this word".
+_DROPPED = " "
+
 
 def stop_list(stop_words: DataFrame) -> DataFrame:
     """The distinct lower-case ``word`` of a ``(word, origin)`` table.
@@ -66,29 +69,32 @@ def lemma_table(nouns: DataFrame) -> DataFrame:
     return candidates.groupBy("word").agg(best.alias("lemma")).where("lemma != word")
 
 
+def word_replacements(stop_words: DataFrame, nouns: DataFrame) -> DataFrame:
+    """Every ``word`` that preparation changes, with its ``lemma``; null for a stop word."""
+    stops = stop_list(stop_words).withColumn("stop", F.lit(True))
+    return (
+        lemma_table(nouns)
+        .join(stops, "word", "full")
+        .selectExpr("word", "if(stop, null, lemma) as lemma")
+    )
+
+
 class TermPreparer:
-    """Drops stop words and takes lemmas. Labelling, training and scoring all share it."""
-
-    def __init__(self, stop_words: DataFrame, nouns: DataFrame):
-        # Words contain no spaces, so a space can stand for "drop this word".
-        self._dropped = F.lit(" ")
-        stops = stop_list(stop_words).withColumn("stop", self._dropped)
-        self._table = WordTable(
-            lemma_table(nouns)
-            .join(stops, "word", "full")
-            .select("word", F.coalesce("stop", "lemma").alias("value"))
-        )
+    """Drops stop words and takes lemmas, as listed by ``word_replacements``."""
+
+    def __init__(self, replacements: DataFrame):
+        self._table = WordTable(replacements.fillna(_DROPPED).withColumnRenamed("lemma", "value"))
 
     def terms(self, words: Column, output: str = "terms") -> Step:
         """A step that adds the lemmas of the ``words`` that are no stop words, in order."""
         return self._table.step(
-            words, lambda _, lemmas: F.array_remove(lemmas, self._dropped), output, keep_unknown=True
+            words, lambda _, lemmas: F.array_remove(lemmas, _DROPPED), output, keep_unknown=True
         )
 
     def without_stop_words(self, words: Column, output: str) -> Step:
         """A step that adds the ``words`` that are no stop words, as they are written."""
 
         def combine(each: Column, values: Column) -> Column:
-            return F.filter(each, lambda _, i: ~F.get(values, i).eqNullSafe(self._dropped))
+            return F.filter(each, lambda _, i: ~F.get(values, i).eqNullSafe(_DROPPED))
 
         return self._table.step(words, combine, output)

@@ -14,7 +14,7 @@ MIN_EXPORT_FILES = 3
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw posts as strings after a trip through comma-separated files; none is lost or split."""
+    """The raw posts as strings after a trip through comma-separated files, none lost or split."""
     posts = read_texts(spark, data_dir, "raw_posts")
     if posts.rdd.getNumPartitions() < MIN_EXPORT_FILES:
         posts = posts.repartition(MIN_EXPORT_FILES)
@@ -43,7 +43,7 @@ def balanced_chunk_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row ranges that cut the corpus into 20 chunks of equal size, to hand out as work."""
     return (
         split_balanced(read_table(spark, data_dir, "labelled_posts"))
-        .groupBy("chunk_no")
+        .rows.groupBy("chunk_no")
         .agg(
             F.count("*").alias("row_count"),
             F.min("row_num").alias("first_row_num"),

@@ -23,7 +23,8 @@ SELECT row_id, {LABELS}, docs.category AS old_category,
     mood IS DISTINCT FROM docs.category AS category_changed
 FROM {LABELLED}
 UNION ALL
-SELECT row_id, tokens, sentiment, category, category, false FROM labelled_posts WHERE raw_data IS NULL
+SELECT row_id, tokens, sentiment, category, category, false
+FROM labelled_posts WHERE raw_data IS NULL
 """
 
 VALIDATE_LABELLED_CORPUS = r"""
@@ -36,8 +37,9 @@ SELECT row_id, problem FROM (
             WHEN sentiment NOT BETWEEN -1 AND 1 THEN 'score_out_of_range' END,
         CASE WHEN category IS NULL THEN 'null_category'
             WHEN category NOT IN ('Negative', 'Neutral', 'Positive') THEN 'unknown_category'
-            WHEN sentiment BETWEEN -1 AND 1 AND category <> CASE WHEN sentiment <= -0.5 THEN 'Negative'
-                WHEN sentiment >= 0.5 THEN 'Positive' ELSE 'Neutral' END THEN 'category_mismatch' END
+            WHEN sentiment BETWEEN -1 AND 1 AND category <> CASE
+                WHEN sentiment <= -0.5 THEN 'Negative' WHEN sentiment >= 0.5 THEN 'Positive'
+                ELSE 'Neutral' END THEN 'category_mismatch' END
     ]) AS problem
     FROM labelled_posts
 ) WHERE problem IS NOT NULL

@@ -1,4 +1,4 @@
-"""Applying the saved models, and judging their answers."""
+"""Applying the saved models, and measuring their answers."""
 
 from functools import partial
 
@@ -15,7 +15,14 @@ from postmood.operators.rows import newest_copies, top_per_group
 from postmood.session import concurrently
 from postmood.sources.folders import scratch_folder
 from postmood.sources.models import ModelTables
-from postmood.sources.resources import load_classifier, load_lexicon, load_preparer, load_scorer
+from postmood.sources.resources import (
+    load_lexicon,
+    load_predictor,
+    load_preparer,
+    load_scorer,
+    load_word_classifier,
+    read_replacements,
+)
 from postmood.sources.tables import read_table, read_texts
 
 EXPLAINING_TERMS = 3
@@ -25,14 +32,17 @@ CALIBRATION_BINS = 10
 
 def predict_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's class and class probabilities for every raw post."""
-    scorer = load_scorer(spark, data_dir, data_dir, "content")
-    margins, model = F.col("margins"), scorer.model
+    classifier = load_word_classifier(spark, data_dir, data_dir)
+    margins, model = F.col("margins"), classifier.model
     probabilities = [
         model.probability(margins, model.of_class(margins, F.lit(name))).alias(f"p_{name.lower()}")
         for name in CATEGORIES
     ]
-    posts = read_texts(spark, data_dir, "raw_posts")
-    return scorer(posts).select("post_id", "predicted", *probabilities)
+    return (
+        read_texts(spark, data_dir, "raw_posts")
+        .transform(classifier.classify(text_words("content")))
+        .select("post_id", "predicted", *probabilities)
+    )
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +64,14 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes of the labelled feed the current model takes for which."""
-    scored = load_scorer(spark, data_dir, data_dir)(_labelled_feed(spark, data_dir))
+    scored = load_predictor(spark, data_dir, data_dir)(_labelled_feed(spark, data_dir))
     category_rows = F.sum("row_count").over(Window.partitionBy("category"))
     return confusion(scored).withColumn("category_share", F.col("row_count") / category_rows)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's stated probability against how often it is right, in ten bins."""
-    scored = load_scorer(spark, data_dir, data_dir)(_labelled_feed(spark, data_dir))
+    scored = load_predictor(spark, data_dir, data_dir)(_labelled_feed(spark, data_dir))
     bin_no = F.least(F.floor(F.col("probability") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1))
     return scored.groupBy("predicted", bin_no.cast("int").alias("bin_no")).agg(
         F.count("*").alias("row_count"),
@@ -72,10 +82,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, how closely the current model reproduces the lexicon, with Cohen's kappa."""
-    loads = load_preparer, load_lexicon, load_classifier
-    preparer, lexicon, classifier = concurrently(
-        spark, [partial(load, spark, data_dir) for load in loads]
+    loads = (
+        partial(load_lexicon, spark, data_dir),
+        partial(load_word_classifier, spark, data_dir, data_dir),
     )
+    lexicon, classifier = concurrently(spark, loads)
     category, predicted = F.col("category"), F.col("predicted")
     agreement = _share_where(category == predicted)
     by_chance = sum(
@@ -86,8 +97,7 @@ def model_lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         newest_copies(read_table(spark, data_dir, "raw_posts"))
         .select("topic", computed_once(text_words("content")).alias("words"))
         .transform(lexicon.score(F.col("words")))
-        .transform(preparer.terms(F.col("words")))
-        .transform(classifier.classify(F.col("terms")))
+        .transform(classifier.classify(F.col("words")))
         .groupBy("topic")
         .agg(
             F.count("*").alias("post_count"),
@@ -124,14 +134,15 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the 100 feed rows on which the current model disagrees most, for review."""
-    scorer = load_scorer(spark, data_dir, data_dir)
+    classifier = load_word_classifier(spark, data_dir, data_dir)
     category, margins = F.col("category"), F.col("margins")
+    own_margin = classifier.model.of_class(margins, category)
     errors = (
-        scorer(read_texts(spark, data_dir, "feed_posts").where(category.isin(*CATEGORIES)))
+        read_texts(spark, data_dir, "feed_posts")
+        .where(category.isin(*CATEGORIES))
+        .transform(classifier.classify(text_words("raw_data")))
         .where(category != F.col("predicted"))
-        .withColumn(
-            "margin_gap", F.array_max(margins) - scorer.model.of_class(margins, category)
-        )
+        .withColumn("margin_gap", F.array_max(margins) - own_margin)
     )
     order = F.round("margin_gap", 6).desc(), "row_id"
     return top_per_group(errors, ["category"], order, ERRORS_PER_CATEGORY).select(
@@ -160,10 +171,8 @@ def _labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ModelTables(spark, data_dir)
     models = {model_id: tables.load(model_id) for model_id in tables.published()}
-    preparer, answer = concurrently(
-        spark, [partial(load_preparer, spark, data_dir), partial(panel, models, "model_id")]
-    )
-    answers = answer(preparer.terms(text_words("raw_data"))(_labelled_feed(spark, data_dir)))
+    answer = panel(models, "model_id", read_replacements(spark, data_dir))
+    answers = answer(_labelled_feed(spark, data_dir).withColumn("terms", text_words("raw_data")))
     return confusion(answers.withColumn("model_id", F.col("model_id").cast("bigint")), "model_id")
 
 

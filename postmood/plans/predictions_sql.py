@@ -69,7 +69,8 @@ FROM (
 
 EXPLAIN_PREDICTIONS = f"""
 WITH {FEED_PREDICTIONS}
-SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, term)::INT AS place,
+SELECT row_id,
+    row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, term)::INT AS place,
     predicted, term, contribution
 FROM (
     SELECT row_id, predicted, term, count(*) * any_value(idf) * any_value(CASE predicted
@@ -83,7 +84,8 @@ FROM (
 CONFIDENT_ERRORS = f"""
 WITH {FEED_PREDICTIONS}
 SELECT category,
-    row_number() OVER (PARTITION BY category ORDER BY round(margin_gap, 6) DESC, row_id)::INT AS place,
+    row_number() OVER (PARTITION BY category ORDER BY round(margin_gap, 6) DESC, row_id)::INT
+        AS place,
     row_id, predicted, margin_gap, raw_data
 FROM (
     SELECT *, top - CASE category WHEN 'Negative' THEN m_negative WHEN 'Neutral' THEN m_neutral
@@ -98,6 +100,7 @@ earlier AS (
     SELECT doc, predicted AS old_predicted FROM answers WHERE model_id =
         (SELECT min(model_id) FROM (FROM saved_models ORDER BY model_id DESC LIMIT 2))
 )
-SELECT row_id, model_id, predicted, probability, old_predicted, predicted <> old_predicted AS changed
+SELECT row_id, model_id, predicted, probability, old_predicted,
+    predicted <> old_predicted AS changed
 FROM predictions JOIN earlier USING (doc)
 """

@@ -36,7 +36,9 @@ lines AS (
     FROM shard_lines LEFT JOIN valid USING (file_id, line_no)
 )"""
 
-_TYPED_ROWS = f"WITH {LINES} SELECT file_id, line_no, raw_data, tokens, sentiment, category FROM lines"
+_TYPED_ROWS = f"""
+WITH {LINES}
+SELECT file_id, line_no, raw_data, tokens, sentiment, category FROM lines"""
 
 READ_SHARDS = f"{_TYPED_ROWS} WHERE status = 'accepted'"
 
@@ -46,7 +48,8 @@ SHARD_QUALITY_REPORT = f"""
 WITH {LINES}
 SELECT file_id, arg_min(line_text, line_no) = {_HEADER} AS has_header, count(*) AS line_count,
     count(*) FILTER (status = 'skipped') AS skipped_count,
-    count(raw_data || tokens || sentiment || category) FILTER (status = 'accepted') AS complete_count,
+    count(raw_data || tokens || sentiment || category) FILTER (status = 'accepted')
+        AS complete_count,
     count(*) FILTER (status = 'accepted') - complete_count AS incomplete_count,
     count(*) FILTER (status = 'repaired') AS repairable_count,
     count(*) FILTER (status = 'quarantined') AS lost_count

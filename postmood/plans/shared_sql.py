@@ -23,7 +23,7 @@ def lowered(text: str) -> str:
 
 
 def words_of(source: str, text: str = "content") -> str:
-    """``docs``: the rows of ``source`` with a ``doc`` number and ``cleaned``; and their ``words``."""
+    """The rows of ``source`` as ``docs``, numbered and ``cleaned``, and their ``words``."""
     return rf"""
 docs AS MATERIALIZED (
     SELECT *, row_number() OVER () AS doc,
@@ -43,7 +43,8 @@ STOPS = """
 stop_entries AS (
     SELECT lower(trim(word, ' ')) AS entry,
         CASE WHEN origin = 'base' THEN regexp_extract(
-            lower(trim(word, ' ')), '(?s).(n''t|''s|''re|''ve|''ll|''d|''m)$', 1) ELSE '' END AS ending
+            lower(trim(word, ' ')), '(?s).(n''t|''s|''re|''ve|''ll|''d|''m)$', 1)
+        ELSE '' END AS ending
     FROM stop_words
 ),
 stops AS (
@@ -71,7 +72,8 @@ lemmas AS (
 # ``terms`` has one row per token of ``words``, and ``prepared`` one row per document.
 TERMS = f"""{STOPS}, {LEMMAS},
 terms AS (
-    SELECT doc, word_no, lemma AS term FROM words ANTI JOIN stops USING (word) JOIN lemmas USING (word)
+    SELECT doc, word_no, lemma AS term
+    FROM words ANTI JOIN stops USING (word) JOIN lemmas USING (word)
 ),
 prepared AS (
     SELECT doc, coalesce(string_agg(term, ' ' ORDER BY word_no), '') AS fresh_tokens,
@@ -144,7 +146,8 @@ margins AS (
     JOIN saved_models USING (model_id) LEFT JOIN term_sums USING (doc, model_id)
 ),
 answers AS (
-    SELECT *, 1 / (exp(m_negative - top) + exp(m_neutral - top) + exp(m_positive - top)) AS probability,
+    SELECT *,
+        1 / (exp(m_negative - top) + exp(m_neutral - top) + exp(m_positive - top)) AS probability,
         CASE top WHEN m_neutral THEN 'Neutral' WHEN m_negative THEN 'Negative'
             ELSE 'Positive' END AS predicted
     FROM margins

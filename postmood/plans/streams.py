@@ -9,7 +9,7 @@ from postmood.operators.shards import QUARANTINED
 from postmood.sources.corpus import CORPUS_COLUMNS
 from postmood.sources.folders import scratch_folder
 from postmood.sources.models import ModelTables
-from postmood.sources.resources import load_labeller, load_preparer, load_scorer
+from postmood.sources.resources import load_labeller, load_predictor, load_preparer, load_scorer
 from postmood.sources.tables import read_table
 from postmood.streaming import ingest, monitors, predictions, scoring
 from postmood.streaming.replay import REPLAY_BATCHES, replay_files, replay_rows
@@ -26,7 +26,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the scoring stream midway, resume it, and start it once more: every row is stored once."""
+    """Stop the scoring stream midway, resume it and start it again; every row is stored once."""
     scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "scored")
     feed = _feed_files(spark, data_dir)
     with replay_files(feed, "row_id", _files_per_batch(feed)) as posts:
@@ -55,19 +55,19 @@ def stream_label_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted sentiment by hour of writing, without redeliveries and very late posts."""
-    scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "hours")
+    predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "hours")
     with replay_rows(read_table(spark, data_dir, "feed_posts"), _ARRIVAL_ORDER) as feed:
-        return monitors.hourly_sentiment(feed, scorer, output, UNTIL_DRAINED)
+        return monitors.hourly_sentiment(feed, predict, output, UNTIL_DRAINED)
 
 
 def stream_accuracy_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's accuracy on each arriving file, and on all files so far."""
-    scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "accuracy")
+    predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "accuracy")
     table = read_table(spark, data_dir, "feed_posts").select(
         "file_id", "row_id", "raw_data", "category"
     )
     with replay_rows(table, ["file_id", "row_id"]) as feed:
-        return monitors.accuracy_over_time(feed, scorer, output, UNTIL_DRAINED)
+        return monitors.accuracy_over_time(feed, predict, output, UNTIL_DRAINED)
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,10 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per post, however often and in whatever order it is delivered."""
-    scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "posts")
+    predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "posts")
     table = read_table(spark, data_dir, "feed_posts").select("post_id", *_ARRIVAL_ORDER, "raw_data")
     with replay_rows(table) as feed:
-        return predictions.upsert_predictions(feed, scorer, output, UNTIL_DRAINED)
+        return predictions.upsert_predictions(feed, predict, output, UNTIL_DRAINED)
 
 
 def stream_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postmood.functions.text import fill_missing_text
+from postmood.jobs.chain import run_chain
+from postmood.jobs.experiments import compare_model_kinds, sweep_penalties
 from postmood.jobs.training import retrain, train_from_files, tune_from_files
-from postmood.operators.classify import Classifier, LinearModel, Scorer, classify, panel
-from postmood.operators.features import with_stored_terms
-from postmood.operators.metrics import measure_groups
+from postmood.operators.classify import Classifier, Scorer
 from postmood.operators.rows import drop_incomplete
-from postmood.operators.sampling import FOLDS, IS_TEST, IS_TRAIN, with_folds, with_split
-from postmood.operators.sentiment import labeller
-from postmood.operators.training import Penalty, TrainingSet, fit_logistic, fit_naive_bayes
+from postmood.operators.sampling import FOLDS, IS_TEST, with_folds, with_split
+from postmood.operators.training import Penalty, fit_logistic, fit_naive_bayes
 from postmood.operators.tuning import out_of_fold_predictions, param_grid
-from postmood.plans.vocabulary import corpus_documents
-from postmood.session import concurrently, small_frame
-from postmood.sources.corpus import read_corpus, stream_corpus, write_corpus
-from postmood.sources.folders import materialize, scratch_folder, temporary_folder
+from postmood.session import concurrently
+from postmood.sources.corpus import write_corpus
+from postmood.sources.folders import materialize, materialized, scratch_folder, temporary_folder
 from postmood.sources.models import ModelFolder, ModelTables
-from postmood.sources.resources import load_classifier, load_lexicon, load_preparer
-from postmood.sources.tables import read_table, read_texts
-from postmood.streaming.runner import UNTIL_DRAINED
-from postmood.streaming.scoring import store_predictions
+from postmood.sources.resources import load_preparer
+from postmood.sources.tables import read_documents, read_table, read_texts
 
 SPARSE_PENALTY = Penalty(0.01, 0.5)
 NO_PENALTY = Penalty(0.0, 0.0)
@@ -45,88 +39,56 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the tuning job on corpus files: six penalties on three folds, and the winner's metrics."""
+    """Run the tuning job on corpus files: six penalties on three folds, then the winner."""
     with temporary_folder(spark, "corpus") as corpus_files:
         write_corpus(read_texts(spark, data_dir, "labelled_posts"), corpus_files)
         return tune_from_files(spark, corpus_files)
 
 
+def label_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the raw posts, train on most, and classify the others both in batch and as a stream."""
+    posts = read_table(spark, data_dir, "raw_posts")
+    return run_chain(posts, data_dir, scratch_folder(spark, "chain"))
+
+
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a logistic model of the whole corpus, with a squared penalty."""
-    return fit_logistic(corpus_documents(spark, data_dir)).weight_table()
+    return fit_logistic(read_documents(spark, data_dir)).weight_table()
 
 
 def fit_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fit_classifier`` with a half absolute penalty, which sets most weights to exactly 0."""
-    return fit_logistic(corpus_documents(spark, data_dir), SPARSE_PENALTY).weight_table()
+    return fit_logistic(read_documents(spark, data_dir), SPARSE_PENALTY).weight_table()
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row as judged by a model that never saw it. A low ``label_probability`` casts doubt."""
-    predictions = out_of_fold_predictions(with_folds(_stored_documents(spark, data_dir)), FOLDS)
+    """Each row's class by a model that never saw it. A low ``label_probability`` casts doubt."""
+    documents = materialize(read_documents(spark, data_dir), "documents")
+    predictions = out_of_fold_predictions(with_folds(documents), FOLDS)
     return predictions.select("row_id", "category", "fold", "predicted", "label_probability")
 
 
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model size, overfitting and held-out quality for seven penalties on one vocabulary."""
-    documents = with_split(_stored_documents(spark, data_dir))
-    grid = [NO_PENALTY, *param_grid()]
-    with TrainingSet(documents.where(IS_TRAIN)) as training_set:
-        models = dict(enumerate(training_set.fit_logistic_grid(grid)))
-    answers = documents.transform(panel(models, "model"))
-    scores = measure_groups(answers.withColumn("trial", F.struct("model", "split")), "trial")
-    sizes = concurrently(spark, [model.used_terms for model in models.values()])
-
-    rows = []
-    for n, penalty in enumerate(grid):
-        test = scores[n, "test"]
-        held_out = test.accuracy, test.weighted_precision, test.weighted_recall
-        rows.append((*penalty, sizes[n], scores[n, "train"].accuracy, *held_out))
-    return small_frame(
-        spark,
-        rows,
-        """reg_param double, elastic_net double, used_terms bigint, train_accuracy double,
-        test_accuracy double, test_precision double, test_recall double""",
-    )
+    with materialized(read_documents(spark, data_dir), "documents") as documents:
+        return sweep_penalties(with_split(documents), [NO_PENALTY, *param_grid()])
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression against naive Bayes, a linear SVM and always the commonest class."""
+    with materialized(read_documents(spark, data_dir), "documents") as documents:
+        return compare_model_kinds(with_split(documents))
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as classified by naive Bayes, which learns from the corpus in a single pass."""
-    preparer, classifier = concurrently(
-        spark,
-        [
-            partial(load_preparer, spark, data_dir),
-            lambda: Classifier(fit_naive_bayes(corpus_documents(spark, data_dir))),
-        ],
-    )
-    scored = Scorer(preparer, classifier)(read_texts(spark, data_dir, "feed_posts"))
-    return scored.select("row_id", "predicted", "probability")
 
+    def learn() -> Classifier:
+        return Classifier(fit_naive_bayes(read_documents(spark, data_dir)))
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out quality of logistic regression, naive Bayes, a linear SVM and the commonest class."""
-    documents = with_split(_stored_documents(spark, data_dir))
-    train, test = documents.where(IS_TRAIN), documents.where(IS_TEST)
-    with TrainingSet(train) as training_set:
-        fits = {
-            "naive_bayes": partial(fit_naive_bayes, train),
-            "logistic": training_set.fit_logistic,
-            "linear_svm": training_set.fit_linear_svm,
-        }
-        models = dict(zip(fits, concurrently(spark, fits.values()), strict=True))
-    models["majority"] = LinearModel.constant(spark, training_set.classes[0])
-
-    scores = measure_groups(test.transform(panel(models, "model_name")), "model_name")
-    rows = []
-    for name in models:
-        own = scores[name]
-        rows.append((name, training_set.document_count, own.row_count, own.accuracy, own.weighted_f1))
-    return small_frame(
-        spark,
-        rows,
-        """model_name string, train_count bigint, test_count bigint, accuracy double,
-        weighted_f1 double""",
-    )
+    scorer = Scorer(*concurrently(spark, [partial(load_preparer, spark, data_dir), learn]))
+    scored = scorer(read_texts(spark, data_dir, "feed_posts"))
+    return scored.select("row_id", "predicted", "probability")
 
 
 def retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,57 +96,9 @@ def retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model tables are read-only, so the job works on a model folder that starts as their copy.
     """
-    tables, models = ModelTables(spark, data_dir), ModelFolder(spark, scratch_folder(spark, "models"))
+    tables = ModelTables(spark, data_dir)
+    models = ModelFolder(spark, scratch_folder(spark, "models"))
     copies = [partial(models.save, tables.load(n), n) for n in tables.published()]
     preparer, *_ = concurrently(spark, [partial(load_preparer, spark, data_dir), *copies])
     corpus, feed = (read_texts(spark, data_dir, name) for name in ("labelled_posts", "feed_posts"))
     return retrain(corpus, feed, preparer, models)
-
-
-def label_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: label, train, save, load, and score the held-out posts as a stream.
-
-    The fitted model predicts from stored tokens and the loaded one from raw text. That they agree
-    shows that training and scoring prepare text alike, and that saving loses nothing.
-    """
-    output = scratch_folder(spark, "chain")
-    preparer, lexicon = concurrently(
-        spark, [partial(load, spark, data_dir) for load in (load_preparer, load_lexicon)]
-    )
-    posts = read_table(spark, data_dir, "raw_posts").distinct()
-    labelled = labeller(preparer, lexicon, "raw_data")(
-        posts.select("post_id", fill_missing_text("content").alias("raw_data"))
-    )
-    write_corpus(labelled, f"{output}/corpus")
-
-    corpus = read_corpus(spark, f"{output}/corpus", labelled.columns).where("tokens != ''")
-    documents = with_stored_terms(with_split(corpus, key="post_id"))
-    train = materialize(
-        documents.where(IS_TRAIN).select("post_id", "category", "split", "terms"), "documents"
-    )
-    model = fit_logistic(train)
-    ModelFolder(spark, f"{output}/models").save(model)
-
-    # Rows have no key to be joined on later, so what is known of them travels in their files.
-    test = classify(documents.where(IS_TEST), model).selectExpr(
-        *labelled.columns, "category as lexicon_category", "predicted as batch_predicted"
-    )
-    write_corpus(test, f"{output}/test-rows")
-    arrivals = stream_corpus(
-        spark, f"{output}/test-rows", test.columns, spark.sparkContext.defaultParallelism
-    )
-    scorer = Scorer(preparer, load_classifier(spark, f"{output}/models"))
-    streamed = store_predictions(arrivals, scorer, f"{output}/scored", UNTIL_DRAINED).selectExpr(
-        "post_id",
-        "lexicon_category as category",
-        "'test' as split",
-        "batch_predicted",
-        "predicted as stream_predicted",
-    )
-    return streamed.unionByName(train.drop("terms"), allowMissingColumns=True)
-
-
-def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus without its raw texts, for queries that read their documents many times."""
-    documents = corpus_documents(spark, data_dir).select("row_id", "category", "terms")
-    return materialize(documents, "documents")

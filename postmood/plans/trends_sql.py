@@ -2,7 +2,8 @@
 
 from postmood.plans.shared_sql import LATEST, SCORES, counts_of, lowered, words_of
 
-SCORED_POSTS = f"{LATEST}, {words_of('latest')}, {SCORES}, posts AS (FROM docs JOIN scored USING (doc))"
+SCORED_POSTS = f"""{LATEST}, {words_of("latest")}, {SCORES},
+posts AS (FROM docs JOIN scored USING (doc))"""
 
 SENTIMENT_BY_TOPIC_DAY = f"""
 WITH {SCORED_POSTS},

@@ -1,20 +1,18 @@
 """The model's features, and reports that help to size and watch its vocabulary."""
 
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postmood.functions.arrays import let, term_bag
 from postmood.functions.text import text_words, tokenize
 from postmood.operators import features
-from postmood.operators.lookup import WordTable
+from postmood.operators.coverage import sweep_vocabularies, term_drift
 from postmood.operators.rows import drop_incomplete, newest_copies, top_per_group
 from postmood.session import concurrently
-from postmood.sources.folders import materialize
 from postmood.sources.resources import load_classifier, load_preparer
-from postmood.sources.tables import read_table, read_texts
+from postmood.sources.tables import read_documents, read_table, read_texts
 
 SWEPT_SIZES = (1_000, 5_000, 30_000)
 SWEPT_MIN_DOCS = (1, 5, 20)
@@ -29,11 +27,6 @@ FREQUENT_SHARE = 0.0015
 FREQUENT_TERMS = 1_000
 
 
-def corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete rows of the labelled corpus with their stored tokens as ``terms``."""
-    return features.with_stored_terms(drop_incomplete(read_texts(spark, data_dir, "labelled_posts")))
-
-
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of the complete corpus rows, numbered from the most frequent."""
     return features.class_index(drop_incomplete(read_table(spark, data_dir, "labelled_posts")))
@@ -41,75 +34,34 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30,000 most frequent terms that occur in at least five documents."""
-    statistics = features.term_statistics(corpus_documents(spark, data_dir))
+    statistics = features.term_statistics(read_documents(spark, data_dir))
     vocabulary = features.choose_vocabulary(statistics)
     return vocabulary.select("term", "term_index", "term_count", "doc_freq")
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's inverse document frequency, which weighs rare terms up."""
-    statistics = features.term_statistics(corpus_documents(spark, data_dir))
+    statistics = features.term_statistics(read_documents(spark, data_dir))
     return features.with_idf(statistics, _document_count(spark, data_dir)).drop("term_count")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix in long form: each document's vocabulary terms, counted and weighted."""
-    documents = corpus_documents(spark, data_dir).select("row_id", "terms")
+    documents = read_documents(spark, data_dir).select("row_id", "terms")
     vocabulary = features.choose_vocabulary(features.term_statistics(documents))
     vocabulary = features.with_idf(vocabulary, _document_count(spark, data_dir))
     return features.term_weights(documents, vocabulary)
 
 
 def vocabulary_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For nine vocabulary settings, the size of the feature matrix and how much text it covers.
-
-    All nine share two passes over the corpus: each term carries one bit per setting that keeps it.
-    """
-    documents = corpus_documents(spark, data_dir)
+    """For nine vocabulary settings, the size of the feature matrix and how much text it covers."""
     settings = list(product(SWEPT_SIZES, SWEPT_MIN_DOCS))
-    statistics = materialize(features.term_statistics(documents), "term-statistics")
-
-    def with_bits(min_docs: int) -> DataFrame:
-        bits = [
-            F.when(F.col("term_index") < size, 1 << n).otherwise(0)
-            for n, (size, docs) in enumerate(settings)
-            if docs == min_docs
-        ]
-        largest = features.choose_vocabulary(statistics, max(SWEPT_SIZES), min_docs)
-        return largest.withColumn("bits", sum(bits))
-
-    kept = materialize(reduce(DataFrame.union, map(with_bits, SWEPT_MIN_DOCS)), "vocabularies")
-    term_bits = kept.groupBy(F.col("term").alias("word")).agg(F.bit_or("bits").alias("value"))
-    add_bits = WordTable(term_bits).step(
-        F.col("terms"),
-        lambda _, found: F.aggregate(F.array_compact(found), F.lit(0), lambda a, b: a.bitwiseOR(b)),
-        "bits",
-    )
-
-    term_side = kept.selectExpr("bits", "1 as terms", "doc_freq", "term_count", "0 as docs", "0 as n")
-    document_side = add_bits(documents).selectExpr("bits", "0", "0", "0", "1", "size(terms)")
-    has_bit = [F.getbit("bits", F.lit(n)) == 1 for n in range(len(settings))]
-
-    def total(name: str, condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col(name))))
-
-    figures = [
-        F.struct(
-            F.lit(size).alias("vocab_size"),
-            F.lit(min_docs).alias("min_docs"),
-            total("terms", chosen).alias("kept_terms"),
-            total("doc_freq", chosen).alias("filled_cells"),
-            F.try_divide(total("term_count", chosen), F.sum("n")).alias("coverage"),
-            total("docs", ~chosen).alias("empty_docs"),
-        )
-        for (size, min_docs), chosen in zip(settings, has_bit, strict=True)
-    ]
-    return term_side.union(document_side).agg(F.array(*figures).alias("all")).select(F.inline("all"))
+    return sweep_vocabularies(read_documents(spark, data_dir), settings)
 
 
 def top_terms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 vocabulary terms per class that are most typical of it rather than of the others."""
-    statistics = features.class_term_statistics(corpus_documents(spark, data_dir))
+    statistics = features.class_term_statistics(read_documents(spark, data_dir))
     terms = (
         features.choose_vocabulary(statistics)
         .select("term", "doc_freq", F.explode("by_class").alias("category", "inside"))
@@ -126,31 +78,7 @@ def stored_token_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that training, which reads stored tokens, counts otherwise than scoring would."""
     prepare = load_preparer(spark, data_dir).terms(text_words("raw_data"), "fresh")
     corpus = drop_incomplete(read_texts(spark, data_dir, "labelled_posts"), ["raw_data", "tokens"])
-
-    def compare(either: Column) -> Column:
-        # With every term added once to both sides, the two bags line up.
-        stored, fresh = (term_bag(F.concat(side, either)) for side in ("stored", "fresh"))
-        return F.zip_with(
-            stored,
-            fresh,
-            lambda old, new: F.struct(
-                old["term"].alias("term"),
-                (old["count"] - 1).alias("old"),
-                (new["count"] - 1).alias("new"),
-            ),
-        )
-
-    return (
-        prepare(corpus.withColumn("stored", tokenize("tokens")))
-        .select(F.inline(let(F.array_union("stored", "fresh"), compare)))
-        .groupBy("term")
-        .agg(
-            F.sum("old").alias("stored_count"),
-            F.sum("new").alias("fresh_count"),
-            F.count_if(F.col("old") != F.col("new")).alias("differing_rows"),
-        )
-        .where("differing_rows > 0")
-    )
+    return term_drift(prepare(corpus.withColumn("stored", tokenize("tokens"))))
 
 
 def out_of_vocabulary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +129,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's very frequent terms, candidates for the stop list, from fixed-size sketches."""
     sketch = F.expr(f"approx_top_k(term, {FREQUENT_TERMS}, {FREQUENT_SKETCH_COUNTERS})")
     return (
-        corpus_documents(spark, data_dir)
+        read_documents(spark, data_dir)
         .select("category", F.explode("terms").alias("term"))
         .groupBy("category")
         .agg(sketch.alias("frequent"), F.count("*").alias("total_count"))

@@ -47,7 +47,8 @@ GROUP BY vocab_size, min_docs
 TOP_TERMS_BY_CATEGORY = f"""
 WITH {VOCABULARY}
 SELECT category,
-    row_number() OVER (PARTITION BY category ORDER BY ratio DESC, docs_inside DESC, term)::INT AS place,
+    row_number() OVER (PARTITION BY category ORDER BY ratio DESC, docs_inside DESC, term)::INT
+        AS place,
     term, docs_inside, docs_outside, ratio
 FROM (
     SELECT category, term, count(*) AS docs_inside, doc_freq - docs_inside AS docs_outside,

@@ -45,10 +45,11 @@ def write_corpus(rows: DataFrame, folder: str) -> None:
 
 
 def write_corpus_chunks(
-    rows: DataFrame, folder: str, chunk_columns: Sequence[str], order_by: str
+    rows: DataFrame, folder: str, chunk_columns: Sequence[str], order_by: str, one_file: bool = True
 ) -> None:
-    """Overwrite ``folder`` with one corpus file per chunk."""
-    delimited.write_chunks(rows.withColumnsRenamed(_HEADER_NAMES), folder, chunk_columns, order_by)
+    """Overwrite ``folder`` with corpus files laid out by ``delimited.write_chunks``."""
+    stored = rows.withColumnsRenamed(_HEADER_NAMES)
+    delimited.write_chunks(stored, folder, chunk_columns, order_by, one_file)
 
 
 def corpus_columns(spark: SparkSession, paths: Paths, dialect: Dialect = TSV) -> list[str]:

@@ -79,17 +79,18 @@ def write_chunks(
     folder: str,
     chunk_columns: Sequence[str],
     order_by: str,
-    dialect: Dialect = TSV,
+    one_file: bool = True,
 ) -> None:
-    """Overwrite ``folder`` with exactly one headered file per chunk, in a single pass.
+    """Overwrite ``folder`` with one headered tab-separated file per chunk, in a single pass.
 
     The chunk columns become folder names such as ``chunk_no=3``, which readers turn back into
-    columns. A chunk is one micro-batch of a later stream, so cut large inputs into many chunks.
+    columns. Without ``one_file`` the rows stay in their tasks and a chunk gets several files.
     """
     (
-        rows.repartition(*chunk_columns)
+        (rows.repartition(*chunk_columns) if one_file else rows)
         .sortWithinPartitions(*chunk_columns, order_by)
         .write.partitionBy(*chunk_columns)
-        .options(**_LOSSLESS, **dialect, maxRecordsPerFile=0, partitionOverwriteMode="static")
+        .options(**_LOSSLESS, **TSV, partitionOverwriteMode="static")
+        .option("maxRecordsPerFile", 0 if one_file else MAX_ROWS_PER_FILE)
         .csv(folder, mode="overwrite")
     )

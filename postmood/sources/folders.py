@@ -66,9 +66,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there, without lineage."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is not needed after the ``with`` block."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 def require_separate(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
@@ -77,3 +82,8 @@ def require_separate(spark: SparkSession, output: str, inputs: Sequence[str]) ->
     for path in inputs:
         if (Files(spark, path).qualified(path) + "/").startswith(target):
             raise ValueError(f"Writing to {output} would overwrite the input {path}.")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -122,7 +122,7 @@ def open_models(spark: SparkSession, folder: str) -> Models:
 
 
 def load_mllib_model(spark: SparkSession, path: str) -> LinearModel:
-    """Convert a saved MLlib model of label indexer, count vectorizer, IDF and logistic regression."""
+    """Convert a saved MLlib model: label indexer, count vectorizer, IDF, logistic regression."""
     stages = {type(stage): stage for stage in PipelineModel.load(path).stages}
     needed = (StringIndexerModel, CountVectorizerModel, IDFModel, LogisticRegressionModel)
     if missing := [kind.__name__ for kind in needed if kind not in stages]:

@@ -6,20 +6,25 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from postmood.functions.text import text_words
 from postmood.operators.classify import Classifier, Scorer
 from postmood.operators.lookup import Step
 from postmood.operators.sentiment import Lexicon, labeller
-from postmood.operators.words import TermPreparer
+from postmood.operators.words import TermPreparer, word_replacements
 from postmood.session import concurrently
 from postmood.sources.models import open_models
 from postmood.sources.tables import read_table
 
 
-def load_preparer(spark: SparkSession, word_lists: str) -> TermPreparer:
+def read_replacements(spark: SparkSession, word_lists: str) -> DataFrame:
     table = partial(read_table, spark, word_lists)
-    return TermPreparer(table("stop_words"), table("nouns"))
+    return word_replacements(table("stop_words"), table("nouns"))
+
+
+def load_preparer(spark: SparkSession, word_lists: str) -> TermPreparer:
+    return TermPreparer(read_replacements(spark, word_lists))
 
 
 def load_lexicon(spark: SparkSession, word_lists: str, full_rules: bool = False) -> Lexicon:
@@ -33,6 +38,19 @@ def load_classifier(spark: SparkSession, models: str, model_id: int | None = Non
     return Classifier(found.current() if model_id is None else found.load(model_id))
 
 
+def load_word_classifier(spark: SparkSession, word_lists: str, models: str) -> Classifier:
+    """The current model, taking a text's words in place of its prepared terms."""
+    model = open_models(spark, models).current()
+    return Classifier(model.over_words(read_replacements(spark, word_lists)))
+
+
+def load_predictor(
+    spark: SparkSession, word_lists: str, models: str, text: str = "raw_data"
+) -> Step:
+    """The fastest step from the column ``text`` to the current model's prediction."""
+    return load_word_classifier(spark, word_lists, models).classify(text_words(text))
+
+
 def load_labeller(
     spark: SparkSession, word_lists: str, text: str = "content", full_rules: bool = False
 ) -> Step:
@@ -44,7 +62,9 @@ def load_labeller(
     return labeller(*concurrently(spark, loads), text)
 
 
-def load_scorer(spark: SparkSession, word_lists: str, models: str, text: str = "raw_data") -> Scorer:
-    """A step that classifies the column ``text`` with the current model of the folder ``models``."""
+def load_scorer(
+    spark: SparkSession, word_lists: str, models: str, text: str = "raw_data"
+) -> Scorer:
+    """Like ``load_predictor``, for jobs that need the prepared terms or time both stages."""
     loads = partial(load_preparer, spark, word_lists), partial(load_classifier, spark, models)
     return Scorer(*concurrently(spark, loads), text)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postmood.operators.features import with_stored_terms
 from postmood.operators.partitioning import spread
+from postmood.operators.rows import drop_incomplete
 
 SCHEMAS = {
     "raw_posts": """post_id bigint, author_id bigint, posted_at timestamp_ntz,
@@ -38,3 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose texts are processed straight away, on all cores even if it is one file."""
     return spread(read_table(spark, data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``row_id``, ``category`` and stored ``terms`` of the complete labelled rows."""
+    corpus = drop_incomplete(read_texts(spark, data_dir, "labelled_posts"))
+    return with_stored_terms(corpus).select("row_id", "category", "terms")

@@ -1,7 +1,7 @@
 """Measuring the scoring stream's latency on files of known size."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from postmood.sources.resources import load_scorer
 from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
 from postmood.streaming.scoring import TimedScorer
 
-_CHUNK_FIGURES = ("chunk_no", "row_count", "negative_count", "neutral_count", "positive_count")
+_CHUNK_COUNTS = ("row_count", "negative_count", "neutral_count", "positive_count")
 _CHUNK_SCHEMA = """chunk_no int, row_count bigint, negative_count bigint, neutral_count bigint,
     positive_count bigint, batch_no bigint, total_latency_ms double, running_mean_ms double"""
 _BATCH_SCHEMA = """batch_size int, batch_no bigint, row_count bigint, preprocessing_ms double,
@@ -29,7 +29,10 @@ _BATCH_SCHEMA = """batch_size int, batch_no bigint, row_count bigint, preprocess
 def time_chunks(
     corpus: DataFrame, scorer: Scorer, chunks: int = CHUNKS, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Stream a whole corpus as ``chunks`` large batches; one row per batch with its latency."""
+    """Stream a whole corpus as ``chunks`` large batches; one row per chunk with its latency.
+
+    A chunk that is too large for one file takes several batches, whose figures are added up.
+    """
     spark = corpus.sparkSession
     timer = TimedScorer(
         scorer, F.min("chunk_no").alias("chunk_no"), *category_counts(F.col("predicted"))
@@ -39,12 +42,15 @@ def time_chunks(
         posts = stream_corpus(spark, f"{folder}/files", columns).select("chunk_no", "raw_data")
         run_stream(posts, timer.measure, folder, limits)
 
-    totals = [timing.latencies[-1] for timing in timer.timings]
-    means = [so_far / count for count, so_far in enumerate(accumulate(totals), start=1)]
-    rows = [
-        (*[timing.figures[name] for name in _CHUNK_FIGURES], timing.batch_no, total, mean)
-        for timing, total, mean in zip(timer.timings, totals, means, strict=True)
-    ]
+    figures: dict[int, Counter] = defaultdict(Counter)
+    for timing in timer.timings:
+        figures[timing.figures["chunk_no"]].update(timing.figures, total_ms=timing.latencies[-1])
+    rows, elapsed_ms = [], 0.0
+    for batch_no, (chunk_no, own) in enumerate(figures.items()):
+        total_ms = round(own["total_ms"], 3)
+        elapsed_ms += total_ms
+        counts = [own[name] for name in _CHUNK_COUNTS]
+        rows.append((chunk_no, *counts, batch_no, total_ms, elapsed_ms / (batch_no + 1)))
     return small_frame(spark, rows, _CHUNK_SCHEMA)
 
 
@@ -69,7 +75,8 @@ def time_batch_sizes(
             posts = stream_corpus(spark, f"{folder}/files/batch_size={size}", columns)
             timer = TimedScorer(scorer)
             run_stream(posts.select("raw_data"), timer.measure, f"{folder}/{size}", limits)
-            rows += [(size, t.batch_no, t.figures["row_count"], *t.latencies) for t in timer.timings]
+            for timing in timer.timings:
+                rows.append((size, timing.batch_no, timing.figures["row_count"], *timing.latencies))
     return small_frame(spark, rows, _BATCH_SCHEMA)
 
 

@@ -14,9 +14,13 @@ from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
 
 
 def ingest_lines(lines: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> IngestedLines:
-    """Load a stream of ``file_id``, ``line_no`` and ``line_text``, repairing what can be repaired."""
+    """Load a stream of ``file_id``, ``line_no`` and ``line_text``, repairing wrapped lines."""
     tables = LineTables(lines.sparkSession, output, lines.schema)
-    run_stream(lines, lambda batch, batch_no: tables.append(spread(batch), batch_no), output, limits)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        tables.append(spread(batch), batch_no)
+
+    run_stream(lines, handle, output, limits)
     return tables.read()
 
 
@@ -47,7 +51,8 @@ def label_arrivals(
     A copy may come any time later, so fingerprints stay in the stream's state for good.
     """
     labels = StructType.fromDDL("tokens string, sentiment double, category string")
-    table = AppendTable(posts.sparkSession, f"{output}/labelled", StructType([*posts.schema, *labels]))
+    schema = StructType([*posts.schema, *labels])
+    table = AppendTable(posts.sparkSession, f"{output}/labelled", schema)
     unseen = thin_copies(with_fingerprint(posts, posts.columns)).dropDuplicates(["fingerprint"])
 
     def handle(batch: DataFrame, batch_no: int) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postmood.functions.text import text_words
 from postmood.functions.times import hour_start, utc_instant
 from postmood.functions.valence import category_counts
-from postmood.operators.classify import LinearModel, Scorer
+from postmood.operators.classify import LinearModel
 from postmood.operators.features import MIN_DOCS, term_statistics
+from postmood.operators.lookup import Step
 from postmood.operators.ordering import running_totals
 from postmood.operators.partitioning import spread
 from postmood.operators.words import TermPreparer
@@ -28,7 +29,7 @@ _TERM_SCHEMA = "term string, doc_freq bigint, term_count bigint, first_arrived_a
 
 def hourly_sentiment(
     feed: DataFrame,
-    scorer: Scorer,
+    predict: Step,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
     max_delay_hours: int = MAX_DELAY_HOURS,
@@ -50,7 +51,7 @@ def hourly_sentiment(
     def handle(batch: DataFrame, batch_no: int) -> None:
         with computed(batch) as rows:
             set_aside.append(rows.where(~in_time), batch_no)
-            hours.upsert(scorer(rows.where(in_time)).groupBy(hour).agg(*counts), batch_no)
+            hours.upsert(predict(rows.where(in_time)).groupBy(hour).agg(*counts), batch_no)
 
     query = run_stream(counted.unionByName(feed.where(~in_time)), handle, output, limits)
     states = [state for progress in query.recentProgress for state in progress.stateOperators]
@@ -63,10 +64,11 @@ def hourly_sentiment(
 
 
 def accuracy_over_time(
-    feed: DataFrame, scorer: Scorer, output: str, limits: Limits = DEFAULT_LIMITS
+    feed: DataFrame, predict: Step, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The model's accuracy on the labelled rows of each file, and of all files up to it."""
-    files = KeyedTable(feed.sparkSession, f"{output}/files", _FILE_SCHEMA, partial(_sums, "file_id"))
+    spark = feed.sparkSession
+    files = KeyedTable(spark, f"{output}/files", _FILE_SCHEMA, partial(_sums, "file_id"))
     figures = (
         F.count("*").alias("row_count"),
         F.count("category").alias("labelled_count"),
@@ -74,7 +76,7 @@ def accuracy_over_time(
     )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        files.upsert(scorer(spread(batch)).groupBy("file_id").agg(*figures), batch_no)
+        files.upsert(predict(spread(batch)).groupBy("file_id").agg(*figures), batch_no)
 
     run_stream(feed.select("file_id", "raw_data", "category"), handle, output, limits)
     per_file = files.read()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.text import text_words
-from postmood.operators.classify import Classifier, Scorer
+from postmood.operators.classify import Classifier
 from postmood.operators.lookup import Step
 from postmood.operators.partitioning import spread
 from postmood.operators.rows import greatest_per_key
@@ -59,7 +59,7 @@ def score_with_newest_model(
 
 
 def upsert_predictions(
-    feed: DataFrame, scorer: Scorer, output: str, limits: Limits = DEFAULT_LIMITS
+    feed: DataFrame, predict: Step, output: str, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Keep the prediction for each post's last delivery, and count its deliveries.
 
@@ -71,7 +71,7 @@ def upsert_predictions(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         quarantine.append(batch.where("post_id is null"), batch_no)
-        deliveries = scorer(spread(batch).where("post_id is not null")).selectExpr(
+        deliveries = predict(spread(batch).where("post_id is not null")).selectExpr(
             "*", "1L as delivery_count", "arrived_at as first_arrived_at"
         )
         table.upsert(deliveries, batch_no)

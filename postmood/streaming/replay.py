@@ -26,19 +26,19 @@ def replay_rows(
     A table that is large for the cluster comes in more than ``batches`` batches.
     """
     spark = table.sparkSession
-    file_count = max(batches * useful_tasks(table, batches), estimated_bytes(table) // REPLAY_FILE_BYTES)
-    per_batch = min(
-        math.ceil(file_count / batches), MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    file_count = max(
+        batches * useful_tasks(table, batches), estimated_bytes(table) // REPLAY_FILE_BYTES
     )
+    most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxFilesPerTrigger": min(math.ceil(file_count / batches), most_files)}
     with temporary_folder(spark, "replay") as folder:
         if order_by:
             table.repartitionByRange(file_count, *order_by).write.parquet(folder, mode="append")
             if not _date_in_order(Files(spark, folder), folder):
-                per_batch = None
+                options = {}
         else:
             table.repartition(file_count).write.parquet(folder, mode="append")
-        reader = spark.readStream.schema(table.schema)
-        yield (reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader).parquet(folder)
+        yield spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
 
-# Defaults for settings that the session leaves open. State is kept on disk, as it can outgrow memory.
+# For settings that the session leaves open. State is kept on disk, as it can outgrow memory.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +23,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_one_start_at_a_time = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def run_stream(
     writer = stream.writeStream.foreachBatch(on_batch)
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
-    with _defaults(spark, _STREAM_DEFAULTS):
+    with _one_start_at_a_time, _defaults(spark, _STREAM_DEFAULTS):
         query = writer.start(checkpointLocation=f"{output}/progress")
 
     started = time.monotonic()

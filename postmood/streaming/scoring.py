@@ -127,7 +127,8 @@ def store_predictions(
     ``predicted``, ``probability`` and the ``run_no`` of the run that stored them.
     """
     table = _prediction_table(posts, output, _PREDICTION_SCHEMA)
-    added = {"tokens": join_tokens("terms"), "run_no": F.lit(_start_run(posts.sparkSession, output))}
+    run_no = _start_run(posts.sparkSession, output)
+    added = {"tokens": join_tokens("terms"), "run_no": F.lit(run_no)}
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         table.append(scorer(spread(batch)).withColumns(added), batch_no)

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 _random = random.Random(7)
 START = datetime(2024, 3, 9, 20)
 
-PLAIN = [first + second for first in ("ba", "ke", "lo", "mu", "ri") for second in ("n", "t", "x", "p")]
+PLAIN = [first + second for first in ("ba", "ke", "lo", "mu", "ri") for second in "ntxp"]
 NOUN_FORMS = "cat cats mice wolves boxes women cities axes glasses us needs".split()
 GOOD = {"nice": 1.9, "tidy": 1.7, "great": 3.1, "kind": 2.4, "kiss": 1.8, "yeah": 1.2}
 BAD = {"awful": -2.9, "bad": -2.5, "bomb": -2.2, "death": -2.9, "no": -1.2, "ass": -2.5}
@@ -18,7 +18,8 @@ CONTEXT = (
 ).split() + ["kind of", "never so", "kiss of death", "the bomb", "at least", "bad ass", "sort of"]
 NOISE = [
     *"https://x.example/a?b www.y.example awwww http @josé_1 a@b.example &amp; 42 ٣ !!! 🙂".split(),
-    *'#Tag #tag #ΟΔΟΣ #İki #42 # well-known NICE İt \u212aiss "quoted" back\\slash \\N null'.split(),
+    *"#Tag #tag #ΟΔΟΣ #İki #42 #".split(),
+    *'well-known NICE İt \u212aiss "quoted" back\\slash \\N null'.split(),
     *["", "\t", "\n", "\r\n", "\xa0", "\u2028", "\u200b", "\x1f", "\x85", ",", '""', "\\"],
 ]
 
@@ -132,7 +133,8 @@ def _feed_posts():
 def _shard_line():
     texts = ["plain text", "", '""', '"a\ttab"', r'"say \"hi\" \\"', "bare\\", 'a"b', '"open\\"']
     texts += ["line\u2028end\x85", '"x' + '\\"y' * 3000 + '"']
-    scores = ["0.0", "-1", "1.0", "5e-1", "", "1.5", "NaN", "0,4", ".5", " 0.1", '"0.25"', "0.1\x85"]
+    scores = ["0.0", "-1", "1.0", "5e-1", "", "1.5", "NaN", "0,4", ".5", " 0.1"]
+    scores += ['"0.25"', "0.1\x85"]
     categories = ["Neutral", "Negative", "Positive", "", "neutral", '"Positive"']
     fields = [_random.choice(pool[:2] * 5 + pool) for pool in (texts, texts, scores, categories)]
     line = "\t".join([*fields, "more"][: _random.choice([4] * 12 + [1, 3, 5])])

@@ -9,12 +9,14 @@ from postmood.sources.corpus import read_corpus
 from postmood.sources.models import ModelFolder
 
 # Made-up posts and word lists.
-POSTS = [
-    f"{text} https://x.example/{n}"
-    for n in range(40)
-    for text in ("Really great cats", 'An "awful"\nday', "the cats, the day", "not great, very awful")
-]
-WORD_FILES = {"stop": "the\nan\n", "lexicon": "great\t3.1\nawful\t-2.9\n", "index": "cat n\n", "exc": ""}
+TEXTS = "Really great cats", 'An "awful"\nday', "the cats, the day", "not great, very awful"
+POSTS = [f"{text} https://x.example/{n}" for n in range(40) for text in TEXTS]
+WORD_FILES = {
+    "stop": "the\nan\n",
+    "lexicon": "great\t3.1\nawful\t-2.9\n",
+    "index": "cat n\n",
+    "exc": "",
+}
 
 
 def run(command):

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from postmood.operators import lookup
 from postmood.operators.lookup import WordTable
-from postmood.plans import labelling, labelling_sql, predictions, predictions_sql, streams, streams_sql
+from postmood.plans import (
+    labelling,
+    labelling_sql,
+    predictions,
+    predictions_sql,
+    streams,
+    streams_sql,
+)
 from postmood.session import small_frame
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
@@ -52,6 +59,6 @@ def test_results_outlive_their_table_and_variables_are_reused(spark):
     ],
     ids=["labelling", "explaining", "streaming"],
 )
-def test_jobs_work_with_word_tables_too_large_to_ship(spark, monkeypatch, odd_dir, query, statement):
+def test_jobs_work_with_tables_too_large_to_ship(spark, monkeypatch, odd_dir, query, statement):
     monkeypatch.setattr(lookup, "MAX_SHIPPED_BYTES", 0)
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement)

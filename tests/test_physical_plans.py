@@ -4,8 +4,8 @@ import pytest
 
 from postmood.operators.partitioning import spread
 from postmood.plans import labelling, predictions, sentiment, text, trends, vocabulary
-from postmood.sources.tables import read_table
-from tests.support import physical_plan, settings
+from postmood.sources.tables import read_table, table_path
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize(
@@ -43,12 +43,12 @@ def test_scans_read_only_what_is_needed(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(" in physical_plan(vocabulary.fit_vocabulary(spark, odd_dir))
 
 
-def test_only_large_inputs_in_few_pieces_are_spread(spark, data_root, odd_dir):
+def test_only_large_inputs_in_few_pieces_are_spread(spark, data_root, odd_dir, tmp_path):
     tiny = read_table(spark, odd_dir, "raw_posts")
     assert spread(tiny) is tiny
     if spark.sparkContext.defaultParallelism > 1:
         one_piece = read_table(spark, f"{data_root}/sf0.1", "feed_posts")
         assert spread(one_piece).rdd.getNumPartitions() > 1
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
-        many_pieces = read_table(spark, f"{data_root}/sf0.1", "feed_posts")
+        spread(one_piece).write.parquet(table_path(str(tmp_path), "feed_posts"))
+        many_pieces = read_table(spark, str(tmp_path), "feed_posts")
         assert spread(many_pieces) is many_pieces

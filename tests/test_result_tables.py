@@ -17,7 +17,8 @@ from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 def failing(spark):
     """Rows whose last task fails after the others may have written."""
-    return spark.range(8, numPartitions=8).selectExpr("if(id < 7, id, raise_error('cut off')) as id")
+    rows = spark.range(8, numPartitions=8)
+    return rows.selectExpr("if(id < 7, id, raise_error('cut off')) as id")
 
 
 def test_a_part_counts_once_it_is_finished_and_only_once(spark, tmp_path):
@@ -56,8 +57,8 @@ def test_folding_upserts_into_a_base_changes_no_totals(spark, tmp_path, monkeypa
 def test_loads_may_come_late_and_twice(spark, odd_dir, label_content, tmp_path):
     posts = read_table(spark, odd_dir, "raw_posts")
     table = LabelledPosts(spark, str(tmp_path))
-    for load in ("minute(collected_at) = 2", "collected_at is null", "minute(collected_at) < 2") * 2:
-        table.add_load(posts.where(load), label_content)
+    for load in ("= 2", "is null", "< 2") * 2:
+        table.add_load(posts.where(f"minute(collected_at) {load}"), label_content)
     result = table.read().select("post_id", "collected_at", *LABELS)
     assert_matches_sql(result, odd_dir, labelling_sql.LABEL_INCREMENTAL_UPSERT)
 

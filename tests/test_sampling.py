@@ -53,7 +53,7 @@ def test_running_totals_cross_blocks_but_not_groups(spark):
     ],
 )
 def test_chunk_sizes(spark, split, row_count, chunk_nos):
-    assert [row[-1] for row in sorted(tuples(split(ids(spark, row_count), 4)))] == chunk_nos
+    assert [row[-1] for row in sorted(tuples(split(ids(spark, row_count), 4).rows))] == chunk_nos
 
 
 def test_each_chunk_is_one_file_and_earlier_chunks_go(spark, odd_dir, tmp_path):
@@ -78,7 +78,10 @@ def test_the_split_is_fair_to_categories_and_id_ranges(spark, odd_dir):
 
 
 def test_splits_folds_and_samples_ignore_how_rows_are_stored(spark):
-    for draw in (sampling.with_split, sampling.with_folds, lambda t: sampling.sample_exact(t, 50)[0]):
+    def sample(table):
+        return sampling.sample_exact(table, 50).rows
+
+    for draw in (sampling.with_split, sampling.with_folds, sample):
         shuffled = ids(spark, 3000, 7).orderBy(F.desc("row_id"))
         assert_same_rows(draw(ids(spark, 3000, 1)), draw(shuffled))
 

@@ -29,8 +29,9 @@ from tests.support import (
 
 
 def expected_predictions(data_dir, columns):
-    source = "predictions JOIN prepared USING (doc)"
-    return tuples(run_sql(data_dir, f"WITH {shared_sql.FEED_PREDICTIONS} SELECT {columns} FROM {source}"))
+    statement = f"""WITH {shared_sql.FEED_PREDICTIONS}
+        SELECT {columns} FROM predictions JOIN prepared USING (doc)"""
+    return tuples(run_sql(data_dir, statement))
 
 
 def run_with_a_crash(job, output):
@@ -108,7 +109,9 @@ def test_hourly_counts_survive_a_crash_and_a_change_of_clocks(spark, odd_dir, sc
         settings(spark, {"spark.sql.session.timeZone": "America/New_York"}),
         replay_rows(table, ["arrived_at", "row_id"], batches=7) as feed,
     ):
-        hours = run_with_a_crash(lambda *run: monitors.hourly_sentiment(feed, scorer, *run), tmp_path)
+        hours = run_with_a_crash(
+            lambda *run: monitors.hourly_sentiment(feed, scorer, *run), tmp_path
+        )
     assert_matches_sql(hours, odd_dir, streams_sql.STREAM_HOURLY_SENTIMENT)
     late = table.where("posted_at is null or arrived_at - posted_at > interval 6 hours")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside/*"), late)
@@ -209,6 +212,17 @@ def test_replayed_chunks_are_all_counted(spark, odd_dir):
         assert row.running_mean_ms == pytest.approx(fmean(r.total_latency_ms for r in rows[:n]))
 
 
+def test_chunks_too_large_for_one_file_are_still_whole(spark, odd_dir, scorer, monkeypatch, capsys):
+    monkeypatch.setattr("postmood.jobs.chunking.MAX_ROWS_IN_ONE_FILE", 1000)
+    monkeypatch.setattr("postmood.sources.delimited.MAX_ROWS_PER_FILE", 1000)
+    corpus = read_table(spark, odd_dir, "labelled_posts")
+    rows = benchmark.time_chunks(corpus, scorer, chunks=2).collect()
+    assert "Batch 3," in capsys.readouterr().out
+    half, odd = divmod(len(odd_tables.TABLES["labelled_posts"]), 2)
+    assert sorted(row[:2] for row in rows) == [(1, half), (2, half + odd)]
+    assert sorted(row.batch_no for row in rows) == [0, 1]
+
+
 def test_the_benchmark_times_every_batch_of_every_size(spark, odd_dir, scorer):
     corpus = read_table(spark, odd_dir, "labelled_posts")
     batches = benchmark.time_batch_sizes(corpus, scorer, (1, 40), batches=3)

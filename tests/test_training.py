@@ -21,11 +21,10 @@ from postmood.operators.sampling import IS_TEST, IS_TRAIN, with_folds, with_spli
 from postmood.operators.training import Penalty, fit_logistic, fit_naive_bayes
 from postmood.operators.tuning import best_candidate, param_grid
 from postmood.plans import training, vocabulary_sql
-from postmood.plans.vocabulary import corpus_documents
 from postmood.session import small_frame
 from postmood.sources.corpus import read_corpus, write_corpus
 from postmood.sources.models import ModelFolder, ModelTables, load_mllib_model
-from postmood.sources.tables import read_table
+from postmood.sources.tables import read_documents, read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -68,7 +67,8 @@ class Objective:
         weights = np.zeros((len(self.terms) + 1, len(self.classes)))
         for category, term, weight in weight_rows:
             weights[self.terms[term] if term else -1, self.classes.index(category)] = weight
-        return self.value(weights[:-1] * self.spread[:, None], weights[-1] + self.mean @ weights[:-1])
+        weights, intercepts = weights[:-1], weights[-1]
+        return self.value(weights * self.spread[:, None], intercepts + self.mean @ weights)
 
     def minimum(self):
         weights, intercepts = np.zeros((len(self.terms), len(self.classes))), 0.0
@@ -142,10 +142,10 @@ def test_training_ignores_test_rows_and_saves_what_it_measured(spark, odd_dir, t
         results.append(train_from_files(spark, *folders).select("row_id", "predicted"))
     assert_same_rows(*results)
 
-    documents = with_split(corpus_documents(spark, odd_dir))
+    documents = with_split(read_documents(spark, odd_dir))
     reloaded = ModelFolder(spark, f"{tmp_path}/models").current()
     assert_same_rows(classify(documents, reloaded).select("row_id", "predicted"), results[1])
-    held_out = documents.where(IS_TEST).select(*corpus.columns)
+    held_out = corpus.join(documents.where(IS_TEST), "row_id", "left_semi")
     assert_same_rows(read_corpus(spark, f"{tmp_path}/test"), held_out)
 
 
@@ -165,7 +165,7 @@ def test_tuning_picks_the_best_mean_and_measures_only_that(spark, odd_dir):
     winner = max(rows, key=lambda row: row.mean_f1)
     assert [row for row in rows if row.chosen or row.test_accuracy is not None] == [winner]
 
-    documents = with_folds(with_split(corpus_documents(spark, odd_dir)))
+    documents = with_folds(with_split(read_documents(spark, odd_dir)))
     train, penalty = documents.where(IS_TRAIN), Penalty(winner.reg_param, winner.elastic_net)
     on_fold = classify(train.where("fold = 2"), fit_logistic(train.where("fold != 2"), penalty))
     assert winner.f1_fold_2 == pytest.approx(measure(on_fold).weighted_f1)
@@ -188,7 +188,8 @@ def test_cross_validated_predictions(spark, odd_dir):
 def test_absolute_penalties_leave_smaller_models(spark, sample_dir):
     rows = {row[:2]: row for row in training.regularization_sweep(spark, sample_dir).collect()}
     assert set(rows) == {(0, 0), *param_grid()}
-    assert all(rows[strength, 1].used_terms < rows[strength, 0].used_terms for strength in (0.01, 0.1))
+    for strength in (0.01, 0.1):
+        assert rows[strength, 1].used_terms < rows[strength, 0].used_terms
     assert rows[0, 0].train_accuracy == max(row.train_accuracy for row in rows.values())
     test_rows = training.train_test_split(spark, sample_dir).where(IS_TEST).collect()
     commonest = max(Counter(row.category for row in test_rows).values()) / len(test_rows)
@@ -196,9 +197,10 @@ def test_absolute_penalties_leave_smaller_models(spark, sample_dir):
 
 
 def test_every_classifier_beats_the_commonest_class(spark, sample_dir):
-    rows = {row.model_name: row for row in training.compare_classifiers(spark, sample_dir).collect()}
+    comparison = training.compare_classifiers(spark, sample_dir)
+    rows = {row.model_name: row for row in comparison.collect()}
     [counts] = {(row.train_count, row.test_count) for row in rows.values()}
-    assert sum(counts) == corpus_documents(spark, sample_dir).count()
+    assert sum(counts) == read_documents(spark, sample_dir).count()
     for name in ("naive_bayes", "logistic", "linear_svm"):
         assert rows[name].accuracy >= rows["majority"].accuracy + 0.05
 
@@ -218,7 +220,7 @@ def test_a_retrained_model_is_good_on_later_files(spark, sample_dir):
     assert verdict.promoted == (verdict.candidate_f1 > verdict.current_f1)
 
 
-def test_a_candidate_that_is_no_better_is_kept_but_not_published(spark, odd_dir, preparer, tmp_path):
+def test_a_candidate_that_is_no_better_stays_unpublished(spark, odd_dir, preparer, tmp_path):
     tables = [read_table(spark, odd_dir, name) for name in ("labelled_posts", "feed_posts")]
     models = ModelFolder(spark, str(tmp_path))
     models.save(ModelTables(spark, odd_dir).current())
@@ -235,12 +237,13 @@ def test_a_candidate_that_is_no_better_is_kept_but_not_published(spark, odd_dir,
     trained_on = {row[3] for row in early} - {None}
     corpus_count = sum(None not in (row[1], row[4]) for row in odd_tables.TABLES["labelled_posts"])
     assert first.train_count == corpus_count + len(early)
-    assert first.holdout_count == sum(row[1] > 10_000 and row[3] not in trained_on for row in usable)
+    later = [row for row in usable if row[1] > 10_000]
+    assert first.holdout_count == sum(row[3] not in trained_on for row in later)
 
 
 @pytest.mark.parametrize("classes", [["Neutral", "Negative"], ["Neutral", "Negative", "Positive"]])
 def test_an_imported_mllib_model_gives_the_same_probabilities(spark, odd_dir, tmp_path, classes):
-    documents = corpus_documents(spark, odd_dir).where(F.col("category").isin(classes))
+    documents = read_documents(spark, odd_dir).where(F.col("category").isin(classes))
     stages = [
         CountVectorizer(inputCol="terms", outputCol="counts"),
         IDF(inputCol="counts", outputCol="features"),

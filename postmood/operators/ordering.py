@@ -51,21 +51,17 @@ def running_totals(
     so a long group is spread over many tasks.
     """
     block_key = [*group, "_block"]
-    blocked = rows.withColumns(
-        {"_block": F.floor(F.col(position) / RUNNING_BLOCK_WIDTH), **values}
-    )
+    block = F.floor(F.col(position) / RUNNING_BLOCK_WIDTH)
+    # The join adds this filter to one side anyway. With it on both, they share the input's shuffle.
+    blocked = rows.withColumns({"_block": block, **values}).where("_block is not null")
     earlier_blocks = (
         Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
+    before = F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in values])
     offsets = (
         blocked.groupBy(*block_key)
         .agg(*[F.sum(name).alias(name) for name in values])
-        .select(
-            *block_key,
-            F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in values]).alias(
-                "_before"
-            ),
-        )
+        .select(*block_key, before.alias("_before"))
     )
     so_far = (
         Window.partitionBy(*block_key).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)

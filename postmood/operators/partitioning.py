@@ -1,10 +1,12 @@
-"""Keeping all cores busy on inputs that come in few pieces."""
+"""Dividing work among tasks, where the input comes in too few or in very many pieces."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Text work on this much input outweighs the cost of a task and of shuffling its rows.
 BYTES_WORTH_A_TASK = 256 * 1024
 MIN_ROW_GROUP_BYTES = 16 * 1024 * 1024
+RELAYS = 512
 
 
 def estimated_bytes(scan: DataFrame) -> int:
@@ -32,3 +34,12 @@ def _has_at_most(scan: DataFrame, pieces: int) -> bool:
         return True
     # Spark cuts a small file into more splits than it has row groups, and the others stay empty.
     return estimated_bytes(scan) <= pieces * MIN_ROW_GROUP_BYTES and len(scan.inputFiles()) == 1
+
+
+def relay() -> Column:
+    """A key that divides the tasks of a stage among ``RELAYS`` groups.
+
+    Sketches and top lists are small for each task, but a huge scan has a million tasks, and one
+    task would receive all that they send for a key. Merging by relay first spreads that work.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(RELAYS))

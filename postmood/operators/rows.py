@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmood.operators.partitioning import relay
+
 # Among the copies of a post, the greatest in this order is the newest. Null is lowest.
 FETCH_ORDER = ("collected_at", "like_count", "content", "topic", "lang", "author_id", "posted_at")
 
@@ -39,7 +41,12 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered by ``place``.
 
-    Spark applies the limit in every task before the shuffle, so no task receives a whole group.
+    Spark applies the limit in every task before each shuffle, so no task receives a whole group.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def first_of_each(candidates: DataFrame, *key: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= count)
+
+    finalists = first_of_each(rows.withColumn("_relay", relay()), *group, "_relay")
+    return first_of_each(finalists.drop("_relay"), *group)

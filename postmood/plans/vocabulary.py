@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postmood.functions.text import text_words, tokenize
 from postmood.operators import features
 from postmood.operators.coverage import sweep_vocabularies, term_drift
+from postmood.operators.partitioning import relay
 from postmood.operators.rows import drop_incomplete, newest_copies, top_per_group
 from postmood.session import concurrently
 from postmood.sources.resources import load_classifier, load_preparer
@@ -109,11 +110,13 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         prepare(read_texts(spark, data_dir, "raw_posts").where("posted_at is not null"))
         .select(F.to_date("posted_at").alias("post_date"), F.explode_outer("terms").alias("term"))
-        .groupBy("post_date")
+        .groupBy("post_date", relay())
         .agg(
-            F.count("term").alias("token_count"),
+            F.count("term").alias("tokens"),
             F.hll_sketch_agg("term", DISTINCT_SKETCH_BITS).alias("sketch"),
         )
+        .groupBy("post_date")
+        .agg(F.sum("tokens").alias("token_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     # This window sees one sketch per calendar day, whatever the number of posts.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("post_date"))
@@ -127,12 +130,15 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's very frequent terms, candidates for the stop list, from fixed-size sketches."""
-    sketch = F.expr(f"approx_top_k(term, {FREQUENT_TERMS}, {FREQUENT_SKETCH_COUNTERS})")
+    sketch = F.expr(f"approx_top_k_accumulate(term, {FREQUENT_SKETCH_COUNTERS})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {FREQUENT_TERMS})")
     return (
         read_documents(spark, data_dir)
         .select("category", F.explode("terms").alias("term"))
+        .groupBy("category", relay())
+        .agg(sketch.alias("sketch"), F.count("*").alias("terms"))
         .groupBy("category")
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_count"))
+        .agg(frequent.alias("frequent"), F.sum("terms").alias("total_count"))
         .select("category", F.inline("frequent").alias("term", "estimated_count"), "total_count")
         .where(F.col("estimated_count") >= FREQUENT_SHARE * F.col("total_count"))
     )

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postmood.sources.folders import require_replaceable
+
 Dialect = dict[str, str]
 Paths = str | Sequence[str]
 
@@ -69,7 +71,8 @@ def read_raw_exports(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = TSV) -> None:
-    """Overwrite ``folder`` with headered files."""
+    """Overwrite ``folder``, which is new or an earlier output, with headered files."""
+    require_replaceable(rows.sparkSession, folder)
     options = {**_LOSSLESS, **dialect, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
     rows.write.options(**options).csv(folder, mode="overwrite")
 
@@ -86,6 +89,7 @@ def write_chunks(
     The chunk columns become folder names such as ``chunk_no=3``, which readers turn back into
     columns. Without ``one_file`` the rows stay in their tasks and a chunk gets several files.
     """
+    require_replaceable(rows.sparkSession, folder)
     (
         (rows.repartition(*chunk_columns) if one_file else rows)
         .sortWithinPartitions(*chunk_columns, order_by)

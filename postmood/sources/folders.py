@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Part files, chunk folders, and the markers and staging folders of Spark's writers.
+_SPARK_OUTPUT = re.compile(r"part-.*\.csv.*|\w+=.*|_.*|\.spark-staging-.*")
+
 
 class Files:
     """The few file operations that DataFrame readers and writers do not offer."""
@@ -18,6 +22,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -84,6 +91,15 @@ def require_separate(spark: SparkSession, output: str, inputs: Sequence[str]) ->
             raise ValueError(f"Writing to {output} would overwrite the input {path}.")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to overwrite anything but a folder of delimited files that Spark wrote."""
+    files = Files(spark, output)
+    entries = [output] if files.is_file(output) else files.matching(f"{output}/*")
+    for entry in entries:
+        if not _SPARK_OUTPUT.fullmatch(entry.rpartition("/")[2]):
+            raise FileExistsError(f"Not overwriting {output}: {entry} is not an earlier output.")
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

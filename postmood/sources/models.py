@@ -74,6 +74,7 @@ class ModelFolder(Models):
     """
 
     _SCHEMA = "term string, idf double, weights array<double>, classes array<string>"
+    _MARKER = "_PUBLISHED"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -90,29 +91,27 @@ class ModelFolder(Models):
         )
         self._saved.append(rows, model_id)
         if publish:
-            self._files.touch(self._marker(model_id))
+            self._files.touch(f"{self._saved.parts()[model_id]}/{self._MARKER}")
         return model_id
 
     def saved_ids(self) -> list[int]:
         """The ids of all stored models, published or not."""
-        return self._saved.parts()
+        return list(self._saved.parts())
 
     def published(self) -> dict[int, datetime]:
-        def marked_at(model_id: int) -> datetime:
-            seconds = self._files.modified_millis(self._marker(model_id)) / 1000
-            return datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
-
-        return {n: marked_at(n) for n in self.saved_ids() if self._files.exists(self._marker(n))}
+        times = {}
+        for model_id, folder in self._saved.parts().items():
+            if self._files.exists(marker := f"{folder}/{self._MARKER}"):
+                seconds = self._files.modified_millis(marker) / 1000
+                times[model_id] = datetime.fromtimestamp(seconds, UTC).replace(tzinfo=None)
+        return times
 
     def load(self, model_id: int) -> LinearModel:
-        rows = self._saved.read([model_id])
+        rows = self._saved.read_parts([self._saved.parts()[model_id]])
         header = rows.where("term is null").collect()[0]
         terms = rows.where("term is not null").drop("classes")
         return LinearModel(tuple(header.classes), tuple(header.weights), terms)
 
-    def _marker(self, model_id: int) -> str:
-        return f"{self._saved.path(model_id)}/_PUBLISHED"
-
 
 def open_models(spark: SparkSession, folder: str) -> Models:
     """The models in a folder, which holds either the two model tables or saved models."""

@@ -1,10 +1,11 @@
 """Result tables on plain Parquet that survive stopped and repeated writes.
 
-Every write goes to a numbered folder of its own, and readers take only folders with Spark's
-``_SUCCESS`` marker. A write that is cut off therefore leaves the table as it was, and repeating a
-finished write does nothing. A table has one writer at a time. Finished folders are never removed.
+Every write goes to a new folder, and readers take only folders with Spark's ``_SUCCESS`` marker. A
+write that is cut off therefore leaves the table as it was, and repeating a finished write does
+nothing. A table has one writer at a time. Nothing is ever overwritten or removed.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +24,17 @@ class AppendTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark, folder)
 
-    def path(self, part_no: int) -> str:
-        return f"{self._folder}/n{part_no}"
-
-    def parts(self) -> list[int]:
-        """The numbers of the finished parts, ascending."""
-        markers = self._files.matching(f"{self._folder}/n*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("n")) for marker in markers)
+    def parts(self) -> dict[int, str]:
+        """The folder of each finished part, in the order of their numbers."""
+        markers = self._files.matching(f"{self._folder}/n*/*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return dict(sorted((int(folder.split("/")[-2][1:]), folder) for folder in folders))
 
     def next_part(self) -> int:
         return max(self.parts(), default=-1) + 1
 
     def has(self, part_no: int) -> bool:
-        return self._files.exists(f"{self.path(part_no)}/_SUCCESS")
-
-    def size(self, parts: Sequence[int]) -> int:
-        return sum(self._files.size(self.path(part_no)) for part_no in parts)
+        return bool(self._files.matching(f"{self._folder}/n{part_no}/*/_SUCCESS"))
 
     def append(self, rows: DataFrame, part_no: int) -> None:
         """Store ``rows`` as a part, unless that part is already finished."""
@@ -46,15 +42,16 @@ class AppendTable:
             (
                 rows.select(*self._schema.names)
                 .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(self.path(part_no), mode="overwrite")
+                .parquet(f"{self._folder}/n{part_no}/{uuid.uuid4().hex}")
             )
 
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given parts, by default of all finished ones."""
-        paths = [self.path(part_no) for part_no in (self.parts() if parts is None else parts)]
-        if not paths:
+    def read(self) -> DataFrame:
+        return self.read_parts(list(self.parts().values()))
+
+    def read_parts(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
 class SnapshotTable:
@@ -68,7 +65,7 @@ class SnapshotTable:
         self._versions.append(rows, self._versions.next_part())
 
     def read(self) -> DataFrame:
-        return self._versions.read(self._versions.parts()[-1:])
+        return self._versions.read_parts(list(self._versions.parts().values())[-1:])
 
 
 class KeyedTable:
@@ -91,6 +88,7 @@ class KeyedTable:
     ):
         self._upserts = AppendTable(spark, f"{folder}/upserts", schema)
         self._bases = AppendTable(spark, f"{folder}/bases", schema)
+        self._files = Files(spark, folder)
         self._combine = combine
 
     def upsert(self, rows: DataFrame, upsert_no: int | None = None) -> None:
@@ -99,16 +97,22 @@ class KeyedTable:
             upsert_no = self._upserts.next_part()
         self._upserts.append(rows, upsert_no)
         if (upsert_no + 1) % self.FOLD_EVERY == 0:
-            base, pending = self._current_parts()
-            if pending and self._upserts.size(pending) >= self.FOLD_SHARE * self._bases.size(base):
-                self._bases.append(self.read(), pending[-1])
+            self._fold()
 
     def read(self) -> DataFrame:
         base, pending = self._current_parts()
-        rows = self._upserts.read(pending)
-        return self._combine(rows.union(self._bases.read(base)) if base else rows)
+        return self._combine(self._upserts.read_parts([*base, *pending.values()]))
+
+    def _fold(self) -> None:
+        base, pending = self._current_parts()
+        pending_bytes = sum(map(self._files.size, pending.values()))
+        if pending and pending_bytes >= self.FOLD_SHARE * sum(map(self._files.size, base)):
+            self._bases.append(self.read(), max(pending))
 
-    def _current_parts(self) -> tuple[list[int], list[int]]:
+    def _current_parts(self) -> tuple[list[str], dict[int, str]]:
         """The newest base, which is numbered after the last upsert in it, and the later upserts."""
-        base = self._bases.parts()[-1:]
-        return base, [n for n in self._upserts.parts() if not base or n > base[0]]
+        bases, upserts = self._bases.parts(), self._upserts.parts()
+        if not bases:
+            return [], upserts
+        folded = max(bases)
+        return [bases[folded]], {n: folder for n, folder in upserts.items() if n > folded}

@@ -73,6 +73,6 @@ def english_modifiers(spark: SparkSession) -> DataFrame:
 
 
 def write_word_lists(folder: str, **tables: DataFrame) -> None:
-    """Store word tables under their names, replacing earlier ones."""
+    """Store word tables under their names. Existing ones are an error."""
     for name, rows in tables.items():
-        rows.write.parquet(table_path(folder, name), mode="overwrite")
+        rows.write.parquet(table_path(folder, name))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from postmood.jobs.shards import IngestedLines, LineTables
 from postmood.operators.lookup import Step
 from postmood.operators.partitioning import spread
-from postmood.session import computed
+from postmood.session import execute
 from postmood.sources.positions import number_file_rows, with_file_split
 from postmood.sources.results import AppendTable
 from postmood.streaming.copies import thin_copies, with_fingerprint
@@ -56,9 +56,11 @@ def label_arrivals(
     unseen = thin_copies(with_fingerprint(posts, posts.columns)).dropDuplicates(["fingerprint"])
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        # Computing the batch is what saves its state, also when its rows are already stored.
-        with computed(batch) as rows:
-            table.append(label(rows), batch_no)
+        if table.has(batch_no):
+            # Computing a batch is what saves its state, so a repeated one cannot just be skipped.
+            execute(batch)
+        else:
+            table.append(label(batch), batch_no)
 
     run_stream(unseen.drop("fingerprint"), handle, output, limits)
     return table.read()

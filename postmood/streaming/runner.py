@@ -70,7 +70,9 @@ def run_stream(
     writer = stream.writeStream.foreachBatch(on_batch)
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
-    with _one_start_at_a_time, _defaults(spark, _STREAM_DEFAULTS):
+    # Every partition of the state is opened and committed in every batch, however few rows it gets.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _one_start_at_a_time, _defaults(spark, _STREAM_DEFAULTS | one_per_core):
         query = writer.start(checkpointLocation=f"{output}/progress")
 
     started = time.monotonic()

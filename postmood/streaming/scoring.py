@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from postmood.functions.text import join_tokens
 from postmood.operators.classify import Scorer
 from postmood.operators.latency import STAGES
 from postmood.operators.partitioning import spread
-from postmood.session import computed, execute, small_frame
+from postmood.session import computed, concurrently, execute, small_frame
 from postmood.sources.corpus import CORPUS_COLUMNS, corpus_columns, stream_corpus
 from postmood.sources.folders import Files
 from postmood.sources.resources import load_scorer
@@ -160,8 +161,9 @@ def score_and_time(
         with timer.scored(batch, batch_no) as predictions:
             latencies = zip(LATENCY_COLUMNS, timer.timings[-1].latencies, strict=True)
             timed = predictions.selectExpr("*", *[f"{ms}D as {name}" for name, ms in latencies])
-            add_features(timed).selectExpr(*shown, "predicted", *LATENCY_COLUMNS).show()
-            table.append(timed.select("*", *added), batch_no)
+            preview = add_features(timed).selectExpr(*shown, "predicted", *LATENCY_COLUMNS)
+            store = partial(table.append, timed.select("*", *added), batch_no)
+            concurrently(spark, [preview.show, store])
 
     run_stream(_without_labels(posts), handle, output, limits)
     if timer.timings:

@@ -59,7 +59,7 @@ def test_score(spark, home):
         f"score --models {home}/models --word-lists {home}/words --input {home}/test"
         f" --output {home}/scored --files-per-batch 8"
     )
-    scored = spark.read.parquet(f"{home}/scored/predictions/*").select("tokens", "predicted")
+    scored = spark.read.parquet(f"{home}/scored/predictions/*/*").select("tokens", "predicted")
     held_out = read_corpus(spark, f"{home}/test").select("tokens", "category")
     assert sorted(scored.collect()) == sorted(held_out.collect()) != []
 
@@ -81,7 +81,7 @@ def test_rechunk_and_sample_write_files_that_can_be_scored(spark, home):
         f" --input {home}/samples/batch_size=5 --output {home}/sampled"
     )
     assert len(list(home.glob("chunks/*/*.csv"))) == 2
-    assert spark.read.parquet(f"{home}/sampled/predictions/*").count() == 15
+    assert spark.read.parquet(f"{home}/sampled/predictions/*/*").count() == 15
 
 
 def test_benchmark(home, capsys):

@@ -80,6 +80,14 @@ def test_a_job_refuses_to_overwrite_its_input(spark, odd_dir, tmp_path):
         label_folder(spark, f"{tmp_path}/raw", odd_dir, f"file:{tmp_path}/")
 
 
+def test_only_earlier_outputs_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt is not an earlier output"):
+            write_corpus(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_scratch_space_lies_in_the_configured_folder():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://nn/shared/"}, sparkContext=None)
     assert scratch_folder(session, "x").startswith("hdfs://nn/shared/postmood-x-")

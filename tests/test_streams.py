@@ -84,7 +84,8 @@ def test_upserts_count_no_delivery_twice(spark, odd_dir, scorer, tmp_path):
             lambda *run: predictions.upsert_predictions(newest_first, scorer, *run), tmp_path
         )
     assert_matches_sql(stored, odd_dir, streams_sql.STREAM_UPSERT_PREDICTIONS)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/*"), table.where("post_id is null"))
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/*/*")
+    assert_same_rows(quarantined, table.where("post_id is null"))
 
 
 def test_copies_are_recognized_after_a_crash(spark, odd_dir, label_content, tmp_path):
@@ -114,7 +115,7 @@ def test_hourly_counts_survive_a_crash_and_a_change_of_clocks(spark, odd_dir, sc
         )
     assert_matches_sql(hours, odd_dir, streams_sql.STREAM_HOURLY_SENTIMENT)
     late = table.where("posted_at is null or arrived_at - posted_at > interval 6 hours")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside/*"), late)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside/*/*"), late)
 
 
 def test_files_out_of_arrival_order_are_an_error_and_not_a_silent_loss(spark, scorer, tmp_path):

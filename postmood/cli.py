@@ -1,6 +1,5 @@
 """The command line: one subcommand per job."""
 
-import importlib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -8,15 +7,17 @@ from pyspark.sql import SparkSession
 
 from postmood.jobs.chunking import BATCH_SIZES, rechunk_files, sample_files
 from postmood.jobs.labelling import label_folder
+from postmood.jobs.shards import repair_files
 from postmood.jobs.training import train_from_files, tune_from_files
 from postmood.operators.sampling import CHUNKS, FOLDS, SAMPLE_SEED
 from postmood.operators.training import DEFAULT_PENALTY, Penalty
 from postmood.operators.tuning import ELASTIC_NETS, REG_PARAMS, param_grid
+from postmood.plans import all_queries
 from postmood.session import build_session
 from postmood.sources import word_files
 from postmood.sources.delimited import CSV, TSV
 from postmood.sources.models import ModelFolder, load_mllib_model
-from postmood.streaming.benchmark import benchmark_files
+from postmood.streaming.benchmark import benchmark_files, mean_latencies
 from postmood.streaming.ingest import ingest_folder
 from postmood.streaming.runner import DEFAULT_LIMITS, Limits
 from postmood.streaming.scoring import score_folder
@@ -47,15 +48,16 @@ _OPTIONS = {
     },
     "--follow": {"action": "store_true", "help": "wait for new files until the time limit"},
     "--untimed": {"action": "store_true", "help": "skip timing and console output, for speed"},
+    "--damaged": {"action": "store_true", "help": "read line by line and tolerate bad lines"},
     "--mllib-model": {"required": True, "help": "folder of a saved MLlib model"},
     "--stop-list": {"required": True, "help": "file with one stop word per line"},
     "--extra-stop-words": {"nargs": "+", "default": ()},
     "--lexicon": {"required": True, "help": "file of tab-separated words and valences"},
     "--noun-index": {"required": True, "help": "file whose lines start with a noun"},
     "--noun-exceptions": {"required": True, "help": "file of irregular forms and their nouns"},
-    "name": {"help": "a function of postmood.plans, such as trends.hashtag_sentiment"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
-    "--save-to": {"help": "new Parquet folder for the result, instead of a preview"},
+    "--save-to": {"help": "new Parquet folder for the full result"},
 }
 
 
@@ -79,7 +81,13 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify arriving corpus files with the current model."""
     folders = args.models, args.word_lists, args.input, args.output
-    score_folder(spark, *folders, args.files_per_batch, _limits(args), not args.untimed)
+    modes = {"timed": not args.untimed, "damaged": args.damaged}
+    score_folder(spark, *folders, args.files_per_batch, _limits(args), **modes)
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite damaged corpus files as sound ones, and set the hopeless lines aside."""
+    repair_files(spark, args.corpus, args.output)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -100,8 +108,10 @@ def sample(spark: SparkSession, args: Namespace) -> None:
 def benchmark(spark: SparkSession, args: Namespace) -> None:
     """Measure the scoring stream's latency for several batch sizes."""
     folders = args.models, args.word_lists, args.corpus
-    means = benchmark_files(spark, *folders, args.batch_sizes, args.chunks)
-    means.orderBy("batch_size").show(len(args.batch_sizes))
+    batches = benchmark_files(spark, *folders, args.batch_sizes, args.chunks)
+    if args.save_to:
+        batches.write.parquet(args.save_to)
+    mean_latencies(batches).orderBy("batch_size").show(len(args.batch_sizes))
 
 
 def import_model(spark: SparkSession, args: Namespace) -> None:
@@ -122,9 +132,7 @@ def import_words(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
-    module, _, function = args.name.partition(".")
-    queries = importlib.import_module(f"postmood.plans.{module}")
-    result = getattr(queries, function)(spark, args.data)
+    result = all_queries()[args.name](spark, args.data)
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
@@ -137,11 +145,12 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     label: "--input --word-lists --output --full-rules",
     train: "--corpus --test-rows --models --reg-param --elastic-net",
     tune: "--corpus --reg-params --elastic-nets --folds --publish-to --comma",
-    score: f"--models --word-lists {_STREAM_OPTIONS} --untimed",
+    score: f"--models --word-lists {_STREAM_OPTIONS} --untimed --damaged",
+    repair: "--corpus --output",
     ingest: _STREAM_OPTIONS,
     rechunk: "--corpus --output --chunks --comma",
     sample: "--corpus --output --batch-sizes --chunks --seed",
-    benchmark: "--models --word-lists --corpus --batch-sizes --chunks",
+    benchmark: "--models --word-lists --corpus --batch-sizes --chunks --save-to",
     import_model: "--mllib-model --models",
     import_words: f"{_WORD_FILE_OPTIONS} --word-lists",
     query: "name --data --save-to",

@@ -1,4 +1,4 @@
-"""Loading the lines of corpus files into a typed table and a quarantine."""
+"""Dividing the lines of corpus files into usable rows and a quarantine."""
 
 from typing import NamedTuple
 
@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 
 from postmood.operators import shards
 from postmood.session import computed, empty_frame
+from postmood.sources.corpus import CORPUS_COLUMNS, write_corpus
+from postmood.sources.delimited import Paths, path_list
+from postmood.sources.folders import require_separate
+from postmood.sources.positions import number_file_rows, with_file_split
 from postmood.sources.results import AppendTable
 
 
@@ -34,3 +38,19 @@ class LineTables:
 
     def read(self) -> IngestedLines:
         return IngestedLines(self._typed.read(), self._quarantine.read())
+
+
+def repair_files(spark: SparkSession, damaged_files: Paths, output: str) -> None:
+    """Rewrite damaged corpus files as ``<output>/corpus``, which every other job can read.
+
+    Lines beyond repair go unchanged to ``<output>/quarantine``, with their file and line number.
+    """
+    require_separate(spark, output, path_list(damaged_files))
+    lines = number_file_rows(with_file_split(spark.read.text(path_list(damaged_files))))
+    status = F.col("status")
+    with computed(shards.parse_lines(lines.withColumnRenamed("value", "line_text"))) as parsed:
+        usable = parsed.where(status.isin(shards.ACCEPTED, shards.REPAIRED))
+        write_corpus(usable.select("row_id", *CORPUS_COLUMNS), f"{output}/corpus")
+        lost = parsed.where(status == shards.QUARANTINED)
+        write_corpus(lost.select("file_path", "line_no", "line_text"), f"{output}/quarantine")
+        parsed.groupBy("status").count().orderBy("status").show()

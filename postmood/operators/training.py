@@ -17,7 +17,6 @@ from postmood.operators.features import (
     MIN_DOCS,
     VOCABULARY_SIZE,
     choose_vocabulary,
-    class_index,
     class_term_statistics,
     term_statistics,
     with_idf,
@@ -30,7 +29,7 @@ MAX_FITS_AT_ONCE = 8
 
 # In every iteration each task returns a gradient as large as the model, so small tasks cost more
 # than they save.
-MIN_DOCUMENTS_PER_TASK = 50_000
+MIN_DOCUMENTS_PER_TASK = 100_000
 MAX_DOCUMENTS_PER_TASK = 1_500_000
 # How many gradients one node of the aggregation tree adds up, at most.
 AGGREGATION_FAN_IN = 32
@@ -61,8 +60,8 @@ class TrainingSet:
         self.document_count = sum(sizes.values())
 
         vocabulary = choose_vocabulary(term_statistics(documents), vocabulary_size, min_docs)
-        found = with_idf(vocabulary, self.document_count, min_docs).toArrow()
-        idf_of = dict(zip(found["term"].to_pylist(), found["idf"].to_pylist(), strict=True))
+        found = with_idf(vocabulary, self.document_count, min_docs).select("term", "idf")
+        idf_of = dict(found.collect())
         counter = _term_counter(self.spark, sorted(idf_of))
         self._terms = counter.vocabulary if idf_of else []
         self._idf = np.array([idf_of[term] for term in self._terms])
@@ -117,7 +116,8 @@ class TrainingSet:
 
     def _run_fits[T](self, fits: Sequence[Callable[[], T]]) -> list[T]:
         """Run as many fits at once as the cores can serve. Each caches its own copy of the data."""
-        room = self.spark.sparkContext.defaultParallelism // self._tasks
+        # A fit has tasks running for only about half of its time.
+        room = 2 * self.spark.sparkContext.defaultParallelism // self._tasks
         return concurrently(self.spark, fits, max(2, min(MAX_FITS_AT_ONCE, room)))
 
     def _model(self, intercepts: Sequence[float], weights: np.ndarray) -> LinearModel:
@@ -133,12 +133,13 @@ class TrainingSet:
 
 def class_sizes(documents: DataFrame) -> dict[str, int]:
     """The number of documents in each category, most frequent first."""
-    found = class_index(documents).orderBy("label").limit(MAX_CLASSES + 1).collect()
+    counts = documents.groupBy("category").count()
+    found = counts.orderBy(F.desc("count"), "category").take(MAX_CLASSES + 1)
     if not found:
         raise ValueError("There are no documents to learn from.")
     if len(found) > MAX_CLASSES:
         raise ValueError(f"The documents have more than {MAX_CLASSES} categories.")
-    return {row.category: row.row_count for row in found}
+    return dict(found)
 
 
 def fit_logistic(documents: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:

@@ -3,3 +3,22 @@
 ``data_dir`` is a folder of the Parquet tables described in ``postmood.sources.tables``. A module
 ``x_sql`` restates the queries of module ``x`` as DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of this package by name."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not found.name.endswith("_sql"):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and not name.startswith("_"):
+                    queries[name] = function
+    return queries

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postmood.operators import latency
+from postmood.sources.folders import materialize
 from postmood.sources.resources import load_scorer
 from postmood.sources.tables import read_table
 from postmood.streaming.benchmark import mean_latencies, time_batch_sizes, time_chunks
@@ -44,4 +45,5 @@ def latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the scoring stream on 20 batches each of 1, 10, 50, 100, 200 and 500 sampled rows."""
     corpus = read_table(spark, data_dir, "labelled_posts")
     scorer = load_scorer(spark, data_dir, data_dir)
-    return mean_latencies(time_batch_sizes(corpus, scorer, limits=UNTIL_DRAINED))
+    batches = time_batch_sizes(corpus, scorer, limits=UNTIL_DRAINED)
+    return mean_latencies(materialize(batches, "batch-latencies"))

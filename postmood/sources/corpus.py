@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -13,11 +14,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from postmood.operators import shards
 from postmood.sources import delimited
 from postmood.sources.delimited import TSV, Dialect, Paths
 from postmood.sources.positions import number_file_rows, with_file_split
 
-CORPUS_COLUMNS = ("raw_data", "tokens", "sentiment", "category")
+CORPUS_COLUMNS = shards.FIELDS
 
 # Columns that the header of a corpus file spells differently.
 _HEADER_NAMES = {"raw_data": "rawData", "category": "Category"}
@@ -96,6 +98,22 @@ def stream_corpus(
     )
 
 
+def stream_corpus_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Like ``stream_corpus`` for files that may be damaged, with one row for every line of data.
+
+    Wrapped lines are repaired. A line beyond repair gives its text up to the first tab.
+    """
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    status = F.col("status")
+    salvaged = F.when(status == shards.QUARANTINED, F.substring_index("line_text", "\t", 1))
+    return (
+        shards.parse_lines(text.toDF("line_text"))
+        .where(status != shards.SKIPPED)
+        .withColumn("raw_data", F.coalesce(salvaged, "raw_data"))
+        .select(*CORPUS_COLUMNS)
+    )
+
+
 def _file_schema(columns: Sequence[str]) -> StructType:
     return StructType(
         [

@@ -35,12 +35,17 @@ def path_list(paths: Paths) -> list[str]:
 
 
 def reader_options(dialect: Dialect) -> dict[str, str]:
-    """Options for batch and stream readers. A header that contradicts the schema is an error."""
+    """Options for batch and stream readers.
+
+    A header or a row that contradicts the schema is an error. Reading on would lose rows unnoticed,
+    because a stray quote swallows the lines after it.
+    """
     return {
         **_LOSSLESS,
         **dialect,
         "multiLine": "true",
         "enforceSchema": "false",
+        "mode": "FAILFAST",
         # Unquoted empty fields and fields equal to this value are null. No text equals it.
         "nullValue": uuid.uuid4().hex,
         "emptyValue": "",

@@ -97,7 +97,7 @@ def benchmark_files(
     batch_sizes: Sequence[int] = BATCH_SIZES,
     batches: int = CHUNKS,
 ) -> DataFrame:
-    """The current model's mean latencies per batch size, on samples of a stored corpus."""
+    """``time_batch_sizes`` for the current model and a corpus that is stored as files."""
     corpus = with_row_ids(read_corpus(spark, corpus_files))
     scorer = load_scorer(spark, word_lists, models)
-    return mean_latencies(time_batch_sizes(corpus, scorer, batch_sizes, batches))
+    return time_batch_sizes(corpus, scorer, batch_sizes, batches)

@@ -53,10 +53,8 @@ def hourly_sentiment(
             set_aside.append(rows.where(~in_time), batch_no)
             hours.upsert(predict(rows.where(in_time)).groupBy(hour).agg(*counts), batch_no)
 
-    query = run_stream(counted.unionByName(feed.where(~in_time)), handle, output, limits)
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if lost := sum(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(f"{lost} rows were not counted: files came out of their arrival order.")
+    rows_to_store = counted.unionByName(feed.where(~in_time))
+    run_stream(rows_to_store, handle, output, limits, forbid_late_rows=True)
 
     negative, neutral, positive = map(F.col, ("negative_count", "neutral_count", "positive_count"))
     net_sentiment = (positive - negative) / (negative + neutral + positive)

@@ -44,12 +44,17 @@ UNTIL_DRAINED = Limits(seconds=None)
 
 
 def run_stream(
-    stream: DataFrame, handle: BatchHandler, output: str, limits: Limits = DEFAULT_LIMITS
-) -> StreamingQuery:
-    """Call ``handle(batch, batch_no)`` for each micro-batch and return the stopped query.
+    stream: DataFrame,
+    handle: BatchHandler,
+    output: str,
+    limits: Limits = DEFAULT_LIMITS,
+    forbid_late_rows: bool = False,
+) -> None:
+    """Call ``handle(batch, batch_no)`` for each micro-batch, until ``limits`` stop the run.
 
     Progress is kept in ``output``, beside the tables it describes. A batch that was cut off comes
     again with the same number and rows, so handlers that store by batch number store it once.
+    With ``forbid_late_rows``, the run fails after a batch in which a watermark dropped rows.
     """
     spark = stream.sparkSession
     in_this_session = empty_frame(spark, stream.schema)
@@ -58,6 +63,8 @@ def run_stream(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         nonlocal handled
+        if forbid_late_rows and handled:
+            _require_none_dropped(query)
         # Spark hands out batches in a copy of the session, which lacks the loaded word tables.
         handle(in_this_session.union(batch), batch_no)
         handled += 1
@@ -84,7 +91,14 @@ def run_stream(
     finally:
         stopping.set()
         query.stop()
-    return query
+    if forbid_late_rows:
+        _require_none_dropped(query)
+
+
+def _require_none_dropped(query: StreamingQuery) -> None:
+    states = progress.stateOperators if (progress := query.lastProgress) else []
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError(f"{dropped} rows were dropped as late: their files came out of order.")
 
 
 @contextmanager

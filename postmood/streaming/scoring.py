@@ -16,7 +16,12 @@ from postmood.operators.classify import Scorer
 from postmood.operators.latency import STAGES
 from postmood.operators.partitioning import spread
 from postmood.session import computed, concurrently, execute, small_frame
-from postmood.sources.corpus import CORPUS_COLUMNS, corpus_columns, stream_corpus
+from postmood.sources.corpus import (
+    CORPUS_COLUMNS,
+    corpus_columns,
+    stream_corpus,
+    stream_corpus_lines,
+)
 from postmood.sources.folders import Files
 from postmood.sources.resources import load_scorer
 from postmood.sources.results import AppendTable
@@ -110,11 +115,18 @@ def score_folder(
     files_per_batch: int = 1,
     limits: Limits = DEFAULT_LIMITS,
     timed: bool = True,
+    damaged: bool = False,
 ) -> DataFrame:
-    """Classify the corpus files that arrive in ``input_folder`` with the current model."""
-    has_files = Files(spark, input_folder).matching(f"{input_folder}/[^_.]*")
-    columns = corpus_columns(spark, input_folder) if has_files else CORPUS_COLUMNS
-    posts = stream_corpus(spark, input_folder, columns, files_per_batch)
+    """Classify the corpus files that arrive in ``input_folder`` with the current model.
+
+    A malformed file stops the stream, unless ``damaged`` asks for files to be read line by line.
+    """
+    if damaged:
+        posts = stream_corpus_lines(spark, input_folder, files_per_batch)
+    else:
+        has_files = Files(spark, input_folder).matching(f"{input_folder}/[^_.]*")
+        columns = corpus_columns(spark, input_folder) if has_files else CORPUS_COLUMNS
+        posts = stream_corpus(spark, input_folder, columns, files_per_batch)
     job = score_and_time if timed else store_predictions
     return job(posts, load_scorer(spark, word_lists, models), output, limits)
 

@@ -3,8 +3,10 @@
 import csv
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from postmood.cli import main
+from postmood.operators.shards import HEADER
 from postmood.sources.corpus import read_corpus
 from postmood.sources.models import ModelFolder
 
@@ -64,6 +66,26 @@ def test_score(spark, home):
     assert sorted(scored.collect()) == sorted(held_out.collect()) != []
 
 
+def test_damaged_files_are_refused_read_line_by_line_or_repaired(spark, home, tmp_path):
+    # Lines damaged on purpose: one is cut off inside a quote, and one is wrapped as a whole.
+    lines = ['"great cut', "awful\tx\t-0.6\tNegative", '"cats day\tcat day\t0.0\tNeutral"', "day"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([HEADER, *lines]))
+    score = f"score --models {home}/models --word-lists {home}/words --input {tmp_path}/in"
+    with pytest.raises(StreamingQueryException, match="MALFORMED"):
+        run(f"{score} --output {tmp_path}/strict")
+
+    run(f"{score} --output {tmp_path}/lenient --damaged")
+    scored = spark.read.parquet(f"{tmp_path}/lenient/predictions/*/*").collect()
+    assert [row.tokens for row in scored] == ["great cut", "awful", "cat day", "day"]
+
+    run(f"repair --corpus {tmp_path}/in --output {tmp_path}/out")
+    corpus = read_corpus(spark, f"{tmp_path}/out/corpus")
+    quarantine = read_corpus(spark, f"{tmp_path}/out/quarantine")
+    assert sorted(row[:2] for row in corpus.collect()) == [(3, "awful"), (4, "cats day")]
+    assert sorted(row[1:] for row in quarantine.collect()) == [(2, '"great cut'), (5, "day")]
+
+
 def test_tune(spark, home, capsys):
     run(
         f"tune --corpus {home}/corpus --reg-params 5 0.01 --elastic-nets 1 --folds 2"
@@ -93,5 +115,5 @@ def test_benchmark(home, capsys):
 
 
 def test_query(spark, odd_dir, tmp_path):
-    run(f"query vocabulary.index_labels --data {odd_dir} --save-to {tmp_path}/labels")
+    run(f"query index_labels --data {odd_dir} --save-to {tmp_path}/labels")
     assert spark.read.parquet(f"{tmp_path}/labels").where("label = 0").first().category == "Neutral"

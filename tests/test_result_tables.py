@@ -7,12 +7,12 @@ from postmood.functions.text import text_words
 from postmood.jobs.labelling import LABELS, LabelledPosts, StoredCorpus
 from postmood.jobs.rescoring import StoredPredictions
 from postmood.jobs.shards import LineTables
-from postmood.plans import labelling_sql, shards_sql
+from postmood.plans import labelling_sql, predictions, predictions_sql, shards_sql
 from postmood.sources.resources import load_classifier, load_labeller
 from postmood.sources.results import AppendTable, KeyedTable, SnapshotTable
 from postmood.sources.tables import read_table
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples, write_tables
 
 
 def failing(spark):
@@ -88,6 +88,15 @@ def test_rescoring_again_keeps_the_earlier_answers(spark, odd_dir, preparer, tmp
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_with_a_single_model_nothing_changes(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path, **odd_tables.TABLES | {"saved_models": odd_tables.SAVED_MODELS[:1]}
+    )
+    result = predictions.rescore_predictions(spark, data_dir)
+    assert result.where("changed").isEmpty()
+    assert_matches_sql(result, data_dir, predictions_sql.RESCORE_PREDICTIONS)
+
+
 @pytest.mark.parametrize(
     ("repair", "set_aside"), [(True, "'quarantined'"), (False, "'quarantined', 'repaired'")]
 )

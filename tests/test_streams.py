@@ -118,11 +118,15 @@ def test_hourly_counts_survive_a_crash_and_a_change_of_clocks(spark, odd_dir, sc
     assert_same_rows(spark.read.parquet(f"{tmp_path}/set_aside/*/*"), late)
 
 
-def test_files_out_of_arrival_order_are_an_error_and_not_a_silent_loss(spark, scorer, tmp_path):
-    times = [odd_tables.START - timedelta(days=n) for n in range(3)]
+@pytest.mark.parametrize("days", [(2, 3, 0), (2, 3, 0, 4)], ids=["last batch", "earlier batch"])
+def test_files_out_of_order_are_an_error_and_not_a_silent_loss(spark, scorer, tmp_path, days):
+    times = [odd_tables.START + timedelta(days=n) for n in days]
     rows = [feed_row(n, at, at) for n, at in enumerate(times)]
     table = read_table(spark, write_tables(tmp_path, feed_posts=rows), "feed_posts")
-    with replay_rows(table, ["row_id"], 3) as feed, pytest.raises(RuntimeError, match="order"):
+    with (
+        replay_rows(table, ["row_id"], len(days)) as feed,
+        pytest.raises((RuntimeError, StreamingQueryException), match="1 rows were dropped"),
+    ):
         monitors.hourly_sentiment(feed, scorer, f"{tmp_path}/out")
 
 
@@ -189,9 +193,9 @@ def test_a_following_stream_takes_new_files_until_its_time_limit(spark, tmp_path
 
     write_rows(tmp_path / "in" / "early.parquet", "n int", [(1,)])
     stream, started = spark.readStream.schema("n int").parquet(f"{tmp_path}/in"), time.monotonic()
-    query = run_stream(stream, handle, str(tmp_path), Limits(seconds=5, follow=True))
+    run_stream(stream, handle, str(tmp_path), Limits(seconds=5, follow=True))
     assert seen == [(1,), (2,)]
-    assert time.monotonic() - started >= 5 and not query.isActive
+    assert time.monotonic() - started >= 5 and not spark.streams.active
 
 
 def test_a_failing_batch_fails_the_run(spark, tmp_path):

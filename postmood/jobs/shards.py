@@ -24,7 +24,8 @@ class LineTables:
     """The typed table and the quarantine that the lines of corpus files are divided between."""
 
     def __init__(self, spark: SparkSession, output: str, line_schema: StructType | str):
-        typed_schema = shards.parse_lines(empty_frame(spark, line_schema)).drop("line_text").schema
+        self._parse = shards.line_parser()
+        typed_schema = self._parse(empty_frame(spark, line_schema)).drop("line_text").schema
         self._typed = AppendTable(spark, f"{output}/typed", typed_schema)
         self._quarantine = AppendTable(spark, f"{output}/quarantine", line_schema)
 
@@ -32,7 +33,7 @@ class LineTables:
         """Store each line that is not skipped in one of the tables, bad ones unchanged."""
         status = F.col("status")
         usable = status.isin(shards.ACCEPTED, *([shards.REPAIRED] if repair else []))
-        with computed(shards.parse_lines(lines).where(status != shards.SKIPPED)) as parsed:
+        with computed(self._parse(lines).where(status != shards.SKIPPED)) as parsed:
             self._typed.append(parsed.where(usable), part_no)
             self._quarantine.append(parsed.where(~usable), part_no)
 
@@ -47,8 +48,8 @@ def repair_files(spark: SparkSession, damaged_files: Paths, output: str) -> None
     """
     require_separate(spark, output, path_list(damaged_files))
     lines = number_file_rows(with_file_split(spark.read.text(path_list(damaged_files))))
-    status = F.col("status")
-    with computed(shards.parse_lines(lines.withColumnRenamed("value", "line_text"))) as parsed:
+    parse, status = shards.line_parser(), F.col("status")
+    with computed(parse(lines.withColumnRenamed("value", "line_text"))) as parsed:
         usable = parsed.where(status.isin(shards.ACCEPTED, shards.REPAIRED))
         write_corpus(usable.select("row_id", *CORPUS_COLUMNS), f"{output}/corpus")
         lost = parsed.where(status == shards.QUARANTINED)

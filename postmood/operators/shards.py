@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.arrays import computed_once, let
 from postmood.functions.valence import CATEGORIES
+from postmood.operators.lookup import Step
 
 FIELDS = ("raw_data", "tokens", "sentiment", "category")
 HEADER = "rawData\ttokens\tsentiment\tCategory"
@@ -22,8 +23,8 @@ _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` and the four typed fields to each ``line_text``.
+def line_parser() -> Step:
+    """A step that adds a ``status`` and the four typed fields to each ``line_text``.
 
     Empty and header lines are *skipped* and valid ones *accepted*. A line that is valid once the
     quotes around all of it are taken off is *repaired*. Any other is *quarantined*. The fields of
@@ -32,11 +33,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     wrapped = (F.length(line) >= 2) & line.startswith('"') & line.endswith('"')
     unwrapped = F.replace(F.substring(line, 2, F.length(line) - 2), F.lit('""'), F.lit('"'))
-    record = F.coalesce(_record(line, ACCEPTED), F.when(wrapped, _record(unwrapped, REPAIRED)))
+    readings = _record(line, ACCEPTED), F.when(wrapped, _record(unwrapped, REPAIRED))
+    record = computed_once(F.coalesce(*readings)).alias("record")
     status = F.coalesce("record.status", F.when(_is_skipped(line), SKIPPED).otherwise(QUARANTINED))
-    return lines.select("*", computed_once(record).alias("record")).select(
-        *lines.columns, status.alias("status"), *[f"record.{name}" for name in FIELDS]
-    )
+    added = status.alias("status"), *[f"record.{name}" for name in FIELDS]
+    return lambda lines: lines.select("*", record).select(*lines.columns, *added)
 
 
 def quality_report(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
     status = F.col("status")
     complete = F.expr(" and ".join(f"{name} is not null" for name in FIELDS))
     return (
-        parse_lines(lines)
+        lines.transform(line_parser())
         .groupBy("file_id")
         .agg(
             F.min_by(F.col("line_text") == HEADER, "line_no").alias("has_header"),

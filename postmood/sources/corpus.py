@@ -107,7 +107,8 @@ def stream_corpus_lines(spark: SparkSession, folder: str, files_per_batch: int =
     status = F.col("status")
     salvaged = F.when(status == shards.QUARANTINED, F.substring_index("line_text", "\t", 1))
     return (
-        shards.parse_lines(text.toDF("line_text"))
+        text.toDF("line_text")
+        .transform(shards.line_parser())
         .where(status != shards.SKIPPED)
         .withColumn("raw_data", F.coalesce(salvaged, "raw_data"))
         .select(*CORPUS_COLUMNS)

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import importlib
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -31,6 +32,11 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def statement_of(query: Callable) -> str | None:
+    """The DuckDB statement that stands beside a query, if it has one."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -20,11 +20,6 @@ def computed_once(value: Column) -> Column:
     return F.stack(F.lit(1), value)
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of the non-null doubles of an array, added in order; 0 if there are none."""
-    return F.aggregate(F.array_compact(values), F.lit(0.0), lambda total, value: total + value)
-
-
 def term_bag(terms: Column | str) -> Column:
     """The distinct terms of an array with their counts, as ``(term, count)`` in term order."""
 

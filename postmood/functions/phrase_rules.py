@@ -18,13 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postmood.functions.arrays import let
-from postmood.functions.valence import (
-    BOOSTER_SHARES,
-    boost,
-    contrast_factor,
-    first_contrast,
-    scale,
-)
+from postmood.functions.valence import BOOSTER_SHARES, boost, rated_words, scale
 
 # Idioms and the valence that each stands for.
 IDIOMS = {
@@ -54,19 +48,13 @@ def significant_words(words: Column) -> Column:
 
 
 def phrase_adjusted_valences(words: Column, ratings: Column) -> Column:
-    """Each word's valence under the complete rules; null if it has none."""
+    """The ``rated_words`` under the complete rules."""
 
-    def adjust(rating: Column, index: Column, pivot: Column) -> Column:
-        first = F.array_position(words, F.get(words, index)).cast("int") - 1
-        value = let(first, lambda at: _Context(words, ratings, at).valence())
-        return F.when(
-            rating["valence"].isNotNull(), scale(value, contrast_factor(ratings, pivot, index))
-        )
+    def in_context(index: Column) -> Column:
+        first = F.array_position(words, words[index]).cast("int") - 1
+        return let(first, lambda at: _Context(words, ratings, at).valence())
 
-    return let(
-        first_contrast(ratings),
-        lambda pivot: F.transform(ratings, lambda rating, index: adjust(rating, index, pivot)),
-    )
+    return rated_words(ratings, in_context)
 
 
 class _Context:
@@ -90,7 +78,7 @@ class _Context:
         value = scale(value, F.when(self._follows_least(), LEAST_FACTOR))
 
         only_modifies = self.rating[0]["booster"].isNotNull() | (self._phrase(0, 1) == "kind of")
-        return F.when(only_modifies, None).otherwise(value)
+        return F.when(only_modifies, 0.0).otherwise(value)
 
     def _may_modify(self, offset: int) -> Column:
         return self.word[offset].isNotNull() & self.rating[offset]["valence"].isNull()

@@ -6,10 +6,12 @@ word, null for a word without a role and otherwise a struct of the nullable doub
 ``booster``, ``negator``, ``emphasis`` and ``contrast``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postmood.functions.arrays import array_sum, let
+from postmood.functions.arrays import let
 
 NEGATIVE, NEUTRAL, POSITIVE = CATEGORIES = ("Negative", "Neutral", "Positive")
 CATEGORY_THRESHOLD = 0.5
@@ -33,41 +35,50 @@ def scale(value: Column, factor: Column) -> Column:
     return value * F.coalesce(factor, F.lit(1.0))
 
 
-def first_contrast(ratings: Column) -> Column:
-    """The index of a post's first contrast word, or -1."""
-    marks = F.transform(ratings, lambda rating: rating["contrast"].isNotNull())
-    return F.array_position(marks, True).cast("int") - 1
+def rated_words(ratings: Column, in_context: Callable[[Column], Column]) -> Column:
+    """The ``index`` and ``adjusted`` valence of each word that has a valence.
 
+    ``in_context`` gives the valence at an index after its neighbours have acted on it. The post's
+    first contrast word then weakens what stands before it and strengthens what follows.
+    """
 
-def contrast_factor(ratings: Column, pivot: Column, index: Column) -> Column:
-    """The factor that the contrast word at ``pivot`` puts on the word at ``index``, if any."""
-    return F.when(index < pivot, BEFORE_CONTRAST).when(
-        index > pivot, F.get(ratings, pivot)["contrast"]
-    )
+    def having(role: str, indexes: Column) -> Column:
+        return F.filter(indexes, lambda index: ratings[index][role].isNotNull())
+
+    def adjust(index: Column, pivot: Column) -> Column:
+        after = ratings[pivot]["contrast"]
+        factor = F.when(index < pivot, BEFORE_CONTRAST).when(index > pivot, after)
+        return F.struct(index.alias("index"), scale(in_context(index), factor).alias("adjusted"))
+
+    def adjust_all(indexes: Column) -> Column:
+        return let(
+            F.get(having("contrast", indexes), 0),
+            lambda pivot: F.transform(having("valence", indexes), lambda at: adjust(at, pivot)),
+        )
+
+    # Few words have any role, so they are picked out first and the rest is not visited again.
+    with_role = F.transform(ratings, lambda rating, index: F.when(rating.isNotNull(), index))
+    return let(F.array_compact(with_role), adjust_all)
 
 
 def adjusted_valences(ratings: Column) -> Column:
-    """Each word's valence after boosters, negation, emphasis and contrast; null if it has none."""
+    """The ``rated_words`` after boosters, negation, emphasis and contrast."""
 
-    def adjust(rating: Column, index: Column, pivot: Column) -> Column:
-        value = rating["valence"]
+    def in_context(index: Column) -> Column:
+        value = ratings[index]["valence"]
         for distance, share in enumerate(BOOSTER_SHARES, start=1):
             earlier = F.get(ratings, index - distance)
             value = scale(boost(value, earlier["booster"], share), earlier["negator"])
-        emphasis = F.when(index >= len(BOOSTER_SHARES), F.get(ratings, index - 1)["emphasis"])
-        value = scale(scale(value, emphasis), contrast_factor(ratings, pivot, index))
-        return F.when(rating["valence"].isNotNull(), value)
+        emphasis = F.get(ratings, index - 1)["emphasis"]
+        return scale(value, F.when(index >= len(BOOSTER_SHARES), emphasis))
 
-    return let(
-        first_contrast(ratings),
-        lambda pivot: F.transform(ratings, lambda rating, index: adjust(rating, index, pivot)),
-    )
+    return rated_words(ratings, in_context)
 
 
-def sentiment_score(valences: Column) -> Column:
-    """A post's score from -1 to 1, to four decimals, from its adjusted valences."""
+def sentiment_score(rated: Column) -> Column:
+    """A post's score from -1 to 1, to four decimals, from its ``rated_words``."""
     return let(
-        array_sum(valences),
+        F.aggregate(rated["adjusted"], F.lit(0.0), lambda total, value: total + value),
         lambda total: F.round(total / F.sqrt(total * total + SCORE_SMOOTHING), 4),
     )
 

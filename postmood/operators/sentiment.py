@@ -42,11 +42,14 @@ class Lexicon:
         """A step that adds ``valences``: ``(word_no, word, adjusted)`` for each rated word."""
 
         def combine(each: Column, ratings: Column) -> Column:
-            def describe(adjusted: Column, index: Column) -> Column:
-                fields = (index + 1).alias("word_no"), F.get(each, index).alias("word")
-                return F.when(adjusted.isNotNull(), F.struct(*fields, adjusted.alias("adjusted")))
-
-            return F.array_compact(F.transform(self._adjust(each, ratings), describe))
+            def describe(rated: Column) -> Column:
+                return F.struct(
+                    (rated["index"] + 1).alias("word_no"),
+                    each[rated["index"]].alias("word"),
+                    rated["adjusted"].alias("adjusted"),
+                )
+
+            return F.transform(self._adjust(each, ratings), describe)
 
         return self._table.step(self._counted(words), combine, "valences")
 

@@ -52,7 +52,9 @@ def weighted_scores(cells: DataFrame, *group: str) -> DataFrame:
     accuracy = F.sum("correct_count") / rows
 
     def weighted(score: str) -> Column:
-        return F.sum(F.col(score) * F.col("true_count")) / rows
+        # Decimals add up the same in any order, so models that answer alike tie exactly.
+        points = (F.col(score) * F.col("true_count")).cast("decimal(38, 20)")
+        return F.sum(points).cast("double") / rows
 
     return (
         class_scores(cells, *group)

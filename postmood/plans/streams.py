@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.operators.shards import QUARANTINED
-from postmood.sources.corpus import CORPUS_COLUMNS
-from postmood.sources.folders import scratch_folder
+from postmood.sources.corpus import CORPUS_COLUMNS, write_corpus_chunks
+from postmood.sources.folders import scratch_folder, temporary_folder
 from postmood.sources.models import ModelTables
 from postmood.sources.resources import load_labeller, load_predictor, load_preparer, load_scorer
 from postmood.sources.tables import read_table
@@ -20,9 +20,13 @@ _ARRIVAL_ORDER = ("arrived_at", "row_id")
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the feed file by file, with each batch's preprocessing and prediction latency."""
-    scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "scored")
-    with replay_files(_feed_files(spark, data_dir), "row_id") as posts:
-        return scoring.score_and_time(posts, scorer, output, UNTIL_DRAINED).drop("run_no")
+    feed, output = _feed_files(spark, data_dir), scratch_folder(spark, "scored")
+    with temporary_folder(spark, "inbox") as inbox:
+        write_corpus_chunks(feed, inbox, ["file_id"], "row_id")
+        stored = scoring.score_folder(
+            spark, data_dir, data_dir, inbox, output, limits=UNTIL_DRAINED, columns=feed.columns
+        )
+    return stored.drop("run_no")
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:

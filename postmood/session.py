@@ -59,7 +59,7 @@ def concurrently[T](
     spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inherit(task)) for task in tasks]
+        # Each task needs its own copy of the thread's Spark properties, which hold its query id.
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -1,5 +1,6 @@
 """Running a stream batch by batch, with saved progress and a clean stop."""
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -31,7 +32,8 @@ class Limits:
     """When a run stops. A later run with the same output folder carries on from there.
 
     It stops after ``seconds`` or ``batches``, whichever comes first, and also once the files that
-    were there at its start are done, unless it is to ``follow`` the folder for new ones.
+    were there at its start are done, unless it is to ``follow`` the folder for new ones. A batch
+    that is under way at the time limit is finished first.
     """
 
     seconds: float | None = 600
@@ -58,21 +60,25 @@ def run_stream(
     """
     spark = stream.sparkSession
     in_this_session = empty_frame(spark, stream.schema)
-    enough, stopping = threading.Event(), threading.Event()
+    deadline = math.inf if limits.seconds is None else time.monotonic() + limits.seconds
+    busy, enough, stopping = threading.Event(), threading.Event(), threading.Event()
     handled = 0
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         nonlocal handled
+        busy.set()
         if forbid_late_rows and handled:
             _require_none_dropped(query)
         # Spark hands out batches in a copy of the session, which lacks the loaded word tables.
         handle(in_this_session.union(batch), batch_no)
         handled += 1
-        if handled == limits.batches:
+        if handled == limits.batches or time.monotonic() >= deadline:
+            # Returning at once would let the next batch begin before the stop takes effect.
             enough.set()
             stopping.wait()
             while query.isActive:
                 time.sleep(_POLL_SECONDS)
+        busy.clear()
 
     writer = stream.writeStream.foreachBatch(on_batch)
     if not limits.follow:
@@ -82,11 +88,10 @@ def run_stream(
     with _one_start_at_a_time, _defaults(spark, _STREAM_DEFAULTS | one_per_core):
         query = writer.start(checkpointLocation=f"{output}/progress")
 
-    started = time.monotonic()
     try:
-        while not query.awaitTermination(_POLL_SECONDS) and not enough.is_set():
-            if limits.seconds is not None and time.monotonic() - started >= limits.seconds:
-                print(f"Stopping at the time limit of {limits.seconds:g} seconds.")
+        while not query.awaitTermination(_POLL_SECONDS):
+            if enough.is_set() or (time.monotonic() >= deadline and not busy.is_set()):
+                print(f"Stopping at the run's limit, after {handled} batches.")
                 break
     finally:
         stopping.set()

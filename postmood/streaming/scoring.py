@@ -1,7 +1,7 @@
 """The scoring stream: classify arriving posts and time each batch."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -114,19 +114,22 @@ def score_folder(
     output: str,
     files_per_batch: int = 1,
     limits: Limits = DEFAULT_LIMITS,
+    *,
     timed: bool = True,
     damaged: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Classify the corpus files that arrive in ``input_folder`` with the current model.
 
+    The files' ``columns`` default to those of the files already there, or else to the plain four.
     A malformed file stops the stream, unless ``damaged`` asks for files to be read line by line.
     """
     if damaged:
         posts = stream_corpus_lines(spark, input_folder, files_per_batch)
     else:
-        has_files = Files(spark, input_folder).matching(f"{input_folder}/[^_.]*")
-        columns = corpus_columns(spark, input_folder) if has_files else CORPUS_COLUMNS
-        posts = stream_corpus(spark, input_folder, columns, files_per_batch)
+        if not columns and Files(spark, input_folder).matching(f"{input_folder}/[^_.]*"):
+            columns = corpus_columns(spark, input_folder)
+        posts = stream_corpus(spark, input_folder, columns or CORPUS_COLUMNS, files_per_batch)
     job = score_and_time if timed else store_predictions
     return job(posts, load_scorer(spark, word_lists, models), output, limits)
 

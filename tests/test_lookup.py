@@ -41,12 +41,12 @@ def test_an_empty_table_knows_no_word(spark):
     assert_same_rows(looked_up(spark, [])[1], [([None] * 4,), ([],), ([None] * 4,)])
 
 
-def test_results_outlive_their_table_and_variables_are_reused(spark):
+def test_results_outlive_their_table_and_variables_are_reused(spark, monkeypatch):
     first = looked_up(spark, [("a", 1)])[1]
     gc.collect()
-    free_before = len(lookup._free_variables)
-    table, _ = looked_up(spark, [("a", 9)])
-    assert table.shipped and len(lookup._free_variables) == free_before - 1
+    # From here on, making up a new variable name is an error.
+    monkeypatch.setattr(lookup, "uuid", None)
+    assert looked_up(spark, [("a", 9)])[0].shipped
     assert_same_rows(first.where("size(values) > 0").distinct(), [([None, None, 1, None],)])
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postmood.operators.latency import finished_batches
+from postmood.operators.shards import HEADER
 from postmood.plans import files_sql, latency, shards_sql, shared_sql, streams, streams_sql
 from postmood.sources.models import ModelFolder, ModelTables
 from postmood.sources.tables import read_table
@@ -198,6 +199,27 @@ def test_a_following_stream_takes_new_files_until_its_time_limit(spark, tmp_path
     assert time.monotonic() - started >= 5 and not spark.streams.active
 
 
+def test_the_batch_under_way_at_the_time_limit_is_finished(spark, tmp_path):
+    finished = []
+
+    def handle(batch, batch_no):
+        time.sleep(4)
+        finished.append((batch_no, batch.count()))
+
+    for name in "ab":
+        write_rows(tmp_path / "in" / f"{name}.parquet", "n int", [(1,)])
+    reader = spark.readStream.schema("n int").option("maxFilesPerTrigger", 1)
+    run_stream(reader.parquet(f"{tmp_path}/in"), handle, str(tmp_path), Limits(seconds=3))
+    assert finished == [(0, 1)]
+
+
+def test_a_file_without_rows_is_a_batch_without_rows(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(HEADER + "\n")
+    stored = scoring.score_folder(spark, odd_dir, odd_dir, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert stored.isEmpty() and "Batch 0, 0 rows" in capsys.readouterr().out
+
+
 def test_a_failing_batch_fails_the_run(spark, tmp_path):
     write_rows(tmp_path / "in" / "a.parquet", "n int", [(1,)])
     stream = spark.readStream.schema("n int").parquet(f"{tmp_path}/in")

@@ -36,6 +36,14 @@ def ranks_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def sums_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of ``values``. True counts as 1."""
+    filled = np.flatnonzero(np.diff(offsets))
+    sums = np.zeros(len(offsets) - 1, np.result_type(values, np.int64))
+    sums[filled] = np.add.reduceat(values, offsets[filled], dtype=sums.dtype)
+    return sums
+
+
 def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the stretches over which no column changes."""
     changes = np.zeros(len(columns[0]), bool)
@@ -85,6 +93,10 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its words of values that are given per vocabulary entry."""
+        return sums_within(values[self.codes], offsets_of(self.lengths))
+
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every batch."""
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -10,15 +10,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.llm.decontamination import find_contamination
+from postmood.llm.documents import in_fold, text_of
+from postmood.llm.host_words import fit_segmenter
+from postmood.llm.jaccard import similarity_components
+from postmood.llm.language_id import fit_language_identifier, identify_languages
+from postmood.llm.language_model import score_documents, train_language_model
+from postmood.llm.line_templates import drop_recurring_lines
 from postmood.llm.piece_model import PieceModel, read_piece_model
 from postmood.llm.pieces import encode_documents
+from postmood.llm.quality import judge_quality
 from postmood.llm.revisits import page_records, resolve_revisits, write_deduplicated
 from postmood.llm.substrings import remove_repeated_passages
+from postmood.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    SUSPECT_WORDS,
+    Rule,
+    fit_url_classifier,
+    has_suspect_host,
+    judge_urls,
+    url_words,
+)
 from postmood.operators.partitioning import spread
 from postmood.sources.folders import scratch_folder
 from postmood.sources.tables import table_path
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +55,62 @@ def default_piece_model(folder: str | None = None) -> PieceModel:
     return read_piece_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard index of 0.85 over four-word shingles links two."""
+    return similarity_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once runs of 13 words that an earlier one holds are removed."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), k=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template ten or more different texts hold."""
+    docs = read_table(spark, data_dir, "documents")
+    filled_lines = F.regexp_count(text_of(), F.lit(r"\S[^\n]*")).cast("long")
+    cleaned = drop_recurring_lines(docs.select("doc_id", filled_lines.alias("n_lines"), "text"))
+    return cleaned.withColumn("n_dropped", F.col("n_lines") - filled_lines)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it is sound and typical of its language and source."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, learned from four fifths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -59,6 +133,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by ``URL_RULES`` or else by its words.
+
+    Word frequencies come from the pages' own text. The table has no labels, so the classifier
+    learns from the hosts that hold a suspect word what else is typical of them.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    segmenter = fit_segmenter(pages, F.regexp_replace("html", "<[^<>]*>", " "), SUSPECT_WORDS)
+    urls = url_words(pages, segmenter)
+    return judge_urls(urls, URL_RULES, fit_url_classifier(urls, has_suspect_host())).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+        "block_probability",
+        F.array_join("host_words", " ").alias("host_words"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,7 +7,7 @@ needs few passes even on long chains, and never has more links than it started w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.staging import Workspace
+from postmood.llm.staging import Workspace, summary_side
 
 
 def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of its neighbourhood."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min(edges.root).alias("smallest"))
-    return edges.join(smallest, "root", "left").select(
+    return edges.join(summary_side(smallest), "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -39,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(smallest, "node")
+        edges.join(summary_side(smallest), "node")
         .select(moved.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )

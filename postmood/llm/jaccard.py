@@ -24,7 +24,7 @@ from postmood.llm.components import connected_components
 from postmood.llm.documents import id_and_text, one_text_per_id
 from postmood.llm.prefixes import signatures
 from postmood.llm.shared_grams import Grams, map_shared_grams
-from postmood.llm.staging import Workspace, broadcast_if_small, keep, workspace
+from postmood.llm.staging import Workspace, broadcast_if_small, keep, summary_side, workspace
 
 # A bucket of more sets than this is compared in several tiles, by different tasks.
 TILE_SETS = 2048
@@ -48,7 +48,7 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
         roots = connected_components(index.verified(index.central_pairs()).select("a", "b"), space)
         links = index.verified(index.pairs_across(roots)).select("a", "b")
         roots = connected_components(links.union(roots), space)
-        grouped = index.members.join(_small(roots), F.col("set_id") == F.col("node"), "left").select(
+        grouped = index.members.join(_small(roots.toDF("set_id", "root")), "set_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
         )
         unnamed = _profiles(rows.where(F.col("doc_id").isNull()), width).drop("digest")
@@ -84,14 +84,13 @@ class _Index:
     def __init__(self, texts: DataFrame, width: int, threshold: float, space: Workspace):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and up to 1.")
-        self._space = space
         self._threshold = Fraction(threshold).limit_denominator(10**6)
 
         profiles = space.store(_profiles(texts, width))
         filled = F.col("n_shingles") > 0
         firsts = profiles.where(filled).groupBy("digest").agg(F.min("doc_id").alias("set_id"))
         self.members = space.store(
-            profiles.join(space.store(firsts), "digest", "left").select(
+            profiles.join(summary_side(firsts), "digest", "left").select(
                 "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")
             )
         )
@@ -109,7 +108,8 @@ class _Index:
         indexed = space.store(self._postings.select("doc_id").distinct())
         self._sets = space.store(_sets(texts.join(_small(indexed), "doc_id", "left_semi"), width))
 
-    def _in_shared_buckets(self, postings: DataFrame) -> DataFrame:
+    @staticmethod
+    def _in_shared_buckets(postings: DataFrame) -> DataFrame:
         """The postings that may have a partner in their bucket, each with the bucket's centre.
 
         The centre is the set with the fewest rare tokens, such as the original of edited copies.
@@ -122,7 +122,7 @@ class _Index:
             F.min(F.struct((-slack).alias("rank"), "doc_id")).alias("centre"),
         )
         return (
-            postings.join(self._space.store(buckets.where("n_sets > 1")), "signature")
+            postings.join(summary_side(buckets.where("n_sets > 1")), "signature")
             .where("largest_partner >= min_size AND size <= max_partner")
             .drop("min_size", "max_partner")
         )
@@ -142,10 +142,8 @@ class _Index:
         """
         postings = self._postings.withColumn("centre", F.col("centre.doc_id"))
         for node, name in (("doc_id", "component"), ("centre", "central_component")):
-            postings = (
-                postings.join(_small(roots.toDF(node, name)), node, "left")
-                .withColumn(name, F.coalesce(name, node))
-            )
+            postings = postings.join(_small(roots.toDF(node, name)), node, "left")
+            postings = postings.withColumn(name, F.coalesce(name, node))
         tiles = F.ceil(F.col("n_sets") / TILE_SETS)
         probes = postings.where("component != central_component").withColumn(
             "tile", F.explode(F.sequence(F.lit(0), tiles - 1))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.documents import row_key, text_of
-from postmood.llm.staging import broadcast_if_small, keep, workspace
+from postmood.llm.staging import broadcast_if_small, keep, summary_side, workspace
 
 VARIABLE = "<*>"
 _BYTES_PER_HASHED_ROW = 48
@@ -74,19 +74,19 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
             )
         )
         busy_leaves = parsed.groupBy("leaf").agg(documents).where(recurs)
-        candidates = space.store(parsed.join(busy_leaves, "leaf", "left_semi"))
+        candidates = space.store(parsed.join(summary_side(busy_leaves), "leaf", "left_semi"))
         weights = space.store(candidates.groupBy("leaf", "line_hash").agg(documents))
         distinct_lines = (
             lines.select("line_hash", "line")
             .join(broadcast_if_small(weights, _BYTES_PER_HASHED_ROW), "line_hash")
             .distinct()
         )
-        templates = _templates(space.store(distinct_lines), rules)
+        templates = summary_side(_templates(space.store(distinct_lines), rules))
         matched = space.store(candidates.join(templates, ["leaf", "line_hash"]))
-        first_text = F.min_by("key.text_hash", F.coalesce("key.doc_id", F.lit(2**63 - 1)))
+        first_text = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]["text_hash"]
         recurring = matched.groupBy("template").agg(documents, first_text.alias("first_text"))
         return keep(
-            matched.join(recurring.where(recurs), "template").select(
+            matched.join(summary_side(recurring.where(recurs)), "template").select(
                 "key",
                 "line_no",
                 "template",
@@ -105,7 +105,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     field = ["leaf", "position", "value"]
     support = fields.groupBy(*field).agg(F.sum("n_documents").alias("support"))
     supported = (
-        fields.join(support, field)
+        fields.join(summary_side(support), field)
         .groupBy("leaf", "line_hash")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "token", "value", "support"))).alias(

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.llm.documents import text_of
-from postmood.llm.staging import MAX_BROADCAST_BYTES, keep, workspace
+from postmood.llm.staging import MAX_BROADCAST_BYTES, keep, summary_side, workspace
 from postmood.llm.warc_files import CONTENT, RECORD, read_archives, write_archives
 
 MIN_REVISIT_BYTES = 1000
-_HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADERS = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BYTES_BESIDES_URL = 256
 
 
@@ -81,7 +83,7 @@ def resolve_revisits(spark: SparkSession, folder: str) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     revisits = (
         headers.where(is_revisit)
-        .join(_originals(headers), "payload_digest", "left")
+        .join(summary_side(_originals(headers)), "payload_digest", "left")
         .withColumn("payload_bytes", F.col("original.payload_bytes"))
         .select(*headers.columns, F.col("original.page_id").alias("refers_to"))
     )

@@ -43,6 +43,15 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return Workspace(scratch_folder(rows.sparkSession, purpose)).store(rows)
 
 
+def summary_side(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, with rows among which one key may be hot.
+
+    Spark splits a hot partition only if both sides come straight from a shuffle. Left alone, the
+    join would reuse the aggregate's partitions and send all rows of that key to one task.
+    """
+    return aggregated.hint("rebalance")
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a stored table of bounded rows for broadcast if it is small. Otherwise it shuffles."""
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored

@@ -83,10 +83,9 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         )
         templates = summary_side(_templates(space.store(distinct_lines), rules))
         matched = space.store(candidates.join(templates, ["leaf", "line_hash"]))
-        first_text = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]["text_hash"]
-        recurring = matched.groupBy("template").agg(documents, first_text.alias("first_text"))
+        recurring = summary_side(_holders(matched).where(recurs))
         return keep(
-            matched.join(summary_side(recurring.where(recurs)), "template").select(
+            matched.join(recurring, "template").select(
                 "key",
                 "line_no",
                 "template",
@@ -97,6 +96,17 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         )
 
 
+def _holders(matched: DataFrame) -> DataFrame:
+    """For each template, how many different texts hold it, and which has the lowest id."""
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
+    return (
+        matched.groupBy("template", "key.text_hash")
+        .agg(F.min("key.doc_id").alias("doc_id"))
+        .groupBy("template")
+        .agg(F.count("*").alias("n_documents"), first["text_hash"].alias("first_text"))
+    )
+
+
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The template of each distinct line, from the support that its tokens have in its leaf."""
     fields = lines.select(

@@ -92,8 +92,9 @@ def fit_url_classifier(urls: DataFrame, blocked: Column, smoothing: float = 0.1)
     # The extra last feature counts the rows themselves.
     labels, cells, counts = (
         urls.where(blocked.isNotNull())
-        .select(blocked.cast("int").alias("label"), F.explode(F.array_append(features, FEATURES)))
-        .groupBy("label", "col")
+        .select(blocked.cast("int").alias("label"), features.alias("features"))
+        .select("label", F.explode(F.array_append("features", FEATURES)).alias("feature"))
+        .groupBy("label", "feature")
         .count()
         .toArrow()
         .columns

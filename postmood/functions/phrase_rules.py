@@ -14,6 +14,8 @@ Beyond the word rules:
 Single letters are not words under these rules; ``significant_words`` removes them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,12 +49,38 @@ def significant_words(words: Column) -> Column:
     return F.filter(words, lambda word: F.length(word) > 1)
 
 
-def phrase_adjusted_valences(words: Column, ratings: Column) -> Column:
-    """The ``rated_words`` under the complete rules."""
+def phrase_adjusted_valences(
+    words: Column, ratings: Column, idioms: Mapping[str, float] = IDIOMS
+) -> Column:
+    """The ``rated_words`` under the complete rules.
+
+    Sorting brings the occurrences of each word together, so the time is nearly linear in a post's
+    length, and the rules run once for each distinct word.
+    """
+
+    def in_context(indexes: Column) -> Column:
+        pairs = F.transform(indexes, lambda at: F.struct(words[at].alias("word"), at.alias("at")))
+        return let(F.sort_array(pairs), in_text_order)
+
+    def in_text_order(by_word: Column) -> Column:
+        def if_first(own: Column, n: Column) -> Column:
+            return F.when(~own["word"].eqNullSafe(F.get(by_word, n - 1)["word"]), n)
+
+        def repeat_each(firsts: Column) -> Column:
+            def repeated(first: Column, n: Column) -> Column:
+                valence = let(
+                    by_word[first]["at"], lambda at: _Context(words, ratings, at, idioms).valence()
+                )
+                end = F.coalesce(F.get(firsts, n + 1), F.size(by_word))
+                return F.array_repeat(valence, end - first)
+
+            return F.flatten(F.transform(firsts, repeated))
 
-    def in_context(index: Column) -> Column:
-        first = F.array_position(words, words[index]).cast("int") - 1
-        return let(first, lambda at: _Context(words, ratings, at).valence())
+        valences = let(F.array_compact(F.transform(by_word, if_first)), repeat_each)
+        placed = F.zip_with(
+            by_word["at"], valences, lambda at, own: F.struct(at.alias("at"), own.alias("value"))
+        )
+        return F.sort_array(placed)["value"]
 
     return rated_words(ratings, in_context)
 
@@ -60,9 +88,10 @@ def phrase_adjusted_valences(words: Column, ratings: Column) -> Column:
 class _Context:
     """The words and ratings around one rated word, by offset from it."""
 
-    def __init__(self, words: Column, ratings: Column, index: Column):
+    def __init__(self, words: Column, ratings: Column, index: Column, idioms: Mapping[str, float]):
         self.word = {offset: F.get(words, index + offset) for offset in range(-3, 3)}
         self.rating = {offset: F.get(ratings, index + offset) for offset in range(-3, 1)}
+        self._idioms = F.map_from_arrays(F.lit(list(idioms)), F.lit(list(idioms.values())))
 
     def valence(self) -> Column:
         value = self.rating[0]["valence"]
@@ -99,8 +128,7 @@ class _Context:
         return (self.word[-1] == "least") & self._may_modify(-1) & ~qualified
 
     def _idiom(self) -> Column:
-        idioms = F.map_from_arrays(F.lit(list(IDIOMS)), F.lit(list(IDIOMS.values())))
-        return F.coalesce(*[idioms[self._phrase(*span)] for span in IDIOM_SPANS])
+        return F.coalesce(*[self._idioms[self._phrase(*span)] for span in IDIOM_SPANS])
 
     def _phrase(self, first: int, last: int) -> Column:
         return F.concat_ws(" ", *[self.word[offset] for offset in range(first, last + 1)])

@@ -38,22 +38,25 @@ def scale(value: Column, factor: Column) -> Column:
 def rated_words(ratings: Column, in_context: Callable[[Column], Column]) -> Column:
     """The ``index`` and ``adjusted`` valence of each word that has a valence.
 
-    ``in_context`` gives the valence at an index after its neighbours have acted on it. The post's
-    first contrast word then weakens what stands before it and strengthens what follows.
+    ``in_context`` gives the valences at an array of indexes after their neighbours have acted on
+    them. The post's first contrast word then weakens what precedes it and strengthens what follows.
     """
 
     def having(role: str, indexes: Column) -> Column:
         return F.filter(indexes, lambda index: ratings[index][role].isNotNull())
 
-    def adjust(index: Column, pivot: Column) -> Column:
-        after = ratings[pivot]["contrast"]
-        factor = F.when(index < pivot, BEFORE_CONTRAST).when(index > pivot, after)
-        return F.struct(index.alias("index"), scale(in_context(index), factor).alias("adjusted"))
+    def adjust(rated: Column, pivot: Column) -> Column:
+        def contrast(index: Column, valence: Column) -> Column:
+            after = ratings[pivot]["contrast"]
+            factor = F.when(index < pivot, BEFORE_CONTRAST).when(index > pivot, after)
+            return F.struct(index.alias("index"), scale(valence, factor).alias("adjusted"))
+
+        return F.zip_with(rated, in_context(rated), contrast)
 
     def adjust_all(indexes: Column) -> Column:
         return let(
             F.get(having("contrast", indexes), 0),
-            lambda pivot: F.transform(having("valence", indexes), lambda at: adjust(at, pivot)),
+            lambda pivot: let(having("valence", indexes), lambda rated: adjust(rated, pivot)),
         )
 
     # Few words have any role, so they are picked out first and the rest is not visited again.
@@ -72,7 +75,7 @@ def adjusted_valences(ratings: Column) -> Column:
         emphasis = F.get(ratings, index - 1)["emphasis"]
         return scale(value, F.when(index >= len(BOOSTER_SHARES), emphasis))
 
-    return rated_words(ratings, in_context)
+    return rated_words(ratings, lambda indexes: F.transform(indexes, in_context))
 
 
 def sentiment_score(rated: Column) -> Column:

@@ -1,10 +1,12 @@
 """Scoring and labelling of posts with a valence lexicon."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.arrays import computed_once
-from postmood.functions.phrase_rules import phrase_adjusted_valences, significant_words
+from postmood.functions.phrase_rules import IDIOMS, phrase_adjusted_valences, significant_words
 from postmood.functions.text import join_tokens, text_words
 from postmood.functions.valence import adjusted_valences, sentiment_category, sentiment_score
 from postmood.operators.lookup import Step, WordTable
@@ -21,11 +23,16 @@ def current_valences(valence_lexicon: DataFrame) -> DataFrame:
 class Lexicon:
     """Rated words and the words that modify them.
 
-    With ``full_rules``, posts are scored by the rules in ``postmood.functions.phrase_rules``.
+    With ``full_rules``, posts are scored by the rules in ``postmood.functions.phrase_rules``,
+    which know the valences of ``idioms`` of two or three words.
     """
 
     def __init__(
-        self, valence_lexicon: DataFrame, word_modifiers: DataFrame, full_rules: bool = False
+        self,
+        valence_lexicon: DataFrame,
+        word_modifiers: DataFrame,
+        full_rules: bool = False,
+        idioms: Mapping[str, float] = IDIOMS,
     ):
         roles = current_valences(valence_lexicon).selectExpr(
             "word", "'valence' as kind", "valence as weight"
@@ -37,6 +44,7 @@ class Lexicon:
             roles.unionByName(word_modifiers).groupBy("word").agg(rating.alias("value"))
         )
         self._full_rules = full_rules
+        self._idioms = idioms
 
     def valences(self, words: Column) -> Step:
         """A step that adds ``valences``: ``(word_no, word, adjusted)`` for each rated word."""
@@ -68,7 +76,7 @@ class Lexicon:
 
     def _adjust(self, words: Column, ratings: Column) -> Column:
         if self._full_rules:
-            return phrase_adjusted_valences(words, ratings)
+            return phrase_adjusted_valences(words, ratings, self._idioms)
         return adjusted_valences(ratings)
 
 

@@ -75,8 +75,12 @@ class LinearModel:
 
     def probability(self, margins: Column, margin: Column) -> Column:
         """The softmax of one of the margins, shifted so that long texts cannot overflow it."""
-        top = F.array_max(margins)
-        return F.exp(margin - top) / sum(F.exp(margins[n] - top) for n in range(len(self.classes)))
+
+        def share(top: Column) -> Column:
+            total = F.aggregate(margins, F.lit(0.0), lambda so_far, own: so_far + F.exp(own - top))
+            return F.exp(margin - top) / total
+
+        return let(F.array_max(margins), share)
 
     def used_terms(self) -> int:
         """How many terms have a weight other than 0 for some class."""

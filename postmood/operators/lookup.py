@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.arrays import computed_once, let
-from postmood.sources.folders import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 Combine = Callable[[Column, Column], Column]
@@ -38,7 +37,8 @@ class WordTable:
 
     def __init__(self, entries: DataFrame):
         cores = entries.sparkSession.sparkContext.defaultParallelism
-        entries = entries.select("word", "value").coalesce(cores).persist()
+        self._entries = entries.select("word", "value")
+        entries = self._entries.coalesce(cores).persist()
         try:
             entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_OVERHEAD_BYTES
             count, size = entries.agg(F.count("*"), F.sum(entry_bytes)).first()
@@ -46,8 +46,6 @@ class WordTable:
             if self.shipped:
                 self._bucket_count = count // 2 + 1
                 self._buckets = self._declare(_pack(entries, self._bucket_count))
-            else:
-                self._entries = materialize(entries, "word-table")
         finally:
             entries.unpersist()
 
@@ -77,21 +75,24 @@ class WordTable:
     def _join(
         self, words: Column, combine: Combine, output: str, keep_unknown: bool, rows: DataFrame
     ) -> DataFrame:
-        # Generated ids differ between task attempts, so they are stored before they are used.
-        keyed = materialize(
-            rows.withColumns({"_row": F.monotonically_increasing_id(), "_words": words}), "lookup"
+        # The words themselves are the key, so it needs no stored ids and survives any retry.
+        keyed = rows.select("*", computed_once(words).alias("_words")).withColumn(
+            "_key", F.unhex(F.sha2(F.to_json("_words"), 256))
         )
         value = F.coalesce("value", "word").alias("value") if keep_unknown else F.col("value")
-        # Both sides come straight from a shuffle, so adaptive execution splits the common words.
+        # Both sides come straight from a shuffle, so Spark can split common words and texts.
         values = (
-            keyed.select("_row", F.posexplode("_words").alias("position", "word"))
+            keyed.select("_key", "_words")
+            .distinct()
+            .select("_key", F.posexplode("_words").alias("position", "word"))
             .join(self._entries, "word", "left")
-            .groupBy("_row")
+            .groupBy("_key")
             .agg(F.sort_array(F.collect_list(F.struct("position", value))).alias("found"))
-            .select("_row", F.col("found.value").alias("_values"))
+            .select("_key", F.col("found.value").alias("_values"))
+            .hint("rebalance")
         )
         result = let(F.coalesce("_values", F.array()), partial(combine, F.col("_words")))
-        return keyed.join(values, "_row", "left").select(
+        return keyed.join(values, "_key", "left").select(
             *rows.columns, computed_once(result).alias(output)
         )
 

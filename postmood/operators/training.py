@@ -24,7 +24,6 @@ from postmood.operators.features import (
 from postmood.session import concurrently, execute, small_frame
 
 MAX_ITERATIONS = 100
-MAX_CLASSES = 100
 MAX_FITS_AT_ONCE = 8
 
 # In every iteration each task returns a gradient as large as the model, so small tasks cost more
@@ -73,9 +72,7 @@ class TrainingSet:
         label = F.array_position(F.lit(self.classes), F.col("category")) - 1.0
         examples = scaler.transform(counter.transform(documents)).withColumn("label", label)
 
-        cores = self.spark.sparkContext.defaultParallelism
-        useful = math.ceil(self.document_count / MIN_DOCUMENTS_PER_TASK)
-        self._tasks = max(min(useful, cores), self.document_count // MAX_DOCUMENTS_PER_TASK)
+        self._tasks = fit_tasks(self.spark, self.document_count)
         self._examples = examples.select("label", "features").repartition(self._tasks).persist()
         execute(self._examples)
 
@@ -115,10 +112,8 @@ class TrainingSet:
         return self._model(intercepts, np.array(weights))
 
     def _run_fits[T](self, fits: Sequence[Callable[[], T]]) -> list[T]:
-        """Run as many fits at once as the cores can serve. Each caches its own copy of the data."""
-        # A fit has tasks running for only about half of its time.
-        room = 2 * self.spark.sparkContext.defaultParallelism // self._tasks
-        return concurrently(self.spark, fits, max(2, min(MAX_FITS_AT_ONCE, room)))
+        room = fits_at_once(self.spark, self.document_count)
+        return concurrently(self.spark, fits, min(MAX_FITS_AT_ONCE, room))
 
     def _model(self, intercepts: Sequence[float], weights: np.ndarray) -> LinearModel:
         weights = weights[:, : len(self._terms)]
@@ -133,13 +128,24 @@ class TrainingSet:
 
 def class_sizes(documents: DataFrame) -> dict[str, int]:
     """The number of documents in each category, most frequent first."""
-    counts = documents.groupBy("category").count()
-    found = counts.orderBy(F.desc("count"), "category").take(MAX_CLASSES + 1)
+    found = documents.groupBy("category").count().collect()
     if not found:
         raise ValueError("There are no documents to learn from.")
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"The documents have more than {MAX_CLASSES} categories.")
-    return dict(found)
+    return dict(sorted(found, key=lambda row: (-row["count"], row.category)))
+
+
+def fit_tasks(spark: SparkSession, document_count: int) -> int:
+    """Among how many tasks a fit divides its documents."""
+    useful = math.ceil(document_count / MIN_DOCUMENTS_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(useful, cores), document_count // MAX_DOCUMENTS_PER_TASK)
+
+
+def fits_at_once(spark: SparkSession, document_count: int) -> int:
+    """Each fit caches its own copy of the data, so one that fills the cluster runs alone."""
+    cores, tasks = spark.sparkContext.defaultParallelism, fit_tasks(spark, document_count)
+    # A small fit has tasks running for only about half of its time.
+    return 1 if tasks >= cores else 2 * cores // tasks
 
 
 def fit_logistic(documents: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:

@@ -4,6 +4,7 @@ MLlib's ``CrossValidator`` would learn vocabulary and idf again for every candid
 depend on the penalty, so here each fold learns them once.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import product
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 
 from postmood.operators.classify import classify, panel
 from postmood.operators.metrics import measure_groups
-from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fit_logistic
+from postmood.operators.training import (
+    DEFAULT_PENALTY,
+    Penalty,
+    TrainingSet,
+    fit_logistic,
+    fits_at_once,
+)
 from postmood.session import concurrently
 
 REG_PARAMS = (0.01, 0.1)
@@ -40,7 +47,7 @@ def cross_validate(documents: DataFrame, grid: Sequence[Penalty], folds: int) ->
         scores = measure_groups(answers, "candidate")
         return [scores[candidate].weighted_f1 or 0.0 for candidate in models]
 
-    by_fold = _for_each_fold(documents, folds, score)
+    by_fold = _for_each_fold(documents, folds, score, len(grid))
     return [list(scores) for scores in zip(*by_fold, strict=True)]
 
 
@@ -68,6 +75,11 @@ def out_of_fold_predictions(
     return reduce(DataFrame.unionByName, _for_each_fold(documents, folds, predict))
 
 
-def _for_each_fold[T](documents: DataFrame, folds: int, work: Callable[[int], T]) -> list[T]:
+def _for_each_fold[T](
+    documents: DataFrame, folds: int, work: Callable[[int], T], fits_per_fold: int = 1
+) -> list[T]:
+    """Folds run side by side only as long as the fits of one leave cores idle."""
+    spark = documents.sparkSession
+    room = fits_at_once(spark, documents.count() * (folds - 1) // folds)
     tasks = [partial(work, fold) for fold in range(1, folds + 1)]
-    return concurrently(documents.sparkSession, tasks, FOLDS_AT_ONCE)
+    return concurrently(spark, tasks, min(FOLDS_AT_ONCE, math.ceil(room / fits_per_fold)))

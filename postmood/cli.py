@@ -8,19 +8,21 @@ from pyspark.sql import SparkSession
 from postmood.jobs.chunking import BATCH_SIZES, rechunk_files, sample_files
 from postmood.jobs.labelling import label_folder
 from postmood.jobs.shards import repair_files
-from postmood.jobs.training import train_from_files, tune_from_files
+from postmood.jobs.training import train_from_files, train_from_lines, tune_from_files
 from postmood.operators.sampling import CHUNKS, FOLDS, SAMPLE_SEED
 from postmood.operators.training import DEFAULT_PENALTY, Penalty
 from postmood.operators.tuning import ELASTIC_NETS, REG_PARAMS, param_grid
 from postmood.plans import all_queries
 from postmood.session import build_session
 from postmood.sources import word_files
-from postmood.sources.delimited import CSV, TSV
-from postmood.sources.models import ModelFolder, load_mllib_model
+from postmood.sources.delimited import CSV, SINGLE_LINE, TSV, Dialect
+from postmood.sources.mllib import export_current_model, load_mllib_model
+from postmood.sources.models import ModelFolder
+from postmood.streaming.arrivals import SECONDS_BETWEEN_FILES, time_file_arrivals
 from postmood.streaming.benchmark import benchmark_files, mean_latencies
 from postmood.streaming.ingest import ingest_folder
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits
-from postmood.streaming.scoring import score_folder
+from postmood.streaming.runner import UNTIL_DRAINED, Limits
+from postmood.streaming.scoring import DEFAULT_LIMITS, score_folder
 
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of input files"},
@@ -32,6 +34,13 @@ _OPTIONS = {
     "--publish-to": {"help": "model folder for the winner"},
     "--full-rules": {"action": "store_true", "help": "also apply idioms and special cases"},
     "--comma": {"action": "store_true", "help": "the files are comma-separated"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no text has a line break, so large files can be split among tasks",
+    },
+    "--quarantine": {"help": "folder for malformed records, which otherwise end the job"},
+    "--columns": {"nargs": "+", "help": "columns of the files; by default those of the first"},
+    "--pace": {"type": float, "default": SECONDS_BETWEEN_FILES, "help": "seconds between files"},
     "--reg-param": {"type": float, "default": DEFAULT_PENALTY.reg_param},
     "--elastic-net": {"type": float, "default": DEFAULT_PENALTY.elastic_net},
     "--reg-params": {"type": float, "nargs": "+", "default": REG_PARAMS},
@@ -43,14 +52,13 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "default": 1},
     "--time-limit": {
         "type": float,
-        "default": DEFAULT_LIMITS.seconds,
-        "help": "seconds after which the stream stops; 0 for no limit",
+        "help": "seconds after which the stream stops; 0 for none. Only score has a default: 600",
     },
     "--follow": {"action": "store_true", "help": "wait for new files until the time limit"},
     "--untimed": {"action": "store_true", "help": "skip timing and console output, for speed"},
     "--damaged": {"action": "store_true", "help": "read line by line and tolerate bad lines"},
     "--mllib-model": {"required": True, "help": "folder of a saved MLlib model"},
-    "--stop-list": {"required": True, "help": "file with one stop word per line"},
+    "--stop-list": {"help": "file with one stop word per line; by default an English list"},
     "--extra-stop-words": {"nargs": "+", "default": ()},
     "--lexicon": {"required": True, "help": "file of tab-separated words and valences"},
     "--noun-index": {"required": True, "help": "file whose lines start with a noun"},
@@ -63,26 +71,35 @@ _OPTIONS = {
 
 def label(spark: SparkSession, args: Namespace) -> None:
     """Label raw comma-separated exports by lexicon and write the corpus."""
-    label_folder(spark, args.input, args.word_lists, args.output, args.full_rules)
+    folders = args.input, args.word_lists, args.output
+    label_folder(spark, *folders, args.full_rules, args.quarantine, _dialect(args, CSV))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, measure and publish a classifier."""
     penalty = Penalty(args.reg_param, args.elastic_net)
-    train_from_files(spark, args.corpus, args.test_rows, args.models, penalty)
+    outputs = args.test_rows, args.models
+    if not args.damaged:
+        train_from_files(spark, args.corpus, *outputs, penalty, _dialect(args), args.quarantine)
+    elif args.quarantine:
+        train_from_lines(spark, args.corpus, args.quarantine, *outputs, penalty)
+    else:
+        raise SystemExit("--damaged needs a --quarantine folder for the lines beyond repair.")
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Choose the classifier's penalty by cross-validation."""
-    grid, dialect = param_grid(args.reg_params, args.elastic_nets), CSV if args.comma else TSV
-    tune_from_files(spark, args.corpus, grid, args.folds, args.publish_to, dialect).show(len(grid))
+    grid = param_grid(args.reg_params, args.elastic_nets)
+    reading = _dialect(args), args.quarantine
+    tune_from_files(spark, args.corpus, grid, args.folds, args.publish_to, *reading).show(len(grid))
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Classify arriving corpus files with the current model."""
     folders = args.models, args.word_lists, args.input, args.output
-    modes = {"timed": not args.untimed, "damaged": args.damaged}
-    score_folder(spark, *folders, args.files_per_batch, _limits(args), **modes)
+    modes = {"timed": not args.untimed, "damaged": args.damaged, "columns": args.columns}
+    limits = _limits(args, DEFAULT_LIMITS)
+    score_folder(spark, *folders, args.files_per_batch, limits, dialect=_dialect(args), **modes)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +114,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def rechunk(spark: SparkSession, args: Namespace) -> None:
     """Cut a corpus into files of neighbouring rows."""
-    rechunk_files(spark, args.corpus, args.output, args.chunks, CSV if args.comma else TSV)
+    rechunk_files(spark, args.corpus, args.output, args.chunks, _dialect(args), args.quarantine)
 
 
 def sample(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +131,18 @@ def benchmark(spark: SparkSession, args: Namespace) -> None:
     mean_latencies(batches).orderBy("batch_size").show(len(args.batch_sizes))
 
 
+def arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Measure how long files wait for their predictions while more keep arriving."""
+    folders = args.models, args.word_lists, args.corpus, args.output
+    time_file_arrivals(spark, *folders, args.pace).write.parquet(f"{args.output}/files")
+    spark.read.parquet(f"{args.output}/files").orderBy("file_id").show()
+
+
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Save the current model as an MLlib pipeline, which loads without this library."""
+    export_current_model(spark, args.models, args.mllib_model)
+
+
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Publish a TF-IDF logistic model that was saved by MLlib."""
     ModelFolder(spark, args.models).save(load_mllib_model(spark, args.mllib_model))
@@ -139,18 +168,21 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+_CORPUS_OPTIONS = "--corpus --comma --single-line --quarantine"
 _STREAM_OPTIONS = "--input --output --files-per-batch --time-limit --follow"
 _WORD_FILE_OPTIONS = "--stop-list --extra-stop-words --lexicon --noun-index --noun-exceptions"
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    label: "--input --word-lists --output --full-rules",
-    train: "--corpus --test-rows --models --reg-param --elastic-net",
-    tune: "--corpus --reg-params --elastic-nets --folds --publish-to --comma",
-    score: f"--models --word-lists {_STREAM_OPTIONS} --untimed --damaged",
+    label: "--input --word-lists --output --full-rules --quarantine --single-line",
+    train: f"{_CORPUS_OPTIONS} --damaged --test-rows --models --reg-param --elastic-net",
+    tune: f"{_CORPUS_OPTIONS} --reg-params --elastic-nets --folds --publish-to",
+    score: f"--models --word-lists {_STREAM_OPTIONS} --untimed --damaged --columns --single-line",
     repair: "--corpus --output",
     ingest: _STREAM_OPTIONS,
-    rechunk: "--corpus --output --chunks --comma",
+    rechunk: f"{_CORPUS_OPTIONS} --output --chunks",
     sample: "--corpus --output --batch-sizes --chunks --seed",
     benchmark: "--models --word-lists --corpus --batch-sizes --chunks --save-to",
+    arrivals: "--models --word-lists --corpus --output --pace",
+    export_model: "--models --mllib-model",
     import_model: "--mllib-model --models",
     import_words: f"{_WORD_FILE_OPTIONS} --word-lists",
     query: "name --data --save-to",
@@ -170,5 +202,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
-def _limits(args: Namespace) -> Limits:
-    return Limits(seconds=args.time_limit or None, follow=args.follow)
+def _limits(args: Namespace, default: Limits = UNTIL_DRAINED) -> Limits:
+    seconds = default.seconds if args.time_limit is None else args.time_limit
+    return Limits(seconds=seconds or None, follow=args.follow)
+
+
+def _dialect(args: Namespace, default: Dialect = TSV) -> Dialect:
+    dialect = CSV if getattr(args, "comma", False) else default
+    return dialect | SINGLE_LINE if args.single_line else dialect

@@ -12,7 +12,7 @@ from postmood.operators.sentiment import labeller
 from postmood.operators.training import fit_logistic
 from postmood.session import concurrently
 from postmood.sources.corpus import read_corpus, stream_corpus, write_corpus
-from postmood.sources.folders import Files, materialize
+from postmood.sources.folders import Files, materialized
 from postmood.sources.models import ModelFolder
 from postmood.sources.resources import load_classifier, load_lexicon, load_preparer
 from postmood.streaming.runner import UNTIL_DRAINED
@@ -43,8 +43,8 @@ def run_chain(posts: DataFrame, word_lists: str, output: str) -> DataFrame:
     corpus = read_corpus(spark, corpus_files, labelled.columns).where("tokens != ''")
     documents = with_stored_terms(with_split(corpus, key="post_id"))
     train = documents.where(IS_TRAIN).select("post_id", "category", "split", "terms")
-    train = materialize(train, "documents")
-    model = fit_logistic(train)
+    with materialized(train, "documents") as stored:
+        model = fit_logistic(stored)
     ModelFolder(spark, models).save(model)
 
     # Rows have no key to be joined on later, so what is known of them travels in their files.

@@ -1,24 +1,18 @@
 """Cutting a corpus into the files that a scoring stream replays."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.chunks import balanced_chunk
 from postmood.operators.sampling import CHUNKS, SAMPLE_SEED, sample_exact, split_contiguous
-from postmood.sources.corpus import (
-    read_corpus,
-    read_inferred_corpus,
-    with_row_ids,
-    write_corpus_chunks,
-)
-from postmood.sources.delimited import TSV, Dialect, Paths, path_list
+from postmood.sources.corpus import CORPUS_COLUMNS, read_corpus, staged_corpus, write_corpus_chunks
+from postmood.sources.delimited import TSV, Dialect, Paths, path_list, with_inferred_types
 from postmood.sources.folders import require_separate
 
 BATCH_SIZES = (1, 10, 50, 100, 200, 500)
-# One task writes a file, so a chunk beyond a few gigabytes becomes a folder of several files.
-MAX_ROWS_IN_ONE_FILE = 10_000_000
 
 
 def rechunk_files(
@@ -27,19 +21,29 @@ def rechunk_files(
     output: str,
     chunks: int = CHUNKS,
     dialect: Dialect = TSV,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read delimited files as one table, inferring its types, and cut it into chunk files."""
-    require_separate(spark, output, path_list(input_files))
-    corpus = with_row_ids(read_inferred_corpus(spark, input_files, dialect))
-    return write_contiguous_chunks(corpus, output, chunks)
+    """Read delimited files as one table and cut it into chunk files.
+
+    The types of columns that a corpus does not define are inferred, in a way that rewrites no text.
+    With a ``quarantine`` folder, malformed records go there instead of ending the job.
+    """
+    require_separate(spark, output, [*path_list(input_files), quarantine])
+    with staged_corpus(spark, input_files, dialect, quarantine) as corpus:
+        unknown = [name for name, kind in corpus.drop(*CORPUS_COLUMNS).dtypes if kind == "string"]
+        return write_contiguous_chunks(with_inferred_types(corpus, unknown), output, chunks)
 
 
 def write_contiguous_chunks(corpus: DataFrame, output: str, chunks: int = CHUNKS) -> DataFrame:
-    """Overwrite ``output`` with runs of neighbouring ``row_id``, and return them as read back."""
-    chunked, row_count = split_contiguous(corpus.drop("row_num", "chunk_no"), chunks)
-    one_file = row_count // chunks <= MAX_ROWS_IN_ONE_FILE
-    write_corpus_chunks(chunked, output, ["chunk_no"], "row_num", one_file)
-    return read_corpus(corpus.sparkSession, output, chunked.columns)
+    """Overwrite ``output`` with runs of neighbouring ``row_id``, and return them as read back.
+
+    A chunk is one file from one task at every size, so a larger corpus calls for more ``chunks``.
+    """
+    chunked = split_contiguous(corpus.drop("row_num", "chunk_no"), chunks).rows
+    numbers = [(chunk_no,) for chunk_no in range(1, chunks + 1)]
+    write_corpus_chunks(chunked, output, ["chunk_no"], "row_num", numbers)
+    stored = read_corpus(corpus.sparkSession, output, chunked.columns)
+    return stored.select(*[F.col(f"`{name}`").cast(kind) for name, kind in chunked.dtypes])
 
 
 def sample_files(
@@ -52,8 +56,8 @@ def sample_files(
 ) -> DataFrame:
     """``write_batch_samples`` for a corpus that is stored as files."""
     require_separate(spark, output, path_list(corpus_files))
-    corpus = with_row_ids(read_corpus(spark, corpus_files))
-    return write_batch_samples(corpus, output, batch_sizes, chunks, seed)
+    with staged_corpus(spark, corpus_files) as corpus:
+        return write_batch_samples(corpus, output, batch_sizes, chunks, seed)
 
 
 def write_batch_samples(
@@ -81,7 +85,8 @@ def write_batch_samples(
         )
         return F.when(draw_no <= row_count, place)
 
-    placements = F.array_compact(F.array(*map(placement, sorted(set(batch_sizes)))))
-    placed = sample.select("*", F.inline(placements))
-    write_corpus_chunks(placed, output, ["batch_size", "chunk_no"], "draw_no")
+    sizes = sorted(set(batch_sizes))
+    placed = sample.select("*", F.inline(F.array_compact(F.array(*map(placement, sizes)))))
+    files = list(product(sizes, range(1, chunks + 1)))
+    write_corpus_chunks(placed, output, ["batch_size", "chunk_no"], "draw_no", files)
     return read_corpus(corpus.sparkSession, output, placed.columns)

@@ -1,14 +1,23 @@
 """Building the labelled corpus, and keeping it current."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import fill_missing_text
 from postmood.operators.lookup import Step
 from postmood.operators.rows import newest_copies
 from postmood.sources.corpus import CORPUS_COLUMNS, read_corpus, write_corpus
-from postmood.sources.delimited import read_raw_exports
-from postmood.sources.folders import require_separate
+from postmood.sources.delimited import (
+    CSV,
+    MALFORMED,
+    Dialect,
+    read_raw_exports,
+    record_shape,
+    write_delimited,
+)
+from postmood.sources.folders import materialized, require_separate
 from postmood.sources.resources import load_labeller
 from postmood.sources.results import KeyedTable, SnapshotTable
 from postmood.sources.tables import SCHEMAS
@@ -18,29 +27,57 @@ LABELS = ("tokens", "sentiment", "category")
 
 
 def label_folder(
-    spark: SparkSession, input_folder: str, word_lists: str, output: str, full_rules: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    word_lists: str,
+    output: str,
+    full_rules: bool = False,
+    review: str | None = None,
+    dialect: Dialect = CSV,
 ) -> DataFrame:
     """Label the raw exports in ``input_folder`` and overwrite ``output`` with corpus files.
 
     Rows that are equal in all columns count once. A ``post_id`` column is carried along. Returns
     the corpus as read back from ``output``.
+
+    A record with too few or too many fields is an error, unless there is a ``review`` folder to
+    overwrite with such records. They are then labelled too, absent fields being null, and every
+    row says what ``shape`` its records had and how many they were.
     """
-    require_separate(spark, output, [input_folder, word_lists])
-    exports = read_raw_exports(spark, input_folder)
-    ids = [name for name in exports.columns if name == "post_id"]
+    require_separate(spark, output, [input_folder, word_lists, review])
+    exports = read_raw_exports(spark, input_folder, dialect, tolerant=bool(review))
+    fields = exports.drop(MALFORMED).columns
     label = load_labeller(spark, word_lists, "raw_data", full_rules)
+    if not review:
+        return _label_distinct(exports, fields, label, output)
+
+    require_separate(spark, review, [input_folder, word_lists, output])
+    shape = record_shape(len(fields), dialect).alias("_shape")
+    marked = exports.select("*", shape, F.col("_metadata.file_path").alias("_file"))
+    with materialized(marked, "exports") as records:
+        ragged = records.where(F.isnotnull(MALFORMED))
+        write_delimited(ragged.selectExpr("_file file_path", "_shape shape", MALFORMED), review)
+        print(f"Listed {ragged.count()} ragged records for review.")
+        return _label_distinct(
+            records, fields, label, output, shape=F.min("_shape"), record_count=F.count("*")
+        )
 
+
+def _label_distinct(
+    records: DataFrame, fields: Sequence[str], label: Step, output: str, **totals: Column
+) -> DataFrame:
+    carried = [*(name for name in fields if name == "post_id"), *totals]
     # Counting after the shuffle, in the stage that writes, keeps the count right across retries.
     seen = Observation()
     distinct = (
-        exports.groupBy(*[f"`{name}`" for name in exports.columns])
-        .agg(F.count("*").alias("_copies"))
+        records.groupBy(*[f"`{name}`" for name in fields])
+        .agg(F.count("*").alias("_copies"), *[total.alias(name) for name, total in totals.items()])
         .observe(seen, F.sum("_copies").alias("read"), F.count("*").alias("kept"))
-        .select(*ids, fill_missing_text("content").alias("raw_data"))
+        .select(*carried, fill_missing_text("content").alias("raw_data"))
     )
     write_corpus(label(distinct), output)
 
-    corpus = read_corpus(spark, output, [*ids, *CORPUS_COLUMNS])
+    corpus = read_corpus(records.sparkSession, output, [*carried, *CORPUS_COLUMNS])
     print(f"Read {seen.get['read'] or 0} rows and labelled the {seen.get['kept']} distinct ones.")
     corpus.select(*CORPUS_COLUMNS).show(PREVIEW_ROWS)
     return corpus

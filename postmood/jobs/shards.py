@@ -11,7 +11,8 @@ from postmood.session import computed, empty_frame
 from postmood.sources.corpus import CORPUS_COLUMNS, write_corpus
 from postmood.sources.delimited import Paths, path_list
 from postmood.sources.folders import require_separate
-from postmood.sources.positions import number_file_rows, with_file_split
+from postmood.sources.lines import scan_lines
+from postmood.sources.positions import numbered_file_rows
 from postmood.sources.results import AppendTable
 
 
@@ -29,13 +30,18 @@ class LineTables:
         self._typed = AppendTable(spark, f"{output}/typed", typed_schema)
         self._quarantine = AppendTable(spark, f"{output}/quarantine", line_schema)
 
-    def append(self, lines: DataFrame, part_no: int, repair: bool = True) -> None:
-        """Store each line that is not skipped in one of the tables, bad ones unchanged."""
+    def append(self, lines: DataFrame, part_no: int, repair: bool = True) -> bool:
+        """Store each line that is not skipped in one of the tables, bad ones unchanged.
+
+        Returns False if that part is already stored.
+        """
+        if self._quarantine.has(part_no):
+            return False
         status = F.col("status")
         usable = status.isin(shards.ACCEPTED, *([shards.REPAIRED] if repair else []))
         with computed(self._parse(lines).where(status != shards.SKIPPED)) as parsed:
             self._typed.append(parsed.where(usable), part_no)
-            self._quarantine.append(parsed.where(~usable), part_no)
+            return self._quarantine.append(parsed.where(~usable), part_no)
 
     def read(self) -> IngestedLines:
         return IngestedLines(self._typed.read(), self._quarantine.read())
@@ -47,9 +53,9 @@ def repair_files(spark: SparkSession, damaged_files: Paths, output: str) -> None
     Lines beyond repair go unchanged to ``<output>/quarantine``, with their file and line number.
     """
     require_separate(spark, output, path_list(damaged_files))
-    lines = number_file_rows(with_file_split(spark.read.text(path_list(damaged_files))))
+    scan = scan_lines(spark.read, path_list(damaged_files))
     parse, status = shards.line_parser(), F.col("status")
-    with computed(parse(lines.withColumnRenamed("value", "line_text"))) as parsed:
+    with numbered_file_rows(scan) as lines, computed(parse(lines)) as parsed:
         usable = parsed.where(status.isin(shards.ACCEPTED, shards.REPAIRED))
         write_corpus(usable.select("row_id", *CORPUS_COLUMNS), f"{output}/corpus")
         lost = parsed.where(status == shards.QUARANTINED)

@@ -1,28 +1,40 @@
 """Training, tuning and retraining the sentiment classifier."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import text_words
+from postmood.operators import shards
 from postmood.operators.classify import classify, panel
 from postmood.operators.features import with_stored_terms
 from postmood.operators.metrics import Scores, collect_scores, confusion, measure
 from postmood.operators.ordering import number_rows
 from postmood.operators.rows import drop_incomplete
-from postmood.operators.sampling import FOLDS, IS_TEST, IS_TRAIN, with_folds, with_split
+from postmood.operators.sampling import (
+    FOLDS,
+    IS_TEST,
+    IS_TRAIN,
+    with_content_key,
+    with_folds,
+    with_split,
+)
 from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fit_logistic
 from postmood.operators.tuning import best_candidate, cross_validate, param_grid
 from postmood.operators.words import TermPreparer
-from postmood.session import small_frame
-from postmood.sources.corpus import CORPUS_COLUMNS, read_corpus, with_row_ids, write_corpus
+from postmood.session import concurrently, small_frame
+from postmood.sources.corpus import CORPUS_COLUMNS, corpus_columns, staged_corpus, write_corpus
 from postmood.sources.delimited import TSV, Dialect, Paths, path_list
 from postmood.sources.folders import materialize, materialized, require_separate
+from postmood.sources.lines import located_lines, scan_lines
 from postmood.sources.models import ModelFolder
 
 REPORTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall")
+INCOMPLETE = "incomplete"
 
 
 def train_from_files(
@@ -31,24 +43,62 @@ def train_from_files(
     test_folder: str,
     model_folder: str,
     penalty: Penalty = DEFAULT_PENALTY,
+    dialect: Dialect = TSV,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Train on 70% of the complete rows, measure on the rest, and publish the model.
 
-    The test rows overwrite ``test_folder``, where a scoring stream can pick them up. Returns every
-    row's ``split`` and ``predicted`` class, with the held-out metrics on each.
+    The test rows overwrite ``test_folder``, where a scoring stream can pick them up. With a
+    ``quarantine`` folder, malformed records go there instead of ending the job. Returns every row's
+    ``split`` and ``predicted`` class, with the held-out metrics on each.
     """
-    require_separate(spark, test_folder, [*path_list(corpus_files), model_folder])
-    corpus = _split_corpus(spark, corpus_files, TSV)
-    write_corpus(corpus.where(IS_TEST).drop("split"), test_folder)
+    require_separate(spark, test_folder, [*path_list(corpus_files), model_folder, quarantine])
+    with _split_corpus(spark, corpus_files, dialect, quarantine) as (corpus, _):
+        return _train(corpus, ["row_id"], test_folder, model_folder, penalty)
 
-    documents = materialize(_documents(corpus), "documents")
-    model = fit_logistic(documents.where(IS_TRAIN), penalty)
-    predictions = classify(documents, model).select("row_id", "category", "split", "predicted")
-    metrics = _report(measure(predictions.where(IS_TEST)))
-    ModelFolder(spark, model_folder).save(model)
-    return predictions.withColumns(
-        {name: F.lit(value).cast("double") for name, value in metrics.items()}
-    )
+
+def train_from_lines(
+    spark: SparkSession,
+    corpus_files: Paths,
+    quarantine: str,
+    test_folder: str,
+    model_folder: str,
+    penalty: Penalty = DEFAULT_PENALTY,
+    numbered: bool = False,
+) -> DataFrame:
+    """``train_from_files`` for damaged files without ids, which are checked line by line.
+
+    Wrapped lines are repaired, and lines beyond repair overwrite ``quarantine``. Returns each line
+    of data by ``file_path`` and ``line_no``, with whether it was ``repaired`` and its ``role``:
+    quarantined, incomplete, train or test. For ``numbered``, see ``postmood.sources.lines``.
+    """
+    paths, place = path_list(corpus_files), ["file_path", "line_no"]
+    require_separate(spark, test_folder, [*paths, model_folder, quarantine])
+    require_separate(spark, quarantine, [*paths, model_folder, test_folder])
+    is_lost = F.col("status") == shards.QUARANTINED
+    has_gap = F.greatest(*map(F.isnull, CORPUS_COLUMNS))
+    fates = {
+        "repaired": F.col("status") == shards.REPAIRED,
+        "role": F.when(is_lost, shards.QUARANTINED).when(has_gap, INCOMPLETE),
+        "line_text": F.when(is_lost, F.col("line_text")),
+    }
+    with ExitStack() as scratch:
+        lines = scratch.enter_context(located_lines(scan_lines(spark.read, paths, numbered)))
+        parsed = shards.line_parser()(lines).where(F.col("status") != shards.SKIPPED)
+        parsed = scratch.enter_context(materialized(parsed.withColumns(fates), "lines"))
+        write_corpus(parsed.where(is_lost).select(*place, "line_text"), quarantine)
+        counts = parsed.agg(*map(F.count_if, ("repaired", has_gap & ~is_lost, is_lost))).first()
+        print("Lines repaired: {}, incomplete: {}, quarantined: {}.".format(*counts))
+
+        usable = parsed.where("role is null").select(*place, "repaired", *CORPUS_COLUMNS)
+        corpus = with_split(with_content_key(usable, CORPUS_COLUMNS, place), "content_key")
+        corpus = scratch.enter_context(materialized(corpus, "corpus"))
+        trained = _train(corpus, [*place, "repaired"], test_folder, model_folder, penalty)
+        figures = trained.select(*REPORTED_METRICS).first().asDict()
+        unused = parsed.where("role is not null").select(*place, "repaired", "role", "category")
+        return trained.withColumnRenamed("split", "role").unionByName(
+            _with_metrics(materialize(unused, "unused-lines"), figures), allowMissingColumns=True
+        )
 
 
 def tune_from_files(
@@ -58,6 +108,7 @@ def tune_from_files(
     folds: int = FOLDS,
     model_folder: str | None = None,
     dialect: Dialect = TSV,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Choose the penalty by cross-validation on the train rows and measure it on the test rows.
 
@@ -65,10 +116,10 @@ def tune_from_files(
     one row per candidate with its weighted F1 on each fold.
     """
     grid = grid or param_grid()
-    corpus = _split_corpus(spark, corpus_files, dialect)
-    with materialized(_documents(corpus), "documents") as documents:
+    with _split_corpus(spark, corpus_files, dialect, quarantine) as (corpus, key):
+        documents = with_stored_terms(corpus.select(key, "category", "split", "tokens"))
         train = documents.where(IS_TRAIN)
-        fold_scores = cross_validate(with_folds(train, folds), grid, folds)
+        fold_scores = cross_validate(with_folds(train, folds, key), grid, folds)
         winner = best_candidate(fold_scores)
         print("Chose reg_param {} and elastic_net {}.".format(*grid[winner]))
         model = fit_logistic(train, grid[winner])
@@ -130,14 +181,47 @@ def retrain(
     )
 
 
-def _split_corpus(spark: SparkSession, corpus_files: Paths, dialect: Dialect) -> DataFrame:
-    corpus = with_row_ids(read_corpus(spark, corpus_files, dialect=dialect))
-    return with_split(drop_incomplete(corpus, CORPUS_COLUMNS))
+@contextmanager
+def _split_corpus(
+    spark: SparkSession, corpus_files: Paths, dialect: Dialect, quarantine: str | None
+) -> Iterator[tuple[DataFrame, str]]:
+    """The stored complete rows with their ``split``, and the column that it was drawn on.
+
+    Positions change with the layout of the files, so rows without ids are drawn by their content.
+    """
+    columns = corpus_columns(spark, corpus_files, dialect)
+    with staged_corpus(spark, corpus_files, dialect, quarantine, columns) as corpus:
+        complete = drop_incomplete(corpus, CORPUS_COLUMNS)
+        if "row_id" in columns:
+            yield with_split(complete), "row_id"
+        else:
+            with materialized(with_content_key(complete, columns, ["row_id"]), "keyed") as keyed:
+                yield with_split(keyed, "content_key"), "content_key"
+
+
+def _train(
+    corpus: DataFrame, ids: Sequence[str], test_folder: str, model_folder: str, penalty: Penalty
+) -> DataFrame:
+    """Train on a stored corpus with a ``split``, and store each row's prediction by its ``ids``."""
+    spark = corpus.sparkSession
+    test_rows = corpus.where(IS_TEST).drop("split", "content_key", *(set(ids) - {"row_id"}))
+    documents = with_stored_terms(corpus.select(*ids, "category", "split", "tokens"))
+    model, _ = concurrently(
+        spark,
+        [
+            partial(fit_logistic, documents.where(IS_TRAIN), penalty),
+            partial(write_corpus, test_rows, test_folder),
+        ],
+    )
+    predictions = classify(documents, model).select(*ids, "category", "split", "predicted")
+    predictions = materialize(predictions, "predictions")
+    metrics = _report(measure(predictions.where(IS_TEST)))
+    ModelFolder(spark, model_folder).save(model)
+    return _with_metrics(predictions, metrics)
 
 
-def _documents(corpus: DataFrame) -> DataFrame:
-    """What training needs of the corpus. It is read several times, so callers store it first."""
-    return with_stored_terms(corpus).select("row_id", "category", "split", "terms")
+def _with_metrics(rows: DataFrame, metrics: dict[str, float | None]) -> DataFrame:
+    return rows.withColumns({name: F.lit(value).cast("double") for name, value in metrics.items()})
 
 
 def _report(scores: Scores) -> dict[str, float | None]:

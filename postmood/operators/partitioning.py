@@ -1,8 +1,12 @@
 """Dividing work among tasks, where the input comes in too few or in very many pieces."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.session import small_frame
+
 # Text work on this much input outweighs the cost of a task and of shuffling its rows.
 BYTES_WORTH_A_TASK = 256 * 1024
 MIN_ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -36,6 +40,23 @@ def _has_at_most(scan: DataFrame, pieces: int) -> bool:
     return estimated_bytes(scan) <= pieces * MIN_ROW_GROUP_BYTES and len(scan.inputFiles()) == 1
 
 
+def one_task_per_key(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[tuple] | None = None
+) -> DataFrame:
+    """Give each value of ``columns`` a partition of its own, for writing one file per value.
+
+    Hashing would put several into one task. The values are as many as the files, which the driver
+    lists anyway; a caller that knows them passes them as ``keys`` and saves a scan.
+    """
+    key = F.struct(*columns)
+    if keys is None:
+        keys = rows.select(*columns).distinct().collect()
+    schema = f"_key {rows.select(key).dtypes[0][1]}, _task int"
+    tasks = small_frame(rows.sparkSession, [(tuple(own), n) for n, own in enumerate(keys)], schema)
+    placed = rows.join(tasks, key == F.col("_key"), "left")
+    return placed.repartitionById(max(len(keys), 1), "_task").drop("_key", "_task")
+
+
 def relay() -> Column:
     """A key that divides the tasks of a stage among ``RELAYS`` groups.
 

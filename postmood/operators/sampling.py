@@ -1,9 +1,9 @@
 """Repeatable splits, folds, samples and chunks."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.chunks import balanced_chunk, contiguous_chunk
@@ -15,11 +15,34 @@ SPLIT_SEED = 100
 SAMPLE_SEED = 42
 FOLDS = 3
 CHUNKS = 20
+# Equal rows are counted in this many separate piles, so that a flood of them is no hot key.
+PILES = 4096
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
 
+def with_content_key(rows: DataFrame, content: Sequence[str], place: Sequence[str]) -> DataFrame:
+    """Add a ``content_key`` to draw on, for rows that have no id but their ``place`` in some files.
+
+    It hashes the ``content`` and the row's number among equal rows. The keys of a corpus thus stay
+    the same however it is ordered or cut into files, and equal rows are still drawn one by one.
+    """
+    pile = ["_content", "_pile"]
+    piled = rows.withColumns(
+        {
+            "_content": F.xxhash64(F.to_json(F.struct(*[f"`{name}`" for name in sorted(content)]))),
+            "_pile": F.pmod(F.xxhash64(*place), F.lit(PILES)),
+        }
+    )
+    up_to_pile = F.sum("count").over(Window.partitionBy("_content").orderBy("_pile"))
+    in_earlier_piles = (up_to_pile - F.col("count")).alias("_from")
+    offsets = piled.groupBy(*pile).count().select(*pile, in_earlier_piles)
+    copy_no = F.col("_from") + F.row_number().over(Window.partitionBy(*pile).orderBy(*place))
+    keyed = piled.join(offsets, pile).withColumn("content_key", F.xxhash64("_content", copy_no))
+    return keyed.drop(*pile, "_from")
+
+
 def with_split(
     rows: DataFrame, key: str = "row_id", train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from postmood.sources.folders import materialize
 from postmood.sources.resources import load_scorer
 from postmood.sources.tables import read_table
 from postmood.streaming.benchmark import mean_latencies, time_batch_sizes, time_chunks
-from postmood.streaming.runner import UNTIL_DRAINED
 
 
 def batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +37,12 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_chunks_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole corpus through the current model as 20 large batches, and time each."""
     corpus = read_table(spark, data_dir, "labelled_posts")
-    return time_chunks(corpus, load_scorer(spark, data_dir, data_dir), limits=UNTIL_DRAINED)
+    return time_chunks(corpus, load_scorer(spark, data_dir, data_dir))
 
 
 def latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the scoring stream on 20 batches each of 1, 10, 50, 100, 200 and 500 sampled rows."""
     corpus = read_table(spark, data_dir, "labelled_posts")
     scorer = load_scorer(spark, data_dir, data_dir)
-    batches = time_batch_sizes(corpus, scorer, limits=UNTIL_DRAINED)
+    batches = time_batch_sizes(corpus, scorer)
     return mean_latencies(materialize(batches, "batch-latencies"))

@@ -2,6 +2,8 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from postmood.operators.metrics import class_scores, confusion, weighted_scores
 from postmood.operators.rows import newest_copies, top_per_group
 from postmood.session import concurrently
 from postmood.sources.folders import scratch_folder
+from postmood.sources.mllib import export_current_model
 from postmood.sources.models import ModelTables
 from postmood.sources.resources import (
     load_lexicon,
@@ -45,6 +48,21 @@ def predict_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current model as an MLlib pipeline, and classify the feed with that alone."""
+    folder = scratch_folder(spark, "mllib-model")
+    export = partial(export_current_model, spark, data_dir, folder)
+    preparer, _ = concurrently(spark, [partial(load_preparer, spark, data_dir), export])
+    prepare = preparer.terms(text_words("raw_data"), "words")
+    exported = PipelineModel.load(folder)
+    classes, chances = exported.stages[-1].getLabels(), vector_to_array(F.col("probability"))
+    return exported.transform(prepare(read_texts(spark, data_dir, "feed_posts"))).select(
+        "row_id",
+        "predicted",
+        *[chances[classes.index(name)].alias(f"p_{name.lower()}") for name in CATEGORIES],
+    )
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of every saved model on the labelled feed."""
     scores = weighted_scores(_confusion_by_model(spark, data_dir), "model_id")

@@ -2,12 +2,18 @@
 
 from postmood.plans.shared_sql import FEED_PREDICTIONS, LATEST, PREDICTIONS, SCORES, words_of
 
+_PROBABILITIES = """exp(m_negative - top) * probability AS p_negative,
+    exp(m_neutral - top) * probability AS p_neutral,
+    exp(m_positive - top) * probability AS p_positive"""
+
 PREDICT_POSTS = f"""
 WITH {words_of("raw_posts")}, {PREDICTIONS}
-SELECT post_id, predicted, exp(m_negative - top) * probability AS p_negative,
-    exp(m_neutral - top) * probability AS p_neutral,
-    exp(m_positive - top) * probability AS p_positive
-FROM predictions
+SELECT post_id, predicted, {_PROBABILITIES} FROM predictions
+"""
+
+EXPORT_MODEL = f"""
+WITH {FEED_PREDICTIONS}
+SELECT row_id, predicted, {_PROBABILITIES} FROM predictions
 """
 
 _CLASS_SCORES = f"""{FEED_PREDICTIONS},

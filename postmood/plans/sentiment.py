@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postmood.functions.text import text_words
 from postmood.functions.valence import category_counts, sentiment_category
 from postmood.operators.sentiment import current_valences
-from postmood.sources.resources import load_lexicon
+from postmood.sources.resources import load_lexicon, load_phrase_lexicon
 from postmood.sources.tables import read_table, read_texts
 
 SWEPT_THRESHOLDS = (0.05, 0.25, 0.5, 0.75)
@@ -33,6 +33,13 @@ def score_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(posts).select("post_id", "sentiment", "category")
 
 
+def score_with_own_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full rules on posts that are rich in idioms, with the user's own idioms and words."""
+    score = load_phrase_lexicon(spark, data_dir).score(text_words("content"))
+    posts = read_texts(spark, data_dir, "phrase_posts")
+    return score(posts).select("post_id", "sentiment", "category")
+
+
 def category_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance that the distinct raw rows would have at several score thresholds."""
     score = load_lexicon(spark, data_dir).score(text_words("content"))

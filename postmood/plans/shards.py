@@ -20,11 +20,11 @@ def read_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_wrapped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows recovered from lines that a comma-separated tool wrapped in quotes as a whole.
 
-    Only lines that start with a quote are parsed. Those beyond repair go to a quarantine table.
+    Every line that is beyond repair goes to a quarantine table.
     """
     lines = read_texts(spark, data_dir, "shard_lines")
     tables = LineTables(spark, scratch_folder(spark, "repairs"), lines.schema)
-    tables.append(lines.where(F.col("line_text").startswith('"')), 0)
+    tables.append(lines, 0)
     return tables.read().typed.where(F.col("status") == shards.REPAIRED).drop("status")
 
 

@@ -1,20 +1,20 @@
 """The streaming jobs, each run to its end over a replay of a stored table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.operators.shards import QUARANTINED
 from postmood.sources.corpus import CORPUS_COLUMNS, write_corpus_chunks
 from postmood.sources.folders import scratch_folder, temporary_folder
+from postmood.sources.lines import file_id_in_path, write_numbered_lines
 from postmood.sources.models import ModelTables
 from postmood.sources.resources import load_labeller, load_predictor, load_preparer, load_scorer
 from postmood.sources.tables import read_table
-from postmood.streaming import ingest, monitors, predictions, scoring
-from postmood.streaming.replay import REPLAY_BATCHES, replay_files, replay_rows
+from postmood.streaming import arrivals, ingest, monitors, predictions, scoring
+from postmood.streaming.replay import replay_files, replay_rows, state_partitions_for
 from postmood.streaming.runner import UNTIL_DRAINED, Limits
 
+FILES_PER_BATCH = 8
 _ARRIVAL_ORDER = ("arrived_at", "row_id")
 
 
@@ -33,35 +33,49 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream midway, resume it and start it again; every row is stored once."""
     scorer, output = load_scorer(spark, data_dir, data_dir), scratch_folder(spark, "scored")
     feed = _feed_files(spark, data_dir)
-    with replay_files(feed, "row_id", _files_per_batch(feed)) as posts:
-        for limits in (Limits(seconds=None, batches=1), UNTIL_DRAINED, UNTIL_DRAINED):
+    half = max(1, feed.select("file_id").distinct().count() // 2)
+    with replay_files(feed, "row_id", min(FILES_PER_BATCH, half)) as posts:
+        for limits in (Limits(batches=1), UNTIL_DRAINED, UNTIL_DRAINED):
             stored = scoring.store_predictions(posts, scorer, output, limits)
     return stored.drop("tokens")
 
 
 def stream_ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load corpus files as they arrive, and list each line as accepted, repaired or quarantined."""
-    lines = read_table(spark, data_dir, "shard_lines")
-    with replay_files(lines, "line_no", _files_per_batch(lines)) as arriving:
-        typed, bad = ingest.ingest_lines(arriving, scratch_folder(spark, "shards"), UNTIL_DRAINED)
-    return typed.unionByName(
-        bad.withColumn("status", F.lit(QUARANTINED)), allowMissingColumns=True
-    ).select("file_id", "line_no", "status", "tokens", "sentiment", "category")
+    output = scratch_folder(spark, "shards")
+    with temporary_folder(spark, "inbox") as inbox:
+        write_numbered_lines(read_table(spark, data_dir, "shard_lines"), inbox)
+        typed, bad = ingest.ingest_folder(spark, inbox, output, FILES_PER_BATCH, numbered=True)
+    return (
+        typed.unionByName(bad.withColumn("status", F.lit(QUARANTINED)), allowMissingColumns=True)
+        .withColumn("file_id", file_id_in_path())
+        .select("file_id", "line_no", "status", "tokens", "sentiment", "category")
+    )
+
+
+def stream_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file, the time from its arrival to its stored predictions, and the backlog."""
+    predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "arrivals")
+    return arrivals.time_arrivals(_feed_files(spark, data_dir), predict, output)
 
 
 def stream_label_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label raw posts by lexicon as they come in, skipping exact copies from any earlier batch."""
     label, output = load_labeller(spark, data_dir), scratch_folder(spark, "labelled")
-    with replay_rows(read_table(spark, data_dir, "raw_posts")) as posts:
-        labelled = ingest.label_arrivals(posts, label, output, UNTIL_DRAINED)
+    table = read_table(spark, data_dir, "raw_posts")
+    with replay_rows(table) as posts:
+        partitions = state_partitions_for(table)
+        labelled = ingest.label_arrivals(posts, label, output, state_partitions=partitions)
     return labelled.select("post_id", "collected_at", "tokens", "sentiment", "category")
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted sentiment by hour of writing, without redeliveries and very late posts."""
     predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "hours")
-    with replay_rows(read_table(spark, data_dir, "feed_posts"), _ARRIVAL_ORDER) as feed:
-        return monitors.hourly_sentiment(feed, predict, output, UNTIL_DRAINED)
+    table = read_table(spark, data_dir, "feed_posts")
+    with replay_rows(table, _ARRIVAL_ORDER) as feed:
+        partitions = state_partitions_for(table)
+        return monitors.hourly_sentiment(feed, predict, output, state_partitions=partitions)
 
 
 def stream_accuracy_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +85,7 @@ def stream_accuracy_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id", "row_id", "raw_data", "category"
     )
     with replay_rows(table, ["file_id", "row_id"]) as feed:
-        return monitors.accuracy_over_time(feed, predict, output, UNTIL_DRAINED)
+        return monitors.accuracy_over_time(feed, predict, output)
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +94,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "feed_posts").select(*_ARRIVAL_ORDER, "raw_data")
     with replay_rows(table, _ARRIVAL_ORDER) as feed:
         models = ModelTables(spark, data_dir)
-        return predictions.score_with_newest_model(feed, preparer, models, output, UNTIL_DRAINED)
+        return predictions.score_with_newest_model(feed, preparer, models, output)
 
 
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +102,7 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predict, output = load_predictor(spark, data_dir, data_dir), scratch_folder(spark, "posts")
     table = read_table(spark, data_dir, "feed_posts").select("post_id", *_ARRIVAL_ORDER, "raw_data")
     with replay_rows(table) as feed:
-        return predictions.upsert_predictions(feed, predict, output, UNTIL_DRAINED)
+        return predictions.upsert_predictions(feed, predict, output)
 
 
 def stream_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +111,8 @@ def stream_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "feed_posts").select("arrived_at", "raw_data")
     with replay_rows(table) as feed:
         model = ModelTables(spark, data_dir).current()
-        return monitors.new_terms(feed, preparer, model, output, UNTIL_DRAINED)
+        return monitors.new_terms(feed, preparer, model, output)
 
 
 def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_posts").select("row_id", "file_id", *CORPUS_COLUMNS)
-
-
-def _files_per_batch(table: DataFrame) -> int:
-    return max(1, math.ceil(table.select("file_id").distinct().count() / REPLAY_BATCHES))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from postmood.functions import text
 from postmood.functions.arrays import computed_once
+from postmood.operators.features import term_statistics
 from postmood.operators.lookup import WordTable
 from postmood.operators.words import lemma_table, stop_list
 from postmood.sources.resources import load_preparer
 from postmood.sources.tables import read_table, read_texts
+from postmood.sources.word_files import english_stop_list
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,27 @@ def build_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_list(read_table(spark, data_dir, "stop_words"))
 
 
+def default_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default English stop list plus the user's domain words, and what each would remove."""
+    own = read_table(spark, data_dir, "stop_words").where("origin != 'base'")
+    entries = (
+        stop_list(english_stop_list(spark))
+        .withColumn("is_default", F.lit(True))
+        .join(stop_list(own), "word", "full")
+        .fillna({"is_default": False})
+    )
+    add_stop_words = WordTable(entries.selectExpr("word", "word as value")).step(
+        text.text_words("content"), lambda _, found: F.array_compact(found), "terms"
+    )
+    removed = term_statistics(add_stop_words(read_texts(spark, data_dir, "raw_posts")))
+    return entries.join(removed, F.col("word") == F.col("term"), "left").select(
+        "word",
+        "is_default",
+        F.zeroifnull("term_count").alias("removed_count"),
+        F.zeroifnull("doc_freq").alias("row_count"),
+    )
+
+
 def derive_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the raw posts with its noun lemma and how often it occurs."""
     words = (

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postmood.jobs.chain import run_chain
 from postmood.jobs.experiments import compare_model_kinds, sweep_penalties
-from postmood.jobs.training import retrain, train_from_files, tune_from_files
+from postmood.jobs.training import (
+    REPORTED_METRICS,
+    retrain,
+    train_from_files,
+    train_from_lines,
+    tune_from_files,
+)
 from postmood.operators.classify import Classifier, Scorer
 from postmood.operators.rows import drop_incomplete
 from postmood.operators.sampling import FOLDS, IS_TEST, with_folds, with_split
@@ -15,6 +21,7 @@ from postmood.operators.tuning import out_of_fold_predictions, param_grid
 from postmood.session import concurrently
 from postmood.sources.corpus import write_corpus
 from postmood.sources.folders import materialize, materialized, scratch_folder, temporary_folder
+from postmood.sources.lines import file_id_in_path, write_numbered_lines
 from postmood.sources.models import ModelFolder, ModelTables
 from postmood.sources.resources import load_preparer
 from postmood.sources.tables import read_documents, read_table, read_texts
@@ -38,6 +45,18 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         return train_from_files(spark, corpus_files, f"{output}/test-rows", f"{output}/models")
 
 
+def train_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train straight from damaged corpus files without ids, and say what became of each line."""
+    output = scratch_folder(spark, "training")
+    folders = (f"{output}/{name}" for name in ("quarantine", "test-rows", "models"))
+    with temporary_folder(spark, "shards") as corpus_files:
+        write_numbered_lines(read_table(spark, data_dir, "shard_lines"), corpus_files)
+        lines = train_from_lines(spark, corpus_files, *folders, numbered=True)
+    return lines.withColumn("file_id", file_id_in_path()).select(
+        "file_id", "line_no", "repaired", "role", "category", "predicted", *REPORTED_METRICS
+    )
+
+
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tuning job on corpus files: six penalties on three folds, then the winner."""
     with temporary_folder(spark, "corpus") as corpus_files:
@@ -53,19 +72,22 @@ def label_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a logistic model of the whole corpus, with a squared penalty."""
-    return fit_logistic(read_documents(spark, data_dir)).weight_table()
+    with materialized(read_documents(spark, data_dir), "documents") as documents:
+        return fit_logistic(documents).weight_table()
 
 
 def fit_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """``fit_classifier`` with a half absolute penalty, which sets most weights to exactly 0."""
-    return fit_logistic(read_documents(spark, data_dir), SPARSE_PENALTY).weight_table()
+    with materialized(read_documents(spark, data_dir), "documents") as documents:
+        return fit_logistic(documents, SPARSE_PENALTY).weight_table()
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's class by a model that never saw it. A low ``label_probability`` casts doubt."""
-    documents = materialize(read_documents(spark, data_dir), "documents")
-    predictions = out_of_fold_predictions(with_folds(documents), FOLDS)
-    return predictions.select("row_id", "category", "fold", "predicted", "label_probability")
+    columns = "row_id", "category", "fold", "predicted", "label_probability"
+    with materialized(read_documents(spark, data_dir), "documents") as documents:
+        predictions = out_of_fold_predictions(with_folds(documents), FOLDS)
+        return materialize(predictions.select(*columns), "predictions")
 
 
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

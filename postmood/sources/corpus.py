@@ -1,6 +1,7 @@
 """Labelled corpus files: tab-separated text, tokens, score and category, with optional ids."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql.types import (
 
 from postmood.operators import shards
 from postmood.sources import delimited
-from postmood.sources.delimited import TSV, Dialect, Paths
-from postmood.sources.positions import number_file_rows, with_file_split
+from postmood.sources.delimited import MALFORMED, TSV, Dialect, Paths
+from postmood.sources.folders import materialized, require_separate
+from postmood.sources.positions import numbered_file_rows, with_file_split
 
 CORPUS_COLUMNS = shards.FIELDS
 
@@ -34,6 +36,7 @@ _TYPES = {
     "post_id": LongType(),
     "file_id": LongType(),
     "line_no": LongType(),
+    "record_count": LongType(),
     "chunk_no": IntegerType(),
     "batch_size": IntegerType(),
     "arrived_at": TimestampNTZType(),
@@ -47,11 +50,15 @@ def write_corpus(rows: DataFrame, folder: str) -> None:
 
 
 def write_corpus_chunks(
-    rows: DataFrame, folder: str, chunk_columns: Sequence[str], order_by: str, one_file: bool = True
+    rows: DataFrame,
+    folder: str,
+    chunk_columns: Sequence[str],
+    order_by: str,
+    chunks: Sequence[tuple] | None = None,
 ) -> None:
     """Overwrite ``folder`` with corpus files laid out by ``delimited.write_chunks``."""
     stored = rows.withColumnsRenamed(_HEADER_NAMES)
-    delimited.write_chunks(stored, folder, chunk_columns, order_by, one_file)
+    delimited.write_chunks(stored, folder, chunk_columns, order_by, chunks)
 
 
 def corpus_columns(spark: SparkSession, paths: Paths, dialect: Dialect = TSV) -> list[str]:
@@ -71,28 +78,49 @@ def read_corpus(
     return delimited.read_delimited(spark, paths, dialect, schema).withColumnsRenamed(_COLUMN_NAMES)
 
 
-def read_inferred_corpus(spark: SparkSession, paths: Paths, dialect: Dialect = TSV) -> DataFrame:
-    """Read corpus files with any further columns, inferring all types from the values."""
-    return delimited.read_inferred(spark, paths, dialect).withColumnsRenamed(_COLUMN_NAMES)
-
+@contextmanager
+def staged_corpus(
+    spark: SparkSession,
+    paths: Paths,
+    dialect: Dialect = TSV,
+    quarantine: str | None = None,
+    columns: Sequence[str] | None = None,
+) -> Iterator[DataFrame]:
+    """Parse corpus files once, into a scratch table that lasts for the ``with`` block.
 
-def with_row_ids(corpus: DataFrame) -> DataFrame:
-    """Give freshly read files a ``row_id`` by file name and position, unless they have one."""
-    if "row_id" in corpus.columns:
-        return corpus
-    return number_file_rows(with_file_split(corpus)).select("row_id", *corpus.columns)
+    Files without a ``row_id`` get one by file name and position. A malformed record is an error,
+    unless there is a ``quarantine`` folder to overwrite with those records and their files' names.
+    """
+    columns = columns or corpus_columns(spark, paths, dialect)
+    scan = delimited.read_delimited(spark, paths, dialect, _file_schema(columns), bool(quarantine))
+    scan = with_file_split(scan).withColumnsRenamed(_COLUMN_NAMES)
+    has_ids = "row_id" in columns
+    with materialized(scan, "corpus") if has_ids else numbered_file_rows(scan) as records:
+        if quarantine:
+            require_separate(spark, quarantine, delimited.path_list(paths))
+            malformed = records.where(F.isnotnull(MALFORMED)).select("file_path", MALFORMED)
+            delimited.write_delimited(malformed, quarantine)
+            print(f"Quarantined {malformed.count()} malformed records.")
+            records = records.where(F.isnull(MALFORMED))
+        names = columns if has_ids else ["row_id", *columns]
+        yield records.select(*[f"`{name}`" for name in names])
 
 
 def stream_corpus(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str] = CORPUS_COLUMNS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
+    dialect: Dialect = TSV,
 ) -> DataFrame:
-    """The corpus files that arrive in ``folder`` as a stream with a fixed schema, oldest first."""
+    """The corpus files that arrive in ``folder`` as a stream with a fixed schema, oldest first.
+
+    Without ``files_per_batch``, a batch takes all files that are waiting.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return (
         spark.readStream.schema(_file_schema(columns))
-        .options(**delimited.reader_options(TSV), maxFilesPerTrigger=files_per_batch)
+        .options(**delimited.reader_options(dialect), **limit)
         .csv(folder)
         .withColumnsRenamed(_COLUMN_NAMES)
     )

@@ -7,10 +7,12 @@ null is an empty field, empty text is a pair of quotes, and a quoted field may s
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from postmood.sources.folders import require_replaceable
+from postmood.operators.partitioning import one_task_per_key
+from postmood.sources.folders import replacing
 
 Dialect = dict[str, str]
 Paths = str | Sequence[str]
@@ -19,9 +21,17 @@ Paths = str | Sequence[str]
 CSV: Dialect = {"sep": ",", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 TSV: Dialect = {"sep": "\t", "escape": "\\", "charToEscapeQuoteEscaping": "\\"}
 
+# Joined to a dialect where no text has a line break. Such files can be split among tasks.
+SINGLE_LINE: Dialect = {"multiLine": "false"}
+
+# The column in which a tolerant read keeps the text of each malformed record.
+MALFORMED = "malformed_record"
+SHORT, WHOLE, LONG = "short", "whole", "long"
+
 # A file whose fields may span lines is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 500_000
 
+_INFERRED_TYPES = ("bigint", "double", "boolean", "date")
 _LOSSLESS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -42,8 +52,8 @@ def reader_options(dialect: Dialect) -> dict[str, str]:
     """
     return {
         **_LOSSLESS,
-        **dialect,
         "multiLine": "true",
+        **dialect,
         "enforceSchema": "false",
         "mode": "FAILFAST",
         # Unquoted empty fields and fields equal to this value are null. No text equals it.
@@ -56,20 +66,52 @@ def read_delimited(
     spark: SparkSession,
     paths: Paths,
     dialect: Dialect = TSV,
-    schema: StructType | str | None = None,
+    schema: StructType | None = None,
+    tolerant: bool = False,
 ) -> DataFrame:
-    """Read files or folders as one table. Without a schema, all columns are strings."""
-    return spark.read.options(**reader_options(dialect)).csv(path_list(paths), schema=schema)
+    """Read files or folders as one table. Without a schema, all columns are strings.
 
+    A ``tolerant`` read keeps a malformed record too: fields that are absent or do not fit are null,
+    surplus ones are ignored, and the added column ``MALFORMED`` holds its whole text.
+    """
+    reader = spark.read.options(**reader_options(dialect))
+    if tolerant:
+        fields = schema or reader.csv(path_list(paths)).schema
+        schema = StructType([*fields, StructField(MALFORMED, StringType())])
+        reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED, columnPruning=False)
+    return reader.csv(path_list(paths), schema=schema)
 
-def read_inferred(spark: SparkSession, paths: Paths, dialect: Dialect = TSV) -> DataFrame:
-    """Read files or folders as one table, with column types inferred from all values."""
-    return spark.read.options(**reader_options(dialect)).csv(path_list(paths), inferSchema=True)
 
+def record_shape(field_count: int, dialect: Dialect) -> Column:
+    """Whether a record of a tolerant read is ``SHORT`` of fields, ``LONG`` or ``WHOLE``."""
+    separator = dialect["sep"]
+    inside = '[^"]++|""' if dialect["escape"] == '"' else r'[^"\\]++|\\.'
+    unquoted = F.regexp_replace(MALFORMED, f'(?s)(?<![^{separator}])"(?:{inside})*+"?', "")
+    found = F.regexp_count(unquoted, F.lit(separator)) + 1
+    return F.when(F.isnull(MALFORMED), WHOLE).when(found > field_count, LONG).otherwise(SHORT)
 
-def read_raw_exports(spark: SparkSession, paths: Paths) -> DataFrame:
+
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give string columns the first type in which all their values are written as they stand.
+
+    Unlike a CSV reader's inference, this changes no text: a column that holds 007 stays a string.
+    """
+    if not columns:
+        return rows
+    trials = [(name, kind) for name in columns for kind in _INFERRED_TYPES]
+    unchanged = [
+        F.expr(f"every(string(try_cast(`{name}` as {kind})) <=> `{name}`) and count(`{name}`) > 0")
+        for name, kind in trials
+    ]
+    fitting = [trial for trial, fits in zip(trials, rows.agg(*unchanged).first()) if fits]
+    return rows.withColumns({name: F.col(f"`{name}`").cast(kind) for name, kind in fitting[::-1]})
+
+
+def read_raw_exports(
+    spark: SparkSession, paths: Paths, dialect: Dialect = CSV, tolerant: bool = False
+) -> DataFrame:
     """Read comma-separated exports of raw posts as strings. They need a ``content`` column."""
-    posts = read_delimited(spark, paths, CSV)
+    posts = read_delimited(spark, paths, dialect, tolerant=tolerant)
     if "content" not in posts.columns:
         raise ValueError(f"{paths} has no 'content' column; its header names {posts.columns}.")
     return posts
@@ -77,9 +119,9 @@ def read_raw_exports(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = TSV) -> None:
     """Overwrite ``folder``, which is new or an earlier output, with headered files."""
-    require_replaceable(rows.sparkSession, folder)
     options = {**_LOSSLESS, **dialect, "maxRecordsPerFile": MAX_ROWS_PER_FILE}
-    rows.write.options(**options).csv(folder, mode="overwrite")
+    with replacing(rows.sparkSession, folder):
+        rows.write.options(**options).csv(folder, mode="overwrite")
 
 
 def write_chunks(
@@ -87,19 +129,18 @@ def write_chunks(
     folder: str,
     chunk_columns: Sequence[str],
     order_by: str,
-    one_file: bool = True,
+    chunks: Sequence[tuple] | None = None,
 ) -> None:
-    """Overwrite ``folder`` with one headered tab-separated file per chunk, in a single pass.
+    """Overwrite ``folder`` with one headered tab-separated file per chunk, each from its own task.
 
     The chunk columns become folder names such as ``chunk_no=3``, which readers turn back into
-    columns. Without ``one_file`` the rows stay in their tasks and a chunk gets several files.
+    columns. ``chunks`` lists their values, if the caller knows them.
     """
-    require_replaceable(rows.sparkSession, folder)
-    (
-        (rows.repartition(*chunk_columns) if one_file else rows)
-        .sortWithinPartitions(*chunk_columns, order_by)
-        .write.partitionBy(*chunk_columns)
-        .options(**_LOSSLESS, **TSV, partitionOverwriteMode="static")
-        .option("maxRecordsPerFile", 0 if one_file else MAX_ROWS_PER_FILE)
-        .csv(folder, mode="overwrite")
-    )
+    with replacing(rows.sparkSession, folder):
+        (
+            one_task_per_key(rows, chunk_columns, chunks)
+            .sortWithinPartitions(*chunk_columns, order_by)
+            .write.partitionBy(*chunk_columns)
+            .options(**_LOSSLESS, **TSV, partitionOverwriteMode="static", maxRecordsPerFile=0)
+            .csv(folder, mode="overwrite")
+        )

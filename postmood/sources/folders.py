@@ -8,8 +8,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Part files, chunk folders, and the markers and staging folders of Spark's writers.
-_SPARK_OUTPUT = re.compile(r"part-.*\.csv.*|\w+=.*|_.*|\.spark-staging-.*")
+OWNERSHIP_MARKER = "_WRITTEN_BY_POSTMOOD"
+
+# What a write that was cut off leaves, and what a finished one adds: markers, part files, chunk
+# folders and the two folders of a saved MLlib model.
+_UNFINISHED = re.compile(r"_temporary|\.spark-staging-.*")
+_FINISHED = re.compile(rf"{OWNERSHIP_MARKER}|_SUCCESS|part-.*\.csv.*|\w+=.*|metadata|stages")
 
 
 class Files:
@@ -45,6 +49,13 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def rename(self, path: str, new_path: str) -> None:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}.")
@@ -87,21 +98,30 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
-def require_separate(spark: SparkSession, output: str, inputs: Sequence[str]) -> None:
+def require_separate(spark: SparkSession, output: str, inputs: Sequence[str | None]) -> None:
     """Refuse an output folder that is about to be overwritten if it holds one of the inputs."""
     target = Files(spark, output).qualified(output).rstrip("/") + "/"
-    for path in inputs:
+    for path in filter(None, inputs):
         if (Files(spark, path).qualified(path) + "/").startswith(target):
             raise ValueError(f"Writing to {output} would overwrite the input {path}.")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse to overwrite anything but a folder of delimited files that Spark wrote."""
-    files = Files(spark, output)
-    entries = [output] if files.is_file(output) else files.matching(f"{output}/*")
-    for entry in entries:
-        if not _SPARK_OUTPUT.fullmatch(entry.rpartition("/")[2]):
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[None]:
+    """Guard a write that overwrites ``output``, and mark the folder as this library's afterwards.
+
+    Only a folder that is empty, or has the marker and nothing foreign, may be overwritten.
+    """
+    files, marker = Files(spark, output), f"{output}/{OWNERSHIP_MARKER}"
+    if files.is_file(output):
+        raise FileExistsError(f"Not overwriting a file: {output} is not an earlier output.")
+    owned = files.exists(marker)
+    for entry in files.matching(f"{output}/*"):
+        name = entry.rpartition("/")[2]
+        if not (_UNFINISHED.fullmatch(name) or (owned and _FINISHED.fullmatch(name))):
             raise FileExistsError(f"Not overwriting {output}: {entry} is not an earlier output.")
+    yield
+    files.touch(marker)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,12 +1,8 @@
-"""Stored classifiers: the library's own model folders, model tables and MLlib pipelines."""
+"""Stored classifiers: the library's own model folders, and model tables."""
 
 from datetime import UTC, datetime
 from typing import Protocol
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, IDFModel, StringIndexerModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -118,20 +114,3 @@ def open_models(spark: SparkSession, folder: str) -> Models:
     if Files(spark, folder).exists(table_path(folder, "saved_models")):
         return ModelTables(spark, folder)
     return ModelFolder(spark, folder)
-
-
-def load_mllib_model(spark: SparkSession, path: str) -> LinearModel:
-    """Convert a saved MLlib model: label indexer, count vectorizer, IDF, logistic regression."""
-    stages = {type(stage): stage for stage in PipelineModel.load(path).stages}
-    needed = (StringIndexerModel, CountVectorizerModel, IDFModel, LogisticRegressionModel)
-    if missing := [kind.__name__ for kind in needed if kind not in stages]:
-        raise ValueError(f"The model in {path} has no stage of type {', '.join(missing)}.")
-    labels, counts, idf, logistic = (stages[kind] for kind in needed)
-
-    intercepts, weights = logistic.interceptVector.toArray(), logistic.coefficientMatrix.toArray()
-    if len(intercepts) < len(labels.labels):
-        # A two-class model stores only the second class's margin over the first.
-        intercepts, weights = np.insert(intercepts, 0, 0.0), np.insert(weights, 0, 0.0, axis=0)
-    return LinearModel.from_arrays(
-        spark, labels.labels, intercepts, counts.vocabulary, idf.idf.toArray(), weights
-    )

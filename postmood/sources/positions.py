@@ -1,9 +1,12 @@
 """Where a row stands in its file, for files that carry no ids."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmood.sources.folders import materialize
+from postmood.sources.folders import materialized
 
 _SPLIT = ["file_path", "split_start"]
 
@@ -17,24 +20,28 @@ def with_file_split(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_file_rows(marked: DataFrame) -> DataFrame:
-    """Add ``line_no`` within ``file_path``, and ``row_id`` across the files in name order.
+@contextmanager
+def numbered_file_rows(marked: DataFrame, across: str = "row_id") -> Iterator[DataFrame]:
+    """Add ``line_no`` within ``file_path``, and a number ``across`` the files in name order.
 
     A task reads its piece of a file in order, so only the row counts of the pieces are sorted,
-    however large a file is. The scan is stored first because both steps must see the same ids.
+    however large a file is. Both steps must see the same ids, so the scan is stored for the
+    ``with`` block.
     """
-    scanned = materialize(marked.withColumn("scan_id", F.monotonically_increasing_id()), "scan")
-    splits = scanned.groupBy(*_SPLIT).agg(
-        F.max("scan_id").alias("last_id"), F.count("*").alias("rows")
-    )
-    in_file = Window.partitionBy("file_path").orderBy("split_start")
-    shifts = splits.select(
-        *_SPLIT,
-        (F.sum("rows").over(in_file) - F.col("last_id")).alias("line_no"),
-        (F.sum("rows").over(Window.orderBy(*_SPLIT)) - F.col("last_id")).alias("row_id"),
-    )
-    return (
-        scanned.join(materialize(shifts, "splits"), _SPLIT)
-        .withColumns({name: F.col(name) + F.col("scan_id") for name in ("line_no", "row_id")})
-        .drop("split_start", "scan_id")
-    )
+    with_ids = marked.withColumn("scan_id", F.monotonically_increasing_id())
+    with materialized(with_ids, "scan") as scan:
+        splits = scan.groupBy(*_SPLIT).agg(
+            F.max("scan_id").alias("last_id"), F.count("*").alias("rows")
+        )
+        in_file = Window.partitionBy("file_path").orderBy("split_start")
+        shifts = splits.select(
+            *_SPLIT,
+            (F.sum("rows").over(in_file) - F.col("last_id")).alias("line_no"),
+            (F.sum("rows").over(Window.orderBy(*_SPLIT)) - F.col("last_id")).alias(across),
+        )
+        with materialized(shifts, "splits") as stored_shifts:
+            yield (
+                scan.join(stored_shifts, _SPLIT)
+                .withColumns({name: F.col(name) + F.col("scan_id") for name in ("line_no", across)})
+                .drop("split_start", "scan_id")
+            )

@@ -1,26 +1,32 @@
 """Loading word lists and models into the operators that use them.
 
 ``word_lists`` is a folder with the tables ``stop_words``, ``nouns``, ``valence_lexicon`` and
-``word_modifiers``. Where a job needs several of them, they are loaded side by side.
+``word_modifiers``. Without ``stop_words``, the default English list applies. Where a job needs
+several of them, they are loaded side by side.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postmood.functions.phrase_rules import IDIOMS
 from postmood.functions.text import text_words
 from postmood.operators.classify import Classifier, Scorer
 from postmood.operators.lookup import Step
 from postmood.operators.sentiment import Lexicon, labeller
 from postmood.operators.words import TermPreparer, word_replacements
 from postmood.session import concurrently
+from postmood.sources.folders import Files
 from postmood.sources.models import open_models
-from postmood.sources.tables import read_table
+from postmood.sources.tables import read_table, table_path
+from postmood.sources.word_files import english_stop_list
 
 
 def read_replacements(spark: SparkSession, word_lists: str) -> DataFrame:
     table = partial(read_table, spark, word_lists)
-    return word_replacements(table("stop_words"), table("nouns"))
+    has_own = Files(spark, word_lists).exists(table_path(word_lists, "stop_words"))
+    stop_words = table("stop_words") if has_own else english_stop_list(spark)
+    return word_replacements(stop_words, table("nouns"))
 
 
 def load_preparer(spark: SparkSession, word_lists: str) -> TermPreparer:
@@ -32,6 +38,15 @@ def load_lexicon(spark: SparkSession, word_lists: str, full_rules: bool = False)
     return Lexicon(table("valence_lexicon"), table("word_modifiers"), full_rules)
 
 
+def load_phrase_lexicon(spark: SparkSession, word_lists: str) -> Lexicon:
+    """The full rules with the user's ``phrase_lexicon``, whose words and idioms take precedence."""
+    table = partial(read_table, spark, word_lists)
+    phrases = table("phrase_lexicon")
+    words = phrases.selectExpr(f"{2**63 - 1} as entry_id", "phrase as word", "valence")
+    idioms = IDIOMS | dict(phrases.where("phrase like '% %'").collect())
+    return Lexicon(table("valence_lexicon").union(words), table("word_modifiers"), True, idioms)
+
+
 def load_classifier(spark: SparkSession, models: str, model_id: int | None = None) -> Classifier:
     """A model of the folder ``models``, by default the current one."""
     found = open_models(spark, models)

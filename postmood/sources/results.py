@@ -5,8 +5,10 @@ write that is cut off therefore leaves the table as it was, and repeating a fini
 nothing. A table has one writer at a time. Nothing is ever overwritten or removed.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,14 +38,16 @@ class AppendTable:
     def has(self, part_no: int) -> bool:
         return bool(self._files.matching(f"{self._folder}/n{part_no}/*/_SUCCESS"))
 
-    def append(self, rows: DataFrame, part_no: int) -> None:
-        """Store ``rows`` as a part, unless that part is already finished."""
-        if not self.has(part_no):
-            (
-                rows.select(*self._schema.names)
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(f"{self._folder}/n{part_no}/{uuid.uuid4().hex}")
-            )
+    def append(self, rows: DataFrame, part_no: int) -> bool:
+        """Store ``rows`` as a part. Returns False, and does nothing, if it is already finished."""
+        if self.has(part_no):
+            return False
+        (
+            rows.select(*self._schema.names)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self._folder}/n{part_no}/{uuid.uuid4().hex}")
+        )
+        return True
 
     def read(self) -> DataFrame:
         return self.read_parts(list(self.parts().values()))
@@ -54,6 +58,31 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
+class BatchLog:
+    """One row for each batch of a stream, such as its times. Recording it takes no Spark job."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._files = Files(spark, folder)
+
+    def has(self, batch_no: int) -> bool:
+        return self._files.exists(f"{self._folder}/{batch_no}.json")
+
+    def record(self, batch_no: int, row: Sequence[int | float | datetime]) -> None:
+        """Write a batch's row under a name that readers skip, and then give it its own."""
+        fields = dict(zip(self._schema.names, row, strict=True))
+        hidden = f"{self._folder}/_{uuid.uuid4().hex}"
+        self._files.write_text(hidden, json.dumps(fields, default=datetime.isoformat))
+        self._files.rename(hidden, f"{self._folder}/{batch_no}.json")
+
+    def read(self) -> DataFrame:
+        if not self._files.exists(self._folder):
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).json(self._folder, mode="FAILFAST")
+
+
 class SnapshotTable:
     """A table that is replaced as a whole. It suits updates that touch most rows."""
 
@@ -91,13 +120,14 @@ class KeyedTable:
         self._files = Files(spark, folder)
         self._combine = combine
 
-    def upsert(self, rows: DataFrame, upsert_no: int | None = None) -> None:
-        """Merge ``rows`` in. Numbers rise, and a number that is already stored is skipped."""
+    def upsert(self, rows: DataFrame, upsert_no: int | None = None) -> bool:
+        """Merge ``rows`` in. Numbers rise; one that is already stored is skipped, giving False."""
         if upsert_no is None:
             upsert_no = self._upserts.next_part()
-        self._upserts.append(rows, upsert_no)
+        is_new = self._upserts.append(rows, upsert_no)
         if (upsert_no + 1) % self.FOLD_EVERY == 0:
             self._fold()
+        return is_new
 
     def read(self) -> DataFrame:
         base, pending = self._current_parts()

@@ -25,6 +25,8 @@ SCHEMAS = {
         intercept_neutral double, intercept_positive double""",
     "model_terms": """model_id bigint, term string, idf double, weight_negative double,
         weight_neutral double, weight_positive double""",
+    "phrase_posts": "post_id bigint, content string",
+    "phrase_lexicon": "phrase string, valence double",
 }
 
 

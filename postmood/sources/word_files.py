@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.session import small_frame
-from postmood.sources.positions import number_file_rows, with_file_split
+from postmood.sources.folders import materialize
+from postmood.sources.positions import numbered_file_rows, with_file_split
 from postmood.sources.tables import SCHEMAS, table_path
 
 # English words that change the valence of their neighbours, by kind and weight, as they look after
@@ -26,10 +28,29 @@ ENGLISH_MODIFIERS = {
     ("contrast", 1.5): "but",
 }
 
+# How the default stop list differs from Spark's English one, besides having no apostrophes: two
+# words that it leaves in a text, and the modal verbs and pieces of contractions that it adds.
+NOT_STOP_WORDS = ("cannot", "ought")
+MORE_STOP_WORDS = """might must need ma o ve y d ll m re ain aren couldn didn doesn hadn hasn haven
+    isn mightn mustn needn shan shouldn wasn weren won wouldn wo sha""".split()
 
-def read_stop_list(spark: SparkSession, path: str, extra_words: Sequence[str] = ()) -> DataFrame:
-    """``stop_words`` from a file with one word per line, plus the caller's domain words."""
-    base = spark.read.text(path).selectExpr("value as word", "'base' as origin")
+
+def english_stop_list(spark: SparkSession) -> DataFrame:
+    """``stop_words`` for users who bring no general list of their own."""
+    bundled = StopWordsRemover.loadDefaultStopWords("english")
+    plain = [word for word in bundled if "'" not in word and word not in NOT_STOP_WORDS]
+    rows = [(word, "base") for word in (*plain, *MORE_STOP_WORDS)]
+    return small_frame(spark, rows, SCHEMAS["stop_words"])
+
+
+def read_stop_list(
+    spark: SparkSession, path: str | None = None, extra_words: Sequence[str] = ()
+) -> DataFrame:
+    """``stop_words`` from a file with one word per line, or the English list, plus domain words."""
+    if path is None:
+        base = english_stop_list(spark)
+    else:
+        base = spark.read.text(path).selectExpr("value as word", "'base' as origin")
     extra = [(word, "extra") for word in extra_words]
     return base.union(small_frame(spark, extra, SCHEMAS["stop_words"]))
 
@@ -37,15 +58,11 @@ def read_stop_list(spark: SparkSession, path: str, extra_words: Sequence[str] =
 def read_valences(spark: SparkSession, path: str) -> DataFrame:
     """``valence_lexicon`` from lines of a word, a tab and its valence. Later fields are ignored."""
     fields = F.split("value", "\t")
-    return (
-        number_file_rows(with_file_split(spark.read.text(path)))
-        .where(F.trim("value") != "")
-        .select(
-            F.col("row_id").alias("entry_id"),
-            fields[0].alias("word"),
-            fields[1].cast("double").alias("valence"),
+    with numbered_file_rows(with_file_split(spark.read.text(path)), "entry_id") as lines:
+        entries = lines.where(F.trim("value") != "").select(
+            "entry_id", fields[0].alias("word"), fields[1].cast("double").alias("valence")
         )
-    )
+        return materialize(entries, "lexicon")
 
 
 def read_nouns(spark: SparkSession, index_path: str, exceptions_path: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Measuring the scoring stream's latency on files of known size."""
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +11,24 @@ from postmood.operators.classify import Scorer
 from postmood.operators.latency import STAGES
 from postmood.operators.sampling import CHUNKS
 from postmood.session import small_frame
-from postmood.sources.corpus import read_corpus, stream_corpus, with_row_ids
+from postmood.sources.corpus import staged_corpus, stream_corpus
 from postmood.sources.delimited import Paths
 from postmood.sources.folders import temporary_folder
 from postmood.sources.resources import load_scorer
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
-from postmood.streaming.scoring import TimedScorer
+from postmood.streaming.runner import UNTIL_DRAINED, Limits, run_stream
+from postmood.streaming.scoring import BatchTiming, TimedScorer
 
-_CHUNK_COUNTS = ("row_count", "negative_count", "neutral_count", "positive_count")
+_CHUNK_FIGURES = ("chunk_no", "row_count", "negative_count", "neutral_count", "positive_count")
 _CHUNK_SCHEMA = """chunk_no int, row_count bigint, negative_count bigint, neutral_count bigint,
     positive_count bigint, batch_no bigint, total_latency_ms double, running_mean_ms double"""
 _BATCH_SCHEMA = """batch_size int, batch_no bigint, row_count bigint, preprocessing_ms double,
-    prediction_ms double, total_ms double"""
+    prediction_ms double, total_ms double, trigger_ms bigint"""
 
 
 def time_chunks(
-    corpus: DataFrame, scorer: Scorer, chunks: int = CHUNKS, limits: Limits = DEFAULT_LIMITS
+    corpus: DataFrame, scorer: Scorer, chunks: int = CHUNKS, limits: Limits = UNTIL_DRAINED
 ) -> DataFrame:
-    """Stream a whole corpus as ``chunks`` large batches; one row per chunk with its latency.
-
-    A chunk that is too large for one file takes several batches, whose figures are added up.
-    """
+    """Stream a whole corpus as ``chunks`` large batches; one row per chunk with its latency."""
     spark = corpus.sparkSession
     timer = TimedScorer(
         scorer, F.min("chunk_no").alias("chunk_no"), *category_counts(F.col("predicted"))
@@ -40,17 +36,14 @@ def time_chunks(
     with temporary_folder(spark, "chunks") as folder:
         columns = write_contiguous_chunks(corpus, f"{folder}/files", chunks).columns
         posts = stream_corpus(spark, f"{folder}/files", columns).select("chunk_no", "raw_data")
-        run_stream(posts, timer.measure, folder, limits)
+        timings, _ = _measure(posts, timer, folder, limits)
 
-    figures: dict[int, Counter] = defaultdict(Counter)
-    for timing in timer.timings:
-        figures[timing.figures["chunk_no"]].update(timing.figures, total_ms=timing.latencies[-1])
     rows, elapsed_ms = [], 0.0
-    for batch_no, (chunk_no, own) in enumerate(figures.items()):
-        total_ms = round(own["total_ms"], 3)
+    for timing in timings:
+        total_ms = timing.latencies[-1]
         elapsed_ms += total_ms
-        counts = [own[name] for name in _CHUNK_COUNTS]
-        rows.append((chunk_no, *counts, batch_no, total_ms, elapsed_ms / (batch_no + 1)))
+        figures = [timing.figures[name] for name in _CHUNK_FIGURES]
+        rows.append((*figures, timing.batch_no, total_ms, elapsed_ms / (timing.batch_no + 1)))
     return small_frame(spark, rows, _CHUNK_SCHEMA)
 
 
@@ -59,11 +52,12 @@ def time_batch_sizes(
     scorer: Scorer,
     batch_sizes: Sequence[int] = BATCH_SIZES,
     batches: int = CHUNKS,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits = UNTIL_DRAINED,
 ) -> DataFrame:
     """Stream ``batches`` sampled files of each size; one row per batch with its three latencies.
 
-    The sizes run one after the other, so that they do not slow each other down.
+    ``trigger_ms`` is the whole batch as Spark times it, with listing files and saving progress. The
+    sizes run one after the other, so that they do not slow each other down.
     """
     spark = corpus.sparkSession
     rows = []
@@ -73,10 +67,11 @@ def time_batch_sizes(
         for size in () if samples.isEmpty() else sorted(set(batch_sizes)):
             print(f"Batch size {size}")
             posts = stream_corpus(spark, f"{folder}/files/batch_size={size}", columns)
-            timer = TimedScorer(scorer)
-            run_stream(posts.select("raw_data"), timer.measure, f"{folder}/{size}", limits)
-            for timing in timer.timings:
-                rows.append((size, timing.batch_no, timing.figures["row_count"], *timing.latencies))
+            texts, timer = posts.select("raw_data"), TimedScorer(scorer)
+            timings, trigger_ms = _measure(texts, timer, f"{folder}/{size}", limits)
+            for timing in timings:
+                batch = size, timing.batch_no, timing.figures["row_count"]
+                rows.append((*batch, *timing.latencies, trigger_ms.get(timing.batch_no)))
     return small_frame(spark, rows, _BATCH_SCHEMA)
 
 
@@ -98,6 +93,16 @@ def benchmark_files(
     batches: int = CHUNKS,
 ) -> DataFrame:
     """``time_batch_sizes`` for the current model and a corpus that is stored as files."""
-    corpus = with_row_ids(read_corpus(spark, corpus_files))
     scorer = load_scorer(spark, word_lists, models)
-    return time_batch_sizes(corpus, scorer, batch_sizes, batches)
+    with staged_corpus(spark, corpus_files) as corpus:
+        return time_batch_sizes(corpus, scorer, batch_sizes, batches)
+
+
+def _measure(
+    posts: DataFrame, timer: TimedScorer, output: str, limits: Limits
+) -> tuple[list[BatchTiming], dict[int, int]]:
+    timings = []
+    trigger_ms = run_stream(
+        posts, lambda batch, n: timings.append(timer.measure(batch, n)), output, limits
+    )
+    return timings, trigger_ms

@@ -1,33 +1,62 @@
-"""Dropping the rows of a stream that it has carried before."""
+"""Recognizing the rows of a stream that it has carried before.
+
+A streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all reach one task,
+and it discards late rows unseen. Here the state is a count per fingerprint instead, and each batch
+brings the updated counts along with its rows. A row is new if all its copies are in this batch.
+"""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmood.session import computed
+
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
+class SortedBatch(NamedTuple):
+    """One row for each fingerprint that is ``new``, and all rows that the state did not count."""
+
+    new: DataFrame
+    uncounted: DataFrame
+
+
 def with_fingerprint(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a SHA-256 ``fingerprint`` of ``columns``, so that state holds 32 bytes and not a text."""
     encoded = F.to_json(F.struct(*columns), _EXACT_TIMES)
     return rows.withColumn("fingerprint", F.unhex(F.sha2(encoded, 256)))
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats of a ``fingerprint`` among neighbouring rows, without a shuffle.
+def with_running_counts(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stream ``rows``, together with how often each row of the stream ``keys`` has come.
 
-    A streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all reach one
-    task. After this, one copy per Arrow batch does.
+    ``keys`` has the ``fingerprint``, and may have a time with a watermark that expires the counts.
     """
+    counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("_so_far"))
+    return rows.unionByName(counts.select("fingerprint", "_so_far"), allowMissingColumns=True)
+
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positions = {key: n for n, key in enumerate(batch["fingerprint"].to_pylist())}
-            yield batch.take(pa.array(positions.values(), pa.int32()))
+@contextmanager
+def sorted_out(batch: DataFrame) -> Iterator[SortedBatch]:
+    """Take apart a batch of ``with_running_counts``.
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    Computing a batch is what saves its state, so a repeated batch has to come through here too.
+    """
+    with computed(batch):
+        rows = batch.where("_so_far is null").drop("_so_far")
+        counts = batch.where("_so_far is not null").select("fingerprint", "_so_far")
+        columns = rows.drop("fingerprint").columns
+        marked, unmarked = (rows.where(f"fingerprint is {test}") for test in ("not null", "null"))
+        firsts = marked.groupBy("fingerprint").agg(
+            F.first(F.struct(*columns)).alias("row"), F.count("*").alias("_so_far")
+        )
+        yield SortedBatch(
+            firsts.join(counts, ["fingerprint", "_so_far"], "left_semi").select("row.*"),
+            marked.join(counts, "fingerprint", "left_anti").unionByName(unmarked).select(*columns),
+        )

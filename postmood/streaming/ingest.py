@@ -5,23 +5,10 @@ from pyspark.sql.types import StructType
 
 from postmood.jobs.shards import IngestedLines, LineTables
 from postmood.operators.lookup import Step
-from postmood.operators.partitioning import spread
-from postmood.session import execute
-from postmood.sources.positions import number_file_rows, with_file_split
+from postmood.sources.lines import located_lines, scan_lines
 from postmood.sources.results import AppendTable
-from postmood.streaming.copies import thin_copies, with_fingerprint
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
-
-
-def ingest_lines(lines: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS) -> IngestedLines:
-    """Load a stream of ``file_id``, ``line_no`` and ``line_text``, repairing wrapped lines."""
-    tables = LineTables(lines.sparkSession, output, lines.schema)
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        tables.append(spread(batch), batch_no)
-
-    run_stream(lines, handle, output, limits)
-    return tables.read()
+from postmood.streaming.copies import sorted_out, with_fingerprint, with_running_counts
+from postmood.streaming.runner import UNTIL_DRAINED, Limits, run_stream
 
 
 def ingest_folder(
@@ -29,38 +16,45 @@ def ingest_folder(
     input_folder: str,
     output: str,
     files_per_batch: int = 1,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits = UNTIL_DRAINED,
+    numbered: bool = False,
 ) -> IngestedLines:
-    """Like ``ingest_lines`` for the corpus files arriving in a folder, known by path and line."""
+    """Load the lines of the corpus files that arrive in a folder, repairing wrapped ones.
+
+    For ``numbered``, see ``postmood.sources.lines``.
+    """
     tables = LineTables(spark, output, "file_path string, line_no bigint, line_text string")
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(input_folder)
-    lines = with_file_split(text).withColumnRenamed("value", "line_text")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        tables.append(number_file_rows(batch), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        with located_lines(batch) as lines:
+            return tables.append(lines, batch_no)
 
-    run_stream(lines, handle, output, limits)
+    run_stream(scan_lines(reader, input_folder, numbered), handle, output, limits)
     return tables.read()
 
 
 def label_arrivals(
-    posts: DataFrame, label: Step, output: str, limits: Limits = DEFAULT_LIMITS
+    posts: DataFrame,
+    label: Step,
+    output: str,
+    limits: Limits = UNTIL_DRAINED,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Label each distinct row of a stream of raw posts once, and return all labelled so far.
 
-    A copy may come any time later, so fingerprints stay in the stream's state for good.
+    A copy may come any time later, so fingerprints stay in the stream's state for good. Choose
+    ``state_partitions`` for all the rows that the stream will ever carry; see ``run_stream``.
     """
     labels = StructType.fromDDL("tokens string, sentiment double, category string")
     schema = StructType([*posts.schema, *labels])
     table = AppendTable(posts.sparkSession, f"{output}/labelled", schema)
-    unseen = thin_copies(with_fingerprint(posts, posts.columns)).dropDuplicates(["fingerprint"])
+    marked = with_fingerprint(posts, posts.columns)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            # Computing a batch is what saves its state, so a repeated one cannot just be skipped.
-            execute(batch)
-        else:
-            table.append(label(batch), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        with sorted_out(batch) as rows:
+            return table.append(label(rows.new), batch_no)
 
-    run_stream(unseen.drop("fingerprint"), handle, output, limits)
+    stream = with_running_counts(marked, marked.select("fingerprint"))
+    run_stream(stream, handle, output, limits, state_partitions)
     return table.read()

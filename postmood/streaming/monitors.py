@@ -14,10 +14,9 @@ from postmood.operators.lookup import Step
 from postmood.operators.ordering import running_totals
 from postmood.operators.partitioning import spread
 from postmood.operators.words import TermPreparer
-from postmood.session import computed
 from postmood.sources.results import AppendTable, KeyedTable
-from postmood.streaming.copies import thin_copies, with_fingerprint
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
+from postmood.streaming.copies import sorted_out, with_fingerprint, with_running_counts
+from postmood.streaming.runner import UNTIL_DRAINED, Limits, run_stream
 
 MAX_DELAY_HOURS = 6
 
@@ -31,30 +30,33 @@ def hourly_sentiment(
     feed: DataFrame,
     predict: Step,
     output: str,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits = UNTIL_DRAINED,
     max_delay_hours: int = MAX_DELAY_HOURS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count predicted sentiment by hour of writing, each delivered post once.
 
     Rows that are undated or arrive more than ``max_delay_hours`` late go to ``<output>/set_aside``.
-    Files must come in order of arrival: posts are forgotten once a copy of them would be too late.
+    Posts are forgotten once a copy of them would be that late. If a file comes out of order, its
+    rows from before that point cannot be told from copies, and are set aside too.
     """
     spark = feed.sparkSession
     hours = KeyedTable(spark, f"{output}/hours", _HOUR_SCHEMA, partial(_sums, "hour_start"))
     set_aside = AppendTable(spark, f"{output}/set_aside", feed.schema)
 
     in_time = F.expr(f"(arrived_at <= posted_at + interval {max_delay_hours} hours) is true")
-    counted = _first_deliveries(feed.where(in_time), max_delay_hours)
+    marked = with_fingerprint(feed, ["post_id", "posted_at", "raw_data"])
+    marked = marked.withColumn("fingerprint", F.when(in_time, F.col("fingerprint")))
     hour = hour_start(F.col("posted_at")).alias("hour_start")
     counts = category_counts(F.col("predicted"))
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        with computed(batch) as rows:
-            set_aside.append(rows.where(~in_time), batch_no)
-            hours.upsert(predict(rows.where(in_time)).groupBy(hour).agg(*counts), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        with sorted_out(batch) as rows:
+            set_aside.append(rows.uncounted, batch_no)
+            return hours.upsert(predict(rows.new).groupBy(hour).agg(*counts), batch_no)
 
-    rows_to_store = counted.unionByName(feed.where(~in_time))
-    run_stream(rows_to_store, handle, output, limits, forbid_late_rows=True)
+    stream = with_running_counts(marked, _expiring_keys(marked.where(in_time), max_delay_hours))
+    run_stream(stream, handle, output, limits, state_partitions)
 
     negative, neutral, positive = map(F.col, ("negative_count", "neutral_count", "positive_count"))
     net_sentiment = (positive - negative) / (negative + neutral + positive)
@@ -62,7 +64,7 @@ def hourly_sentiment(
 
 
 def accuracy_over_time(
-    feed: DataFrame, predict: Step, output: str, limits: Limits = DEFAULT_LIMITS
+    feed: DataFrame, predict: Step, output: str, limits: Limits = UNTIL_DRAINED
 ) -> DataFrame:
     """The model's accuracy on the labelled rows of each file, and of all files up to it."""
     spark = feed.sparkSession
@@ -73,8 +75,8 @@ def accuracy_over_time(
         F.count_if(F.col("category") == F.col("predicted")).alias("correct_count"),
     )
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        files.upsert(predict(spread(batch)).groupBy("file_id").agg(*figures), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        return files.upsert(predict(spread(batch)).groupBy("file_id").agg(*figures), batch_no)
 
     run_stream(feed.select("file_id", "raw_data", "category"), handle, output, limits)
     per_file = files.read()
@@ -93,35 +95,32 @@ def new_terms(
     preparer: TermPreparer,
     model: LinearModel,
     output: str,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits = UNTIL_DRAINED,
     min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """The terms that ``model`` lacks and that at least ``min_docs`` rows of the stream hold."""
     table = KeyedTable(feed.sparkSession, f"{output}/terms", _TERM_SCHEMA, _term_totals)
     prepare = preparer.terms(text_words("raw_data"))
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_no: int) -> bool:
         found = term_statistics(prepare(spread(batch)), first_arrived_at=F.min("arrived_at"))
-        table.upsert(found.join(model.terms, "term", "left_anti"), batch_no)
+        return table.upsert(found.join(model.terms, "term", "left_anti"), batch_no)
 
     run_stream(feed.select("arrived_at", "raw_data"), handle, output, limits)
     return table.read().where(F.col("doc_freq") >= min_docs)
 
 
-def _first_deliveries(feed: DataFrame, max_delay_hours: int) -> DataFrame:
-    """One row per post, time of writing and text, with state for the allowed delay only."""
-    rows = with_fingerprint(feed, ["post_id", "posted_at", "raw_data"]).withColumn(
-        "written", utc_instant(F.col("posted_at"))
-    )
+def _expiring_keys(marked: DataFrame, max_delay_hours: int) -> DataFrame:
+    """Each row's fingerprint and time of writing, which keeps state for the allowed delay only."""
+    rows = marked.withColumn("written", utc_instant(F.col("posted_at")))
     # A post dated in the future must not move the watermark, or sound posts would count as late.
     # The extra second keeps a post that is exactly as late as allowed.
     plausible = F.col("posted_at") <= F.col("arrived_at")
     return (
-        thin_copies(rows.where(plausible))
+        rows.where(plausible)
         .withWatermark("written", f"{max_delay_hours} hours 1 second")
-        .union(thin_copies(rows.where(~plausible)))
-        .dropDuplicates(["fingerprint", "written"])
-        .select(*feed.columns)
+        .union(rows.where(~plausible))
+        .select("fingerprint", "written")
     )
 
 

@@ -1,7 +1,7 @@
 """Streams that keep prediction tables: by the model of the hour, and one row per post."""
 
 from datetime import datetime
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from postmood.operators.rows import greatest_per_key
 from postmood.operators.words import TermPreparer
 from postmood.sources.models import Models
 from postmood.sources.results import AppendTable, KeyedTable
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
+from postmood.streaming.runner import UNTIL_DRAINED, Limits, run_stream
+
+LOADED_MODELS = 4
 
 _BY_MODEL_SCHEMA = "row_id bigint, model_id bigint, predicted string, probability double"
 _BY_POST_SCHEMA = """post_id bigint, arrived_at timestamp_ntz, row_id bigint, predicted string,
@@ -26,7 +28,7 @@ def score_with_newest_model(
     preparer: TermPreparer,
     models: Models,
     output: str,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits = UNTIL_DRAINED,
 ) -> DataFrame:
     """Classify each row with the model that was newest at its ``arrived_at``.
 
@@ -36,11 +38,11 @@ def score_with_newest_model(
     table = AppendTable(feed.sparkSession, f"{output}/predictions", _BY_MODEL_SCHEMA)
     prepare = preparer.terms(text_words("raw_data"))
 
-    @cache
+    @lru_cache(LOADED_MODELS)
     def classify(model_id: int) -> Step:
         return Classifier(models.load(model_id)).classify(F.col("terms"))
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_no: int) -> bool:
         model_id = _newest_at(F.col("arrived_at"), models.published())
         needed = batch.agg(F.collect_set(model_id)).first()[0]
         rows = spread(batch).withColumn("model_id", model_id)
@@ -52,14 +54,14 @@ def score_with_newest_model(
         for each in needed:
             scored = classify(each)(prepare(rows.where(F.col("model_id") == each)))
             parts.append(scored.select(*parts[0].columns))
-        table.append(reduce(DataFrame.union, parts), batch_no)
+        return table.append(reduce(DataFrame.union, parts), batch_no)
 
     run_stream(feed.select("row_id", "arrived_at", "raw_data"), handle, output, limits)
     return table.read()
 
 
 def upsert_predictions(
-    feed: DataFrame, predict: Step, output: str, limits: Limits = DEFAULT_LIMITS
+    feed: DataFrame, predict: Step, output: str, limits: Limits = UNTIL_DRAINED
 ) -> DataFrame:
     """Keep the prediction for each post's last delivery, and count its deliveries.
 
@@ -69,12 +71,12 @@ def upsert_predictions(
     table = KeyedTable(spark, f"{output}/predictions", _BY_POST_SCHEMA, _last_deliveries)
     quarantine = AppendTable(spark, f"{output}/quarantine", feed.schema)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
+    def handle(batch: DataFrame, batch_no: int) -> bool:
         quarantine.append(batch.where("post_id is null"), batch_no)
         deliveries = predict(spread(batch).where("post_id is not null")).selectExpr(
             "*", "1L as delivery_count", "arrived_at as first_arrived_at"
         )
-        table.upsert(deliveries, batch_no)
+        return table.upsert(deliveries, batch_no)
 
     run_stream(feed, handle, output, limits)
     return table.read().drop("arrived_at")

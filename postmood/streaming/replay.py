@@ -5,6 +5,7 @@ import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,9 @@ from postmood.sources.folders import Files, temporary_folder
 REPLAY_BATCHES = 4
 REPLAY_FILE_BYTES = 128 * 1024 * 1024
 MAX_FILES_PER_CORE = 4
+TABLE_BYTES_PER_STATE_PARTITION = 8 * 1024**3
+# Object stores date their files to the second.
+_CLOCK_TICK_SECONDS = 1.1
 
 
 @contextmanager
@@ -30,15 +34,16 @@ def replay_rows(
         batches * useful_tasks(table, batches), estimated_bytes(table) // REPLAY_FILE_BYTES
     )
     most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {"maxFilesPerTrigger": min(math.ceil(file_count / batches), most_files)}
-    with temporary_folder(spark, "replay") as folder:
+    files_per_batch = min(math.ceil(file_count / batches), most_files)
+    with temporary_folder(spark, "replay") as inbox:
         if order_by:
-            table.repartitionByRange(file_count, *order_by).write.parquet(folder, mode="append")
-            if not _date_in_order(Files(spark, folder), folder):
-                options = {}
+            with temporary_folder(spark, "ranges") as ranges:
+                table.repartitionByRange(file_count, *order_by).write.parquet(ranges, mode="append")
+                _publish_in_order(Files(spark, inbox), ranges, inbox, files_per_batch)
         else:
-            table.repartition(file_count).write.parquet(folder, mode="append")
-        yield spark.readStream.schema(table.schema).options(**options).parquet(folder)
+            table.repartition(file_count).write.parquet(inbox, mode="append")
+        reader = spark.readStream.schema(table.schema)
+        yield reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 @contextmanager
@@ -50,16 +55,27 @@ def replay_files(table: DataFrame, order_by: str, files_per_batch: int = 1) -> I
         yield stream_corpus(table.sparkSession, folder, columns, files_per_batch)
 
 
-def _date_in_order(files: Files, folder: str) -> bool:
-    """Date part files in the order of their numbers, because a file stream takes the oldest first.
+def state_partitions_for(table: DataFrame) -> int:
+    """Enough partitions for state that has an entry for every row of a replayed table."""
+    by_size = estimated_bytes(table) // TABLE_BYTES_PER_STATE_PARTITION
+    return max(useful_tasks(table, REPLAY_BATCHES), by_size)
 
-    Returns False on object stores, which ignore the request; only a single batch is in order there.
+
+def _publish_in_order(files: Files, source: str, inbox: str, files_per_batch: int) -> None:
+    """Move part files to the inbox group by group, because a file stream takes the oldest first.
+
+    An object store ignores the dates that are set here and dates a file when it is moved, so there
+    its clock has to advance between two groups.
     """
     parts = sorted(
-        files.matching(f"{folder}/part-*"),
+        files.matching(f"{source}/part-*"),
         key=lambda path: int(re.search(r"/part-(\d+)[^/]*$", path)[1]),
     )
-    dates = [(int(time.time()) - len(parts) + n) * 1000 for n in range(len(parts))]
-    for path, millis in zip(parts, dates, strict=True):
-        files.set_modified_millis(path, millis)
-    return not parts or files.modified_millis(parts[0]) == dates[0]
+    first_second = int(time.time()) - len(parts)
+    for second, group in enumerate(batched(parts, files_per_batch), first_second):
+        for path in group:
+            published = f"{inbox}/{path.rpartition('/')[2]}"
+            files.rename(path, published)
+            files.set_modified_millis(published, 1000 * second)
+        if files.modified_millis(published) != 1000 * second:
+            time.sleep(_CLOCK_TICK_SECONDS)

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postmood.session import empty_frame
 
-BatchHandler = Callable[[DataFrame, int], None]
+# A handler returns False for a batch that an earlier run had already stored.
+BatchHandler = Callable[[DataFrame, int], bool | None]
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
 
 # For settings that the session leaves open. State is kept on disk, as it can outgrow memory.
 _STREAM_DEFAULTS = {
@@ -31,88 +32,131 @@ _one_start_at_a_time = threading.Lock()
 class Limits:
     """When a run stops. A later run with the same output folder carries on from there.
 
-    It stops after ``seconds`` or ``batches``, whichever comes first, and also once the files that
-    were there at its start are done, unless it is to ``follow`` the folder for new ones. A batch
-    that is under way at the time limit is finished first.
+    It stops after ``seconds`` or after ``batches`` new batches, whichever comes first, and also
+    once the files that were there at its start are done, unless it is to ``follow`` the folder for
+    new ones. A batch that is under way is finished and committed first.
     """
 
-    seconds: float | None = 600
+    seconds: float | None = None
     batches: int | None = None
     follow: bool = False
 
+    def deadline(self) -> float:
+        """The reading of the monotonic clock at which a run that starts now is out of time."""
+        return math.inf if self.seconds is None else time.monotonic() + self.seconds
 
-DEFAULT_LIMITS = Limits()
-UNTIL_DRAINED = Limits(seconds=None)
+
+UNTIL_DRAINED = Limits()
 
 
 def run_stream(
     stream: DataFrame,
     handle: BatchHandler,
     output: str,
-    limits: Limits = DEFAULT_LIMITS,
-    forbid_late_rows: bool = False,
-) -> None:
+    limits: Limits = UNTIL_DRAINED,
+    state_partitions: int | None = None,
+    is_done: Callable[[], bool] = lambda: False,
+) -> dict[int, int]:
     """Call ``handle(batch, batch_no)`` for each micro-batch, until ``limits`` stop the run.
 
     Progress is kept in ``output``, beside the tables it describes. A batch that was cut off comes
     again with the same number and rows, so handlers that store by batch number store it once.
-    With ``forbid_late_rows``, the run fails after a batch in which a watermark dropped rows.
+
+    State is divided into ``state_partitions``, by default the session's shuffle partitions. The
+    first run fixes that number for good. ``is_done`` is asked again and again once the stream has
+    started, and ends it like a limit. Returns the milliseconds that each recent batch took in all.
     """
     spark = stream.sparkSession
     in_this_session = empty_frame(spark, stream.schema)
-    deadline = math.inf if limits.seconds is None else time.monotonic() + limits.seconds
-    busy, enough, stopping = threading.Event(), threading.Event(), threading.Event()
-    handled = 0
+    gate, stopping = _Gate(limits), threading.Event()
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        nonlocal handled
-        busy.set()
-        if forbid_late_rows and handled:
-            _require_none_dropped(query)
-        # Spark hands out batches in a copy of the session, which lacks the loaded word tables.
-        handle(in_this_session.union(batch), batch_no)
-        handled += 1
-        if handled == limits.batches or time.monotonic() >= deadline:
-            # Returning at once would let the next batch begin before the stop takes effect.
-            enough.set()
+        if not gate.admits(batch_no):
             stopping.wait()
-            while query.isActive:
-                time.sleep(_POLL_SECONDS)
-        busy.clear()
+            _abandon_batch(spark, query)
+        # Spark hands out batches in a copy of the session, which lacks the loaded word tables.
+        if handle(in_this_session.union(batch), batch_no) is not False:
+            gate.handled += 1
 
-    writer = stream.writeStream.foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
-    # Every partition of the state is opened and committed in every batch, however few rows it gets.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _one_start_at_a_time, _defaults(spark, _STREAM_DEFAULTS | one_per_core):
+    with _one_start_at_a_time, _stream_settings(spark, state_partitions):
         query = writer.start(checkpointLocation=f"{output}/progress")
 
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if enough.is_set() or (time.monotonic() >= deadline and not busy.is_set()):
-                print(f"Stopping at the run's limit, after {handled} batches.")
+            if is_done():
+                gate.close()
+            if gate.may_stop(query):
+                print(f"Stopping after {gate.handled} batches.")
                 break
     finally:
         stopping.set()
         query.stop()
-    if forbid_late_rows:
-        _require_none_dropped(query)
+    worked = [report for report in query.recentProgress if "addBatch" in report.durationMs]
+    return {report.batchId: report.durationMs["triggerExecution"] for report in worked}
+
 
+def _abandon_batch(spark: SparkSession, query: StreamingQuery) -> None:
+    """Leave a batch undone once the query is stopped.
 
-def _require_none_dropped(query: StreamingQuery) -> None:
-    states = progress.stateOperators if (progress := query.lastProgress) else []
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(f"{dropped} rows were dropped as late: their files came out of order.")
+    Returning would commit it, and an error would fail the query. An interruption is a clean stop.
+    """
+    while query.isActive:
+        time.sleep(_POLL_SECONDS)
+    spark._jvm.Thread.currentThread().interrupt()
+    spark._jvm.Thread.sleep(1)
+    raise InterruptedError("The stream was stopped before this batch.")
+
+
+class _Gate:
+    """Lets batches begin until a limit is reached, and knows when a stop would cut none off."""
+
+    def __init__(self, limits: Limits):
+        self.handled = 0
+        self._deadline, self._batches = limits.deadline(), limits.batches
+        self._last_admitted, self._turned_away = None, False
+        self._lock = threading.Lock()
+
+    def close(self) -> None:
+        self._deadline = -math.inf
+
+    def admits(self, batch_no: int) -> bool:
+        with self._lock:
+            self._turned_away = self._is_closed()
+            if not self._turned_away:
+                self._last_admitted = batch_no
+            return not self._turned_away
+
+    def may_stop(self, query: StreamingQuery) -> bool:
+        with self._lock:
+            if not self._is_closed():
+                return False
+            if self._turned_away or self._last_admitted is None:
+                return True
+        # A batch is reported only after its commit.
+        report = query.lastProgress
+        return report is not None and report.batchId >= self._last_admitted
+
+    def _is_closed(self) -> bool:
+        return self.handled == self._batches or time.monotonic() >= self._deadline
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Settings for the copy of the session that a stream takes when it starts."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_DEFAULTS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

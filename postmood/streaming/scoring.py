@@ -1,11 +1,10 @@
 """The scoring stream: classify arriving posts and time each batch."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +14,25 @@ from postmood.functions.text import join_tokens
 from postmood.operators.classify import Scorer
 from postmood.operators.latency import STAGES
 from postmood.operators.partitioning import spread
-from postmood.session import computed, concurrently, execute, small_frame
+from postmood.session import computed, execute
 from postmood.sources.corpus import (
     CORPUS_COLUMNS,
     corpus_columns,
     stream_corpus,
     stream_corpus_lines,
 )
+from postmood.sources.delimited import TSV, Dialect
 from postmood.sources.folders import Files
 from postmood.sources.resources import load_scorer
-from postmood.sources.results import AppendTable
+from postmood.sources.results import AppendTable, BatchLog
 from postmood.sources.tables import SCHEMAS
-from postmood.streaming.runner import DEFAULT_LIMITS, Limits, run_stream
+from postmood.streaming.runner import Limits, run_stream
 
+DEFAULT_LIMITS = Limits(seconds=600)
+PREVIEW_ROWS = 20
 LATENCY_COLUMNS = tuple(f"{stage}_latency_ms" for stage in STAGES)
 _PREDICTION_SCHEMA = "tokens string, predicted string, probability double, run_no int"
+_INBOX_POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -47,60 +50,51 @@ class BatchTiming:
         total = round(self.preprocessing_ms + self.prediction_ms, 3)
         return self.preprocessing_ms, self.prediction_ms, total
 
+    def log_row(self, run_no: int) -> tuple:
+        """The batch's row of the ``timing_log``."""
+        prepared = self.started_at + timedelta(milliseconds=self.preprocessing_ms)
+        predicted = prepared + timedelta(milliseconds=self.prediction_ms)
+        size = self.figures["row_count"]
+        return run_no, self.batch_no, size, self.started_at, prepared, predicted, *self.latencies
+
 
 class TimedScorer:
     """Scores batches stage by stage, so that the clock sees executed work and not just planning."""
 
     def __init__(self, scorer: Scorer, *figures: Column):
-        self.timings: list[BatchTiming] = []
         self._scorer = scorer
         self._figures = (F.count("*").alias("row_count"), *figures)
-        self._sums = [0.0] * len(STAGES)
+        self._batches, self._sums = 0, [0.0] * len(STAGES)
 
     @contextmanager
-    def scored(self, batch: DataFrame, batch_no: int) -> Iterator[DataFrame]:
-        """Time a batch and keep its predictions cached for the ``with`` block."""
-        with self._timed(batch, batch_no, keep=True) as predictions:
-            yield predictions
-
-    def measure(self, batch: DataFrame, batch_no: int) -> None:
-        """Time a batch and discard its predictions."""
-        with self._timed(batch, batch_no, keep=False):
-            pass
-
-    def clock_readings(self, spark: SparkSession, run_id: int) -> DataFrame:
-        """The timings so far in the layout of the ``batch_timings`` table."""
-        rows = []
-        for timing in self.timings:
-            prepared = timing.started_at + timedelta(milliseconds=timing.preprocessing_ms)
-            predicted = prepared + timedelta(milliseconds=timing.prediction_ms)
-            size = timing.figures["row_count"]
-            rows.append((run_id, timing.batch_no, size, timing.started_at, prepared, predicted))
-        return small_frame(spark, rows, SCHEMAS["batch_timings"])
+    def scored(
+        self, batch: DataFrame, batch_no: int, consume: Callable[[DataFrame], object] = execute
+    ) -> Iterator[tuple[DataFrame, BatchTiming]]:
+        """Time preparing a batch, and classifying it by means of the action ``consume``.
 
-    @contextmanager
-    def _timed(self, batch: DataFrame, batch_no: int, keep: bool) -> Iterator[DataFrame]:
+        Yields the prepared documents, which stay cached for the ``with`` block, and the timing.
+        """
         started_at, started = datetime.now(UTC).replace(tzinfo=None), time.perf_counter()
         with computed(self._scorer.prepare(spread(batch)).drop("raw_data")) as documents:
-            prepared = time.perf_counter()
-            predictions, seen = self._scorer.classify(documents), Observation()
-            try:
-                if keep:
-                    predictions.persist()
-                execute(predictions.observe(seen, *self._figures))
-                stages = prepared - started, time.perf_counter() - prepared
-                millis = [round(seconds * 1000, 3) for seconds in stages]
-                self._record(BatchTiming(batch_no, started_at, *millis, seen.get))
-                yield predictions
-            finally:
-                predictions.unpersist()
-
-    def _record(self, timing: BatchTiming) -> None:
-        self.timings.append(timing)
+            prepared, seen = time.perf_counter(), Observation()
+            consume(self._scorer.classify(documents).observe(seen, *self._figures))
+            stages = prepared - started, time.perf_counter() - prepared
+            millis = [round(seconds * 1000, 3) for seconds in stages]
+            timing = BatchTiming(batch_no, started_at, *millis, seen.get)
+            self._report(timing)
+            yield documents, timing
+
+    def measure(self, batch: DataFrame, batch_no: int) -> BatchTiming:
+        """Time a batch and discard its predictions."""
+        with self.scored(batch, batch_no) as (_, timing):
+            return timing
+
+    def _report(self, timing: BatchTiming) -> None:
+        self._batches += 1
         self._sums = [sum(pair) for pair in zip(self._sums, timing.latencies, strict=True)]
         stages = zip(STAGES, timing.latencies, self._sums, strict=True)
         report = ", ".join(
-            f"{stage} {latency:.3f} ms (mean {total / len(self.timings):.3f})"
+            f"{stage} {latency:.3f} ms (mean {total / self._batches:.3f})"
             for stage, latency, total in stages
         )
         print(f"Batch {timing.batch_no}, {timing.figures['row_count']} rows: {report}")
@@ -118,20 +112,23 @@ def score_folder(
     timed: bool = True,
     damaged: bool = False,
     columns: Sequence[str] | None = None,
+    dialect: Dialect = TSV,
 ) -> DataFrame:
     """Classify the corpus files that arrive in ``input_folder`` with the current model.
 
-    The files' ``columns`` default to those of the files already there, or else to the plain four.
-    A malformed file stops the stream, unless ``damaged`` asks for files to be read line by line.
+    The files' ``columns`` default to those of the first file, for which a run that follows the
+    folder waits. A malformed file stops the stream, unless ``damaged`` asks for files to be read
+    line by line.
     """
+    scorer = load_scorer(spark, word_lists, models)
     if damaged:
         posts = stream_corpus_lines(spark, input_folder, files_per_batch)
     else:
-        if not columns and Files(spark, input_folder).matching(f"{input_folder}/[^_.]*"):
-            columns = corpus_columns(spark, input_folder)
-        posts = stream_corpus(spark, input_folder, columns or CORPUS_COLUMNS, files_per_batch)
+        if not columns:
+            columns, limits = _await_columns(spark, input_folder, dialect, limits)
+        posts = stream_corpus(spark, input_folder, columns, files_per_batch, dialect)
     job = score_and_time if timed else store_predictions
-    return job(posts, load_scorer(spark, word_lists, models), output, limits)
+    return job(posts, scorer, output, limits)
 
 
 def store_predictions(
@@ -146,8 +143,8 @@ def store_predictions(
     run_no = _start_run(posts.sparkSession, output)
     added = {"tokens": join_tokens("terms"), "run_no": F.lit(run_no)}
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        table.append(scorer(spread(batch)).withColumns(added), batch_no)
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        return table.append(scorer(spread(batch)).withColumns(added), batch_no)
 
     run_stream(_without_labels(posts), handle, output, limits)
     return table.read()
@@ -158,37 +155,53 @@ def score_and_time(
 ) -> DataFrame:
     """Like ``store_predictions``, but also time each batch and show it on the console.
 
-    The three latencies are stored with every row. The run's clock readings go to
-    ``<output>/timings``, for the reports in ``postmood.operators.latency``.
+    A batch is classified once, as it is stored, so its prediction latency includes that write. Its
+    times go to the ``timing_log`` at once, and its rows are returned with the three latencies.
     """
     spark = posts.sparkSession
-    latency_schema = ", ".join(f"{name} double" for name in LATENCY_COLUMNS)
-    table = _prediction_table(posts, output, f"{_PREDICTION_SCHEMA}, {latency_schema}")
-    run_no = _start_run(spark, output)
+    table = _prediction_table(posts, output, f"{_PREDICTION_SCHEMA}, batch_no bigint")
+    log, run_no, timer = timing_log(spark, output), _start_run(spark, output), TimedScorer(scorer)
     added = join_tokens("terms").alias("tokens"), F.lit(run_no).alias("run_no")
     add_features = scorer.classifier.features(F.col("terms"))
     shown = ("terms as words", "map_from_arrays(features.term, features.tfidf) as features")
-    timer = TimedScorer(scorer)
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            return
-        with timer.scored(batch, batch_no) as predictions:
-            latencies = zip(LATENCY_COLUMNS, timer.timings[-1].latencies, strict=True)
-            timed = predictions.selectExpr("*", *[f"{ms}D as {name}" for name, ms in latencies])
-            preview = add_features(timed).selectExpr(*shown, "predicted", *LATENCY_COLUMNS)
-            store = partial(table.append, timed.select("*", *added), batch_no)
-            concurrently(spark, [preview.show, store])
 
-    run_stream(_without_labels(posts), handle, output, limits)
-    if timer.timings:
-        timing_log(spark, output).append(timer.clock_readings(spark, run_no), run_no)
-    return table.read()
+    def handle(batch: DataFrame, batch_no: int) -> bool:
+        def store(predictions: DataFrame) -> None:
+            table.append(predictions.select("*", *added, F.expr(f"{batch_no}L batch_no")), batch_no)
+
+        if log.has(batch_no):
+            return False
+        # A batch that was cut off between its rows and its times is only timed again.
+        is_new = not table.has(batch_no)
+        with timer.scored(batch, batch_no, store if is_new else execute) as (documents, timing):
+            log.record(batch_no, timing.log_row(run_no))
+            latencies = [f"{ms}D {name}" for name, ms in zip(LATENCY_COLUMNS, timing.latencies)]
+            preview = add_features(scorer.classify(documents))
+            preview.selectExpr(*shown, "predicted", *latencies).show(PREVIEW_ROWS)
+        return is_new
 
-
-def timing_log(spark: SparkSession, output: str) -> AppendTable:
-    """The clock readings of the timed runs that wrote to ``output``."""
-    return AppendTable(spark, f"{output}/timings", SCHEMAS["batch_timings"])
+    run_stream(_without_labels(posts), handle, output, limits)
+    latencies = log.read().select("batch_no", *LATENCY_COLUMNS)
+    return table.read().join(latencies, "batch_no", "left").drop("batch_no")
+
+
+def timing_log(spark: SparkSession, output: str) -> BatchLog:
+    """The timed batches in ``output`` as a ``batch_timings`` table, with their latencies."""
+    latencies = "".join(f", {name} double" for name in LATENCY_COLUMNS)
+    return BatchLog(spark, f"{output}/timings", SCHEMAS["batch_timings"] + latencies)
+
+
+def _await_columns(
+    spark: SparkSession, inbox: str, dialect: Dialect, limits: Limits
+) -> tuple[Sequence[str], Limits]:
+    """The columns of the first file in the inbox, and what waiting for it left of the limits."""
+    files, deadline = Files(spark, inbox), limits.deadline()
+    while not files.matching(f"{inbox}/[^_.]*"):
+        if not limits.follow or time.monotonic() >= deadline:
+            return CORPUS_COLUMNS, replace(limits, batches=0)
+        time.sleep(_INBOX_POLL_SECONDS)
+    left = replace(limits, seconds=deadline - time.monotonic())
+    return corpus_columns(spark, inbox, dialect), left
 
 
 def _without_labels(posts: DataFrame) -> DataFrame:

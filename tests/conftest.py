@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return os.environ["TEST_DATA_DIR"]
 
 

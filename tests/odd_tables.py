@@ -39,6 +39,8 @@ VALENCE_LEXICON = [
         + [*GOOD.items(), *BAD.items()]
     )
 ]
+IDIOMS = ["tidy wolves", "tidy wolves of", "ban awful", "the bomb", "Nice-Cat", "no a b c"]
+PHRASE_LEXICON = [*zip(IDIOMS, (-3.0, 0.5, 2.5, -1.0, 1.0, 1.0)), ("kind", -1.0), ("lot", 0.7)]
 WORD_MODIFIERS = [
     *[(word, "booster", 0.293) for word in ("very", "so", "fairly")],
     *[(word, "negator", -0.74) for word in ("not", "never", "isnt", "isn't", "slightly")],
@@ -168,6 +170,8 @@ TABLES = {
     "feed_posts": _feed_posts(),
     "shard_lines": _shard_lines(),
     "batch_timings": _batch_timings(),
+    "phrase_posts": [(n // 2, f"{text()} {_random.choice(IDIOMS)} {text()}") for n in range(300)],
+    "phrase_lexicon": PHRASE_LEXICON,
     "stop_words": STOP_WORDS,
     "nouns": NOUNS,
     "valence_lexicon": VALENCE_LEXICON,
@@ -175,4 +179,4 @@ TABLES = {
     "saved_models": SAVED_MODELS,
     "model_terms": MODEL_TERMS,
 }
-WORD_LISTS_AND_MODELS = dict(list(TABLES.items())[5:])
+WORD_LISTS_AND_MODELS = dict(list(TABLES.items())[6:])

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postmood.session import small_frame
+from postmood.sources.folders import scratch_folder
 from postmood.sources.tables import SCHEMAS, table_path
 
 
@@ -61,6 +62,11 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the session's scratch folder."""
+    return set(Path(scratch_folder(spark, "probe").removeprefix("file:")).parent.iterdir())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a ``with`` block."""

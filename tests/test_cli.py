@@ -117,3 +117,13 @@ def test_benchmark(home, capsys):
 def test_query(spark, odd_dir, tmp_path):
     run(f"query index_labels --data {odd_dir} --save-to {tmp_path}/labels")
     assert spark.read.parquet(f"{tmp_path}/labels").where("label = 0").first().category == "Neutral"
+
+
+def test_arrivals(spark, home, tmp_path):
+    (tmp_path / "feed.csv").write_text("row_id\tfile_id\trawData\n1\t5\tgreat\n2\t6\tday\n")
+    run(
+        f"arrivals --models {home}/models --word-lists {home}/words --corpus {tmp_path}/feed.csv"
+        f" --output {tmp_path}/out --pace 0"
+    )
+    files = spark.read.parquet(f"{tmp_path}/out/files")
+    assert sorted(row[:2] for row in files.collect()) == [(5, 1), (6, 1)]

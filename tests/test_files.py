@@ -9,9 +9,9 @@ import pytest
 from postmood.jobs.labelling import label_folder
 from postmood.session import small_frame
 from postmood.sources import delimited, word_files
-from postmood.sources.corpus import read_corpus, with_row_ids, write_corpus
+from postmood.sources.corpus import read_corpus, staged_corpus, write_corpus
 from postmood.sources.folders import scratch_folder, temporary_folder
-from postmood.sources.positions import number_file_rows, with_file_split
+from postmood.sources.positions import numbered_file_rows, with_file_split
 from postmood.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, settings, tuples
 
@@ -62,17 +62,28 @@ def test_a_file_with_other_columns_is_an_error(spark, tmp_path):
 def test_files_without_ids_are_numbered_by_name_and_position(spark, tmp_path):
     (tmp_path / "b.csv").write_text(HEADER + "".join(f"b{n}\tt\t0.0\tNeutral\n" for n in range(3)))
     (tmp_path / "a.csv").write_text(HEADER + '"a\n0"\tt\t0.0\tNeutral\n')
-    corpus = with_row_ids(read_corpus(spark, [str(path) for path in tmp_path.iterdir()]))
-    assert_same_rows(corpus.select("row_id", "raw_data"), enumerate(["a\n0", "b0", "b1", "b2"], 1))
+    with staged_corpus(spark, [str(path) for path in tmp_path.iterdir()]) as corpus:
+        found = tuples(corpus.select("row_id", "raw_data"))
+    assert_same_rows(found, enumerate(["a\n0", "b0", "b1", "b2"], 1))
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = number_file_rows(with_file_split(spark.read.text(str(tmp_path))))
     expected = [(str(n), n, n + shift) for n in range(1, 3001) for shift in (0, 3000)]
-    assert_same_rows(lines.select("value", "line_no", "row_id"), expected)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}),
+        numbered_file_rows(with_file_split(spark.read.text(str(tmp_path)))) as lines,
+    ):
+        assert_same_rows(lines.select("value", "line_no", "row_id"), expected)
+
+
+def test_files_of_single_line_records_are_split_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "text\tt\t0.0\tNeutral\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        corpus = read_corpus(spark, str(tmp_path), dialect=delimited.TSV | delimited.SINGLE_LINE)
+        assert corpus.rdd.getNumPartitions() > 1
+        assert tuples(corpus) == [("text", "t", 0.0, "Neutral")] * 1000
 
 
 def test_a_job_refuses_to_overwrite_its_input(spark, odd_dir, tmp_path):
@@ -88,6 +99,13 @@ def test_only_earlier_outputs_are_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_partitioned_table_of_another_writer_is_not_overwritten(spark, tmp_path):
+    spark.range(2).selectExpr("id", "id as day").write.parquet(f"{tmp_path}/t", partitionBy="day")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        write_corpus(spark.range(1), f"{tmp_path}/t")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 2
+
+
 def test_scratch_space_lies_in_the_configured_folder():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://nn/shared/"}, sparkContext=None)
     assert scratch_folder(session, "x").startswith("hdfs://nn/shared/postmood-x-")

@@ -16,7 +16,7 @@ from postmood.plans import (
     streams_sql,
 )
 from postmood.session import small_frame
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, scratch_entries
 
 TEXTS = [(["b", "x", "a", "b"],), ([],), (["b", "x", "a", "b"],)]
 
@@ -31,8 +31,9 @@ def looked_up(spark, entries):
 def test_values_line_up_with_words(spark, monkeypatch, shipped):
     if not shipped:
         monkeypatch.setattr(lookup, "MAX_SHIPPED_BYTES", 100)
+    scratch_before = scratch_entries(spark)
     table, found = looked_up(spark, [("a", 1), ("b", 2)])
-    assert table.shipped == shipped
+    assert table.shipped == shipped and scratch_entries(spark) == scratch_before
     assert ("Join" not in physical_plan(found)) == shipped
     assert_same_rows(found, [([2, None, 1, 2],), ([],), ([2, None, 1, 2],)])
 

@@ -62,6 +62,8 @@ def test_each_chunk_is_one_file_and_earlier_chunks_go(spark, odd_dir, tmp_path):
     chunks = write_contiguous_chunks(corpus, str(tmp_path), 3)
     folders = sorted(path.parent.name for path in tmp_path.glob("*/*.csv"))
     assert folders == ["chunk_no=1", "chunk_no=2", "chunk_no=3"]
+    writing_tasks = {path.name.split("-")[1] for path in tmp_path.glob("*/*.csv")}
+    assert len(writing_tasks) == 3
     assert_same_rows(chunks.select(*corpus.columns), CORPUS)
 
 

@@ -1,16 +1,19 @@
 """The lexicon rules, on sums worked by hand and against a word-by-word version in Python."""
 
 import math
+import time
 
 import pytest
 
 from postmood.functions.phrase_rules import HEDGES, IDIOMS
 from postmood.functions.text import clean_text, text_words
 from postmood.functions.valence import sentiment_category
-from postmood.plans.sentiment import score_sentiment_full_rules
+from postmood.operators.sentiment import Lexicon
+from postmood.plans.sentiment import score_sentiment_full_rules, score_with_own_phrases
 from postmood.session import small_frame
 from postmood.sources.resources import load_lexicon
-from postmood.sources.tables import read_table
+from postmood.sources.tables import SCHEMAS, read_table
+from postmood.sources.word_files import english_modifiers
 from tests import odd_tables
 from tests.support import assert_same_rows, tuples
 
@@ -61,6 +64,39 @@ def test_worked_sums(spark, odd_dir, full_rules, sums):
     assert dict(tuples(scored.drop("category"))) == {text: squeezed(s) for text, s in sums.items()}
 
 
+def test_the_full_rules_give_the_scores_that_existing_corpora_hold(spark):
+    # Made-up posts, each with the score that corpora store for its combination of rules.
+    scores = {
+        "we love the harbour": 0.6369,
+        "the soup was very good": 0.4927,
+        "a really long war": -0.6344,
+        "they did not help": -0.3089,
+        "say no to war": -0.7269,
+        "we hope against fear but it is very terrible": -0.7175,
+        "we shall win and end this war": -0.2083,
+        "this war will stop the support": -0.6249,
+        "WAR!!!": -0.5994,
+        "STRONG!": 0.4767,
+    }
+    valences = {"love": 3.2, "good": 1.9, "war": -2.9, "help": 1.7, "no": -1.2, "hope": 2.2}
+    valences |= {"fear": -2.1, "terrible": -2.4, "win": 2.8, "stop": -1.7}
+    valences |= {"support": 1.5, "strong": 2.1}
+    rows = [(0, *entry) for entry in valences.items()]
+    entries = small_frame(spark, rows, SCHEMAS["valence_lexicon"])
+    score = Lexicon(entries, english_modifiers(spark), full_rules=True).score(text_words("text"))
+    scored = score(small_frame(spark, [(text,) for text in scores], "text string"))
+    assert dict(tuples(scored.drop("category"))) == scores
+
+
+def test_the_full_rules_take_linear_time_on_a_very_long_post(spark, odd_dir):
+    score = load_lexicon(spark, odd_dir, full_rules=True).score(text_words("text"))
+    post = small_frame(spark, [("ban " * 100_000 + "nice " * 100_000,)], "text string")
+    started = time.monotonic()
+    assert score(post).first().sentiment == 1
+    # Searching for each word's first occurrence would take minutes.
+    assert time.monotonic() - started < 20
+
+
 def test_thresholds_belong_to_the_polar_categories(spark):
     scores = small_frame(spark, [(-0.5,), (-0.4999,), (0.4999,), (0.5,), (None,)], "score double")
     found = [name for (name,) in tuples(scores.select(sentiment_category(scores.score)))]
@@ -71,7 +107,7 @@ VALENCES = {word: valence for _, word, valence in odd_tables.VALENCE_LEXICON}
 WEIGHTS = {(word, kind): weight for word, kind, weight in odd_tables.WORD_MODIFIERS}
 
 
-def valence_under_full_rules(around):
+def valence_under_full_rules(around, valences, idioms):
     """``around`` maps offsets from a rated word to the words there."""
 
     def phrase(*offsets):
@@ -79,9 +115,9 @@ def valence_under_full_rules(around):
 
     if (around[0], "booster") in WEIGHTS or phrase(0, 1) == "kind of":
         return 0
-    value = VALENCES[around[0]]
+    value = valences[around[0]]
     for back, share in ((-1, 1), (-2, 0.95), (-3, 0.9)):
-        if back not in around or around[back] in VALENCES:
+        if back not in around or around[back] in valences:
             continue
         value += WEIGHTS.get((around[back], "booster"), 0) * math.copysign(share, value or 1)
         never_so = phrase(back, back + 1) in ("never so", "never this")
@@ -93,27 +129,36 @@ def valence_under_full_rules(around):
             value *= WEIGHTS.get((around[back], "negator"), 1)
         if back == -3:
             for span in ((-3, -2), (-3, -2, -1), (-2, -1), (-2, -1, 0), (-1, 0), (0, 1), (0, 1, 2)):
-                value = IDIOMS.get(phrase(*span), value)
+                value = idioms.get(phrase(*span), value)
             value -= 0.293 * (phrase(-3, -2) in HEDGES or phrase(-2, -1) in HEDGES)
     if around.get(-1) == "least" and around.get(-2) not in ("at", "very"):
         value *= -0.74
     return value
 
 
-def test_full_rules_match_a_word_by_word_version(spark, odd_dir):
-    posts = read_table(spark, odd_dir, "raw_posts").select("post_id", clean_text("content"))
+@pytest.mark.parametrize(
+    ("query", "table", "phrases"),
+    [
+        (score_sentiment_full_rules, "raw_posts", {}),
+        (score_with_own_phrases, "phrase_posts", dict(odd_tables.PHRASE_LEXICON)),
+    ],
+)
+def test_full_rules_match_a_word_by_word_version(spark, odd_dir, query, table, phrases):
+    valences, idioms = VALENCES | phrases, IDIOMS | phrases
+    posts = read_table(spark, odd_dir, table).select("post_id", clean_text("content"))
     expected = []
     for post_id, cleaned in tuples(posts):
         words = [word for word in cleaned.split() if len(word) > 1]
         pivot = next((n for n, word in enumerate(words) if (word, "contrast") in WEIGHTS), None)
         total = 0
         for n, word in enumerate(words):
-            if word in VALENCES:
+            if word in valences:
                 first = words.index(word)
                 near = range(max(first - 3, 0), min(first + 3, len(words)))
-                value = valence_under_full_rules({at - first: words[at] for at in near})
+                around = {at - first: words[at] for at in near}
+                value = valence_under_full_rules(around, valences, idioms)
                 if pivot is not None and n != pivot:
                     value *= 0.5 if n < pivot else WEIGHTS[words[pivot], "contrast"]
                 total += value
         expected.append((post_id, squeezed(total)))
-    assert_same_rows(score_sentiment_full_rules(spark, odd_dir).drop("category"), expected)
+    assert_same_rows(query(spark, odd_dir).drop("category"), expected)

@@ -1,8 +1,10 @@
 """The streaming jobs across batch boundaries, stops and repeated batches."""
 
+import os
+import threading
 import time
 from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 from statistics import fmean
 
 import pytest
@@ -11,17 +13,20 @@ from pyspark.errors import StreamingQueryException
 from postmood.operators.latency import finished_batches
 from postmood.operators.shards import HEADER
 from postmood.plans import files_sql, latency, shards_sql, shared_sql, streams, streams_sql
+from postmood.sources.folders import Files
 from postmood.sources.models import ModelFolder, ModelTables
 from postmood.sources.tables import read_table
 from postmood.streaming import benchmark, ingest, monitors, predictions, scoring
-from postmood.streaming.copies import thin_copies, with_fingerprint
+from postmood.streaming.copies import with_fingerprint, with_running_counts
 from postmood.streaming.replay import replay_rows
 from postmood.streaming.runner import Limits, run_stream
 from tests import odd_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    physical_plan,
     run_sql,
+    scratch_entries,
     settings,
     tuples,
     write_rows,
@@ -38,12 +43,23 @@ def expected_predictions(data_dir, columns):
 def run_with_a_crash(job, output):
     """Stop after two batches, lose the record that the second one finished, and resume."""
     job(str(output), Limits(batches=2))
-    for name in ("1", ".1.crc"):
-        (output / "progress" / "commits" / name).unlink(missing_ok=True)
-    assert not (output / "progress" / "commits" / "2").exists()
+    assert commits(output) == ["0", "1"]
+    lose_last_commit(output)
     return job(str(output), Limits())
 
 
+def lose_last_commit(output):
+    """Without that commit, the next batch would not have been planned either."""
+    last = len(commits(output)) - 1
+    for log, number in (("commits", last), ("offsets", last + 1), ("sources/0", last + 1)):
+        for path in (output / "progress" / log).glob(f"*{number}*"):
+            path.unlink()
+
+
+def commits(output):
+    return sorted(path.name for path in (output / "progress" / "commits").glob("[0-9]*"))
+
+
 def feed_row(row_id, arrived_at, posted_at):
     return row_id, 1, arrived_at, row_id, posted_at, "nice", None, None, None
 
@@ -93,15 +109,18 @@ def test_copies_are_recognized_after_a_crash(spark, odd_dir, label_content, tmp_
     posts = read_table(spark, odd_dir, "raw_posts")
     with replay_rows(posts.union(posts)) as arriving:
         stored = run_with_a_crash(
-            lambda *run: ingest.label_arrivals(arriving, label_content, *run), tmp_path
+            lambda *run: ingest.label_arrivals(arriving, label_content, *run, 3), tmp_path
         )
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
     result = stored.select("post_id", "collected_at", "tokens", "sentiment", "category")
     assert_matches_sql(result, odd_dir, streams_sql.STREAM_LABEL_POSTS)
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    flood = spark.range(30_000, numPartitions=3).selectExpr("id % 2 as n")
-    assert thin_copies(with_fingerprint(flood, ["n"])).count() == 6
+def test_a_flood_of_copies_is_counted_natively_before_the_shuffle(spark):
+    flood = with_fingerprint(spark.range(30_000).selectExpr("id % 2 as n"), ["n"])
+    plan = physical_plan(with_running_counts(flood, flood.select("fingerprint")))
+    assert "partial_count" in plan.split("Exchange")[1]
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_hourly_counts_survive_a_crash_and_a_change_of_clocks(spark, odd_dir, scorer, tmp_path):
@@ -120,15 +139,16 @@ def test_hourly_counts_survive_a_crash_and_a_change_of_clocks(spark, odd_dir, sc
 
 
 @pytest.mark.parametrize("days", [(2, 3, 0), (2, 3, 0, 4)], ids=["last batch", "earlier batch"])
-def test_files_out_of_order_are_an_error_and_not_a_silent_loss(spark, scorer, tmp_path, days):
+def test_rows_of_a_file_out_of_order_are_set_aside_and_not_lost(spark, scorer, tmp_path, days):
     times = [odd_tables.START + timedelta(days=n) for n in days]
     rows = [feed_row(n, at, at) for n, at in enumerate(times)]
     table = read_table(spark, write_tables(tmp_path, feed_posts=rows), "feed_posts")
-    with (
-        replay_rows(table, ["row_id"], len(days)) as feed,
-        pytest.raises((RuntimeError, StreamingQueryException), match="1 rows were dropped"),
-    ):
-        monitors.hourly_sentiment(feed, scorer, f"{tmp_path}/out")
+    with replay_rows(table, ["row_id"], len(days)) as feed:
+        for limits in (Limits(batches=3), Limits()):
+            hours = monitors.hourly_sentiment(feed, scorer, f"{tmp_path}/out", limits)
+    counted = hours.selectExpr("hour_start", "negative_count + neutral_count + positive_count")
+    assert_same_rows(counted, [(at, 1) for at in times if at != odd_tables.START])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/set_aside/*/*"), [rows[2]])
 
 
 def test_running_counts_survive_a_crash(spark, odd_dir, scorer, preparer, tmp_path):
@@ -169,10 +189,12 @@ def test_plain_files_are_ingested_with_their_line_numbers(spark, tmp_path):
         lines = [text for *_, text in rows]
         (tmp_path / "in" / str(file_id)).write_text("\n".join(lines) + "\n")
         numbered += [(file_id, n, text) for n, text in enumerate(lines, start=1)]
+    scratch_before = scratch_entries(spark)
     typed, quarantined = run_with_a_crash(
         lambda output, limits: ingest.ingest_folder(spark, f"{tmp_path}/in", output, 2, limits),
         tmp_path / "out",
     )
+    assert scratch_entries(spark) == scratch_before
     place = "bigint(substring_index(file_path, '/', -1))", "line_no"
     found = typed.selectExpr(*place, "status", "raw_data").union(
         quarantined.selectExpr(*place, "'quarantined'", "line_text")
@@ -210,7 +232,84 @@ def test_the_batch_under_way_at_the_time_limit_is_finished(spark, tmp_path):
         write_rows(tmp_path / "in" / f"{name}.parquet", "n int", [(1,)])
     reader = spark.readStream.schema("n int").option("maxFilesPerTrigger", 1)
     run_stream(reader.parquet(f"{tmp_path}/in"), handle, str(tmp_path), Limits(seconds=3))
-    assert finished == [(0, 1)]
+    assert finished == [(0, 1)] and commits(tmp_path) == ["0"]
+
+
+def test_every_bounded_run_commits_new_work(spark, tmp_path):
+    stored = {}
+
+    def handle(batch, batch_no):
+        is_new = batch_no not in stored
+        stored[batch_no] = batch.first().n
+        return is_new
+
+    for n in range(6):
+        write_rows(tmp_path / "in" / f"{n}.parquet", "n int", [(n,)])
+    reader = spark.readStream.schema("n int").option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(f"{tmp_path}/in")
+    for runs in range(1, 5):
+        run_stream(stream, handle, str(tmp_path), Limits(batches=1, follow=runs % 2 == 0))
+        assert len(set(stored.values())) == len(commits(tmp_path)) == runs
+
+    # A batch that comes again because its commit was lost does not use up the limit.
+    lose_last_commit(tmp_path)
+    run_stream(stream, handle, str(tmp_path), Limits(batches=1))
+    assert len(set(stored.values())) == len(commits(tmp_path)) == 5
+
+
+def test_following_an_empty_inbox_takes_the_columns_of_the_first_file(spark, odd_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "a.csv").write_text(f"row_id\t{HEADER}\n7\tnice cats\t\t\t\n")
+    folders = odd_dir, odd_dir, f"{tmp_path}/in", f"{tmp_path}/out"
+    assert scoring.score_folder(spark, *folders).isEmpty()
+    threading.Timer(5, os.rename, [tmp_path / "a.csv", tmp_path / "in" / "a.csv"]).start()
+    stored = scoring.score_folder(spark, *folders, limits=Limits(120, batches=1, follow=True))
+    assert tuples(stored.select("row_id", "tokens")) == [(7, "nice cat")]
+
+
+def test_timings_survive_a_crash(spark, odd_dir, scorer, tmp_path, monkeypatch):
+    log_row = scoring.BatchTiming.log_row
+
+    def fail_in_the_third_batch(timing, run_no):
+        assert (run_no, timing.batch_no) != (1, 2), "crashed on purpose"
+        return log_row(timing, run_no)
+
+    monkeypatch.setattr(scoring.BatchTiming, "log_row", fail_in_the_third_batch)
+    log = scoring.timing_log(spark, str(tmp_path))
+    with replay_rows(read_table(spark, odd_dir, "feed_posts")) as feed:
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            scoring.score_and_time(feed, scorer, str(tmp_path))
+        assert_same_rows(log.read().select("batch_no"), [(0,), (1,)])
+        stored = scoring.score_and_time(feed, scorer, str(tmp_path))
+    assert stored.where("total_latency_ms > 0").count() == len(odd_tables.TABLES["feed_posts"])
+
+
+def test_files_that_keep_arriving_are_all_stored_and_timed(spark, odd_dir):
+    rows = sorted(streams.stream_arrival_latency(spark, odd_dir).collect())
+    statement = f"""WITH {shared_sql.FEED_PREDICTIONS}
+        SELECT file_id, count(*), {shared_sql.counts_of("predicted")} FROM predictions GROUP BY 1"""
+    assert_same_rows([row[:5] for row in rows], tuples(run_sql(odd_dir, statement)))
+    assert [row.delivered_ms for row in rows] == sorted(row.delivered_ms for row in rows)
+    batches = sorted({(row.batch_no, row.started_ms, row.stored_ms) for row in rows})
+    assert [batch[0] for batch in batches] == list(range(len(batches)))
+    assert all(earlier[2] <= later[1] for earlier, later in pairwise(batches))
+    for row in rows:
+        assert 0 <= row.delivered_ms <= row.started_ms < row.stored_ms
+        assert row.latency_ms == pytest.approx(row.stored_ms - row.delivered_ms)
+        waiting = [own for own in rows if own.delivered_ms <= row.delivered_ms < own.stored_ms]
+        assert row.backlog_rows == sum(own.row_count for own in waiting)
+
+
+def test_a_replay_keeps_order_and_rate_where_files_cannot_be_dated(spark, tmp_path, monkeypatch):
+    # Like an object store, this dates a file when it is moved and ignores the date asked for.
+    date = Files.set_modified_millis
+    monkeypatch.setattr(
+        Files, "set_modified_millis", lambda own, path, _: date(own, path, 1000 * int(time.time()))
+    )
+    seen = []
+    with replay_rows(spark.range(9), ["id"], batches=3) as stream:
+        run_stream(stream, lambda batch, _: seen.append(sorted(tuples(batch))), str(tmp_path))
+    assert seen == [[(n,), (n + 1,), (n + 2,)] for n in (0, 3, 6)]
 
 
 def test_a_file_without_rows_is_a_batch_without_rows(spark, odd_dir, tmp_path, capsys):
@@ -239,12 +338,11 @@ def test_replayed_chunks_are_all_counted(spark, odd_dir):
         assert row.running_mean_ms == pytest.approx(fmean(r.total_latency_ms for r in rows[:n]))
 
 
-def test_chunks_too_large_for_one_file_are_still_whole(spark, odd_dir, scorer, monkeypatch, capsys):
-    monkeypatch.setattr("postmood.jobs.chunking.MAX_ROWS_IN_ONE_FILE", 1000)
-    monkeypatch.setattr("postmood.sources.delimited.MAX_ROWS_PER_FILE", 1000)
+def test_a_chunk_is_one_batch_however_large(spark, odd_dir, scorer, monkeypatch, capsys):
+    monkeypatch.setattr("postmood.sources.delimited.MAX_ROWS_PER_FILE", 100)
     corpus = read_table(spark, odd_dir, "labelled_posts")
     rows = benchmark.time_chunks(corpus, scorer, chunks=2).collect()
-    assert "Batch 3," in capsys.readouterr().out
+    assert capsys.readouterr().out.count("Batch ") == 2
     half, odd = divmod(len(odd_tables.TABLES["labelled_posts"]), 2)
     assert sorted(row[:2] for row in rows) == [(1, half), (2, half + odd)]
     assert sorted(row.batch_no for row in rows) == [0, 1]
@@ -253,6 +351,7 @@ def test_chunks_too_large_for_one_file_are_still_whole(spark, odd_dir, scorer, m
 def test_the_benchmark_times_every_batch_of_every_size(spark, odd_dir, scorer):
     corpus = read_table(spark, odd_dir, "labelled_posts")
     batches = benchmark.time_batch_sizes(corpus, scorer, (1, 40), batches=3)
+    assert all(row.trigger_ms >= row.total_ms for row in batches.collect())
     rows = sorted(tuples(benchmark.mean_latencies(batches)))
     assert [row[:3] for row in rows] == [(1, 3, 3), (40, 3, 120)]
     for *_, preprocessing, prediction, total in rows:

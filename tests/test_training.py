@@ -15,7 +15,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postmood.jobs.training import retrain, train_from_files
-from postmood.operators.classify import classify
+from postmood.operators.classify import LinearModel, classify
 from postmood.operators.metrics import measure
 from postmood.operators.sampling import IS_TEST, IS_TRAIN, with_folds, with_split
 from postmood.operators.training import Penalty, fit_logistic, fit_naive_bayes
@@ -23,7 +23,8 @@ from postmood.operators.tuning import best_candidate, param_grid
 from postmood.plans import training, vocabulary_sql
 from postmood.session import small_frame
 from postmood.sources.corpus import read_corpus, write_corpus
-from postmood.sources.models import ModelFolder, ModelTables, load_mllib_model
+from postmood.sources.mllib import export_current_model, load_mllib_model
+from postmood.sources.models import ModelFolder, ModelTables
 from postmood.sources.tables import read_documents, read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, tuples
@@ -116,6 +117,14 @@ def test_two_classes_can_be_learned_in_a_session_that_has_observed_a_query(spark
     assert measure(classify(documents, fit_logistic(documents))).accuracy == 1
 
 
+@pytest.mark.parametrize("fit", [fit_logistic, fit_naive_bayes])
+def test_every_category_is_a_class_however_many_there_are(spark, fit):
+    rows = [([f"w{n}"], f"c{n}") for n in range(300)] * 5
+    documents = small_frame(spark, rows, "terms array<string>, category string")
+    answers = classify(documents, fit(documents))
+    assert answers.where("predicted = category and probability > 0").count() == len(rows)
+
+
 def test_an_empty_corpus_is_an_error(spark):
     with pytest.raises(ValueError, match="no documents"):
         fit_logistic(small_frame(spark, [], "terms array<string>, category string"))
@@ -259,3 +268,13 @@ def test_an_imported_mllib_model_gives_the_same_probabilities(spark, odd_dir, tm
     )
     imported = classify(documents, load_mllib_model(spark, f"{tmp_path}/model"))
     assert_same_rows(imported.select("row_id", "predicted", "probability"), expected)
+
+
+def test_an_export_replaces_the_earlier_one_and_can_be_imported_again(spark, odd_dir, tmp_path):
+    tables, models = ModelTables(spark, odd_dir), ModelFolder(spark, f"{tmp_path}/models")
+    for model in (LinearModel.constant(spark, "Neutral"), tables.current()):
+        models.save(model)
+        export_current_model(spark, f"{tmp_path}/models", f"{tmp_path}/export")
+        imported = load_mllib_model(spark, f"{tmp_path}/export")
+        assert (imported.classes, imported.intercepts) == (model.classes, model.intercepts)
+    assert_same_rows(imported.terms, model.terms)

@@ -29,7 +29,7 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Its windows are broadcast if they fit
     ``max_broadcast_bytes``, and joined by shuffle otherwise. Returns ``doc_id``, the row's ``key``,
-    ``n_words``, the sorted ``hit_words`` (positions from 0) and the ``item_ids``, sorted as strings.
+    ``n_words``, the sorted ``hit_words`` (positions from 0) and ``item_ids``, sorted as strings.
 
     Null texts have no words, and items without words match nothing. An item without an id still
     hits, but is not listed. Rows that are equal in id and text are reported once; an id may be

@@ -32,7 +32,7 @@ _BYTES_PER_ID_ROW = 32
 
 
 def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Group documents that are linked, directly or not, by a Jaccard index of ``threshold`` or more.
+    """Group the documents that a Jaccard index of ``threshold`` or more links, directly or not.
 
     A text is lower-cased in A-Z and split at ASCII white space. Its set is that of its distinct
     ``width``-word shingles, which are compared by 64-bit fingerprints; a shorter text is one

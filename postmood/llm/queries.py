@@ -90,7 +90,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, and whether it is sound and typical of its language and source."""
+    """Each document's statistics, and whether it is typical of its language and source."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",

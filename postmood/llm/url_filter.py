@@ -52,8 +52,9 @@ class UrlClassifier:
 def url_words(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``host_words`` and ``path_words`` of every row's ``url``.
 
-    The host follows the first ``://``, up to ``/``, ``?`` or ``#``, and is lower-cased in A-Z. A url
-    that is null or has no ``://`` has an empty host and path. Rows are independent of each other.
+    The host follows the first ``://``, up to ``/``, ``?`` or ``#``, and is lower-cased in A-Z.
+    A url that is null or has no ``://`` has an empty host and path. Rows are independent, so
+    repeated rows and missing ids pass through.
     """
 
     def add_words(batches):
@@ -74,7 +75,8 @@ def url_words(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
         F.regexp_extract(text_of("url"), _URL, 2).alias("path"),
     ).mapInArrow(
         add_words,
-        "page_id long, host string, path string, host_words array<string>, path_words array<string>",
+        """page_id long, host string, path string, host_words array<string>,
+        path_words array<string>""",
     )
 
 

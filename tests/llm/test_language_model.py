@@ -80,7 +80,8 @@ def model(spark):
 
 
 def test_counts_and_base_scores_are_exact(spark, model):
-    rows = [*corpus(5, 20), *TRAINING[-30:], (1, "never seen"), (2, prose(random.Random(6), 30_000))]
+    long_text = prose(random.Random(6), 30_000)
+    rows = [*corpus(5, 20), *TRAINING[-30:], (1, "never seen"), (2, long_text)]
     scored = tuples(score_documents(documents(spark, rows), model))
     assert_same_rows([row[:4] for row in scored], expected_base(TRAINING, rows))
     assert model.n_tokens == sum(len(split(text)) + 1 for _, text in TRAINING)
@@ -93,7 +94,7 @@ def test_the_model_beats_unigrams_on_held_out_texts_by_using_context(spark, mode
     random.Random(8).shuffle(mixed)
     jumbled = [(-1, " ".join(mixed[n::60])) for n in range(60)]
     scored = score_documents(documents(spark, rows + jumbled), model)
-    per_token = scored.selectExpr("doc_id < 0 AS jumbled", "(score - base_score) / n_tokens AS gain")
+    per_token = scored.selectExpr("doc_id < 0 jumbled", "(score - base_score) / n_tokens gain")
     gains = dict(tuples(per_token.groupBy("jumbled").avg("gain")))
     assert gains[False] > 0.25 > 0 > gains[True]
 

@@ -74,5 +74,5 @@ def test_estimates_ignore_a_fifth_of_outliers_that_no_single_coordinate_shows(sp
     found = np.linalg.inv(whitening.T @ whitening)
     assert mixed.centre == pytest.approx([5, -2], abs=0.1)
     assert found / found[0, 0] == pytest.approx(covariance, abs=0.05)
-    far = vectors.join(estimates, "group").where(squared_distance(2) > chi_square_quantile(0.999, 2))
-    assert 990 <= far.count() <= 1010
+    is_far = squared_distance(2) > chi_square_quantile(0.999, 2)
+    assert 990 <= vectors.join(estimates, "group").where(is_far).count() <= 1010

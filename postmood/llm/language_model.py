@@ -4,7 +4,7 @@ Tokens are the words of a text, lower-cased in A-Z and split at ASCII white spac
 The network of ``gru`` predicts *symbols*: the end, each of the most frequent words, and for every
 other word a hash of its ending. Such a word's share of its symbol is its add-one share of the
 training counts. Those stay in a table that grows with the corpus, so the model gives a probability
-to every word, while the driver holds only tables of a set size.
+to every word, while only tables of a set size are ever collected.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +25,6 @@ from postmood.llm.staging import keep, workspace
 _BATCH_BYTES = 8 * MEGABYTE
 _ENDING_BYTES = 3
 _MAX_SHIPPED_WORD_BYTES = 64
-_WEIGHT_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -177,6 +176,8 @@ def _train_phase(
 ) -> Network:
     """Train a copy in every task, and average the copies by the number of tokens each has seen."""
     shape, weights = network.shape, network.weights
+    # Every core averages one slice of the weights, so no task receives all copies whole.
+    slice_count = min(texts.sparkSession.sparkContext.defaultParallelism, len(weights))
 
     def train(batches):
         trainer, seen = Trainer(Network(shape, weights), settings.lanes, settings.window, rate), 0
@@ -186,7 +187,7 @@ def _train_phase(
             trainer.learn(symbols)
             seen += len(symbols)
         if seen:
-            slices = np.array_split(trainer.network.weights, _WEIGHT_SLICES)
+            slices = np.array_split(trainer.network.weights, slice_count)
             yield pa.record_batch(
                 {"slice": range(len(slices)), "seen": [seen] * len(slices), "weights": slices}
             )

@@ -46,8 +46,12 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table, on all cores even if it is one small file."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for heavy work on each text, on all cores even if it is one small file."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def default_piece_model(folder: str | None = None) -> PieceModel:
@@ -57,18 +61,18 @@ def default_piece_model(folder: str | None = None) -> PieceModel:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a Jaccard index of 0.85 over four-word shingles links two."""
-    return similarity_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return similarity_components(read_texts(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once runs of 13 words that an earlier one holds are removed."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), k=13)
+    cut = remove_repeated_passages(read_texts(spark, data_dir, "documents"), k=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of six sevenths of the documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    docs, held_out = read_texts(spark, data_dir, "documents"), in_fold(7, 2)
     model = train_language_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",
@@ -91,7 +95,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is typical of its language and source."""
-    return judge_quality(read_table(spark, data_dir, "documents")).select(
+    return judge_quality(read_texts(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -106,7 +110,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and its probability, learned from four fifths of the documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    docs, held_out = read_texts(spark, data_dir, "documents"), in_fold(5, 0)
     predicted = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -127,7 +131,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, with revisits for repeated payloads, and report what is read back."""
     folder = scratch_folder(spark, "archives")
-    write_deduplicated(page_records(read_table(spark, data_dir, "pages")), folder, min_bytes=1000)
+    write_deduplicated(page_records(read_texts(spark, data_dir, "pages")), folder, min_bytes=1000)
     return resolve_revisits(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
@@ -139,7 +143,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Word frequencies come from the pages' own text. The table has no labels, so the classifier
     learns from the hosts that hold a suspect word what else is typical of them.
     """
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_texts(spark, data_dir, "pages")
     segmenter = fit_segmenter(pages, F.regexp_replace("html", "<[^<>]*>", " "), SUSPECT_WORDS)
     urls = url_words(pages, segmenter)
     return judge_urls(urls, URL_RULES, fit_url_classifier(urls, has_suspect_host())).select(
@@ -155,7 +159,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     return encode_documents(docs, default_piece_model(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -1,5 +1,6 @@
 """Scratch tables between the phases of an operator, and joins against them."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -11,6 +12,7 @@ from postmood.sources.folders import scratch_folder, temporary_folder
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
 
 
 class Workspace:
@@ -22,12 +24,8 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a table, and free the shuffle files that it took."""
         spark, path = rows.sparkSession, next(self._paths)
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with _freeing_shuffles(spark):
             rows.write.parquet(path)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -55,3 +53,17 @@ def summary_side(aggregated: DataFrame) -> DataFrame:
 def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a stored table of bounded rows for broadcast if it is small. Otherwise it shuffles."""
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Without this, shuffle files stay on the executors until their plan is garbage-collected."""
+    with _settings_lock:
+        was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _settings_lock:
+                spark.conf.set(_FREE_SHUFFLES, "false")

@@ -5,6 +5,8 @@ A stage is a function of ``(spark, docs, data_dir)``. All but the last return th
 Every stage accepts an empty table; each operator states what it makes of nulls and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from postmood.llm.jaccard import drop_near_duplicates
 from postmood.llm.line_templates import drop_recurring_lines
 from postmood.llm.pieces import encode_documents
 from postmood.llm.quality import drop_low_quality
-from postmood.llm.queries import default_piece_model, read_table
+from postmood.llm.queries import default_piece_model, read_table, read_texts
 from postmood.llm.staging import keep, workspace
+from postmood.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,8 +63,16 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     *cleaning, last = (stage for _, stage in STAGES)
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     with workspace(spark, "pipeline") as space:
         for stage in cleaning:
             docs = space.store(stage(spark, docs, data_dir))
         return keep(last(spark, docs, data_dir), "token-ids")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and write its token ids.")
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

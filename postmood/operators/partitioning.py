@@ -45,7 +45,7 @@ def one_task_per_key(
 ) -> DataFrame:
     """Give each value of ``columns`` a partition of its own, for writing one file per value.
 
-    Hashing would put several into one task. The values are as many as the files, which the driver
+    Hashing would put several into one task. The values are as many as the files, which Spark
     lists anyway; a caller that knows them passes them as ``keys`` and saves a scan.
     """
     key = F.struct(*columns)

@@ -31,13 +31,14 @@ COUNTED_CHARACTERS = {
 COUNTS = ("n_words", "word_chars", *COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
 
 # The coordinates, each with the smallest spread that is assumed for it. Logarithms and roots make
-# the spread of a rate nearly independent of its level.
+# the spread of a rate nearly independent of its level. Lines can be very few, so their share is
+# shrunk towards 0.
 COORDINATES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / n_words)": 0.06,
     "sqrt(n_marks / n_words)": 0.06,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
+    "asin(sqrt(n_dup_lines / (n_lines + 4)))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
 _BYTES_PER_KEY = 128

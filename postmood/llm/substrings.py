@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postmood.llm.batches import Words, by_text_size, ranks_within, runs_of, window_hashes
 from postmood.llm.documents import id_and_text, one_text_per_id
 from postmood.llm.shared_grams import Grams, map_shared_grams
-from postmood.llm.staging import keep
+from postmood.llm.staging import keep, summary_side
 
 # Paths also end at multiples of this many source positions, which bounds the rows of the joins.
 SECTION_EDGES = 256
@@ -158,7 +158,7 @@ def _unitigs_by_document(walks: DataFrame, unitigs: DataFrame) -> DataFrame:
         ),
     )
     return (
-        walks.join(sections, ["source_id", "section"])
+        walks.join(summary_side(sections), ["source_id", "section"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.flatten(F.collect_list(moved))).alias("paths"))
         .hint("shuffle_hash")

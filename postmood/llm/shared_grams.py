@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.batches import MEGABYTE, by_text_size, chain_hashes, runs_of
+from postmood.llm.batches import MEGABYTE, by_text_size, chain_hashes, offsets_of, runs_of
 
 TEXT_BYTES_PER_BUCKET = 6 * MEGABYTE
 
@@ -101,19 +101,21 @@ def _answers(sightings: np.ndarray) -> pa.RecordBatch:
     counted = counted[np.argsort(sightings["gram"][counted])]
     starts, lengths = runs_of(sightings["gram"][counted])
     totals = np.add.reduceat(sightings["count"][counted], starts, dtype=np.int64)
-    repeated = sightings.take(counted[np.repeat(totals > 1, lengths)])
-    repeated = repeated.take(np.lexsort((repeated["doc_id"], repeated["gram"])))
-    starts, lengths = runs_of(repeated["gram"])
-
-    outgoing = np.concatenate([repeated, sightings[sightings["count"] == 0]])
-    answers = np.zeros(len(outgoing), _ANSWER)
+    repeated, lengths = counted[np.repeat(totals > 1, lengths)], lengths[totals > 1]
+    repeated = repeated[np.lexsort((sightings["doc_id"][repeated], sightings["gram"][repeated]))]
+    firsts = np.repeat(repeated[offsets_of(lengths)[:-1]], lengths)
+
+    # Answers keep the order of the sightings, by document, in which they compress best.
+    is_outgoing = sightings["count"] == 0
+    is_outgoing[repeated] = True
+    answers = np.zeros(np.count_nonzero(is_outgoing), _ANSWER)
     for field in ("gram", "doc_id", "tag"):
-        answers[field] = outgoing[field]
-    known = answers[: len(repeated)]
-    known["count"] = np.repeat(totals[totals > 1], lengths)
-    known["first_doc_id"] = np.repeat(repeated["doc_id"][starts], lengths)
-    known["first_tag"] = np.repeat(repeated["tag"][starts], lengths)
-    return _pack(answers, outgoing["return_to"])
+        answers[field] = sightings[field][is_outgoing]
+    known = np.cumsum(is_outgoing)[repeated] - 1
+    answers["count"][known] = np.repeat(totals[totals > 1], lengths)
+    answers["first_doc_id"][known] = sightings["doc_id"][firsts]
+    answers["first_tag"][known] = sightings["tag"][firsts]
+    return _pack(answers, sightings["return_to"][is_outgoing])
 
 
 def _share_within_batches(answers: np.ndarray) -> np.ndarray:

@@ -94,6 +94,11 @@ def run_stream(
     finally:
         stopping.set()
         query.stop()
+    return _committed_batches(query)
+
+
+def _committed_batches(query: StreamingQuery) -> dict[int, int]:
+    """The duration of each recent batch. Spark reports it after its commit, and also when idle."""
     worked = [report for report in query.recentProgress if "addBatch" in report.durationMs]
     return {report.batchId: report.durationMs["triggerExecution"] for report in worked}
 
@@ -135,9 +140,9 @@ class _Gate:
                 return False
             if self._turned_away or self._last_admitted is None:
                 return True
-        # A batch is reported only after its commit.
-        report = query.lastProgress
-        return report is not None and report.batchId >= self._last_admitted
+        # An idle stream reports the number of the batch that it is waiting for.
+        is_past = (report := query.lastProgress) and report.batchId > self._last_admitted
+        return is_past or self._last_admitted in _committed_batches(query)
 
     def _is_closed(self) -> bool:
         return self.handled == self._batches or time.monotonic() >= self._deadline

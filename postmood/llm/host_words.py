@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.staging import workspace
+from postmood.llm.word_counts import most_frequent
 
 LONGEST_WORD = 24
 VOCABULARY_SIZE = 100_000
@@ -53,15 +54,9 @@ def fit_segmenter(
     texts do not use them.
     """
     words = rows.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z]+"), 0)).alias("word"))
-    frequent = (
-        words.where(F.octet_length("word") <= LONGEST_WORD)
-        .groupBy(F.lower("word").alias("word"))
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
+    words = words.where(F.octet_length("word") <= LONGEST_WORD)
     with workspace(rows.sparkSession, "host-words") as space:
-        # Stored first: collecting a top list directly would fetch that of every task.
-        counts = dict(space.store(frequent).collect())
+        counted = space.store(words.groupBy(F.lower("word").alias("word")).count())
+        counts = {row["word"]: row["count"] for row in most_frequent(counted, size).to_pylist()}
     mean = max(sum(counts.values()) // max(len(counts), 1), 1)
     return Segmenter(counts | {word: max(counts.get(word, 0), mean) for word in known_words})

@@ -10,6 +10,7 @@ import pytest
 from postmood.llm import gru
 from postmood.llm.gru import END, Network, Shape
 from postmood.llm.language_model import ModelSettings, score_documents, train_language_model
+from postmood.llm.word_counts import most_frequent
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, split
 from tests.support import assert_same_rows, tuples
 
@@ -99,6 +100,12 @@ def test_the_model_beats_unigrams_on_held_out_texts_by_using_context(spark, mode
     assert gains[False] > 0.25 > 0 > gains[True]
 
 
+def test_the_vocabulary_is_the_top_of_all_counts_with_ties_by_word(model):
+    ranked = sorted(tuples(model.word_counts), key=lambda row: (-row[1], row[0]))
+    for size in (1, 300, len(ranked) + 1):
+        assert tuples(most_frequent(model.word_counts, size)) == ranked[:size]
+
+
 def test_a_model_without_training_rows_still_scores(spark):
     model = train_language_model(documents(spark, []), SETTINGS)
     [row] = tuples(score_documents(documents(spark, [(1, "a b")]), model))

@@ -4,14 +4,17 @@ Shingles are counted over the whole corpus, documents with equal sets are reduce
 rest are indexed by the signatures of ``prefixes``. Sets that share a signature are verified.
 
 A large group of near copies shares its signatures too, so its pairs are never listed. Each set is
-first compared with one central set of its buckets. After that, only pairs that are still in
-different components need a look, and those are all compared: no link that matters is lost.
+first compared with one central set of its buckets, and while buckets stay crowded, with two sets
+of other components at a time. After that, only pairs that are still in different components need a
+look, and those are all examined: no link that matters is lost. Most of them are ruled out by small
+bitmaps of their sets, as in Sandes et al., "Bitmap Filter" (2017), before any set is moved.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ from postmood.llm.staging import Workspace, broadcast_if_small, keep, summary_si
 
 # A bucket of more sets than this is compared in several tiles, by different tasks.
 TILE_SETS = 2048
+# A trial cuts every bucket into random cells of about this many sets.
+CELL_SETS = 8
+BITMAP_WORDS = 16
 _BYTES_PER_ID_ROW = 32
 
 
@@ -45,9 +51,7 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
     rows = id_and_text(docs)
     with workspace(docs.sparkSession, "jaccard") as space:
         index = _Index(one_text_per_id(rows), width, threshold, space)
-        roots = connected_components(index.verified(index.central_pairs()).select("a", "b"), space)
-        links = index.verified(index.pairs_across(roots)).select("a", "b")
-        roots = connected_components(links.union(roots), space)
+        roots = _connect(index, space)
         grouped = index.members.join(_small(roots.toDF("set_id", "root")), "set_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id")
         )
@@ -67,7 +71,7 @@ def similar_pairs(
     with workspace(docs.sparkSession, "jaccard") as space:
         index = _Index(one_text_per_id(id_and_text(docs)), width, threshold, space)
         no_roots = docs.sparkSession.range(0).selectExpr("id AS node", "id AS root")
-        links = index.verified(index.pairs_across(no_roots))
+        links = index.verified(index.all_pairs(index.open_buckets(no_roots)))
         return keep(links, "links"), keep(index.members, "members")
 
 
@@ -78,12 +82,31 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
+def _connect(index: "_Index", space: Workspace) -> DataFrame:
+    """The components of the indexed sets, as ``connected_components`` gives them."""
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return index.verified(pairs).select("a", "b")
+
+    roots, earlier = connected_components(links(index.central_pairs()), space), inf
+    for seed in count():
+        buckets = index.open_buckets(roots)
+        trial = space.store(index.trial_partners(buckets, seed))
+        pairs_left = trial.agg(F.sum("stands_for")).first()[0] or 0
+        # Trials only shorten the last step, so they end when it is short or stops shrinking.
+        if pairs_left <= buckets.count() or pairs_left > 0.75 * earlier:
+            return connected_components(links(index.all_pairs(buckets)).union(roots), space)
+        tried = trial.select("a", F.explode("partners").alias("b"))
+        roots, earlier = connected_components(links(tried).union(roots), space), pairs_left
+
+
 class _Index:
     """The distinct sets of a corpus, and the signatures that at least two of them share."""
 
     def __init__(self, texts: DataFrame, width: int, threshold: float, space: Workspace):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and up to 1.")
+        self._space = space
         self._threshold = Fraction(threshold).limit_denominator(10**6)
 
         profiles = space.store(_profiles(texts, width))
@@ -135,34 +158,72 @@ class _Index:
             .agg(F.min("centre")["doc_id"].alias("b"))
         )
 
-    def pairs_across(self, roots: DataFrame) -> DataFrame:
-        """All pairs that share a signature, fit in size and are not yet in one component.
+    def open_buckets(self, roots: DataFrame) -> DataFrame:
+        """The postings of the buckets that span several components, with their sets' bitmaps.
 
-        One of the two is outside the component of the bucket's centre, so only those sets probe.
+        Of two components one is not the centre's, so only a set outside that one ``probes``.
         """
         postings = self._postings.withColumn("centre", F.col("centre.doc_id"))
         for node, name in (("doc_id", "component"), ("centre", "central_component")):
             postings = postings.join(_small(roots.toDF(node, name)), node, "left")
             postings = postings.withColumn(name, F.coalesce(name, node))
+        postings = postings.withColumn("probes", F.expr("component != central_component"))
+        probed = summary_side(postings.where("probes").select("signature").distinct())
+        return self._space.store(
+            postings.join(probed, "signature", "left_semi")
+            .join(self._sets.select("doc_id", "bitmap"), "doc_id")
+            .drop("centre", "central_component")
+        )
+
+    def trial_partners(self, buckets: DataFrame, seed: int) -> DataFrame:
+        """For each probing set ``a``, the closest and a random one of the partners in its cells.
+
+        ``stands_for`` estimates how many partners it would meet in its whole buckets.
+        """
+        cells = buckets.withColumn("n_cells", F.ceil(F.col("n_sets") / CELL_SETS)).withColumn(
+            "tile", F.pmod(F.xxhash64(F.lit(seed), "signature", "doc_id"), F.col("n_cells"))
+        )
+        orders = _differing_bits(), F.xxhash64(F.lit(seed), "x.doc_id", "y.doc_id")
+        partners = [F.min(F.struct(order, "y.doc_id"))["doc_id"] for order in orders]
+        return (
+            self._plausible(cells.where("probes"), cells)
+            .groupBy(F.col("x.doc_id").alias("a"))
+            .agg(
+                F.array_distinct(F.array(*partners)).alias("partners"),
+                F.sum(F.col("x.n_cells").cast("double")).alias("stands_for"),
+            )
+        )
+
+    def all_pairs(self, buckets: DataFrame) -> DataFrame:
+        """Every pair of the open buckets that may link two components."""
         tiles = F.ceil(F.col("n_sets") / TILE_SETS)
-        probes = postings.where("component != central_component").withColumn(
-            "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+        return (
+            self._plausible(
+                buckets.where("probes").withColumn("tile", every_tile),
+                buckets.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles)),
+            )
+            .where("x.doc_id < y.doc_id OR NOT y.probes")
+            .selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b")
+            .distinct()
         )
-        indexed = postings.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles))
+
+    def _plausible(self, probes: DataFrame, others: DataFrame) -> DataFrame:
+        """The pairs of a tile and of two components that sizes and bitmaps do not rule out."""
+        top, bottom = self._threshold.as_integer_ratio()
+        sizes = F.col("x.size") + F.col("y.size")
         return (
             probes.alias("x")
-            .join(indexed.alias("y"), ["signature", "tile"])
+            .join(others.alias("y"), ["signature", "tile"])
             .where("x.component != y.component")
-            .where("x.doc_id < y.doc_id OR y.component = y.central_component")
             .where("x.size <= y.largest_partner AND y.size <= x.largest_partner")
-            .selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b")
-            .distinct()
+            .where(_differing_bits() * (bottom + top) <= sizes * (bottom - top))
         )
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets reach the threshold, with their ``similarity``."""
         for side in ("a", "b"):
-            pairs = pairs.join(self._sets.toDF(side, f"set_{side}"), side)
+            pairs = pairs.join(self._sets.drop("bitmap").toDF(side, f"set_{side}"), side)
         common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         union = F.size("set_a").cast("long") + F.size("set_b") - common
         return pairs.where(self._reaches(common)).select(
@@ -174,6 +235,11 @@ class _Index:
         return common * (top + bottom) >= (F.size("set_a").cast("long") + F.size("set_b")) * top
 
 
+def _differing_bits() -> Column:
+    counts = (f"bit_count(x.bitmap[{n}] ^ y.bitmap[{n}])" for n in range(BITMAP_WORDS))
+    return F.expr(" + ".join(counts)).cast("long")
+
+
 def _small(ids: DataFrame) -> DataFrame:
     return broadcast_if_small(ids, _BYTES_PER_ID_ROW)
 
@@ -212,9 +278,16 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterable[pa.RecordBatch]):
         for batch in by_text_size(batches):
             sets = [shingles.view(np.int64) for shingles in _shingle_sets(batch["text"], width)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": _long_lists(sets)})
+            columns = {"shingles": _long_lists(sets), "bitmap": _long_lists([*map(_bitmap, sets)])}
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
+
+    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>, bitmap array<long>")
+
 
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>")
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    flips = np.bincount(shingles % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
 
 
 def _tagged_shingles(texts: pa.Array, width: int) -> Grams:

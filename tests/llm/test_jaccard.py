@@ -53,6 +53,9 @@ def rows():
     texts.append(prose(draw, 100))
     for _ in range(40):
         texts.append(edited(draw, texts[-1], 1))
+    # A crowd without a centre: each lacks other words, and only some pairs are close enough.
+    crowd = prose(draw, 90).split()
+    texts += [" ".join(crowd[:at] + crowd[at + n :]) for at in range(4, 84) for n in (1, 2, 3)]
     passage = prose(draw, 80)
     texts += [f"{prose(draw, draw.randint(3, 16))} {passage.upper()}" for _ in range(60)]
     return shuffled_ids(draw, texts)

@@ -21,6 +21,7 @@ from postmood.llm.staging import broadcast_if_small, keep, workspace
 
 SHELLS = 512
 _SHELLS_PER_DOUBLING = 32
+_CELLS_PER_FLOOR = 8
 _ESTIMATE = """group string, n_rows long, centre array<double>, whitening array<double>,
     log_determinant double, consistency double"""
 
@@ -86,10 +87,20 @@ def _raw_distance(size: int) -> Column:
 
 
 def _first_estimates(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """A robust start: the median and the interquartile spread of each coordinate."""
+    """A robust start: the median and the interquartile spread of each coordinate.
+
+    They are read from histograms, which unlike sketches add up before the shuffle.
+    """
     size = len(floors)
-    quartiles = vectors.groupBy("group").agg(
-        *[F.expr(f"percentile_approx(vector[{i}], array(.25, .5, .75)) q{i}") for i in range(size)]
+    step = F.get(F.lit([floor / _CELLS_PER_FLOOR for floor in floors]), F.col("coordinate"))
+    quartiles = (
+        vectors.select("group", F.posexplode("vector").alias("coordinate", "value"))
+        .groupBy("group", "coordinate", (F.rint(F.col("value") / step) * step).alias("cell"))
+        .count()
+        .groupBy("group", "coordinate")
+        .agg(F.expr("percentile(cell, array(.25, .5, .75), count) AS quartiles"))
+        .groupBy("group")
+        .agg(*[F.expr(f"max(quartiles) FILTER (WHERE coordinate = {i}) q{i}") for i in range(size)])
     )
     whitening = (
         f"1 / hypot((q{i}[2] - q{i}[0]) / 1.349, {floors[i]})" if i == j else "0d"

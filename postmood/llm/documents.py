@@ -1,9 +1,14 @@
 """What the operators expect of a table of documents, and how they read awkward rows."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+ARROW_BATCH_BYTES = 8_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -15,6 +20,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for whole texts. Unless the session sets a batch size, this sets a small one.
+
+    A task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

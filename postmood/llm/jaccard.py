@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postmood.llm.batches import Words, by_text_size, offsets_of, runs_of, window_hashes
 from postmood.llm.components import connected_components
-from postmood.llm.documents import id_and_text, one_text_per_id
+from postmood.llm.documents import id_and_text, map_texts, one_text_per_id
 from postmood.llm.prefixes import signatures
 from postmood.llm.shared_grams import Grams, map_shared_grams
 from postmood.llm.staging import Workspace, broadcast_if_small, keep, summary_side, workspace
@@ -271,7 +271,7 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(profile, "doc_id long, n_shingles long, digest binary")
+    return map_texts(texts, profile, "doc_id long, n_shingles long, digest binary")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
@@ -281,7 +281,7 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
             columns = {"shingles": _long_lists(sets), "bitmap": _long_lists([*map(_bitmap, sets)])}
             yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>, bitmap array<long>")
+    return map_texts(texts, shingle, "doc_id long, shingles array<long>, bitmap array<long>")
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:

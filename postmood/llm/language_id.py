@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.llm.batches import by_text_size, offsets_of, runs_of, sums_within
-from postmood.llm.documents import id_and_text, text_of
+from postmood.llm.documents import id_and_text, map_texts, text_of
 from postmood.llm.ftrl import FtrlSettings, Learner, SparseRows, fit_temperature, softmax
 from postmood.llm.staging import workspace
 
@@ -101,7 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
             )
 
     texts = id_and_text(docs).withColumn("has_letter", _has_letter())
-    return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_texts(texts, identify, "doc_id long, lang_pred string, score double")
 
 
 def _has_letter() -> Column:
@@ -155,7 +155,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(frequencies)
         yield pa.record_batch({"feature": seen, "texts": frequencies[seen]})
 
-    partial_counts = labelled.select("text").mapInArrow(count, "feature long, texts long")
+    partial_counts = map_texts(labelled.select("text"), count, "feature long, texts long")
     features, texts = partial_counts.groupBy("feature").sum("texts").toArrow().columns
     frequencies = np.zeros(FEATURES + 1)
     frequencies[features.to_numpy()] = texts.to_numpy()
@@ -197,7 +197,7 @@ def _fit_weights(
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.epochs))))
         .sortWithinPartitions("epoch", F.xxhash64("epoch", "label", "text"))
     )
-    cells, values = stream.mapInArrow(learn, "cell long, weight float").toArrow().columns
+    cells, values = map_texts(stream, learn, "cell long, weight float").toArrow().columns
     weights = np.zeros((FEATURES, classes), np.float32)
     weights.flat[cells.to_numpy()] = values.to_numpy()
     return weights
@@ -210,6 +210,6 @@ def _calibrate(sample: DataFrame, model: LanguageIdentifier) -> float:
                 {"label": batch["label"], "margins": list(model.margins(batch["text"]))}
             )
 
-    table = sample.mapInArrow(margins, "label int, margins array<float>").toArrow()
+    table = map_texts(sample, margins, "label int, margins array<float>").toArrow()
     matrix = pc.list_flatten(table["margins"]).to_numpy().reshape(-1, len(model.languages))
     return fit_temperature(matrix, table["label"].to_numpy())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.batches import MEGABYTE, Words, by_text_size, chain_hashes, offsets_of, utf8_bytes
-from postmood.llm.documents import id_and_text, text_of
+from postmood.llm.documents import id_and_text, map_texts, text_of
 from postmood.llm.gru import END, Network, Shape, Trainer
 from postmood.llm.staging import keep, workspace
 
@@ -167,7 +167,7 @@ def _word_counts(texts: DataFrame, endings: int) -> DataFrame:
                 }
             )
 
-    counted = texts.mapInArrow(count, "word string, ending int, count long")
+    counted = map_texts(texts, count, "word string, ending int, count long")
     return counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
@@ -193,7 +193,7 @@ def _train_phase(
             )
 
     schema = "slice long, seen long, weights array<float>"
-    averaged = texts.mapInArrow(train, schema).groupBy("slice").applyInArrow(_average, schema)
+    averaged = map_texts(texts, train, schema).groupBy("slice").applyInArrow(_average, schema)
     slices = averaged.toArrow().sort_by("slice")["weights"]
     return Network(shape, pc.list_flatten(slices).to_numpy()) if len(slices) else network
 
@@ -235,7 +235,8 @@ def _score_without_rare_counts(texts: DataFrame, model: LanguageModel) -> DataFr
                 }
             )
 
-    return texts.mapInArrow(
+    return map_texts(
+        texts,
         score,
         """doc_id long, n_tokens long, n_known long, base_score double, score double,
         rare_words array<string>""",

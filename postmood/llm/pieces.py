@@ -8,8 +8,7 @@ when none fits, and marks the position as failed so that it is never tried again
 
 import re
 from array import array
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from math import inf
 
@@ -20,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.batches import by_text_size, offsets_of, utf8_bytes
-from postmood.llm.documents import id_and_text
+from postmood.llm.documents import id_and_text, map_texts
 from postmood.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 SPACE = "▁"
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 200_000
+_LONGEST_CACHED = 64
 _DECODED_AT_ONCE = 256
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_WORD = re.compile(" +[^ ]*|[^ ]+")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -46,7 +46,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, decode: bool = False) -
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids} | decoded)
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
-    return id_and_text(docs).mapInArrow(encode, schema)
+    return map_texts(id_and_text(docs), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -65,16 +65,20 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Encoder:
-    """The search tables of a model. A character that is no piece stands for its bytes."""
+    """The search tables of a model. A character that is no piece stands for its bytes.
+
+    Pieces and texts are held with plain spaces for ``SPACE``, which keeps most strings compact.
+    """
 
     def __init__(self, model: PieceModel):
         entries = list(enumerate(zip(model.pieces, model.kinds)))
-        self._ids = {piece: _packed(n) for n, (piece, kind) in entries if kind == NORMAL}
+        normal = {piece.replace(SPACE, " "): n for n, (piece, kind) in entries if kind == NORMAL}
+        self._ids = {piece: _packed(n) for piece, n in normal.items()}
         self._bytes = {_byte(piece): _packed(n) for n, (piece, kind) in entries if kind == BYTE}
-        self._scores = {piece: model.scores[n] for n, (piece, kind) in entries if kind == NORMAL}
-        self._prefix = SPACE if model.dummy_prefix else ""
+        self._scores = {piece: model.scores[n] for piece, n in normal.items()}
+        self._prefix = " " if model.dummy_prefix else ""
         # Words can be encoded one by one, and remembered, unless some piece spans two of them.
-        self._by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
+        self._by_word = not any(" " in piece.lstrip(" ") for piece in self._ids)
 
         reachable = {piece for piece in self._ids if self._merge(piece) == [piece]}
         self._matcher = ahocorasick.Automaton()
@@ -86,15 +90,17 @@ class Encoder:
                 self._next_shorter[piece] = next((p for p in prefixes if p in reachable), piece[0])
         self._matcher.make_automaton()
 
-    def encode_batches(self, batches: Iterable[pa.RecordBatch]):
+    def encode_batches(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """Each batch together with the ids of its ``text`` column."""
-        compatible = lru_cache(CACHED_PAIRS)(self._compatible)
+        compatible = _Memo(self._compatible, CACHED_PAIRS)
 
-        @lru_cache(CACHED_WORDS if self._by_word else 0)
-        def packed_ids(word: str) -> bytes:
+        def encode(word: str) -> bytes:
             pieces = self._search(word, compatible)
             return b"".join([self._ids.get(piece) or self._fall_back(piece) for piece in pieces])
 
+        packed_ids = _Memo(encode, CACHED_WORDS).__getitem__
         for batch in batches:
             texts = batch["text"].to_pylist()
             packed = [b"".join(map(packed_ids, self._words(text))) for text in texts]
@@ -105,10 +111,10 @@ class Encoder:
     def _words(self, text: str) -> list[str]:
         if not text:
             return []
-        escaped = self._prefix + text.replace(" ", SPACE)
-        return _WORD.findall(escaped) if self._by_word else [escaped]
+        spaced = self._prefix + text.replace(SPACE, " ")
+        return _WORD.findall(spaced) if self._by_word else [spaced]
 
-    def _search(self, word: str, compatible) -> list[str]:
+    def _search(self, word: str, compatible: "_Memo") -> list[str]:
         longest = list(word)
         for last, (reach, piece) in self._matcher.iter(word):
             longest[last - reach] = piece
@@ -117,7 +123,7 @@ class Encoder:
         while True:
             end = position + len(piece)
             dead_end = failed[end >> 3] >> (end & 7) & 1
-            if not dead_end and (not chosen or compatible(chosen[-1], piece)):
+            if not dead_end and (not chosen or compatible[f"{chosen[-1]}{SPACE}{piece}"]):
                 chosen.append(piece)
                 if end == len(word):
                     return chosen
@@ -129,7 +135,8 @@ class Encoder:
                 piece = chosen.pop()
                 position -= len(piece)
 
-    def _compatible(self, left: str, right: str) -> bool:
+    def _compatible(self, pair: str) -> bool:
+        left, right = pair.split(SPACE)
         return self._merge(left + right) == [left, right]
 
     def _merge(self, characters: str) -> list[str]:
@@ -147,6 +154,21 @@ class Encoder:
         return b"".join([self._bytes[byte] for byte in character.encode()])
 
 
+class _Memo(dict):
+    """The results of a function for short strings. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[str], object], capacity: int):
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, key: str) -> object:
+        result = self._function(key)
+        if len(self) >= self._capacity:
+            self.clear()
+        if len(key) <= _LONGEST_CACHED:
+            self[key] = result
+        return result
+
+
 class Decoder:
     """Turns ids into text. Control ids give nothing, and each stray byte gives U+FFFD."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.batches import Words, by_text_size, offsets_of, sums_within, utf8_bytes
-from postmood.llm.documents import row_key, text_of
+from postmood.llm.documents import map_texts, row_key, text_of
 from postmood.llm.robust_covariance import (
     chi_square_quantile,
     fit_estimates,
@@ -112,7 +112,7 @@ def _group(*columns: str) -> Column:
 def _counts(docs: DataFrame) -> DataFrame:
     texts = docs.select(row_key("lang", "source").alias("key"), text_of().alias("text"))
     schema = texts.select("key").schema.toDDL() + "".join(f", {name} long" for name in COUNTS)
-    return texts.mapInArrow(_count_batches, schema)
+    return map_texts(texts, _count_batches, schema)
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

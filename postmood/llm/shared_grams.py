@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.llm.batches import MEGABYTE, by_text_size, chain_hashes, offsets_of, runs_of
+from postmood.llm.documents import map_texts
 
 TEXT_BYTES_PER_BUCKET = 6 * MEGABYTE
 
@@ -79,7 +80,7 @@ def map_shared_grams(
         return blocks.repartitionById(buckets, "bucket")
 
     # Sorted, so that a task that runs again after a failure forms the same batches.
-    sightings = texts.sortWithinPartitions("doc_id").mapInArrow(send, _BLOCKS)
+    sightings = map_texts(texts.sortWithinPartitions("doc_id"), send, _BLOCKS)
     return exchange(exchange(sightings).mapInArrow(answer, _BLOCKS)).mapInArrow(receive, schema)
 
 

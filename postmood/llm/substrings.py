@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postmood.llm.batches import Words, by_text_size, ranks_within, runs_of, window_hashes
-from postmood.llm.documents import id_and_text, one_text_per_id
+from postmood.llm.documents import id_and_text, map_texts, one_text_per_id
 from postmood.llm.shared_grams import Grams, map_shared_grams
 from postmood.llm.staging import keep, summary_side
 
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, k: int = 13) -> DataFrame:
     named = rows.where(F.col("doc_id").isNotNull()).join(claims, "doc_id", "left")
     unnamed = rows.where(F.col("doc_id").isNull())
     every_row = named.unionByName(unnamed, allowMissingColumns=True)
-    return every_row.mapInArrow(partial(_verify_and_cut, k=k), from_arrow_schema(_RESULT))
+    return map_texts(every_row, partial(_verify_and_cut, k=k), from_arrow_schema(_RESULT))
 
 
 def compact(walks: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _spell(unitigs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
         F.collect_list(F.struct("section", "start", "stop")).alias("paths")
     )
     sources = texts.join(by_source.hint("shuffle_hash"), "doc_id")
-    return sources.mapInArrow(spell, from_arrow_schema(_SPELLED))
+    return map_texts(sources, spell, from_arrow_schema(_SPELLED))
 
 
 def _unitigs_by_document(walks: DataFrame, unitigs: DataFrame) -> DataFrame:

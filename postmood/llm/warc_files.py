@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postmood.llm.batches import MEGABYTE
+from postmood.llm.documents import map_texts
 from postmood.sources.folders import Files
 
 RECORD = pa.schema(
@@ -66,7 +67,7 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 3)
 
     # The text writer ends every row with a separator. A gzip member of less than 16 MiB ends with
     # a zero byte, so that byte is left off above and named as the separator here.
-    members = records.select(*RECORD.names).mapInArrow(compress, "value binary")
+    members = map_texts(records.select(*RECORD.names), compress, "value binary")
     members.selectExpr("CAST(value AS string)").write.text(folder, "none", lineSep="\0")
     files = Files(records.sparkSession, folder)
     for path in files.matching(f"{folder}/part-*.txt"):

@@ -8,10 +8,14 @@ cost several times the text, so they are shuffled as packed blocks, in two steps
    document. Its other occurrences go to the batch's own return bucket.
 2. Each bucket adds the counts up and answers, for repeated n-grams only, to the return bucket.
 
-The number of buckets follows the size of the corpus, so the memory of a task does not.
+The number of buckets follows the size of the corpus, so the memory of a task does not. Where they
+outnumber ``MAX_PARTITIONS``, a task sorts its share on disk and takes its buckets one at a time.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,8 @@ from postmood.llm.batches import MEGABYTE, by_text_size, chain_hashes, offsets_o
 from postmood.llm.documents import map_texts
 
 TEXT_BYTES_PER_BUCKET = 6 * MEGABYTE
+# More partitions than this would leave only a few records in each block.
+MAX_PARTITIONS = 16_384
 
 _BLOCKS = "bucket int, block binary"
 _SIGHTING = np.dtype(
@@ -36,6 +42,7 @@ _ANSWER = np.dtype(
         ("count", "i8"),
         ("first_doc_id", "i8"),
         ("first_tag", "i4"),
+        ("return_to", "i4"),
     ]
 )
 
@@ -62,41 +69,57 @@ def map_shared_grams(
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = 1 + max(text_bytes // TEXT_BYTES_PER_BUCKET, min(cores - 1, text_bytes // MEGABYTE))
+    needed = 1 + max(text_bytes // TEXT_BYTES_PER_BUCKET, min(cores - 1, text_bytes // MEGABYTE))
+    partitions = min(needed, MAX_PARTITIONS)
+    buckets = partitions * ceil(needed / partitions)
+
+    def counting_bucket(sightings):
+        home = (sightings["gram"] % buckets).astype(np.int32)
+        return np.where(sightings["count"] > 0, home, sightings["return_to"])
 
     def send(batches):
         for batch in by_text_size(batches):
-            yield _sightings(batch["doc_id"].to_numpy(), grams_of(batch["text"]), buckets)
+            sightings = _sightings(batch["doc_id"].to_numpy(), grams_of(batch["text"]), buckets)
+            yield _pack(sightings, counting_bucket(sightings) % partitions)
 
     def answer(batches):
-        yield _answers(_unpack(batches, _SIGHTING))
+        for answers in map(_answers, _each_bucket(batches, _SIGHTING)):
+            yield _pack(answers, answers["return_to"] % partitions)
 
     def receive(batches):
-        answers = _unpack(batches, _ANSWER)
-        if len(answers):
+        for answers in _each_bucket(batches, _ANSWER):
             yield from summarize(_share_within_batches(answers))
 
-    def exchange(blocks):
-        return blocks.repartitionById(buckets, "bucket")
+    def exchange(blocks, record, bucket_of):
+        def subdivide(batches):
+            for batch in batches:
+                records = _unpack(batch["block"], record)
+                yield _pack(records, bucket_of(records))
+
+        moved = blocks.repartitionById(partitions, "bucket")
+        if buckets == partitions:
+            return moved
+        return moved.mapInArrow(subdivide, _BLOCKS).sortWithinPartitions("bucket")
 
     # Sorted, so that a task that runs again after a failure forms the same batches.
-    sightings = map_texts(texts.sortWithinPartitions("doc_id"), send, _BLOCKS)
-    return exchange(exchange(sightings).mapInArrow(answer, _BLOCKS)).mapInArrow(receive, schema)
+    sent = map_texts(texts.sortWithinPartitions("doc_id"), send, _BLOCKS)
+    answered = exchange(sent, _SIGHTING, counting_bucket).mapInArrow(answer, _BLOCKS)
+    return exchange(answered, _ANSWER, itemgetter("return_to")).mapInArrow(receive, schema)
 
 
-def _sightings(doc_ids: np.ndarray, grams: Grams, buckets: int) -> pa.RecordBatch:
+def _sightings(doc_ids: np.ndarray, grams: Grams, buckets: int) -> np.ndarray:
     """The first occurrence of an n-gram in the batch carries its count. The others carry 0."""
     records = np.zeros(len(grams.fingerprints), _SIGHTING)
     records["gram"], records["tag"] = grams.fingerprints, grams.tags
     records["doc_id"] = doc_ids[grams.owners]
-    records["return_to"] = return_to = chain_hashes([doc_ids[:1].view(np.uint64)])[0] % buckets
+    records["return_to"] = chain_hashes([doc_ids[:1].view(np.uint64)])[0] % buckets
     order = np.argsort(grams.fingerprints)
     starts, lengths = runs_of(grams.fingerprints[order])
     records["count"][np.minimum.reduceat(order, starts)] = lengths
-    return _pack(records, np.where(records["count"] > 0, grams.fingerprints % buckets, return_to))
+    return records
 
 
-def _answers(sightings: np.ndarray) -> pa.RecordBatch:
+def _answers(sightings: np.ndarray) -> np.ndarray:
     """Totals for the counted sightings of repeated n-grams. Uncounted ones are passed on."""
     counted = np.flatnonzero(sightings["count"])
     counted = counted[np.argsort(sightings["gram"][counted])]
@@ -110,13 +133,13 @@ def _answers(sightings: np.ndarray) -> pa.RecordBatch:
     is_outgoing = sightings["count"] == 0
     is_outgoing[repeated] = True
     answers = np.zeros(np.count_nonzero(is_outgoing), _ANSWER)
-    for field in ("gram", "doc_id", "tag"):
+    for field in ("gram", "doc_id", "tag", "return_to"):
         answers[field] = sightings[field][is_outgoing]
     known = np.cumsum(is_outgoing)[repeated] - 1
     answers["count"][known] = np.repeat(totals[totals > 1], lengths)
     answers["first_doc_id"][known] = sightings["doc_id"][firsts]
     answers["first_tag"][known] = sightings["tag"][firsts]
-    return _pack(answers, sightings["return_to"][is_outgoing])
+    return answers
 
 
 def _share_within_batches(answers: np.ndarray) -> np.ndarray:
@@ -141,10 +164,15 @@ def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], record: np.dtype) -> np.ndarray:
+def _unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
     joined = bytearray()
-    for batch in batches:
-        for block in batch["block"]:
-            planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1)
-            joined += planes.T.tobytes()
+    for block in blocks:
+        planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1)
+        joined += planes.T.tobytes()
     return np.frombuffer(joined, record)
+
+
+def _each_bucket(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["block"]))
+    for _, own in groupby(rows, itemgetter(0)):
+        yield _unpack((block for _, block in own), record)

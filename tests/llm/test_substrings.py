@@ -23,8 +23,9 @@ def expected_cuts(rows, k):
     return results
 
 
-@pytest.mark.parametrize("k", [1, 13])
-def test_removed_words_are_those_of_earlier_windows(spark, monkeypatch, k):
+@pytest.mark.parametrize(("k", "partitions"), [(1, 100), (13, 2)])
+def test_removed_words_are_those_of_earlier_windows(spark, monkeypatch, k, partitions):
+    monkeypatch.setattr(shared_grams, "MAX_PARTITIONS", partitions)
     monkeypatch.setattr(shared_grams, "TEXT_BYTES_PER_BUCKET", 600_000)
     draw = random.Random(1)
     passage, article, book = prose(draw, 60), prose(draw, 700), prose(draw, 180_000)

@@ -8,7 +8,7 @@ a hit counts once its words have been compared. Only hits are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.documents import lower_ascii, row_key, text_of
+from postmood.llm.documents import columns_with_text, lower_ascii, row_key, text_of
 from postmood.llm.staging import broadcast_if_small, keep
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -102,9 +102,9 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = 1
     )
     kept = F.zip_with(pieces, F.flatten(marks), lambda piece, hit: F.when(hit, "").otherwise(piece))
     cut = F.concat(F.regexp_extract(text_of(), f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
-    text = F.when(hits["hit_words"].isNull(), docs["text"]).otherwise(cut).alias("text")
+    text = F.when(hits["hit_words"].isNull(), docs["text"]).otherwise(cut)
     joined = docs.join(hits, row_key() == hits["key"], "left")
-    return joined.select(*[text if name == "text" else docs[name] for name in docs.columns])
+    return joined.select(columns_with_text(docs, text))
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:

@@ -48,6 +48,11 @@ def row_key(*columns: str) -> Column:
     )
 
 
+def columns_with_text(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of ``docs`` with another ``text``, for after a join that may repeat names."""
+    return [text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns]
+
+
 def one_text_per_id(texts: DataFrame) -> DataFrame:
     """The rows that have an id, once per id: the greatest text stands for an id that repeats.
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from postmood.llm.batches import MEGABYTE, Words, by_text_size, chain_hashes, offsets_of, utf8_bytes
 from postmood.llm.documents import id_and_text, map_texts, text_of
 from postmood.llm.gru import END, Network, Shape, Trainer
-from postmood.llm.staging import keep, workspace
+from postmood.llm.staging import keep
+from postmood.llm.word_counts import most_frequent
 
 _BATCH_BYTES = 8 * MEGABYTE
 _ENDING_BYTES = 3
@@ -90,15 +91,8 @@ def train_language_model(
     """
     texts = docs.select(text_of().alias("text"))
     counts = keep(_word_counts(texts, settings.endings), "word-counts")
-    frequent = (
-        counts.where(F.octet_length("word") <= _MAX_SHIPPED_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(max(settings.words, settings.shipped_words))
-    )
-    with workspace(docs.sparkSession, "frequent-words") as space:
-        # Stored first: collecting a top list directly would fetch that of every task.
-        frequent = space.store(frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    shippable = counts.where(F.octet_length("word") <= _MAX_SHIPPED_WORD_BYTES)
+    frequent = most_frequent(shippable, max(settings.words, settings.shipped_words))
     own = frequent[: settings.words]
     vocabulary = Vocabulary(
         frequent["word"].combine_chunks(), frequent["count"].to_numpy(), len(own), settings.endings

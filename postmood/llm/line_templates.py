@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.documents import row_key, text_of
+from postmood.llm.documents import columns_with_text, row_key, text_of
 from postmood.llm.staging import broadcast_if_small, keep, summary_side, workspace
 
 VARIABLE = "<*>"
@@ -50,7 +50,7 @@ def drop_recurring_lines(
     text = F.when(dropped["line_nos"].isNull(), docs["text"]).otherwise(
         _without_lines(dropped["line_nos"])
     )
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return joined.select(columns_with_text(docs, text))
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

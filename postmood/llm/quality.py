@@ -41,7 +41,7 @@ COORDINATES = {
     "asin(sqrt(n_dup_lines / (n_lines + 4)))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
 }
-_BYTES_PER_KEY = 128
+_BYTES_PER_DIGEST = 96
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     rows = counted.withColumn("base_failed", fails).withColumn(
         "vector", F.when(~fails, F.array(*map(F.expr, COORDINATES)))
     )
-    groups = [_group("key.lang", "key.source"), _group("key.lang")]
+    groups = [_digest("key.lang", "key.source"), _digest("key.lang")]
     vectors = rows.where(~fails).select("vector", F.explode(F.array(*groups)).alias("group"))
     size = len(COORDINATES)
     estimates = fit_estimates(vectors, list(COORDINATES.values()), rules.support)
@@ -100,13 +100,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
-    rejected = keep(judge_quality(docs, rules).where("NOT kept").select("key"), "rejected")
-    rejected = broadcast_if_small(rejected, _BYTES_PER_KEY)
-    return docs.join(rejected, row_key("lang", "source") == rejected["key"], "left_anti")
+    rejected = judge_quality(docs, rules).where("NOT kept").select(_digest("key").alias("key"))
+    rejected = broadcast_if_small(keep(rejected, "rejected"), _BYTES_PER_DIGEST)
+    return docs.join(rejected, _digest(row_key("lang", "source")) == rejected["key"], "left_anti")
 
 
-def _group(*columns: str) -> Column:
-    return F.md5(F.to_json(F.array(*columns)))
+def _digest(*values: Column | str) -> Column:
+    """A key of fixed size, however long the names of a language and a source are."""
+    return F.md5(F.to_json(F.array(*values)))
 
 
 def _counts(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key words word line line_no line_nos leaf position size count root node vector group "
-    "hit_words kept label rank ids paths digest row payload date host path tokens"
+    "hit_words kept label rank ids paths digest row payload date host path tokens key.doc_id"
 ).split()
 
 

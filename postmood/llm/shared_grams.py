@@ -10,11 +10,13 @@ cost several times the text, so they are shuffled as packed blocks, in two steps
 
 The number of buckets follows the size of the corpus, so the memory of a task does not. Where they
 outnumber ``MAX_PARTITIONS``, a task sorts its share on disk and takes its buckets one at a time.
+So many batches could swamp a bucket with one n-gram. Its sightings are therefore folded again
+before the sort, and only those that carry the counts are held; the others are answered as a stream.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
-from math import ceil
+from math import ceil, inf
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,6 +31,7 @@ from postmood.llm.documents import map_texts
 TEXT_BYTES_PER_BUCKET = 6 * MEGABYTE
 # More partitions than this would leave only a few records in each block.
 MAX_PARTITIONS = 16_384
+STREAMED_BYTES = 16 * MEGABYTE
 
 _BLOCKS = "bucket int, block binary"
 _SIGHTING = np.dtype(
@@ -72,6 +75,7 @@ def map_shared_grams(
     needed = 1 + max(text_bytes // TEXT_BYTES_PER_BUCKET, min(cores - 1, text_bytes // MEGABYTE))
     partitions = min(needed, MAX_PARTITIONS)
     buckets = partitions * ceil(needed / partitions)
+    sorts = buckets > partitions
 
     def counting_bucket(sightings):
         home = (sightings["gram"] % buckets).astype(np.int32)
@@ -82,29 +86,33 @@ def map_shared_grams(
             sightings = _sightings(batch["doc_id"].to_numpy(), grams_of(batch["text"]), buckets)
             yield _pack(sightings, counting_bucket(sightings) % partitions)
 
+    def fold(batches):
+        for batch in batches:
+            sightings = _unpack(batch["block"], _SIGHTING)
+            records, follows = _folded(sightings)
+            yield _pack(records, 2 * counting_bucket(sightings) + follows)
+
     def answer(batches):
-        for answers in map(_answers, _each_bucket(batches, _SIGHTING)):
+        for answers in _answer_folded(batches) if sorts else _answer_whole(batches):
             yield _pack(answers, answers["return_to"] % partitions)
 
+    def subdivide(batches):
+        for batch in batches:
+            answers = _unpack(batch["block"], _ANSWER)
+            yield _pack(answers, answers["return_to"])
+
     def receive(batches):
         for answers in _each_bucket(batches, _ANSWER):
             yield from summarize(_share_within_batches(answers))
 
-    def exchange(blocks, record, bucket_of):
-        def subdivide(batches):
-            for batch in batches:
-                records = _unpack(batch["block"], record)
-                yield _pack(records, bucket_of(records))
-
+    def exchange(blocks, repack):
         moved = blocks.repartitionById(partitions, "bucket")
-        if buckets == partitions:
-            return moved
-        return moved.mapInArrow(subdivide, _BLOCKS).sortWithinPartitions("bucket")
+        return moved.mapInArrow(repack, _BLOCKS).sortWithinPartitions("bucket") if sorts else moved
 
     # Sorted, so that a task that runs again after a failure forms the same batches.
     sent = map_texts(texts.sortWithinPartitions("doc_id"), send, _BLOCKS)
-    answered = exchange(sent, _SIGHTING, counting_bucket).mapInArrow(answer, _BLOCKS)
-    return exchange(answered, _ANSWER, itemgetter("return_to")).mapInArrow(receive, schema)
+    answered = exchange(sent, fold).mapInArrow(answer, _BLOCKS)
+    return exchange(answered, subdivide).mapInArrow(receive, schema)
 
 
 def _sightings(doc_ids: np.ndarray, grams: Grams, buckets: int) -> np.ndarray:
@@ -119,6 +127,35 @@ def _sightings(doc_ids: np.ndarray, grams: Grams, buckets: int) -> np.ndarray:
     return records
 
 
+def _folded(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move the counts of each n-gram to its lowest id. Also tells which records gave theirs up."""
+    records = np.zeros(len(sightings), _ANSWER)
+    records[list(_SIGHTING.names)] = sightings
+    counted = np.flatnonzero(sightings["count"])
+    counted = counted[np.lexsort((sightings["doc_id"][counted], sightings["gram"][counted]))]
+    starts, _ = runs_of(sightings["gram"][counted])
+    totals = np.add.reduceat(records["count"][counted], starts)
+    records["count"] = 0
+    records["count"][counted[starts]] = totals
+    return records, records["count"] < sightings["count"]
+
+
+def _answer_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return map(_answers, _each_bucket(batches, _SIGHTING))
+
+
+def _answer_folded(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """An even key holds a bucket, and the next one those of its records that gave up a count."""
+    for key, blocks in _blocks_by_key(batches):
+        if key % 2 == 0:
+            answers = _answers(_unpack(blocks, _ANSWER))
+            known = answers[answers["count"] > 0]
+            yield answers
+        else:
+            while len(followers := _unpack(blocks, _ANSWER, STREAMED_BYTES)):
+                yield _share_within_batches(np.concatenate([followers, known]))[: len(followers)]
+
+
 def _answers(sightings: np.ndarray) -> np.ndarray:
     """Totals for the counted sightings of repeated n-grams. Uncounted ones are passed on."""
     counted = np.flatnonzero(sightings["count"])
@@ -164,15 +201,22 @@ def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
+def _unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype, enough: float = inf) -> np.ndarray:
+    """The records of the next blocks. Once there are ``enough`` bytes, the rest stay unread."""
     joined = bytearray()
     for block in blocks:
         planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(record.itemsize, -1)
         joined += planes.T.tobytes()
+        if len(joined) >= enough:
+            break
     return np.frombuffer(joined, record)
 
 
 def _each_bucket(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    return (_unpack(blocks, record) for _, blocks in _blocks_by_key(batches))
+
+
+def _blocks_by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
     rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["block"]))
-    for _, own in groupby(rows, itemgetter(0)):
-        yield _unpack((block for _, block in own), record)
+    for key, own in groupby(rows, itemgetter(0)):
+        yield key, map(itemgetter(1), own)

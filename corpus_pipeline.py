@@ -6,6 +6,7 @@ Every stage accepts an empty table; each operator states what it makes of nulls
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from postmood.llm.line_templates import drop_recurring_lines
 from postmood.llm.pieces import encode_documents
 from postmood.llm.quality import drop_low_quality
 from postmood.llm.queries import default_piece_model, read_table, read_texts
-from postmood.llm.staging import keep, workspace
+from postmood.llm.staging import run_steps
 from postmood.session import build_session
 
 
@@ -62,12 +63,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    *cleaning, last = (stage for _, stage in STAGES)
-    docs = read_texts(spark, data_dir, "documents")
-    with workspace(spark, "pipeline") as space:
-        for stage in cleaning:
-            docs = space.store(stage(spark, docs, data_dir))
-        return keep(last(spark, docs, data_dir), "token-ids")
+
+    def apply(stage, docs: DataFrame) -> DataFrame:
+        return stage(spark, docs, data_dir)
+
+    steps = [partial(apply, stage) for _, stage in STAGES]
+    return run_steps(read_texts(spark, data_dir, "documents"), steps, "token-ids")
 
 
 if __name__ == "__main__":

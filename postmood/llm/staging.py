@@ -1,8 +1,9 @@
 """Scratch tables between the phases of an operator, and joins against them."""
 
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from postmood.sources.folders import scratch_folder, temporary_folder
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = threading.Lock()
+_step_space: ContextVar["Workspace | None"] = ContextVar("step_space", default=None)
 
 
 class Workspace:
@@ -37,8 +39,32 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a table that the operator's lazy result reads, and that therefore has to stay."""
-    return Workspace(scratch_folder(rows.sparkSession, purpose)).store(rows)
+    """Store a table that the operator's lazy result reads, and that therefore has to stay.
+
+    Within ``run_steps`` it stays until the result of the step is written.
+    """
+    space = _step_space.get() or Workspace(scratch_folder(rows.sparkSession, purpose))
+    return space.store(rows)
+
+
+def run_steps(
+    rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], purpose: str
+) -> DataFrame:
+    """Apply one or more steps in turn. Each result is written as Parquet and read by the next.
+
+    As soon as a result is written, the one before it and all that the step stored are removed. So
+    scratch holds two results at most, and in the end only the last, or nothing if a step fails.
+    """
+    spark = rows.sparkSession
+    *earlier, last = steps
+    with ExitStack() as previous:
+        for step in earlier:
+            with ExitStack() as current:
+                space = current.enter_context(workspace(spark, "step-result"))
+                rows = _store_step(rows, step, space.store)
+                previous.close()
+                previous.push(current.pop_all())
+        return _store_step(rows, last, lambda result: keep(result, purpose))
 
 
 def summary_side(aggregated: DataFrame) -> DataFrame:
@@ -55,6 +81,18 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
 
 
+def _store_step(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    with workspace(rows.sparkSession, "step-tables") as space:
+        token = _step_space.set(space)
+        try:
+            result = step(rows)
+        finally:
+            _step_space.reset(token)
+        return store(result)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Without this, shuffle files stay on the executors until their plan is garbage-collected."""

@@ -16,7 +16,7 @@ from postmood.llm import queries, queries_sql
 from postmood.session import concurrently
 from postmood.sources.tables import table_path
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, prose
-from tests.support import assert_same_rows, tuples, write_rows
+from tests.support import assert_same_rows, scratch_entries, tuples, write_rows
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -101,7 +101,9 @@ def test_the_pipeline_removes_what_is_planted_and_nothing_else(spark, tmp_path,
     rows += [rows[5], (None, unnamed := prose(draw, 200), None, None, None)]
     data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, item), (None, None)])
 
+    before = scratch_entries(spark)
     encoded = corpus_pipeline.run(spark, data_dir).collect()
+    assert len(scratch_entries(spark) - before) == 1
     expected = [*enumerate([texts[0], *sound[1:]]), (5, sound[5]), (None, unnamed)]
     assert_same_rows([(row.doc_id, library.decode(row.ids)) for row in encoded], expected)
 

@@ -48,17 +48,24 @@ class TrainingSet:
     """Classes, vocabulary and cached TF-IDF vectors, learned once and shared by many fits.
 
     Use it as a context manager, which frees the cache. Only model-sized data leaves the cluster.
+    A caller that has the documents' ``term_statistics`` passes them and saves a scan.
     """
 
     def __init__(
-        self, documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, min_docs: int = MIN_DOCS
+        self,
+        documents: DataFrame,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        min_docs: int = MIN_DOCS,
+        statistics: DataFrame | None = None,
     ):
         self.spark = documents.sparkSession
         sizes = class_sizes(documents)
         self.classes = list(sizes)
         self.document_count = sum(sizes.values())
 
-        vocabulary = choose_vocabulary(term_statistics(documents), vocabulary_size, min_docs)
+        if statistics is None:
+            statistics = term_statistics(documents)
+        vocabulary = choose_vocabulary(statistics, vocabulary_size, min_docs)
         found = with_idf(vocabulary, self.document_count, min_docs).select("term", "idf")
         idf_of = dict(found.collect())
         counter = _term_counter(self.spark, sorted(idf_of))

@@ -1,7 +1,7 @@
 """Cross-validation over documents that have a ``fold``.
 
 MLlib's ``CrossValidator`` would learn vocabulary and idf again for every candidate. They do not
-depend on the penalty, so here each fold learns them once.
+depend on the penalty, so here each fold learns them once, from one count of the terms of all folds.
 """
 
 import math
@@ -13,16 +13,12 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.classify import classify, panel
+from postmood.operators.classify import LinearModel, classify, panel
+from postmood.operators.features import term_statistics
 from postmood.operators.metrics import measure_groups
-from postmood.operators.training import (
-    DEFAULT_PENALTY,
-    Penalty,
-    TrainingSet,
-    fit_logistic,
-    fits_at_once,
-)
+from postmood.operators.training import DEFAULT_PENALTY, Penalty, TrainingSet, fits_at_once
 from postmood.session import concurrently
+from postmood.sources.folders import materialized
 
 REG_PARAMS = (0.01, 0.1)
 ELASTIC_NETS = (0.0, 0.5, 1.0)
@@ -39,15 +35,13 @@ def param_grid(
 def cross_validate(documents: DataFrame, grid: Sequence[Penalty], folds: int) -> list[list[float]]:
     """For each candidate, its weighted F1 on each fold after learning from the other folds."""
 
-    def score(fold: int) -> list[float]:
-        held_out = F.col("fold") == fold
-        with TrainingSet(documents.where(~held_out)) as training_set:
-            models = dict(enumerate(training_set.fit_logistic_grid(grid)))
-        answers = documents.where(held_out).transform(panel(models, "candidate"))
+    def score(held_out: DataFrame, fitted: list[LinearModel]) -> list[float]:
+        models = dict(enumerate(fitted))
+        answers = held_out.transform(panel(models, "candidate"))
         scores = measure_groups(answers, "candidate")
         return [scores[candidate].weighted_f1 or 0.0 for candidate in models]
 
-    by_fold = _for_each_fold(documents, folds, score, len(grid))
+    by_fold = _for_each_fold(documents, folds, grid, score)
     return [list(scores) for scores in zip(*by_fold, strict=True)]
 
 
@@ -64,22 +58,35 @@ def out_of_fold_predictions(
     ``label_probability`` is what that model gives the row's own category, 0 if it lacks the class.
     """
 
-    def predict(fold: int) -> DataFrame:
-        held_out, margins = F.col("fold") == fold, F.col("margins")
-        model = fit_logistic(documents.where(~held_out), penalty)
+    def predict(held_out: DataFrame, fitted: list[LinearModel]) -> DataFrame:
+        model, margins = fitted[0], F.col("margins")
         own_class = model.probability(margins, model.of_class(margins, F.col("category")))
-        return classify(documents.where(held_out), model).withColumn(
-            "label_probability", F.zeroifnull(own_class)
-        )
+        return classify(held_out, model).withColumn("label_probability", F.zeroifnull(own_class))
 
-    return reduce(DataFrame.unionByName, _for_each_fold(documents, folds, predict))
+    return reduce(DataFrame.unionByName, _for_each_fold(documents, folds, [penalty], predict))
 
 
 def _for_each_fold[T](
-    documents: DataFrame, folds: int, work: Callable[[int], T], fits_per_fold: int = 1
+    documents: DataFrame,
+    folds: int,
+    grid: Sequence[Penalty],
+    apply: Callable[[DataFrame, list[LinearModel]], T],
 ) -> list[T]:
-    """Folds run side by side only as long as the fits of one leave cores idle."""
+    """Call ``apply`` with each fold's rows and the grid's models, fitted on the other folds.
+
+    Folds run side by side only as long as the fits of one leave cores idle.
+    """
+
+    def fit_and_apply(by_fold: DataFrame, fold: int) -> T:
+        held_out = F.col("fold") == fold
+        totals = [F.sum(name).alias(name) for name in ("term_count", "doc_freq")]
+        statistics = by_fold.where(~held_out).groupBy("term").agg(*totals)
+        with TrainingSet(documents.where(~held_out), statistics=statistics) as training_set:
+            models = training_set.fit_logistic_grid(grid)
+        return apply(documents.where(held_out), models)
+
     spark = documents.sparkSession
     room = fits_at_once(spark, documents.count() * (folds - 1) // folds)
-    tasks = [partial(work, fold) for fold in range(1, folds + 1)]
-    return concurrently(spark, tasks, min(FOLDS_AT_ONCE, math.ceil(room / fits_per_fold)))
+    with materialized(term_statistics(documents, "fold"), "fold-terms") as by_fold:
+        tasks = [partial(fit_and_apply, by_fold, fold) for fold in range(1, folds + 1)]
+        return concurrently(spark, tasks, min(FOLDS_AT_ONCE, math.ceil(room / len(grid))))

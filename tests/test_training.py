@@ -19,7 +19,7 @@ from postmood.operators.classify import LinearModel, classify
 from postmood.operators.metrics import measure
 from postmood.operators.sampling import IS_TEST, IS_TRAIN, with_folds, with_split
 from postmood.operators.training import Penalty, fit_logistic, fit_naive_bayes
-from postmood.operators.tuning import best_candidate, param_grid
+from postmood.operators.tuning import best_candidate, out_of_fold_predictions, param_grid
 from postmood.plans import training, vocabulary_sql
 from postmood.session import small_frame
 from postmood.sources.corpus import read_corpus, write_corpus
@@ -278,3 +278,16 @@ def test_an_export_replaces_the_earlier_one_and_can_be_imported_again(spark, odd
         imported = load_mllib_model(spark, f"{tmp_path}/export")
         assert (imported.classes, imported.intercepts) == (model.classes, model.intercepts)
     assert_same_rows(imported.terms, model.terms)
+
+
+def test_folds_that_share_a_term_count_predict_as_if_fitted_alone(spark):
+    # Each "only" term reaches the vocabulary without one fold, and misses it without the other.
+    rows = [
+        (n, fold, [f"only{fold}", f"word{n % 3}", "every", "every"], f"class{n % 3 % 2}")
+        for fold in (1, 2)
+        for n in range(fold * 100, fold * 100 + 18)
+    ]
+    documents = small_frame(spark, rows, "id int, fold int, terms array<string>, category string")
+    alone = classify(documents.where("fold = 1"), fit_logistic(documents.where("fold = 2")))
+    shared = out_of_fold_predictions(documents, 2).where("fold = 1")
+    assert_same_rows(*[own.selectExpr("id", "posexplode(margins)") for own in (shared, alone)])

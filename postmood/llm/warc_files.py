@@ -9,6 +9,7 @@ import io
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1
 from typing import BinaryIO
 
@@ -53,10 +54,16 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 _ESCAPED_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
 _MAX_MEMBER_BYTES = 2**24 - 1
 _RECORDS_AT_ONCE = 256
+_RENAMES_AT_ONCE = 16
 
 
-def write_archives(records: DataFrame, folder: str, compression_level: int = 3) -> None:
-    """Write each partition as a ``.warc.gz`` file of a new folder, compressed record by record."""
+def write_archives(
+    records: DataFrame, folder: str, compression_level: int = 3, records_per_file: int = 10_000
+) -> None:
+    """Write the ``.warc.gz`` files of a new folder, compressed record by record.
+
+    A reading task holds a whole file, so a partition of more than ``records_per_file`` is divided.
+    """
 
     def compress(batches):
         for batch in batches:
@@ -68,10 +75,13 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 3)
     # The text writer ends every row with a separator. A gzip member of less than 16 MiB ends with
     # a zero byte, so that byte is left off above and named as the separator here.
     members = map_texts(records.select(*RECORD.names), compress, "value binary")
-    members.selectExpr("CAST(value AS string)").write.text(folder, "none", lineSep="\0")
+    writer = members.selectExpr("CAST(value AS string)").write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     files = Files(records.sparkSession, folder)
-    for path in files.matching(f"{folder}/part-*.txt"):
-        files.rename(path, path.removesuffix(".txt") + ".warc.gz")
+    written = files.matching(f"{folder}/part-*.txt")
+    archives = [path.removesuffix(".txt") + ".warc.gz" for path in written]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.rename, written, archives))
 
 
 def read_archives(spark: SparkSession, folder: str, content: bool = True) -> DataFrame:

@@ -59,6 +59,14 @@ def test_any_payload_survives_and_cannot_forge_a_record(spark, tmp_path):
     assert_same_rows(read_archives(spark, f"{tmp_path}/out").drop("url"), written.drop("url"))
 
 
+def test_a_large_partition_is_divided_among_archives(spark, tmp_path):
+    written = records(spark, [(n, "a:", f"page {n}") for n in range(25)]).coalesce(1)
+    write_archives(written, f"{tmp_path}/out", records_per_file=10)
+    archives = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz")]
+    assert sorted(archive.count(b"WARC/1.1") for archive in archives) == [5, 10, 10]
+    assert_same_rows(read_archives(spark, f"{tmp_path}/out"), written)
+
+
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     write_archives(records(spark, [(1, "a:", "x"), (2, "b:", "y")]).coalesce(1), f"{tmp_path}/out")
     [path] = tmp_path.glob("out/*.warc.gz")

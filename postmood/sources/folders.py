@@ -62,7 +62,10 @@ class Files:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which outlives the loss of any executor."""
+    """A new path under ``spark.checkpoint.dir``, which outlives the loss of any executor.
+
+    Each application has one folder there, so what it leaves can be expired once it has ended.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -70,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="postmood-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/postmood-{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/postmood-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

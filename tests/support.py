@@ -64,7 +64,7 @@ def physical_plan(result: DataFrame) -> str:
 
 def scratch_entries(spark: SparkSession) -> set[Path]:
     """What lies in the session's scratch folder."""
-    return set(Path(scratch_folder(spark, "probe").removeprefix("file:")).parent.iterdir())
+    return set(Path(scratch_folder(spark, "probe").removeprefix("file:")).parent.glob("*"))
 
 
 @contextmanager

@@ -107,8 +107,11 @@ def test_a_partitioned_table_of_another_writer_is_not_overwritten(spark, tmp_pat
 
 
 def test_scratch_space_lies_in_the_configured_folder():
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://nn/shared/"}, sparkContext=None)
-    assert scratch_folder(session, "x").startswith("hdfs://nn/shared/postmood-x-")
+    session = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs://nn/shared/"},
+        sparkContext=SimpleNamespace(applicationId="app-7"),
+    )
+    assert scratch_folder(session, "x").startswith("hdfs://nn/shared/postmood-app-7/x-")
 
 
 def test_a_cluster_without_shared_scratch_space_is_an_error():

@@ -28,15 +28,22 @@ class AppendTable:
 
     def parts(self) -> dict[int, str]:
         """The folder of each finished part, in the order of their numbers."""
-        markers = self._files.matching(f"{self._folder}/n*/*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return dict(sorted((int(folder.split("/")[-2][1:]), folder) for folder in folders))
+        return self._finished("*")
+
+    def parts_after(self, part_no: int) -> dict[int, str]:
+        """Like ``parts``, without looking into the folders up to ``part_no``."""
+        later = ",".join(str(number) for number in self._begun() if number > part_no)
+        return self._finished("{" + later + "}") if later else {}
+
+    def last_part(self) -> dict[int, str]:
+        """Like ``parts``, for only the newest finished one. Earlier folders are not looked into."""
+        return next(filter(None, map(self._finished, sorted(self._begun(), reverse=True))), {})
 
     def next_part(self) -> int:
-        return max(self.parts(), default=-1) + 1
+        return max(self.last_part(), default=-1) + 1
 
     def has(self, part_no: int) -> bool:
-        return bool(self._files.matching(f"{self._folder}/n{part_no}/*/_SUCCESS"))
+        return bool(self._finished(part_no))
 
     def append(self, rows: DataFrame, part_no: int) -> bool:
         """Store ``rows`` as a part. Returns False, and does nothing, if it is already finished."""
@@ -57,6 +64,16 @@ class AppendTable:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
+    def _begun(self) -> list[int]:
+        folders = self._files.matching(f"{self._folder}/n[0-9]*")
+        return [int(folder.rpartition("/n")[2]) for folder in folders]
+
+    def _finished(self, numbers: int | str) -> dict[int, str]:
+        """The finished parts whose number matches a glob pattern."""
+        markers = self._files.matching(f"{self._folder}/n{numbers}/*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return dict(sorted((int(folder.split("/")[-2][1:]), folder) for folder in folders))
+
 
 class BatchLog:
     """One row for each batch of a stream, such as its times. Recording it takes no Spark job."""
@@ -94,7 +111,7 @@ class SnapshotTable:
         self._versions.append(rows, self._versions.next_part())
 
     def read(self) -> DataFrame:
-        return self._versions.read_parts(list(self._versions.parts().values())[-1:])
+        return self._versions.read_parts(list(self._versions.last_part().values()))
 
 
 class KeyedTable:
@@ -141,8 +158,5 @@ class KeyedTable:
 
     def _current_parts(self) -> tuple[list[str], dict[int, str]]:
         """The newest base, which is numbered after the last upsert in it, and the later upserts."""
-        bases, upserts = self._bases.parts(), self._upserts.parts()
-        if not bases:
-            return [], upserts
-        folded = max(bases)
-        return [bases[folded]], {n: folder for n, folder in upserts.items() if n > folded}
+        base = self._bases.last_part()
+        return list(base.values()), self._upserts.parts_after(max(base, default=-1))

@@ -31,6 +31,18 @@ def test_a_part_counts_once_it_is_finished_and_only_once(spark, tmp_path):
     assert tuples(table.read()) == [(0,)]
 
 
+def test_the_newest_parts_are_found_by_number_across_gaps_and_stopped_writes(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    assert table.last_part() == table.parts_after(-1) == {}
+    for part_no in (1, 9, 10):
+        table.append(spark.range(1), part_no)
+    (tmp_path / "n11" / "stopped").mkdir(parents=True)
+    assert table.last_part() == table.parts_after(9) == {10: table.parts()[10]}
+    assert list(table.parts_after(1)) == [9, 10]
+    assert table.parts_after(10) == {}
+    assert table.next_part() == 11
+
+
 def test_a_stopped_replacement_leaves_the_earlier_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(1))

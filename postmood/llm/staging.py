@@ -1,6 +1,7 @@
 """Scratch tables between the phases of an operator, and joins against them."""
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -12,8 +13,15 @@ from pyspark.sql import functions as F
 from postmood.sources.folders import scratch_folder, temporary_folder
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORING_SWITCHES = (
+    # Otherwise shuffle files stay on the executors until their plan is garbage-collected.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # Otherwise a hot key is not split if an aggregation reuses the partitions of its join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 _settings_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 _step_space: ContextVar["Workspace | None"] = ContextVar("step_space", default=None)
 
 
@@ -24,9 +32,9 @@ class Workspace:
         self._paths = (f"{folder}/{number}" for number in count())
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` into a table, and free the shuffle files that it took."""
+        """Compute ``rows`` into a table, splitting hot join keys, and free its shuffle files."""
         spark, path = rows.sparkSession, next(self._paths)
-        with _freeing_shuffles(spark):
+        with _storing(spark):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -94,14 +102,20 @@ def _store_step(
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Without this, shuffle files stay on the executors until their plan is garbage-collected."""
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Turn ``STORING_SWITCHES`` on until the last of the session's writing threads is done."""
     with _settings_lock:
-        was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
-        spark.conf.set(_FREE_SHUFFLES, "true")
+        if not _writers[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in STORING_SWITCHES}
+            for name in STORING_SWITCHES:
+                spark.conf.set(name, "true")
+        _writers[spark] += 1
     try:
         yield
     finally:
-        if not was_on:
-            with _settings_lock:
-                spark.conf.set(_FREE_SHUFFLES, "false")
+        with _settings_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)

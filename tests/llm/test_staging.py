@@ -1,9 +1,13 @@
-"""What a chain of steps holds in the scratch folder, while it runs and afterwards."""
+"""How scratch tables are computed, and what a chain of steps holds of them."""
+
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from postmood.llm.staging import keep, run_steps
-from tests.support import assert_same_rows, scratch_entries
+from postmood.llm.staging import STORING_SWITCHES, keep, run_steps, workspace
+from postmood.session import concurrently
+from tests.support import assert_same_rows, scratch_entries, settings
 
 
 def add_one(rows):
@@ -32,3 +36,32 @@ def test_a_failing_step_leaves_nothing_and_later_tables_stay(spark):
         run_steps(spark.range(2), [add_one, fail, add_one], "test")
     assert scratch_entries(spark) == before
     assert_same_rows(add_one(spark.range(1)), [(1,)])
+
+
+def test_a_hot_key_is_split_even_where_an_aggregation_follows_its_join(spark):
+    def tasks_by_key():
+        rows = spark.range(100_000, numPartitions=8)
+        rows = rows.selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "xxhash64(id) AS value")
+        joined = rows.join(spark.range(100).toDF("key"), "key")
+        placed = joined.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("key").agg(F.collect_set("task").alias("tasks"), F.max("value"))
+
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_limits), workspace(spark, "test") as space:
+        plain, stored = (
+            {row.key: len(row.tasks) for row in result.collect()}
+            for result in (tasks_by_key(), space.store(tasks_by_key()))
+        )
+    assert plain[0] == 1 < stored[0]
+
+
+def test_the_session_gets_its_settings_back_after_writes_side_by_side(spark):
+    own = dict(zip(STORING_SWITCHES, ("true", "false"), strict=True))
+    with settings(spark, own):
+        concurrently(spark, [partial(keep, spark.range(n), "test") for n in range(6)])
+        assert {name: spark.conf.get(name) for name in own} == own

@@ -76,12 +76,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         busy_leaves = parsed.groupBy("leaf").agg(documents).where(recurs)
         candidates = space.store(parsed.join(summary_side(busy_leaves), "leaf", "left_semi"))
         weights = space.store(candidates.groupBy("leaf", "line_hash").agg(documents))
-        distinct_lines = (
-            lines.select("line_hash", "line")
-            .join(broadcast_if_small(weights, _BYTES_PER_HASHED_ROW), "line_hash")
-            .distinct()
-        )
-        templates = summary_side(_templates(space.store(distinct_lines), rules))
+        templates = summary_side(_templates(space.store(_spelled(weights, lines)), rules))
         matched = space.store(candidates.join(templates, ["leaf", "line_hash"]))
         recurring = summary_side(_holders(matched).where(recurs))
         return keep(
@@ -96,6 +91,16 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         )
 
 
+def _spelled(weights: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add its ``line`` to each weighted hash. Every task sends a line once, however common it is.
+
+    Where the hashes are broadcast, Spark moves the first join ahead of the shuffle.
+    """
+    weights = broadcast_if_small(weights, _BYTES_PER_HASHED_ROW)
+    distinct = lines.select("line_hash", "line").distinct()
+    return distinct.join(weights, "line_hash", "left_semi").join(weights, "line_hash")
+
+
 def _holders(matched: DataFrame) -> DataFrame:
     """For each template, how many different texts hold it, and which has the lowest id."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))

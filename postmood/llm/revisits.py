@@ -61,7 +61,7 @@ def write_deduplicated(records: DataFrame, folder: str, min_bytes: int = MIN_REV
         else:
             # Payloads then move by record id, which spreads the captures of a hot payload.
             key = ["payload_digest", "record_id"]
-            by_record = records.select(*key).join(shared, "payload_digest").distinct()
+            by_record = records.select(*key).distinct().join(shared, "payload_digest")
             joined = records.join(by_record, key, "left")
         write_archives(_as_revisits(joined, min_bytes), folder)
 

@@ -4,20 +4,21 @@ Files go through Spark's own reader and writer, so they can lie on any file syst
 reaches, and a task that fails leaves no partial archive.
 """
 
-import gzip
 import io
 import zlib
 from base64 import b32decode, b32encode
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1
-from typing import BinaryIO
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from postmood.llm.batches import MEGABYTE
+from postmood.llm.batches import MEGABYTE, runs_of, utf8_bytes
 from postmood.llm.documents import map_texts
 from postmood.sources.folders import Files
 
@@ -62,7 +63,7 @@ def write_archives(
 ) -> None:
     """Write the ``.warc.gz`` files of a new folder, compressed record by record.
 
-    A reading task holds a whole file, so a partition of more than ``records_per_file`` is divided.
+    A file is read by one task, so a partition of more than ``records_per_file`` is divided.
     """
 
     def compress(batches):
@@ -89,18 +90,59 @@ def read_archives(spark: SparkSession, folder: str, content: bool = True) -> Dat
 
     ``payload_digest`` is a hexadecimal SHA-1. For a response it is computed from the payload, and
     a record that is cut short or contradicts its stated digest is an error. Without ``content``,
-    HTTP headers and payloads stay in the reading task. A task holds one compressed file at a time.
+    HTTP headers and payloads stay in the reading task.
+
+    A ``.warc.gz`` file is streamed, so it may have any size and memory grows only with the largest
+    record. A plain ``.warc`` file is held whole, which Spark allows up to 2 GB.
     """
     schema = pa.schema([field for field in RECORD if content or field.name not in CONTENT])
 
     def parse(batches):
+        records = (record for stream in _file_streams(batches) for record in _records(stream))
+        for some in _in_portions(records):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return _pieces(spark, folder).mapInArrow(parse, from_arrow_schema(schema))
+
+
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncompressed bytes of each ``file``, as consecutive rows of one task.
+
+    Spark's text reader never splits a gzipped file, and changes no byte between its separators.
+    """
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.warc.gz")
+    whole_lines = F.concat(F.col("value").cast("binary"), F.lit(b"\n"))
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc")
+    return lines.select(file, whole_lines.alias("piece")).union(plain.select(file, "content"))
+
+
+def _file_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[io.BufferedReader]:
+    def chunks():
         for batch in batches:
-            for archive in batch["content"]:
-                for some in _in_portions(_records(_open(archive.as_buffer()))):
-                    yield pa.RecordBatch.from_pylist(some, schema)
+            data, offsets = utf8_bytes(batch["piece"])
+            files = batch["file"].to_numpy()
+            for start, length in zip(*runs_of(files)):
+                yield files[start], memoryview(data[offsets[start] : offsets[start + length]])
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return reader.load(folder).select("content").mapInArrow(parse, from_arrow_schema(schema))
+    for _, own in groupby(chunks(), itemgetter(0)):
+        yield io.BufferedReader(_Chunks(map(itemgetter(1), own)))
+
+
+class _Chunks(io.RawIOBase):
+    """A stream over non-empty chunks, which are fetched as they are needed."""
+
+    def __init__(self, chunks: Iterator[memoryview]):
+        self._chunks, self._rest = chunks, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        chunk = self._rest or next(self._chunks, b"")
+        size = min(len(chunk), len(target))
+        target[:size], self._rest = chunk[:size], chunk[size:]
+        return size
 
 
 def _format(record: dict) -> bytes:
@@ -138,13 +180,7 @@ def _gzip_members(data: bytes, level: int) -> bytes:
     return b"".join(zlib.compress(data[at : at + _MAX_MEMBER_BYTES], level, 31) for at in starts)
 
 
-def _open(archive: pa.Buffer) -> BinaryIO:
-    stream = pa.BufferReader(archive)
-    compressed = archive[:2].to_pybytes() == b"\x1f\x8b"
-    return gzip.GzipFile(fileobj=stream, mode="rb") if compressed else io.BufferedReader(stream)
-
-
-def _records(stream: BinaryIO) -> Iterator[dict]:
+def _records(stream: io.BufferedReader) -> Iterator[dict]:
     while line := stream.readline():
         if line.isspace():
             continue
@@ -156,7 +192,7 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
             fields[name.lower()] = value.strip(" \t")
         length = int(fields.get("content-length", -1))
         block = stream.read(max(length, 0))
-        if len(block) != length:
+        if len(block) != length or not stream.peek(1):
             raise ValueError(f"The record {fields.get('warc-record-id')} is cut short.")
         if fields.get("warc-type") in ("response", "revisit"):
             yield _record(fields, block)

@@ -1,6 +1,7 @@
 """Web archives: the bytes on disk, the round trip, and revisits."""
 
 import gzip
+import random
 import zlib
 from hashlib import sha1
 
@@ -16,7 +17,7 @@ from postmood.llm.revisits import (
 from postmood.llm.warc_files import read_archives, write_archives
 from postmood.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 REPORTED = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
 
@@ -88,16 +89,38 @@ def test_merged_crawls_point_old_revisits_at_the_new_original(spark, tmp_path):
     assert {row.refers_to_url for row in found.collect()} == {None, "http://a.example/3"}
 
 
-def test_foreign_archives_are_read_and_damage_is_an_error(spark, tmp_path):
-    # A made-up plain archive: a record that is no capture, and a revisit without its original.
+def test_binary_payloads_are_streamed_across_batches_and_files(spark, tmp_path):
+    # Made-up payloads of line breaks, byte order marks and bytes that are no UTF-8.
+    draw, pieces = random.Random(1), [b"\r", b"\n", b"\r\n", b"\0", b"\xff", b"\xef\xbb\xbf", b"a"]
+    payloads = [b"".join(draw.choices(pieces, k=draw.randint(0, 200))) for _ in range(60)]
+    payloads.append(draw.randbytes(200_000))
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nPage-ID: %d\r\nContent-Length: %d\r\n\r\n"
+    written = [head % (n, len(own)) + own + b"\r\n\r\n" for n, own in enumerate(payloads)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, written[40:])))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(written[20:40])))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "plain.warc").write_bytes(b"".join(written[:20]))
+    small = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.sources.binaryFile.maxLength": "100000",
+    }
+    with settings(spark, small):
+        found = read_archives(spark, str(tmp_path)).select("page_id", "payload")
+        assert_same_rows(found, enumerate(payloads))
+
+
+@pytest.mark.parametrize(("name", "stored"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_foreign_archives_are_read_and_damage_is_an_error(spark, tmp_path, name, stored):
+    # A made-up archive: a record that is no capture, and a revisit without its original.
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     revisit = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:%s\r\n" % (b"A" * 32)
     archive = info + revisit + b"Content-Length: 0\r\n\r\n\r\n\r\n"
-    (tmp_path / "a.warc").write_bytes(archive)
+    (tmp_path / name).write_bytes(stored(archive))
     found = resolve_revisits(spark, str(tmp_path)).select(*REPORTED)
     assert_same_rows(found, [(None, None, "0" * 40, "revisit", None)])
     wrong_digest = archive.replace(b"revisit", b"response")
     for damaged, message in ((info[:-5], "cut short"), (wrong_digest, "does not match")):
-        (tmp_path / "a.warc").write_bytes(damaged)
+        (tmp_path / name).write_bytes(stored(damaged))
         with pytest.raises(Exception, match=message):
             read_archives(spark, str(tmp_path)).collect()

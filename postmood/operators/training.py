@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
+from statistics import median_low
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from postmood.operators.features import (
     term_statistics,
     with_idf,
 )
+from postmood.operators.penalty_grid import fit_together
 from postmood.session import concurrently, execute, small_frame
 
 MAX_ITERATIONS = 100
@@ -32,6 +35,17 @@ MIN_DOCUMENTS_PER_TASK = 100_000
 MAX_DOCUMENTS_PER_TASK = 1_500_000
 # How many gradients one node of the aggregation tree adds up, at most.
 AGGREGATION_FAN_IN = 32
+# A fit has tasks running for only about half of its time.
+FIT_TASKS_PER_CORE = 2
+# The share of the executors' storage memory that simultaneous fits may fill.
+CACHE_SHARE = 0.75
+# What MLlib caches for each document, and again for each distinct term in it.
+_CACHED_BYTES_PER_VALUE = 12
+
+# From this size on, passes over the documents dominate a fit, and the fits of a grid share them.
+MIN_DOCUMENTS_TO_SHARE_PASSES = 100_000
+# A shared pass holds a margin per class and penalty for each document of a block.
+MAX_SHARED_MARGINS = 64
 
 
 class Penalty(NamedTuple):
@@ -60,14 +74,16 @@ class TrainingSet:
     ):
         self.spark = documents.sparkSession
         sizes = class_sizes(documents)
-        self.classes = list(sizes)
+        self.classes, self._class_sizes = list(sizes), list(sizes.values())
         self.document_count = sum(sizes.values())
 
         if statistics is None:
             statistics = term_statistics(documents)
         vocabulary = choose_vocabulary(statistics, vocabulary_size, min_docs)
-        found = with_idf(vocabulary, self.document_count, min_docs).select("term", "idf")
-        idf_of = dict(found.collect())
+        weighted = with_idf(vocabulary, self.document_count, min_docs)
+        found = weighted.select("term", "idf", "doc_freq").collect()
+        idf_of = {term: idf for term, idf, _ in found}
+        self._value_count = sum(doc_freq for *_, doc_freq in found)
         counter = _term_counter(self.spark, sorted(idf_of))
         self._terms = counter.vocabulary if idf_of else []
         self._idf = np.array([idf_of[term] for term in self._terms])
@@ -91,36 +107,55 @@ class TrainingSet:
 
     def fit_logistic(self, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:
         """Fit multinomial logistic regression, penalizing the weights of standardized features."""
-        estimator = LogisticRegression(
-            family="multinomial",
-            regParam=penalty.reg_param,
-            elasticNetParam=penalty.elastic_net,
-            **self._solver_settings(),
-        )
-        fitted = estimator.fit(self._examples)
-        # With a single class MLlib's intercept is infinite. Any finite one predicts the same.
-        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=0.0)
-        return self._model(intercepts, fitted.coefficientMatrix.toArray())
+        return self._fit_logistic(penalty, self._tasks)
 
     def fit_logistic_grid(self, grid: Sequence[Penalty]) -> list[LinearModel]:
         """Fit one logistic model per penalty."""
-        return self._run_fits([partial(self.fit_logistic, penalty) for penalty in grid])
+        together = min(len(grid), MAX_SHARED_MARGINS // len(self.classes))
+        if together < 2 or not self._terms or self.document_count < MIN_DOCUMENTS_TO_SHARE_PASSES:
+            return self._run_fits([partial(self._fit_logistic, penalty) for penalty in grid])
+        fit = partial(fit_together, self._examples, self._idf, self._class_sizes)
+        return [
+            self._model(*fitted)
+            for penalties in batched(grid, together)
+            for fitted in fit(penalties, MAX_ITERATIONS, _tree_depth(self._tasks))
+        ]
 
     def fit_linear_svm(self, reg_param: float = DEFAULT_PENALTY.reg_param) -> LinearModel:
         """Fit one hinge-loss machine per class, against the rest."""
 
-        def against_rest(label: int) -> tuple[float, np.ndarray]:
+        def against_rest(label: int, tasks: int) -> tuple[float, np.ndarray]:
             examples = self._examples.withColumn("label", (F.col("label") == label).cast("double"))
-            machine = LinearSVC(regParam=reg_param, **self._solver_settings()).fit(examples)
+            estimator = LinearSVC(regParam=reg_param, **self._solver_settings(tasks))
+            machine = estimator.fit(examples.coalesce(tasks))
             return machine.intercept, machine.coefficients.toArray()
 
         fits = [partial(against_rest, label) for label in range(len(self.classes))]
         intercepts, weights = zip(*self._run_fits(fits), strict=True)
         return self._model(intercepts, np.array(weights))
 
-    def _run_fits[T](self, fits: Sequence[Callable[[], T]]) -> list[T]:
-        room = fits_at_once(self.spark, self.document_count)
-        return concurrently(self.spark, fits, min(MAX_FITS_AT_ONCE, room))
+    def _fit_logistic(self, penalty: Penalty, tasks: int) -> LinearModel:
+        estimator = LogisticRegression(
+            family="multinomial",
+            regParam=penalty.reg_param,
+            elasticNetParam=penalty.elastic_net,
+            **self._solver_settings(tasks),
+        )
+        fitted = estimator.fit(self._examples.coalesce(tasks))
+        # With a single class MLlib's intercept is infinite. Any finite one predicts the same.
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=0.0)
+        return self._model(intercepts, fitted.coefficientMatrix.toArray())
+
+    def _run_fits[T](self, fits: Sequence[Callable[[int], T]]) -> list[T]:
+        """Run fits side by side, passing each its share of the cores as a number of tasks.
+
+        An iteration spends much of its time sending weights, adding up gradients and choosing the
+        next step. The other fits use the cores meanwhile, and fewer tasks send fewer gradients.
+        """
+        room = fits_at_once(self.spark, self.document_count, self._value_count)
+        at_once = max(1, min(MAX_FITS_AT_ONCE, room, len(fits)))
+        tasks = fit_tasks(self.spark, self.document_count, at_once)
+        return concurrently(self.spark, [partial(fit, tasks) for fit in fits], at_once)
 
     def _model(self, intercepts: Sequence[float], weights: np.ndarray) -> LinearModel:
         weights = weights[:, : len(self._terms)]
@@ -128,9 +163,8 @@ class TrainingSet:
             self.spark, self.classes, intercepts, self._terms, self._idf, weights
         )
 
-    def _solver_settings(self) -> dict[str, int]:
-        depth = max(2, math.ceil(math.log(self._tasks, AGGREGATION_FAN_IN)))
-        return {"maxIter": MAX_ITERATIONS, "aggregationDepth": depth}
+    def _solver_settings(self, tasks: int) -> dict[str, int]:
+        return {"maxIter": MAX_ITERATIONS, "aggregationDepth": max(2, _tree_depth(tasks))}
 
 
 def class_sizes(documents: DataFrame) -> dict[str, int]:
@@ -141,18 +175,29 @@ def class_sizes(documents: DataFrame) -> dict[str, int]:
     return dict(sorted(found, key=lambda row: (-row["count"], row.category)))
 
 
-def fit_tasks(spark: SparkSession, document_count: int) -> int:
-    """Among how many tasks a fit divides its documents."""
+def fit_tasks(spark: SparkSession, document_count: int, at_once: int = 1) -> int:
+    """Among how many tasks each of ``at_once`` simultaneous fits divides its documents."""
     useful = math.ceil(document_count / MIN_DOCUMENTS_PER_TASK)
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(useful, cores), document_count // MAX_DOCUMENTS_PER_TASK)
+    share = math.ceil(FIT_TASKS_PER_CORE * cores / at_once)
+    return max(1, min(useful, cores, share), document_count // MAX_DOCUMENTS_PER_TASK)
 
 
-def fits_at_once(spark: SparkSession, document_count: int) -> int:
-    """Each fit caches its own copy of the data, so one that fills the cluster runs alone."""
-    cores, tasks = spark.sparkContext.defaultParallelism, fit_tasks(spark, document_count)
-    # A small fit has tasks running for only about half of its time.
-    return 1 if tasks >= cores else 2 * cores // tasks
+def fits_at_once(spark: SparkSession, document_count: int, value_count: int) -> int:
+    """How many fits have room in memory, where each caches its own copy of the data.
+
+    ``value_count`` is the number of distinct terms in a document, summed over the documents.
+    """
+    copy_bytes = _CACHED_BYTES_PER_VALUE * max(1, document_count + value_count)
+    return max(1, int(CACHE_SHARE * storage_bytes(spark)) // copy_bytes)
+
+
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory that all executors together have for caching."""
+    processes = spark._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes]
+    # The application's own process is listed too, but caches only if it is the only one.
+    return median_low(sizes) * max(1, len(sizes) - 1)
 
 
 def fit_logistic(documents: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> LinearModel:
@@ -186,6 +231,10 @@ def fit_naive_bayes(documents: DataFrame) -> LinearModel:
     )
 
 
+def _tree_depth(tasks: int) -> int:
+    return max(1, math.ceil(math.log(tasks, AGGREGATION_FAN_IN)))
+
+
 def _term_counter(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
     """A vectorizer of exactly these terms, in an order of its own choosing.
 

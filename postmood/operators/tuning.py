@@ -4,7 +4,6 @@ MLlib's ``CrossValidator`` would learn vocabulary and idf again for every candid
 depend on the penalty, so here each fold learns them once, from one count of the terms of all folds.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import product
@@ -23,6 +22,8 @@ from postmood.sources.folders import materialized
 REG_PARAMS = (0.01, 0.1)
 ELASTIC_NETS = (0.0, 0.5, 1.0)
 FOLDS_AT_ONCE = 3
+# A fold's cached vectors take about twice the memory of one fit's packed copy of them.
+_COPIES_PER_TRAINING_SET = 2
 
 
 def param_grid(
@@ -74,7 +75,7 @@ def _for_each_fold[T](
 ) -> list[T]:
     """Call ``apply`` with each fold's rows and the grid's models, fitted on the other folds.
 
-    Folds run side by side only as long as the fits of one leave cores idle.
+    Folds run side by side as long as all their fits have room in memory.
     """
 
     def fit_and_apply(by_fold: DataFrame, fold: int) -> T:
@@ -86,7 +87,9 @@ def _for_each_fold[T](
         return apply(documents.where(held_out), models)
 
     spark = documents.sparkSession
-    room = fits_at_once(spark, documents.count() * (folds - 1) // folds)
     with materialized(term_statistics(documents, "fold"), "fold-terms") as by_fold:
+        counts = documents.count(), by_fold.agg(F.sum("doc_freq")).first()[0] or 0
+        room = fits_at_once(spark, *[count * (folds - 1) // folds for count in counts])
         tasks = [partial(fit_and_apply, by_fold, fold) for fold in range(1, folds + 1)]
-        return concurrently(spark, tasks, min(FOLDS_AT_ONCE, math.ceil(room / len(grid))))
+        at_once = room // (len(grid) + _COPIES_PER_TRAINING_SET)
+        return concurrently(spark, tasks, max(1, min(FOLDS_AT_ONCE, at_once)))

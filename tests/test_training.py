@@ -1,6 +1,7 @@
 """Fitting, tuning, saving and judging classifiers."""
 
 import math
+import threading
 from collections import Counter
 from statistics import fmean
 
@@ -18,7 +19,13 @@ from postmood.jobs.training import retrain, train_from_files
 from postmood.operators.classify import LinearModel, classify
 from postmood.operators.metrics import measure
 from postmood.operators.sampling import IS_TEST, IS_TRAIN, with_folds, with_split
-from postmood.operators.training import Penalty, fit_logistic, fit_naive_bayes
+from postmood.operators.training import (
+    Penalty,
+    TrainingSet,
+    fit_logistic,
+    fit_naive_bayes,
+    fits_at_once,
+)
 from postmood.operators.tuning import best_candidate, out_of_fold_predictions, param_grid
 from postmood.plans import training, vocabulary_sql
 from postmood.session import small_frame
@@ -182,6 +189,76 @@ def test_tuning_picks_the_best_mean_and_measures_only_that(spark, odd_dir):
     assert winner.test_accuracy == pytest.approx(measure(held_out).accuracy)
 
 
+def test_a_grid_on_a_large_corpus_shares_its_passes_and_fits_at_least_as_well(
+    spark, odd_dir, monkeypatch
+):
+    scheduler, grid = spark._jsc.sc().dagScheduler(), param_grid()
+    documents = read_documents(spark, odd_dir)
+    monkeypatch.setattr("postmood.operators.training.MIN_DOCUMENTS_PER_TASK", len(CATEGORY_OF) // 2)
+    with TrainingSet(documents) as training_set:
+        at_start = scheduler.numTotalJobs()
+        separate = training_set.fit_logistic_grid(grid)
+        monkeypatch.setattr("postmood.operators.training.MIN_DOCUMENTS_TO_SHARE_PASSES", 1)
+        in_between = scheduler.numTotalJobs()
+        shared = training_set.fit_logistic_grid(grid)
+        assert scheduler.numTotalJobs() - in_between < (in_between - at_start) / 2
+    for penalty, *models in zip(grid, separate, shared, strict=True):
+        objective = Objective(odd_dir, penalty)
+        expected, found = (sorted(tuples(model.weight_table())) for model in models)
+        # MLlib may stop a little short of the minimum, so only a worse objective is an error.
+        assert objective.at(found) <= objective.at(expected) * (1 + 1e-6)
+        assert [row[:2] for row in found] == [row[:2] for row in expected]
+        assert any(row[2] == 0 for row in found) == (penalty.elastic_net > 0)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(["a"], "B"), (["a", "b"], "B")] * 5,
+        [(["every"] + ["a"] * 1001, "A"), (["every", "b"], "B"), (["every"], "B")] * 9,
+        [([], "A"), (["rare"], "A")] + [(["b"], "B"), ([], "A")] * 20,
+        [(["every"], "A"), (["every"], "A"), (["every"], "B")] * 5,
+    ],
+    ids=["one class", "long texts", "empty texts", "only a constant term"],
+)
+def test_shared_passes_agree_with_a_single_fit_on_awkward_corpora(spark, monkeypatch, rows):
+    monkeypatch.setattr("postmood.operators.training.MIN_DOCUMENTS_TO_SHARE_PASSES", 1)
+    documents = small_frame(spark, rows, "terms array<string>, category string")
+    grid = param_grid([0.1], [0.5, 0.0])
+    with TrainingSet(documents) as training_set:
+        models = training_set.fit_logistic(grid[0]), training_set.fit_logistic_grid(grid)[0]
+    expected, found = ({row[:2]: row[2] for row in tuples(own.weight_table())} for own in models)
+    assert found == pytest.approx(expected, rel=1e-3, abs=1e-6)
+
+
+def test_the_fits_of_a_corpus_that_fills_all_cores_run_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr("postmood.operators.training.MIN_DOCUMENTS_PER_TASK", 1)
+    cores, grid = spark.sparkContext.defaultParallelism, param_grid([0.1, 0.2, 0.3, 0.4], [0.0])
+    rows = [([f"word{n % 3}", f"other{n % 4}"], f"class{n % 3}") for n in range(24 * cores)]
+    documents = small_frame(spark, rows, "terms array<string>, category string")
+    fit, all_begun, tasks = LogisticRegression.fit, threading.Barrier(len(grid)), []
+
+    def fit_once_all_have_begun(estimator, examples):
+        all_begun.wait(timeout=20)
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(estimator, examples)
+
+    with TrainingSet(documents) as training_set:
+        alone = training_set.fit_logistic(grid[1])
+        monkeypatch.setattr(LogisticRegression, "fit", fit_once_all_have_begun)
+        together = training_set.fit_logistic_grid(grid)[1]
+    assert tasks == [math.ceil(cores / 2)] * len(grid)
+    expected, found = (
+        {row[:2]: row[2] for row in tuples(model.weight_table())} for model in (alone, together)
+    )
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_only_as_many_fits_run_at_once_as_memory_holds(spark, monkeypatch):
+    monkeypatch.setattr("postmood.operators.training.storage_bytes", lambda _: 10**9)
+    assert [fits_at_once(spark, count, 9 * count) for count in (10**6, 10**8)] == [6, 1]
+
+
 def test_the_first_candidate_wins_a_tie():
     assert best_candidate([[0.1, 0.2], [0.5, 0.25], [0.25, 0.5]]) == 1
 

@@ -165,6 +165,7 @@ class Scorer:
     """From the raw text in column ``text`` to a prediction, in two separate steps."""
 
     def __init__(self, preparer: TermPreparer, classifier: Classifier, text: str = "raw_data"):
+        self.preparer = preparer
         self.classifier = classifier
         self.model = classifier.model
         self.prepare = preparer.terms(text_words(text))

@@ -84,6 +84,7 @@ class TermPreparer:
 
     def __init__(self, replacements: DataFrame):
         self._table = WordTable(replacements.fillna(_DROPPED).withColumnRenamed("lemma", "value"))
+        self.joins = not self._table.shipped
 
     def terms(self, words: Column, output: str = "terms") -> Step:
         """A step that adds the lemmas of the ``words`` that are no stop words, in order."""

@@ -1,5 +1,6 @@
 """The Spark session, and small helpers for working with one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_one_change_at_a_time = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -45,9 +48,32 @@ def execute(rows: DataFrame) -> None:
 
 
 @contextmanager
-def computed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them cached for the ``with`` block."""
-    rows.persist()
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a short ``with`` block. One thread does so at a time."""
+    with _one_change_at_a_time:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+@contextmanager
+def computed(rows: DataFrame, adaptive: bool = True) -> Iterator[DataFrame]:
+    """Compute ``rows`` now and keep them cached for the ``with`` block.
+
+    An ``adaptive`` plan makes every reader of the cache plan again, and takes more jobs to fill it.
+    That pays only where it has joins or aggregations to tune.
+    """
+    settings = {} if adaptive else {"spark.sql.adaptive.enabled": "false"}
+    with session_settings(rows.sparkSession, settings):
+        rows.persist()
     try:
         execute(rows)
         yield rows

@@ -3,14 +3,14 @@
 import math
 import threading
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postmood.session import empty_frame
+from postmood.session import empty_frame, session_settings
+from postmood.sources.folders import Files
 
 # A handler returns False for a batch that an earlier run had already stored.
 BatchHandler = Callable[[DataFrame, int], bool | None]
@@ -25,6 +25,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted disk, Spark's default way to rename a progress file starts several ``readlink``
+# processes, and each batch renames three. A plain rename is atomic there too.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _one_start_at_a_time = threading.Lock()
 
 
@@ -81,8 +89,14 @@ def run_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if not limits.follow:
         writer = writer.trigger(availableNow=True)
-    with _one_start_at_a_time, _stream_settings(spark, state_partitions):
+    with (
+        _one_start_at_a_time,
+        session_settings(spark, _stream_settings(spark, output, state_partitions)),
+    ):
         query = writer.start(checkpointLocation=f"{output}/progress")
+        # A file source opens its log after the start, with the settings of this session.
+        while query.isActive and query.status["message"].startswith("Initializing"):
+            time.sleep(_POLL_SECONDS)
 
     try:
         while not query.awaitTermination(_POLL_SECONDS):
@@ -142,26 +156,21 @@ class _Gate:
                 return True
         # An idle stream reports the number of the batch that it is waiting for.
         is_past = (report := query.lastProgress) and report.batchId > self._last_admitted
-        return is_past or self._last_admitted in _committed_batches(query)
+        is_committed = is_past or self._last_admitted in _committed_batches(query)
+        # A batch that is stopped while being planned would get more files in the next run.
+        return is_committed and query.status["message"].startswith("Waiting for data")
 
     def _is_closed(self) -> bool:
         return self.handled == self._batches or time.monotonic() >= self._deadline
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+def _stream_settings(
+    spark: SparkSession, output: str, state_partitions: int | None
+) -> dict[str, str]:
     """Settings for the copy of the session that a stream takes when it starts."""
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_DEFAULTS.items()}
+    is_mounted = Files(spark, output).qualified(output).startswith("file:")
+    defaults = _STREAM_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if is_mounted else {})
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return settings

@@ -1,10 +1,11 @@
 """The scoring stream: classify arriving posts and time each batch."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from postmood.functions.text import join_tokens
 from postmood.operators.classify import Scorer
 from postmood.operators.latency import STAGES
 from postmood.operators.partitioning import spread
-from postmood.session import computed, execute
+from postmood.session import computed, concurrently, execute, small_frame
 from postmood.sources.corpus import (
     CORPUS_COLUMNS,
     corpus_columns,
@@ -28,6 +29,8 @@ from postmood.sources.results import AppendTable, BatchLog
 from postmood.sources.tables import SCHEMAS
 from postmood.streaming.runner import Limits, run_stream
 
+Action = Callable[[DataFrame], object]
+
 DEFAULT_LIMITS = Limits(seconds=600)
 PREVIEW_ROWS = 20
 LATENCY_COLUMNS = tuple(f"{stage}_latency_ms" for stage in STAGES)
@@ -66,28 +69,43 @@ class TimedScorer:
         self._figures = (F.count("*").alias("row_count"), *figures)
         self._batches, self._sums = 0, [0.0] * len(STAGES)
 
-    @contextmanager
-    def scored(
-        self, batch: DataFrame, batch_no: int, consume: Callable[[DataFrame], object] = execute
-    ) -> Iterator[tuple[DataFrame, BatchTiming]]:
+    def measure(
+        self,
+        batch: DataFrame,
+        batch_no: int,
+        consume: Action = execute,
+        alongside: Sequence[Action] = (),
+    ) -> BatchTiming:
         """Time preparing a batch, and classifying it by means of the action ``consume``.
 
-        Yields the prepared documents, which stay cached for the ``with`` block, and the timing.
+        The actions ``alongside`` get the predictions at the same time. The clock stops without
+        waiting for them.
         """
+        spark, seen = batch.sparkSession, Observation()
+
+        def prepare() -> float:
+            cache.enter_context(computed(documents, adaptive=self._scorer.preparer.joins))
+            return time.perf_counter()
+
+        def predict(predictions: DataFrame) -> float:
+            consume(predictions)
+            return time.perf_counter()
+
+        def plan_actions() -> list[Callable]:
+            predictions = self._scorer.classify(documents)
+            others = [partial(action, predictions) for action in alongside]
+            return [partial(predict, predictions.observe(seen, *self._figures)), *others]
+
         started_at, started = datetime.now(UTC).replace(tzinfo=None), time.perf_counter()
-        with computed(self._scorer.prepare(spread(batch)).drop("raw_data")) as documents:
-            prepared, seen = time.perf_counter(), Observation()
-            consume(self._scorer.classify(documents).observe(seen, *self._figures))
-            stages = prepared - started, time.perf_counter() - prepared
-            millis = [round(seconds * 1000, 3) for seconds in stages]
-            timing = BatchTiming(batch_no, started_at, *millis, seen.get)
-            self._report(timing)
-            yield documents, timing
-
-    def measure(self, batch: DataFrame, batch_no: int) -> BatchTiming:
-        """Time a batch and discard its predictions."""
-        with self.scored(batch, batch_no) as (_, timing):
-            return timing
+        documents = self._scorer.prepare(spread(batch)).drop("raw_data")
+        with ExitStack() as cache:
+            # Planning the second stage takes a while, and needs no rows of the first.
+            prepared, actions = concurrently(spark, [prepare, plan_actions])
+            predicted, *_ = concurrently(spark, actions)
+        millis = [round(span * 1000, 3) for span in (prepared - started, predicted - prepared)]
+        timing = BatchTiming(batch_no, started_at, *millis, seen.get)
+        self._report(timing)
+        return timing
 
     def _report(self, timing: BatchTiming) -> None:
         self._batches += 1
@@ -169,15 +187,19 @@ def score_and_time(
         def store(predictions: DataFrame) -> None:
             table.append(predictions.select("*", *added, F.expr(f"{batch_no}L batch_no")), batch_no)
 
+        def keep_first_rows(predictions: DataFrame) -> None:
+            first = add_features(predictions).selectExpr(*shown, "predicted")
+            # One row more than is shown tells the console to say that there are others.
+            previews.append(_first_rows(first, PREVIEW_ROWS + 1))
+
         if log.has(batch_no):
             return False
         # A batch that was cut off between its rows and its times is only timed again.
-        is_new = not table.has(batch_no)
-        with timer.scored(batch, batch_no, store if is_new else execute) as (documents, timing):
-            log.record(batch_no, timing.log_row(run_no))
-            latencies = [f"{ms}D {name}" for name, ms in zip(LATENCY_COLUMNS, timing.latencies)]
-            preview = add_features(scorer.classify(documents))
-            preview.selectExpr(*shown, "predicted", *latencies).show(PREVIEW_ROWS)
+        is_new, previews = not table.has(batch_no), []
+        timing = timer.measure(batch, batch_no, store if is_new else execute, [keep_first_rows])
+        log.record(batch_no, timing.log_row(run_no))
+        latencies = [f"{ms}D {name}" for name, ms in zip(LATENCY_COLUMNS, timing.latencies)]
+        previews[0].selectExpr("*", *latencies).show(PREVIEW_ROWS)
         return is_new
 
     run_stream(_without_labels(posts), handle, output, limits)
@@ -204,6 +226,11 @@ def _await_columns(
     return corpus_columns(spark, inbox, dialect), left
 
 
+def _first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Compute the first few rows now, so that showing them later takes no Spark job."""
+    return small_frame(rows.sparkSession, rows.take(count), rows.schema.toDDL())
+
+
 def _without_labels(posts: DataFrame) -> DataFrame:
     return posts.drop("tokens", "sentiment", "category")
 

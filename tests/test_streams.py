@@ -10,6 +10,7 @@ from statistics import fmean
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postmood.operators import lookup, partitioning
 from postmood.operators.latency import finished_batches
 from postmood.operators.shards import HEADER
 from postmood.plans import files_sql, latency, shards_sql, shared_sql, streams, streams_sql
@@ -319,6 +320,64 @@ def test_a_file_without_rows_is_a_batch_without_rows(spark, odd_dir, tmp_path, c
     assert stored.isEmpty() and "Batch 0, 0 rows" in capsys.readouterr().out
 
 
+def test_a_timed_batch_takes_one_job_each_to_prepare_store_and_show(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "BYTES_WORTH_A_TASK", 1)
+    scheduler, jobs = spark._jsc.sc().dagScheduler(), []
+
+    def run_counting_jobs(stream, handle, *run):
+        def counted(batch, batch_no):
+            before = scheduler.numTotalJobs()
+            handle(batch, batch_no)
+            jobs.append(scheduler.numTotalJobs() - before)
+
+        return run_stream(stream, counted, *run)
+
+    monkeypatch.setattr(scoring, "run_stream", run_counting_jobs)
+    row_count = 50 * spark.sparkContext.defaultParallelism
+    (tmp_path / "in").mkdir()
+    for name in "ab":
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n" + "nice cats\t\t\t\n" * row_count)
+    stored = scoring.score_folder(spark, odd_dir, odd_dir, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert jobs == [3, 3] and stored.count() == 2 * row_count
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("shipped", [True, False])
+def test_the_console_shows_the_first_rows_of_a_batch(
+    spark, odd_dir, tmp_path, monkeypatch, capsys, shipped
+):
+    if not shipped:
+        monkeypatch.setattr(lookup, "MAX_SHIPPED_BYTES", 0)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n" + "nice cats\t\t\t\n" * 30)
+    stored = scoring.score_folder(spark, odd_dir, odd_dir, f"{tmp_path}/in", f"{tmp_path}/out")
+    [(predicted, total, count)] = tuples(stored.groupBy("predicted", "total_latency_ms").count())
+    console = capsys.readouterr().out
+    shown = [line.replace(" ", "").split("|") for line in console.splitlines() if "[nice" in line]
+    assert [(row[1], row[3], float(row[6])) for row in shown] == [
+        ("[nice,cat]", predicted, total)
+    ] * scoring.PREVIEW_ROWS
+    assert all("->" in row[2] for row in shown)
+    assert count == 30 and "Batch 0, 30 rows" in console and "only showing top 20" in console
+
+
+def test_progress_on_a_mounted_disk_is_saved_by_plain_renames(spark, tmp_path):
+    key, managers = "spark.sql.streaming.checkpointFileManagerClass", []
+
+    def note_managers(*_):
+        [query] = spark.streams.active
+        running = query._jsq.streamingQuery()
+        for log in (running.offsetLog(), running.commitLog()):
+            managers.append(log.fileManager().getClass().getSimpleName())
+
+    with replay_rows(spark.range(3), batches=1) as stream:
+        run_stream(stream, note_managers, str(tmp_path))
+    assert managers == ["FileSystemBasedCheckpointFileManager"] * 2
+    assert spark.conf.get(key, None) is None
+
+
 def test_a_failing_batch_fails_the_run(spark, tmp_path):
     write_rows(tmp_path / "in" / "a.parquet", "n int", [(1,)])
     stream = spark.readStream.schema("n int").parquet(f"{tmp_path}/in")
